@@ -48,15 +48,13 @@ def heavy_hitters(df: DataFrame, col: str, phi: float, k: int = 2000) -> DataFra
     if k + 1 <= 1 / phi:
         raise ValueError("k must exceed 1/phi for the candidate bound to hold")
     rows = df.where(F.col(col).isNotNull())
-    total = rows.agg(F.count(F.lit(1)).alias("total"))
+    total = rows.agg(F.count(F.lit(1))).scalar()
     merged = partition_summaries(rows, col, k).groupBy("value").agg(F.sum("count").alias("est"))
     slack = 1.0 / (k + 1)
-    candidates = merged.crossJoin(F.broadcast(total)).where(F.col("est") >= (phi - slack) * F.col("total")).select("value")
+    candidates = merged.where(F.col("est") >= (phi - slack) * total).select("value")
     exact = (
         rows.join(F.broadcast(candidates), rows[col] == candidates["value"], "left_semi")
         .groupBy(col)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return exact.crossJoin(F.broadcast(total)).where(F.col("n") >= phi * F.col("total")).select(
-        F.col(col).alias("value"), "n", "total"
-    )
+    return exact.where(F.col("n") >= phi * total).select(F.col(col).alias("value"), "n", total.alias("total"))

@@ -160,3 +160,65 @@ def source_freshness(spark: SparkSession, source_dir: str, now: datetime = DEFAU
         freshness(wh.raw.investor_feed, "received_at", now, warn_after_hours).select(F.lit("investor_feed").alias("source"), "*"),
     ]
     return _union(parts)
+
+
+# --- reference SQL (DuckDB dialect, over views named after the sources) -----
+
+DUPLICATE_KEY_CHECK_SQL = """
+SELECT 'stage_investors' AS relation, 'investor_id' AS column_name, investor_id AS value, count(*) AS n
+FROM investors WHERE investor_id IS NOT NULL GROUP BY investor_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stage_funds', 'fund_id', fund_id, count(*) FROM funds WHERE fund_id IS NOT NULL
+GROUP BY fund_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stage_transactions', 'transaction_id', transaction_id, count(*) FROM transactions
+WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+ACCEPTED_VALUES_CHECK_SQL = """
+SELECT 'stage_funds' AS relation, 'asset_class' AS column_name, asset_class AS value, count(*) AS n
+FROM funds WHERE asset_class IS NOT NULL AND asset_class NOT IN
+  ('Real Estate', 'Private Credit', 'Private Equity', 'Art', 'Legal Finance', 'Short-Term Notes')
+GROUP BY asset_class
+UNION ALL
+SELECT 'stage_transactions', 'txn_type', txn_type, count(*) FROM transactions
+WHERE txn_type IS NOT NULL AND txn_type NOT IN ('subscription', 'capital_call', 'distribution', 'redemption', 'fee')
+GROUP BY txn_type
+UNION ALL
+SELECT 'stage_status_updates', 'status', status, count(*) FROM investor_status_updates
+WHERE status IS NOT NULL AND status NOT IN ('Pending', 'Accredited', 'Non-Accredited', 'Suspended')
+GROUP BY status
+"""
+
+ORPHAN_KEY_CHECK_SQL = """
+SELECT 'stage_transactions' AS relation, 'investor_id' AS column_name, investor_id AS value, count(*) AS n
+FROM transactions WHERE investor_id IS NOT NULL AND investor_id NOT IN (SELECT investor_id FROM investors)
+GROUP BY investor_id
+UNION ALL
+SELECT 'stage_status_updates', 'investor_id', investor_id, count(*) FROM investor_status_updates
+WHERE investor_id IS NOT NULL AND investor_id NOT IN (SELECT investor_id FROM investors) GROUP BY investor_id
+UNION ALL
+SELECT 'investor_feed', 'investor_id', investor_id, count(*) FROM investor_feed
+WHERE investor_id IS NOT NULL AND investor_id NOT IN (SELECT investor_id FROM investors) GROUP BY investor_id
+UNION ALL
+SELECT 'stage_investors', 'referred_by_investor_id', referred_by_investor_id, count(*) FROM investors
+WHERE referred_by_investor_id IS NOT NULL AND referred_by_investor_id NOT IN (SELECT investor_id FROM investors)
+GROUP BY referred_by_investor_id
+UNION ALL
+SELECT 'stage_transactions', 'fund_id', fund_id, count(*) FROM transactions
+WHERE fund_id IS NOT NULL AND fund_id NOT IN (SELECT fund_id FROM funds) GROUP BY fund_id
+UNION ALL
+SELECT 'stage_nav_monthly', 'fund_id', fund_id, count(*) FROM nav_monthly
+WHERE fund_id IS NOT NULL AND fund_id NOT IN (SELECT fund_id FROM funds) GROUP BY fund_id
+"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT source, max_loaded_at,
+       (epoch_us(TIMESTAMP '2026-11-01 00:00:00') - epoch_us(max_loaded_at)) / 3600000000.0 AS age_hours,
+       CASE WHEN (epoch_us(TIMESTAMP '2026-11-01 00:00:00') - epoch_us(max_loaded_at)) / 3600000000.0 > 24
+            THEN 'warn' ELSE 'pass' END AS status
+FROM (
+  SELECT 'transactions' AS source, max(_loaded_at) AS max_loaded_at FROM transactions
+  UNION ALL SELECT 'investor_feed', max(received_at) FROM investor_feed
+)
+"""

@@ -26,7 +26,7 @@ from dimkit.operators.scd import (
     scd4_history,
     scd6,
 )
-from dimkit.plans.warehouse import Warehouse, store_table
+from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, Warehouse, store_table
 from dimkit.sources.raw import read_source
 from dimkit.sources.store import TableStore, fresh_location
 
@@ -220,3 +220,91 @@ def cash_flow_investor_version_keys(spark: SparkSession, source_dir: str) -> Dat
 
 def feed_out_of_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_out_of_order_rows_df(_feed(spark, source_dir))
+
+
+# --- reference SQL (DuckDB dialect, over views named after the sources) -----
+
+REDUCED_FEED_SQL = """
+SELECT investor_id, full_name, email, state, accreditation, changed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY investor_id, changed_at ORDER BY received_at DESC) AS rn
+      FROM investor_feed)
+WHERE rn = 1
+"""
+
+SCD_TYPE0_SQL = f"""
+SELECT investor_id, full_name, email AS original_email, state AS original_state,
+       accreditation AS original_accreditation, changed_at AS first_seen_date
+FROM (SELECT *, row_number() OVER (PARTITION BY investor_id ORDER BY changed_at) AS rn FROM ({REDUCED_FEED_SQL}))
+WHERE rn = 1
+"""
+
+SCD_TYPE1_SQL = f"""
+SELECT investor_id, full_name, email, state, accreditation, changed_at AS last_updated
+FROM (SELECT *, row_number() OVER (PARTITION BY investor_id ORDER BY changed_at DESC) AS rn FROM ({REDUCED_FEED_SQL}))
+WHERE rn = 1
+"""
+
+SCD_TYPE2_SQL = f"""
+WITH r AS ({REDUCED_FEED_SQL}),
+l AS (
+  SELECT *, row_number() OVER w AS n, lag(email) OVER w AS pe, lag(state) OVER w AS ps,
+         lag(accreditation) OVER w AS pa
+  FROM r WINDOW w AS (PARTITION BY investor_id ORDER BY changed_at)
+),
+v AS (
+  SELECT * FROM l
+  WHERE n = 1 OR pe IS DISTINCT FROM email OR ps IS DISTINCT FROM state OR pa IS DISTINCT FROM accreditation
+)
+SELECT md5(CAST(investor_id AS VARCHAR) || '-' || strftime(changed_at, '%Y-%m-%d')) AS investor_version_key,
+       investor_id, full_name, email, state, accreditation, changed_at AS valid_from,
+       coalesce(lead(changed_at) OVER w, DATE '9999-12-31') AS valid_to,
+       lead(changed_at) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY investor_id ORDER BY changed_at)
+"""
+
+SCD_TYPE2_CURRENT_SQL = f"""
+SELECT investor_id, investor_version_key, full_name, email, state, accreditation, valid_from
+FROM ({SCD_TYPE2_SQL}) WHERE is_current
+"""
+
+SCD_TYPE2_AS_OF_SQL = f"""
+SELECT investor_id, investor_version_key, full_name, email, state, accreditation, valid_from, valid_to
+FROM ({SCD_TYPE2_SQL}) WHERE valid_from <= DATE '2023-09-01' AND DATE '2023-09-01' < valid_to
+"""
+
+SCD_TYPE3_SQL = f"""
+SELECT investor_id, full_name, state AS current_state, ps AS prior_state,
+       accreditation AS current_accreditation, pa AS prior_accreditation, changed_at AS last_updated
+FROM (
+  SELECT *, lag(state) OVER w AS ps, lag(accreditation) OVER w AS pa,
+         row_number() OVER (PARTITION BY investor_id ORDER BY changed_at DESC) AS rn
+  FROM ({REDUCED_FEED_SQL}) WINDOW w AS (PARTITION BY investor_id ORDER BY changed_at)
+) WHERE rn = 1
+"""
+
+SCD_TYPE4_HISTORY_SQL = """
+SELECT investor_id, full_name, email, state, accreditation, changed_at AS version_date FROM investor_feed
+"""
+
+SCD_TYPE6_SQL = f"""
+WITH h AS ({SCD_TYPE2_SQL})
+SELECT h.investor_id, h.state AS historical_state, c.state AS current_state,
+       h.accreditation AS historical_accreditation, c.accreditation AS current_accreditation,
+       h.valid_from, h.valid_to, h.is_current
+FROM h JOIN (SELECT investor_id, state, accreditation FROM h WHERE is_current) c ON h.investor_id = c.investor_id
+"""
+
+FEED_OUT_OF_ORDER_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT investor_id, changed_at, received_at FROM investor_feed)
+SELECT a.investor_id, a.changed_at, a.received_at, max(b.changed_at) AS overtaken_by
+FROM d a JOIN d b ON a.investor_id = b.investor_id AND b.received_at < a.received_at
+GROUP BY a.investor_id, a.changed_at, a.received_at
+HAVING max(b.changed_at) > a.changed_at
+"""
+
+CASH_FLOW_INVESTOR_VERSION_KEYS_SQL = f"""
+SELECT c.transaction_id, c.investor_id, c.txn_date, h.investor_version_key, h.state, h.accreditation
+FROM ({CURRENT_TRANSACTIONS_SQL}) c
+LEFT JOIN ({SCD_TYPE2_SQL}) h
+  ON c.investor_id = h.investor_id AND h.valid_from <= c.txn_date AND c.txn_date < h.valid_to
+"""

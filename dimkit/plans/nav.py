@@ -134,3 +134,52 @@ def nav_restatement_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_nav_quantiles_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_nav_quantiles_by_month_df(_monthly(spark, source_dir))
 
+
+
+# --- reference SQL (DuckDB dialect, over views named after the sources) -----
+
+MONTHLY_NAV_SQL = """
+SELECT fund_id, month, avg(nav_per_unit) AS nav
+FROM (SELECT DISTINCT fund_id, CAST(date_trunc('month', as_of_month) AS DATE) AS month, nav_per_unit
+      FROM nav_monthly WHERE nav_per_unit IS NOT NULL)
+GROUP BY fund_id, month
+"""
+
+FUND_NAV_AVERAGE_SQL = f"""
+SELECT fund_id, count(*) AS months, avg(nav) AS avg_nav, min(nav) AS min_nav, max(nav) AS max_nav,
+       min(month) AS first_month, max(month) AS last_month
+FROM ({MONTHLY_NAV_SQL}) GROUP BY fund_id
+"""
+
+MONTHLY_NAV_TOTAL_BY_ASSET_CLASS_SQL = f"""
+SELECT m.month, f.asset_class, count(*) AS funds, sum(m.nav) AS nav_total, sum(m.nav) / count(*) AS nav_avg
+FROM ({MONTHLY_NAV_SQL}) m JOIN funds f ON m.fund_id = f.fund_id
+GROUP BY m.month, f.asset_class
+"""
+
+LATEST_FUND_NAV_SQL = f"""
+SELECT fund_id, month AS as_of_month, nav AS nav_per_unit
+FROM (SELECT *, row_number() OVER (PARTITION BY fund_id ORDER BY month DESC) AS rn FROM ({MONTHLY_NAV_SQL}))
+WHERE rn = 1
+"""
+
+NAV_MONTHLY_RETURNS_SQL = f"""
+SELECT a.fund_id, a.month, a.nav, b.nav AS prev_nav, a.nav / b.nav - 1 AS ret
+FROM ({MONTHLY_NAV_SQL}) a JOIN ({MONTHLY_NAV_SQL}) b
+  ON a.fund_id = b.fund_id AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+NAV_MONTH_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT fund_id, CAST(date_trunc('month', as_of_month) AS DATE) AS month FROM nav_monthly),
+b AS (SELECT fund_id, min(month) AS lo, max(month) AS hi FROM m GROUP BY fund_id),
+s AS (SELECT fund_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS missing_month FROM b)
+SELECT s.fund_id, s.missing_month FROM s
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.fund_id = s.fund_id AND m.month = s.missing_month)
+"""
+
+NAV_RESTATEMENT_CHECK_SQL = """
+SELECT fund_id, CAST(date_trunc('month', as_of_month) AS DATE) AS month,
+       count(DISTINCT nav_per_unit) AS distinct_values, min(nav_per_unit) AS min_nav,
+       max(nav_per_unit) AS max_nav, count(*) AS rows
+FROM nav_monthly GROUP BY 1, 2 HAVING count(DISTINCT nav_per_unit) > 1
+"""

@@ -23,11 +23,14 @@ from dimkit.functions.columns import (
 from dimkit.operators.quality import reconcile
 from dimkit.operators.rows import latest_by_max
 from dimkit.operators.star import role_play, top_group
-from dimkit.plans.warehouse import Warehouse
+from dimkit.plans.warehouse import (
+    CURRENT_TRANSACTIONS_SQL,
+    LATEST_STATUS_SQL,
+    SIGNED_TRANSACTIONS_SQL,
+    Warehouse,
+)
 from dimkit.sources.store import TableStore, fresh_location
 
-T = F.col("txn_type")
-
 
 def _bounded(funds: DataFrame) -> DataFrame:
     """The fund master joined by broadcast: it holds a few thousand rows at any scale."""
@@ -44,10 +47,10 @@ def investor_summary_df(stg_investors: DataFrame, signed: DataFrame, latest_stat
         signed.where(F.col("investor_id").isNotNull())
         .groupBy("investor_id")
         .agg(
-            sum_where(T == "subscription", "amount").alias("committed"),
-            sum_where(T == "capital_call", "amount").alias("called"),
-            sum_where(T == "distribution", "amount").alias("distributed"),
-            sum_where(T == "fee", "amount").alias("fees"),
+            sum_where(F.col("txn_type") == "subscription", "amount").alias("committed"),
+            sum_where(F.col("txn_type") == "capital_call", "amount").alias("called"),
+            sum_where(F.col("txn_type") == "distribution", "amount").alias("distributed"),
+            sum_where(F.col("txn_type") == "fee", "amount").alias("fees"),
             F.sum("cash_flow").alias("net_cash"),
             F.count_distinct("fund_id").alias("fund_count"),
         )
@@ -74,7 +77,7 @@ def top_distribution_asset_class_df(current: DataFrame, stg_funds: DataFrame) ->
 
     Ties go to the alphabetically first class, NULL class last.
     """
-    dist = current.where((T == "distribution") & F.col("investor_id").isNotNull()).join(
+    dist = current.where((F.col("txn_type") == "distribution") & F.col("investor_id").isNotNull()).join(
         _bounded(stg_funds.select("fund_id", "asset_class")), "fund_id", "inner"
     )
     top = top_group(dist, "investor_id", "asset_class", "amount", out_value="distributed")
@@ -92,10 +95,10 @@ def legacy_investor_report_df(investors: DataFrame, current: DataFrame, funds: D
         current.where(F.col("investor_id").isNotNull())
         .groupBy("investor_id")
         .agg(
-            sum_only_where(T == "subscription", "amount").alias("committed"),
-            sum_only_where(T == "capital_call", "amount").alias("called"),
-            sum_only_where(T == "distribution", "amount").alias("distributed"),
-            sum_only_where(T == "fee", "amount").alias("fees"),
+            sum_only_where(F.col("txn_type") == "subscription", "amount").alias("committed"),
+            sum_only_where(F.col("txn_type") == "capital_call", "amount").alias("called"),
+            sum_only_where(F.col("txn_type") == "distribution", "amount").alias("distributed"),
+            sum_only_where(F.col("txn_type") == "fee", "amount").alias("fees"),
             F.sum(signed_cash_flow("txn_type", "amount")).alias("net_cash"),
             F.count_distinct("fund_id").alias("fund_count"),
         )
@@ -152,10 +155,10 @@ def investor_fund_commitments_df(signed: DataFrame) -> DataFrame:
         signed.where(F.col("investor_id").isNotNull() & F.col("fund_id").isNotNull())
         .groupBy("investor_id", "fund_id")
         .agg(
-            sum_where(T == "subscription", "amount").alias("committed"),
-            sum_where(T == "capital_call", "amount").alias("called"),
-            sum_where(T == "distribution", "amount").alias("distributed"),
-            sum_where(T == "fee", "amount").alias("fees"),
+            sum_where(F.col("txn_type") == "subscription", "amount").alias("committed"),
+            sum_where(F.col("txn_type") == "capital_call", "amount").alias("called"),
+            sum_where(F.col("txn_type") == "distribution", "amount").alias("distributed"),
+            sum_where(F.col("txn_type") == "fee", "amount").alias("fees"),
             F.sum("cash_flow").alias("net_cash"),
             F.count(F.lit(1)).alias("transactions"),
         )
@@ -171,10 +174,10 @@ def fund_cash_flow_summary_df(signed: DataFrame, stg_funds: DataFrame) -> DataFr
         signed.where(F.col("fund_id").isNotNull())
         .groupBy("fund_id")
         .agg(
-            sum_where(T == "subscription", "amount").alias("committed"),
-            sum_where(T == "capital_call", "amount").alias("called"),
-            sum_where(T == "distribution", "amount").alias("distributed"),
-            sum_where(T == "fee", "amount").alias("fees"),
+            sum_where(F.col("txn_type") == "subscription", "amount").alias("committed"),
+            sum_where(F.col("txn_type") == "capital_call", "amount").alias("called"),
+            sum_where(F.col("txn_type") == "distribution", "amount").alias("distributed"),
+            sum_where(F.col("txn_type") == "fee", "amount").alias("fees"),
             F.sum("cash_flow").alias("net_cash"),
             F.count_distinct("investor_id").alias("investors"),
         )
@@ -195,8 +198,8 @@ def monthly_cash_flow_by_asset_class_df(signed: DataFrame, stg_funds: DataFrame)
         .groupBy(month_start("txn_date").alias("month"), "fund_id")
         .agg(
             F.sum("cash_flow").alias("net_cash"),
-            F.sum(F.when(T == "capital_call", F.col("amount"))).alias("called"),
-            F.sum(F.when(T == "distribution", F.col("amount"))).alias("distributed"),
+            F.sum(F.when(F.col("txn_type") == "capital_call", F.col("amount"))).alias("called"),
+            F.sum(F.when(F.col("txn_type") == "distribution", F.col("amount"))).alias("distributed"),
             F.count(F.lit(1)).alias("transactions"),
         )
     )
@@ -215,16 +218,16 @@ def fund_investor_counts_df(current: DataFrame) -> DataFrame:
         .groupBy("fund_id")
         .agg(
             F.count_distinct("investor_id").alias("investors"),
-            F.count_distinct(F.when(T == "subscription", F.col("investor_id"))).alias("committed_investors"),
+            F.count_distinct(F.when(F.col("txn_type") == "subscription", F.col("investor_id"))).alias("committed_investors"),
         )
     )
 
 
 def vintage_cash_flow_summary_df(signed: DataFrame, stg_funds: DataFrame) -> DataFrame:
     per_fund = signed.groupBy("fund_id").agg(
-        F.sum(F.when(T == "capital_call", F.col("amount"))).alias("called"),
-        F.sum(F.when(T.isin("distribution", "redemption"), F.col("amount"))).alias("returned"),
-        F.sum(F.when(T == "fee", F.col("amount"))).alias("fees"),
+        F.sum(F.when(F.col("txn_type") == "capital_call", F.col("amount"))).alias("called"),
+        F.sum(F.when(F.col("txn_type").isin("distribution", "redemption"), F.col("amount"))).alias("returned"),
+        F.sum(F.when(F.col("txn_type") == "fee", F.col("amount"))).alias("fees"),
     )
     joined = per_fund.join(_bounded(stg_funds.select("fund_id", "vintage_year", "asset_class")), "fund_id", "inner")
     g = joined.groupBy("vintage_year", "asset_class").agg(
@@ -260,7 +263,7 @@ def investor_cumulative_cash_flow_df(signed: DataFrame) -> DataFrame:
 def referral_summary_df(stg_investors: DataFrame, signed: DataFrame) -> DataFrame:
     """Per referrer: referrals and what the referred investors committed (one level)."""
     committed = (
-        signed.where((T == "subscription") & F.col("investor_id").isNotNull())
+        signed.where((F.col("txn_type") == "subscription") & F.col("investor_id").isNotNull())
         .groupBy("investor_id")
         .agg(F.sum("amount").alias("_committed"))
     )
@@ -286,7 +289,7 @@ def referral_summary_df(stg_investors: DataFrame, signed: DataFrame) -> DataFram
 
 def signup_cohort_cash_flow_df(stg_investors: DataFrame, signed: DataFrame) -> DataFrame:
     per_investor = signed.where(F.col("investor_id").isNotNull()).groupBy("investor_id").agg(
-        F.sum(F.when(T == "subscription", F.col("amount"))).alias("_committed"),
+        F.sum(F.when(F.col("txn_type") == "subscription", F.col("amount"))).alias("_committed"),
         F.sum("cash_flow").alias("_net"),
     )
     inv = stg_investors.select("investor_id", month_start("signup_date").alias("cohort"))
@@ -402,3 +405,196 @@ def cash_flow_date_roles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def investor_fund_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return investor_fund_keys_df(Warehouse(spark, source_dir).current_transactions)
+
+
+# --- reference SQL (DuckDB dialect, over views named after the sources) -----
+
+INVESTOR_SUMMARY_SQL = f"""
+WITH a AS (
+  SELECT investor_id,
+         sum(CASE WHEN txn_type = 'subscription' THEN amount ELSE 0 END) AS committed,
+         sum(CASE WHEN txn_type = 'capital_call' THEN amount ELSE 0 END) AS called,
+         sum(CASE WHEN txn_type = 'distribution' THEN amount ELSE 0 END) AS distributed,
+         sum(CASE WHEN txn_type = 'fee' THEN amount ELSE 0 END) AS fees,
+         sum(cash_flow) AS net_cash,
+         count(DISTINCT fund_id) AS fund_count
+  FROM ({SIGNED_TRANSACTIONS_SQL}) WHERE investor_id IS NOT NULL GROUP BY investor_id
+)
+SELECT a.investor_id, i.first_name || ' ' || i.last_name AS investor, upper(trim(i.state, ' ')) AS state,
+       CAST(committed AS BIGINT) AS committed, CAST(called AS BIGINT) AS called,
+       CAST(distributed AS BIGINT) AS distributed, CAST(fees AS BIGINT) AS fees,
+       CAST(net_cash AS BIGINT) AS net_cash, CAST(fund_count AS BIGINT) AS fund_count,
+       l.status AS current_status
+FROM a JOIN investors i ON a.investor_id = i.investor_id
+LEFT JOIN ({LATEST_STATUS_SQL}) l ON a.investor_id = l.investor_id
+WHERE committed > 0
+"""
+
+TOP_DISTRIBUTION_ASSET_CLASS_SQL = f"""
+WITH t AS (
+  SELECT c.investor_id, f.asset_class, sum(c.amount) AS total
+  FROM ({CURRENT_TRANSACTIONS_SQL}) c JOIN funds f ON c.fund_id = f.fund_id
+  WHERE c.txn_type = 'distribution' AND c.investor_id IS NOT NULL
+  GROUP BY c.investor_id, f.asset_class
+)
+SELECT investor_id, asset_class AS top_asset_class, CAST(total AS BIGINT) AS distributed
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY investor_id ORDER BY total DESC NULLS LAST, asset_class ASC NULLS LAST) AS rn
+  FROM t
+) WHERE rn = 1
+"""
+
+LEGACY_INVESTOR_REPORT_SQL = f"""
+WITH c AS ({CURRENT_TRANSACTIONS_SQL}),
+a AS (
+  SELECT investor_id,
+         sum(CASE WHEN txn_type = 'subscription' THEN amount END) AS committed,
+         sum(CASE WHEN txn_type = 'capital_call' THEN amount END) AS called,
+         sum(CASE WHEN txn_type = 'distribution' THEN amount END) AS distributed,
+         sum(CASE WHEN txn_type = 'fee' THEN amount END) AS fees,
+         sum(CASE WHEN txn_type IN ('capital_call', 'fee') THEN -amount
+                  WHEN txn_type IN ('distribution', 'redemption') THEN amount ELSE 0 END) AS net_cash,
+         count(DISTINCT fund_id) AS fund_count
+  FROM c WHERE investor_id IS NOT NULL GROUP BY investor_id
+),
+s AS (
+  SELECT investor_id, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY investor_id ORDER BY updated_at DESC, update_id DESC) AS rn
+    FROM investor_status_updates
+  ) WHERE rn = 1
+),
+t AS ({TOP_DISTRIBUTION_ASSET_CLASS_SQL})
+SELECT i.investor_id, i.first_name || ' ' || i.last_name AS investor, upper(trim(i.state, ' ')) AS st,
+       CAST(a.committed AS BIGINT) AS committed, CAST(a.called AS BIGINT) AS called,
+       CAST(a.distributed AS BIGINT) AS distributed, CAST(a.fees AS BIGINT) AS fees,
+       CAST(a.net_cash AS BIGINT) AS net_cash, s.status AS current_status,
+       CAST(a.fund_count AS BIGINT) AS fund_count, t.top_asset_class
+FROM investors i JOIN a ON i.investor_id = a.investor_id
+LEFT JOIN s ON i.investor_id = s.investor_id
+LEFT JOIN t ON i.investor_id = t.investor_id
+WHERE a.committed > 0
+"""
+
+INVESTOR_FUND_COMMITMENTS_SQL = f"""
+SELECT investor_id, fund_id,
+       CAST(sum(CASE WHEN txn_type = 'subscription' THEN amount ELSE 0 END) AS BIGINT) AS committed,
+       CAST(sum(CASE WHEN txn_type = 'capital_call' THEN amount ELSE 0 END) AS BIGINT) AS called,
+       CAST(sum(CASE WHEN txn_type = 'distribution' THEN amount ELSE 0 END) AS BIGINT) AS distributed,
+       CAST(sum(CASE WHEN txn_type = 'fee' THEN amount ELSE 0 END) AS BIGINT) AS fees,
+       CAST(sum(cash_flow) AS BIGINT) AS net_cash,
+       CAST(sum(CASE WHEN txn_type = 'subscription' THEN amount ELSE 0 END)
+            - sum(CASE WHEN txn_type = 'capital_call' THEN amount ELSE 0 END) AS BIGINT) AS unfunded,
+       count(*) AS transactions
+FROM ({SIGNED_TRANSACTIONS_SQL})
+WHERE investor_id IS NOT NULL AND fund_id IS NOT NULL
+GROUP BY investor_id, fund_id
+"""
+
+FUND_CASH_FLOW_SUMMARY_SQL = f"""
+WITH a AS (
+  SELECT fund_id,
+         sum(CASE WHEN txn_type = 'subscription' THEN amount ELSE 0 END) AS committed,
+         sum(CASE WHEN txn_type = 'capital_call' THEN amount ELSE 0 END) AS called,
+         sum(CASE WHEN txn_type = 'distribution' THEN amount ELSE 0 END) AS distributed,
+         sum(CASE WHEN txn_type = 'fee' THEN amount ELSE 0 END) AS fees,
+         sum(cash_flow) AS net_cash,
+         count(DISTINCT investor_id) AS investors
+  FROM ({SIGNED_TRANSACTIONS_SQL}) WHERE fund_id IS NOT NULL GROUP BY fund_id
+)
+SELECT a.fund_id, f.fund_name, f.asset_class, CAST(committed AS BIGINT) AS committed,
+       CAST(called AS BIGINT) AS called, CAST(distributed AS BIGINT) AS distributed,
+       CAST(fees AS BIGINT) AS fees, CAST(net_cash AS BIGINT) AS net_cash, investors
+FROM a LEFT JOIN funds f ON a.fund_id = f.fund_id
+"""
+
+MONTHLY_CASH_FLOW_BY_ASSET_CLASS_SQL = f"""
+SELECT CAST(date_trunc('month', s.txn_date) AS DATE) AS month, f.asset_class,
+       CAST(coalesce(sum(s.cash_flow), 0) AS BIGINT) AS net_cash,
+       CAST(coalesce(sum(CASE WHEN s.txn_type = 'capital_call' THEN s.amount END), 0) AS BIGINT) AS called,
+       CAST(coalesce(sum(CASE WHEN s.txn_type = 'distribution' THEN s.amount END), 0) AS BIGINT) AS distributed,
+       count(*) AS transactions
+FROM ({SIGNED_TRANSACTIONS_SQL}) s LEFT JOIN funds f ON s.fund_id = f.fund_id
+WHERE s.txn_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+FUND_INVESTOR_COUNTS_SQL = f"""
+SELECT fund_id, count(DISTINCT investor_id) AS investors,
+       count(DISTINCT CASE WHEN txn_type = 'subscription' THEN investor_id END) AS committed_investors
+FROM ({CURRENT_TRANSACTIONS_SQL}) WHERE fund_id IS NOT NULL GROUP BY fund_id
+"""
+
+VINTAGE_CASH_FLOW_SUMMARY_SQL = f"""
+WITH g AS (
+  SELECT f.vintage_year, f.asset_class,
+         coalesce(sum(CASE WHEN s.txn_type = 'capital_call' THEN s.amount END), 0) AS called,
+         coalesce(sum(CASE WHEN s.txn_type IN ('distribution', 'redemption') THEN s.amount END), 0) AS returned,
+         coalesce(sum(CASE WHEN s.txn_type = 'fee' THEN s.amount END), 0) AS fees
+  FROM ({SIGNED_TRANSACTIONS_SQL}) s JOIN funds f ON s.fund_id = f.fund_id
+  GROUP BY 1, 2
+)
+SELECT vintage_year, asset_class, CAST(called AS BIGINT) AS called, CAST(returned AS BIGINT) AS returned,
+       CAST(fees AS BIGINT) AS fees,
+       CASE WHEN called <> 0 THEN CAST(returned AS DOUBLE) / CAST(called AS DOUBLE) END AS dpi
+FROM g
+"""
+
+INVESTOR_CUMULATIVE_CASH_FLOW_SQL = f"""
+WITH d AS (
+  SELECT investor_id, txn_date, sum(coalesce(cash_flow, 0)) AS day_net, count(*) AS transactions
+  FROM ({SIGNED_TRANSACTIONS_SQL})
+  WHERE investor_id IS NOT NULL AND txn_date IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT investor_id, txn_date, CAST(day_net AS BIGINT) AS day_net,
+       CAST(sum(day_net) OVER (PARTITION BY investor_id ORDER BY txn_date
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_net,
+       transactions
+FROM d
+"""
+
+REFERRAL_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT investor_id, sum(amount) AS committed
+  FROM ({SIGNED_TRANSACTIONS_SQL}) WHERE txn_type = 'subscription' AND investor_id IS NOT NULL
+  GROUP BY investor_id
+), r AS (
+  SELECT i.referred_by_investor_id AS referrer_id, count(*) AS referred,
+         coalesce(sum(c.committed), 0) AS referred_committed
+  FROM investors i LEFT JOIN c ON i.investor_id = c.investor_id
+  WHERE i.referred_by_investor_id IS NOT NULL
+  GROUP BY 1
+)
+SELECT referrer_id, referrer_id IN (SELECT investor_id FROM investors) AS referrer_known,
+       referred, CAST(referred_committed AS BIGINT) AS referred_committed
+FROM r
+"""
+
+SIGNUP_COHORT_CASH_FLOW_SQL = f"""
+WITH p AS (
+  SELECT investor_id, sum(CASE WHEN txn_type = 'subscription' THEN amount END) AS committed,
+         sum(cash_flow) AS net
+  FROM ({SIGNED_TRANSACTIONS_SQL}) WHERE investor_id IS NOT NULL GROUP BY investor_id
+)
+SELECT CAST(date_trunc('month', i.signup_date) AS DATE) AS cohort, count(*) AS investors,
+       count(p.investor_id) AS active_investors,
+       CAST(coalesce(sum(p.committed), 0) AS BIGINT) AS committed,
+       CAST(coalesce(sum(p.net), 0) AS BIGINT) AS net_cash
+FROM investors i LEFT JOIN p ON i.investor_id = p.investor_id
+GROUP BY 1
+"""
+
+INVESTOR_FUND_KEYS_SQL = f"""
+SELECT investor_id, fund_id,
+       md5(coalesce(CAST(investor_id AS VARCHAR), '_null_') || '-' || coalesce(CAST(fund_id AS VARCHAR), '_null_')) AS pair_key,
+       count(*) AS transactions
+FROM ({CURRENT_TRANSACTIONS_SQL}) GROUP BY investor_id, fund_id
+"""
+
+TOP_COMMITTED_INVESTORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY committed DESC, investor_id) AS INTEGER) AS rank,
+       investor_id, investor, committed
+FROM ({INVESTOR_SUMMARY_SQL})
+ORDER BY committed DESC, investor_id
+LIMIT 100
+"""

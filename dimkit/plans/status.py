@@ -23,7 +23,7 @@ from dimkit.operators.scd import (
     snapshot_check,
     snapshot_timestamp,
 )
-from dimkit.plans.warehouse import Warehouse, dedupe_status_df
+from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, DEDUPED_STATUS_SQL, Warehouse, dedupe_status_df
 from dimkit.sources.store import TableStore, fresh_location
 
 KEY = "investor_id"
@@ -92,11 +92,11 @@ def status_counts_at_month_starts(history: DataFrame, runs: Sequence[datetime])
         .groupBy("status", "as_of")
         .agg(F.sum("d").alias("d"))
     )
-    spark = history.sparkSession
-    months = spark.createDataFrame([(r,) for r in runs], "as_of timestamp_ntz")
-    grid = deltas.select("status").distinct().crossJoin(F.broadcast(months))
+    months = F.array(*[F.lit(r).cast("timestamp_ntz") for r in runs])
+    grid = deltas.select("status").distinct().select("status", F.explode(months).alias("as_of"))
+    d = deltas.select(F.col("status").alias("_s"), F.col("as_of").alias("_t"), "d")
     w = Window.partitionBy("status").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = grid.join(deltas, ["status", "as_of"], "left").select(
+    counted = grid.join(d, grid["status"].eqNullSafe(d["_s"]) & (grid["as_of"] == d["_t"]), "left").select(
         "as_of", "status", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(w).cast("bigint").alias("investors")
     )
     return counted.where(F.col("investors") > 0)
@@ -269,3 +269,55 @@ def cash_flow_status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return status_at_transaction_df(wh.current_transactions, history_from_feed(wh.stage_status_updates))
 
+
+
+# --- reference SQL (DuckDB dialect, over views named after the sources) -----
+
+STATUS_HISTORY_SQL = f"""
+WITH p AS (
+  SELECT investor_id, status, updated_at, update_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY investor_id, updated_at ORDER BY update_id DESC) AS rn
+        FROM ({DEDUPED_STATUS_SQL}))
+  WHERE rn = 1
+), l AS (
+  SELECT *, row_number() OVER w AS n, lag(status) OVER w AS prev
+  FROM p WINDOW w AS (PARTITION BY investor_id ORDER BY updated_at)
+), v AS (SELECT * FROM l WHERE n = 1 OR prev IS DISTINCT FROM status)
+SELECT investor_id, status, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+       lead(updated_at) OVER w IS NULL AS is_current, update_id
+FROM v WINDOW w AS (PARTITION BY investor_id ORDER BY updated_at)
+"""
+
+STATUS_TRANSITION_MATRIX_SQL = f"""
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT investor_id) AS investors
+FROM (
+  SELECT investor_id, lag(status) OVER w AS from_status, status AS to_status, row_number() OVER w AS n
+  FROM ({STATUS_HISTORY_SQL}) WINDOW w AS (PARTITION BY investor_id ORDER BY valid_from)
+) WHERE n > 1
+GROUP BY from_status, to_status
+"""
+
+STATUS_DURATIONS_SQL = f"""
+SELECT investor_id, status, count(*) AS versions,
+       sum(epoch_us(coalesce(valid_to, TIMESTAMP '2026-01-01 00:00:00')) - epoch_us(valid_from)) / 86400000000.0
+         AS days_in_status
+FROM ({STATUS_HISTORY_SQL}) GROUP BY investor_id, status
+"""
+
+STATUS_COUNTS_BY_MONTH_END_SQL = f"""
+WITH t AS (SELECT unnest(generate_series(TIMESTAMP '2019-02-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH)) AS as_of)
+SELECT t.as_of, h.status, count(*) AS investors
+FROM t JOIN ({STATUS_HISTORY_SQL}) h ON h.valid_from <= t.as_of AND (h.valid_to IS NULL OR t.as_of < h.valid_to)
+GROUP BY t.as_of, h.status
+"""
+
+CASH_FLOW_STATUS_AS_OF_SQL = f"""
+SELECT transaction_id, investor_id, txn_date, status_at_txn FROM (
+  SELECT c.transaction_id, c.investor_id, c.txn_date, h.status AS status_at_txn,
+         row_number() OVER (PARTITION BY c.transaction_id ORDER BY h.valid_from DESC NULLS LAST) AS rn
+  FROM ({CURRENT_TRANSACTIONS_SQL}) c
+  LEFT JOIN ({STATUS_HISTORY_SQL}) h
+    ON c.investor_id = h.investor_id AND h.valid_from < CAST(c.txn_date + INTERVAL 1 DAY AS TIMESTAMP)
+  WHERE c.investor_id IS NOT NULL AND c.txn_date IS NOT NULL
+) WHERE rn = 1
+"""

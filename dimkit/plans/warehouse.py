@@ -466,3 +466,105 @@ def ingest(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
 def ingest_raw_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     return ingest(spark, source_dir, target or fresh_location(spark, "raw"))
 
+
+
+# --- reference SQL ----------------------------------------------------------
+# Plain SQL (DuckDB dialect) over views named after the raw sources, stating
+# what the queries above return. Tests compare the Spark results with it.
+
+STAGED_TRANSACTIONS_SQL = """
+SELECT transaction_id, investor_id, fund_id, txn_date, txn_type,
+       CAST(round_even(amount, 0) AS BIGINT) AS amount, _loaded_at
+FROM transactions
+"""
+
+CURRENT_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, investor_id, fund_id, txn_date, txn_type, amount, _loaded_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY _loaded_at DESC) AS rn
+  FROM ({STAGED_TRANSACTIONS_SQL})
+) WHERE rn = 1
+"""
+
+SIGNED_TRANSACTIONS_SQL = f"""
+SELECT *,
+       CASE WHEN txn_type IN ('capital_call', 'fee') THEN -amount
+            WHEN txn_type IN ('distribution', 'redemption') THEN amount
+            ELSE 0 END AS cash_flow
+FROM ({CURRENT_TRANSACTIONS_SQL})
+"""
+
+STAGED_INVESTORS_SQL = """
+SELECT investor_id, first_name, last_name, first_name || ' ' || last_name AS full_name,
+       upper(trim(state, ' ')) AS state, signup_date, referral_source, referred_by_investor_id
+FROM investors
+"""
+
+STAGED_FUNDS_SQL = """
+SELECT fund_id, fund_name, asset_class, structure, manager, vintage_year, inception_date FROM funds
+"""
+
+STAGED_NAV_SQL = "SELECT fund_id, as_of_month, nav_per_unit FROM nav_monthly"
+
+STAGED_STATUS_SQL = """
+SELECT update_id, investor_id, status, updated_at, source AS source_system FROM investor_status_updates
+"""
+
+DEDUPED_STATUS_SQL = f"""
+SELECT update_id, investor_id, status, updated_at, source_system
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY investor_id, status, updated_at ORDER BY update_id) AS rn
+  FROM ({STAGED_STATUS_SQL})
+) WHERE rn = 1
+"""
+
+LATEST_STATUS_SQL = f"""
+SELECT investor_id, status, updated_at, update_id
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY investor_id ORDER BY updated_at DESC, update_id DESC) AS rn
+  FROM ({DEDUPED_STATUS_SQL})
+) WHERE rn = 1
+"""
+
+DIM_DATE_SQL = """
+WITH b AS (
+  SELECT min(d) AS lo, max(d) AS hi
+  FROM (SELECT txn_date AS d FROM transactions UNION ALL SELECT as_of_month FROM nav_monthly)
+), days AS (
+  SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_day FROM b WHERE lo <= hi
+)
+SELECT CAST(strftime(date_day, '%Y%m%d') AS INTEGER) AS date_key, date_day,
+       CAST(year(date_day) AS INTEGER) AS year, CAST(month(date_day) AS INTEGER) AS month,
+       CAST(day(date_day) AS INTEGER) AS day, CAST(date_trunc('month', date_day) AS DATE) AS month_start,
+       CAST(dayofweek(date_day) AS INTEGER) AS day_of_week, dayofweek(date_day) IN (0, 6) AS is_weekend
+FROM days
+"""
+
+DIM_INVESTOR_SQL = f"""
+SELECT md5(CAST(investor_id AS VARCHAR)) AS investor_key, investor_id, full_name, state, signup_date,
+       referral_source, referred_by_investor_id
+FROM ({STAGED_INVESTORS_SQL})
+"""
+
+DIM_FUND_SQL = """
+SELECT md5(CAST(fund_id AS VARCHAR)) AS fund_key, fund_id, fund_name, asset_class, structure, manager,
+       vintage_year, inception_date
+FROM funds
+"""
+
+FCT_CASH_FLOW_SQL = f"""
+SELECT s.transaction_id, md5(CAST(i.investor_id AS VARCHAR)) AS investor_key,
+       md5(CAST(f.fund_id AS VARCHAR)) AS fund_key,
+       CAST(strftime(s.txn_date, '%Y%m%d') AS INTEGER) AS date_key,
+       s.txn_date, s.txn_type, s.amount, s.cash_flow
+FROM ({SIGNED_TRANSACTIONS_SQL}) s
+LEFT JOIN investors i ON s.investor_id = i.investor_id
+LEFT JOIN funds f ON s.fund_id = f.fund_id
+"""
+
+FCT_POSITION_MONTHLY_SQL = """
+SELECT md5(CAST(f.fund_id AS VARCHAR)) AS fund_key,
+       CAST(strftime(n.as_of_month, '%Y%m%d') AS INTEGER) AS date_key,
+       n.fund_id, n.as_of_month, n.nav_per_unit
+FROM nav_monthly n LEFT JOIN funds f ON n.fund_id = f.fund_id
+"""
