@@ -363,3 +363,70 @@ def replay_timestamp_snapshots(
         F.lead(event_time).over(w).alias("valid_to"),
     )
     return out.select(_snapshot_key(key, "valid_from", scd_id_format).alias("scd_id"), "*")
+
+
+def chunked_versions(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    tracked: Sequence[str],
+    chunk: Column,
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+    is_current: str = "is_current",
+    open_end: Column | None = None,
+    arrival: str | None = None,
+) -> DataFrame:
+    """Versions of ``rows`` without putting a whole key into one task.
+
+    ``rows`` holds one row per key and ``order``; with ``arrival`` it may hold
+    several, and the one that arrived last is kept, in the same window
+    partitioning (every row of one key and instant falls in one chunk), so
+    the reduction costs no extra shuffle.
+
+    Each key's rows are cut into time chunks (``chunk``, e.g. the month of
+    ``order``) and the windows run per (key, chunk), so a key holding a third
+    of all rows is spread over as many tasks as it has chunks. Chunk borders
+    are stitched with two small summaries (one row per key and chunk): the
+    last tracked values of the previous chunk, for the change test of a
+    chunk's first row, and the first version start of the next chunk, for
+    closing a chunk's last version. The result equals the single-window
+    versioning: a row opens a version when it is the key's first or a tracked
+    value differs null-safely from the previous row's.
+    """
+    cur = F.struct(*[F.col(c) for c in tracked])
+    parted = rows.withColumn("_chunk", chunk)
+    if arrival is not None:
+        by_arrival = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last(), F.col(arrival).desc_nulls_last())
+        parted = (
+            parted.withColumn("_pi", F.lag(F.struct(F.col(order).alias("i"))).over(by_arrival))
+            .where(F.col("_pi").isNull() | ~F.col("_pi.i").eqNullSafe(F.col(order)))
+            .drop("_pi", arrival)
+        )
+        rows = rows.drop(arrival)
+    parted = parted.withColumn("_cur", cur)
+    w = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last())
+    flagged = parted.withColumn("_prev_in", F.lag("_cur").over(w)).withColumn("_rn", F.row_number().over(w))
+    # Last tracked values of every chunk, carried to the chunk after it.
+    tails = flagged.groupBy(key, "_chunk").agg(F.max_by("_cur", F.col(order)).alias("_tail"))
+    by_key = Window.partitionBy(key).orderBy("_chunk")
+    tails = tails.select(F.col(key).alias("_tk"), F.col("_chunk").alias("_tc"), F.lag("_tail").over(by_key).alias("_prev_chunk"))
+    joined = flagged.join(tails, (flagged[key] == tails["_tk"]) & (flagged["_chunk"] == tails["_tc"]), "left")
+    prev = F.when(F.col("_rn") == 1, F.col("_prev_chunk")).otherwise(F.col("_prev_in"))
+    versions = joined.where(prev.isNull() | ~prev.eqNullSafe(F.col("_cur"))).drop(
+        "_prev_in", "_rn", "_tk", "_tc", "_prev_chunk", "_cur"
+    )
+    # First version start of every chunk, carried back to the chunk before it.
+    heads = versions.groupBy(key, "_chunk").agg(F.min(order).alias("_head"))
+    heads = heads.select(F.col(key).alias("_hk"), F.col("_chunk").alias("_hc"), F.lead("_head").over(by_key).alias("_next_chunk"))
+    w2 = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last())
+    closed = versions.withColumn("_next_in", F.lead(order).over(w2))
+    out = closed.join(heads, (closed[key] == heads["_hk"]) & (closed["_chunk"] == heads["_hc"]), "left")
+    nxt = F.coalesce(F.col("_next_in"), F.col("_next_chunk"))
+    end = F.coalesce(nxt, open_end) if open_end is not None else nxt
+    return out.select(
+        *[F.col(c) for c in rows.columns if c != order],
+        F.col(order).alias(valid_from),
+        end.alias(valid_to),
+        nxt.isNull().alias(is_current),
+    )

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkit.operators.rows import detect_changes
+from dimkit.functions.columns import OPEN_END, version_key
 from dimkit.operators.scd import (
     as_of,
+    chunked_versions,
     current_rows,
     reduce_per_instant,
     scd0,
@@ -48,10 +50,24 @@ def reduced_feed(feed: DataFrame) -> DataFrame:
     return reduce_per_instant(feed.select(KEY, *ATTRS, ORDER, ARRIVAL), KEY, ORDER, ARRIVAL).drop(ARRIVAL)
 
 
-def type2_history(feed: DataFrame) -> DataFrame:
-    return scd2(reduced_feed(feed), KEY, ORDER, TRACKED, carried=["full_name"], version_key_col=VERSION_KEY).select(
-        VERSION_KEY, KEY, *ATTRS, "valid_from", "valid_to", "is_current"
-    )
+def type2_history(feed: DataFrame, skew_safe: bool = True) -> DataFrame:
+    """Type 2 history of the feed.
+
+    By default each investor's rows are versioned in monthly chunks that are
+    stitched at their borders (``chunked_versions``), so an investor with a
+    large share of the feed is spread over many tasks; ``skew_safe=False``
+    uses one window per investor (one shuffle and one sort), which is
+    cheaper when no investor dominates.
+    """
+    if skew_safe:
+        rows = feed.select(KEY, *ATTRS, ORDER, ARRIVAL)
+        versions = chunked_versions(
+            rows, KEY, ORDER, TRACKED, F.trunc(ORDER, "month"), open_end=F.lit(OPEN_END).cast("date"), arrival=ARRIVAL
+        )
+        versions = versions.withColumn(VERSION_KEY, version_key(KEY, "valid_from"))
+    else:
+        versions = scd2(reduced_feed(feed), KEY, ORDER, TRACKED, carried=["full_name"], version_key_col=VERSION_KEY)
+    return versions.select(VERSION_KEY, KEY, *ATTRS, "valid_from", "valid_to", "is_current")
 
 
 def feed_batch(feed: DataFrame, cutoff: datetime, batch_end: datetime) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dimkit.operators.rows import drop_unchanged, latest_by_max
 from dimkit.operators.scd import (
     as_of,
+    chunked_versions,
     reduce_per_instant,
     replay_check_snapshots,
     replay_timestamp_snapshots,
@@ -209,13 +210,27 @@ def _deduped(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir).dedupe_status_updates
 
 
-def history_from_feed(staged: DataFrame) -> DataFrame:
-    """Status history straight from the staged feed with a single shuffle.
+def history_from_feed(staged: DataFrame, skew_safe: bool = True) -> DataFrame:
+    """Status history straight from the staged feed.
 
-    Hash-partitioning by investor up front satisfies both the de-duplication
-    (grouped by investor, status and instant) and the history windows.
+    By default the feed is de-duplicated by a partial aggregation and each
+    investor's rows are versioned in monthly chunks stitched at their borders
+    (``chunked_versions``), so an investor with a large share of the feed is
+    spread over many tasks. ``skew_safe=False`` hash-partitions by investor
+    once and runs every step in that one partitioning (one shuffle).
     """
-    return status_history_df(dedupe_status_df(staged.repartition(KEY)))
+    if not skew_safe:
+        return status_history_df(dedupe_status_df(staged.repartition(KEY)))
+    deduped = dedupe_status_df(staged).select(KEY, "status", "updated_at", "update_id")
+    versions = chunked_versions(
+        deduped.withColumn("_arrival", F.col("update_id")),
+        KEY,
+        "updated_at",
+        ["status"],
+        F.date_trunc("MONTH", F.col("updated_at")),
+        arrival="_arrival",
+    )
+    return versions.select(KEY, "status", "valid_from", "valid_to", "is_current", "update_id")
 
 
 def _history(spark: SparkSession, source_dir: str) -> DataFrame:
