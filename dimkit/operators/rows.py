@@ -179,3 +179,41 @@ def rows_after_high_water(source: DataFrame, target: DataFrame, col: str, lookba
     mark = high_water_mark(target, col)
     threshold = mark - lookback if lookback is not None else mark
     return source.where(mark.isNull() | (F.col(col) > threshold))
+
+
+def chunked_previous(df: DataFrame, key: str, order: str, value: str | Column, chunk: Column, out: str) -> DataFrame:
+    """Attach the previous row's ``value`` (by ``order`` within ``key``) as
+    ``out`` without putting a whole key into one task.
+
+    Rows are windowed per (key, chunk); the first row of a chunk takes the
+    last value of the key's previous non-empty chunk from a small summary
+    (one row per key and chunk). Equal to ``lag`` over the key's rows when
+    ``chunk`` is non-decreasing in ``order``.
+    """
+    v = value if isinstance(value, Column) else F.col(value)
+    parted = df.withColumn("_chunk", chunk).withColumn("_val", v)
+    w = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last())
+    inner = parted.withColumn("_prev_in", F.lag("_val").over(w)).withColumn("_rn", F.row_number().over(w))
+    tails = inner.groupBy(key, "_chunk").agg(F.max_by(F.struct(F.col("_val").alias("v")), F.col(order)).alias("_tail"))
+    by_key = Window.partitionBy(key).orderBy("_chunk")
+    tails = tails.select(F.col(key).alias("_tk"), F.col("_chunk").alias("_tc"), F.lag("_tail").over(by_key).alias("_pc"))
+    joined = inner.join(tails, (inner[key] == tails["_tk"]) & (inner["_chunk"] == tails["_tc"]), "left")
+    prev = F.when(F.col("_rn") == 1, F.col("_pc.v")).otherwise(F.col("_prev_in"))
+    first = (F.col("_rn") == 1) & F.col("_pc").isNull()
+    return joined.withColumn(out, prev).withColumn(f"{out}_exists", ~first).drop(
+        "_chunk", "_val", "_prev_in", "_rn", "_tk", "_tc", "_pc"
+    )
+
+
+def chunked_running_max(df: DataFrame, key: str, order: str, value: str, chunk: Column, out: str) -> DataFrame:
+    """The greatest ``value`` over the strictly earlier rows of the key (by
+    ``order``, which must be unique within a key), computed per (key, chunk)
+    and stitched with a running maximum over per-chunk maxima."""
+    parted = df.withColumn("_chunk", chunk)
+    w = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    inner = parted.withColumn("_max_in", F.max(value).over(w))
+    maxima = inner.groupBy(key, "_chunk").agg(F.max(value).alias("_cmax"))
+    by_key = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    maxima = maxima.select(F.col(key).alias("_mk"), F.col("_chunk").alias("_mc"), F.max("_cmax").over(by_key).alias("_before"))
+    joined = inner.join(maxima, (inner[key] == maxima["_mk"]) & (inner["_chunk"] == maxima["_mc"]), "left")
+    return joined.withColumn(out, F.greatest(F.col("_max_in"), F.col("_before"))).drop("_chunk", "_max_in", "_mk", "_mc", "_before")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.columns import OPEN_END, version_key
-from dimkit.operators.rows import drop_unchanged, first_per_key, latest_by_max, latest_per_key
+from dimkit.operators.rows import drop_unchanged, latest_by_max
 
 
 def reduce_per_instant(feed: DataFrame, key: str, instant: str, arrival: str) -> DataFrame:
@@ -43,7 +43,7 @@ def scd0(feed: DataFrame, key: str, order: str, cols: Sequence[str], carried: Se
     Depends on the whole feed, not on arrival order: a late row with an earlier
     ``order`` value replaces the original.
     """
-    first = first_per_key(feed, key, [order])
+    first = latest_by_max(feed, key, [order], smallest=True)
     return first.select(
         key,
         *carried,
@@ -53,8 +53,11 @@ def scd0(feed: DataFrame, key: str, order: str, cols: Sequence[str], carried: Se
 
 
 def scd1(feed: DataFrame, key: str, order: str, cols: Sequence[str], last_updated: str = "last_updated") -> DataFrame:
-    """Type 1: each entity's latest row; history is overwritten."""
-    last = latest_per_key(feed, key, [order])
+    """Type 1: each entity's latest row; history is overwritten.
+
+    A partial aggregation, so an entity with many rows shrinks map-side.
+    """
+    last = latest_by_max(feed, key, [order])
     return last.select(key, *cols, F.col(order).alias(last_updated))
 
 
@@ -69,9 +72,14 @@ def scd2(
     valid_to: str = "valid_to",
     is_current: str = "is_current",
     open_end: Column | None = None,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Type 2 history: one row per real change of the tracked columns.
 
+    With ``chunk`` (for example the month of ``order``) each key is versioned
+    in chunks stitched at their borders, so a hot key is spread over many
+    tasks; otherwise one window per key (one shuffle and one sort).
+
     ``feed`` must hold one row per (key, order) (see ``reduce_per_instant``).
     A row opens a version when it is the key's first or a tracked value
     differs from the previous row's; ``valid_to`` is the next version's start,
@@ -80,6 +88,14 @@ def scd2(
     """
     if open_end is None:
         open_end = F.lit(OPEN_END).cast("date")
+    if chunk is not None:
+        out = chunked_versions(
+            feed.select(key, *carried, *tracked, order), key, order, tracked, chunk,
+            valid_from, valid_to, is_current, open_end,
+        ).select(key, *carried, *tracked, valid_from, valid_to, is_current)
+        if version_key_col:
+            out = out.select(version_key(key, valid_from).alias(version_key_col), "*")
+        return out
     w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last())
     versions = drop_unchanged(feed, key, [order], tracked)
     nxt = F.lead(F.col(order)).over(w)
@@ -117,20 +133,22 @@ def scd3(feed: DataFrame, key: str, order: str, cols: Sequence[str], carried: Se
          last_updated: str = "last_updated") -> DataFrame:
     """Type 3: the latest row's values as ``current_*`` beside the previous
     row's as ``prior_*`` (the previous row, even when its values are equal;
-    NULL when there is none)."""
-    w = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last())
-    ranked = feed.select(
-        key,
-        order,
-        *carried,
-        *[F.col(c).alias(f"current_{c}") for c in cols],
-        *[F.lead(F.col(c)).over(w).alias(f"prior_{c}") for c in cols],
-        F.row_number().over(w).alias("_rn"),
-    )
-    return ranked.where("_rn = 1").select(
+    NULL when there is none).
+
+    Two partial aggregations instead of a window per entity: the latest row,
+    then the latest row before it (rows joined to their entity's latest
+    instant, which adaptive execution splits for a hot entity).
+    """
+    picked = feed.select(key, order, *carried, *cols)
+    latest = latest_by_max(picked, key, [order])
+    before = picked.join(latest.select(F.col(key).alias("_lk"), F.col(order).alias("_lo")), F.col(key) == F.col("_lk"))
+    prior = latest_by_max(
+        before.where(F.col(order) < F.col("_lo")).select(key, order, *cols), key, [order]
+    ).select(F.col(key).alias("_pk"), *[F.col(c).alias(f"prior_{c}") for c in cols])
+    return latest.join(prior, latest[key] == prior["_pk"], "left").select(
         key,
         *carried,
-        *[x for c in cols for x in (f"current_{c}", f"prior_{c}")],
+        *[x for c in cols for x in (F.col(c).alias(f"current_{c}"), F.col(f"prior_{c}"))],
         F.col(order).alias(last_updated),
     )
 
@@ -147,21 +165,27 @@ def scd6(
     tracked: Sequence[str],
     cols: Sequence[str],
     open_end: Column | None = None,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Type 6: Type 2 versions carrying ``historical_*`` and ``current_*`` values.
 
     ``cols`` must be a subset of ``tracked``, so the open version holds the
-    current values; they are spread over the entity's rows with a window over
-    the whole partition instead of a join back to the current rows.
+    current values. Without ``chunk`` they are spread over the entity's rows
+    with a window over the whole partition; with ``chunk`` the versions are
+    built in chunks and the open version is joined back by key.
     """
     missing = set(cols) - set(tracked)
     if missing:
         raise ValueError(f"scd6 columns must be tracked: {sorted(missing)}")
-    hist = scd2(feed, key, order, tracked, version_key_col=None, open_end=open_end)
-    whole = Window.partitionBy(key).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    out = hist
-    for c in cols:
-        out = out.withColumn(f"current_{c}", F.last(F.col(c)).over(whole))
+    hist = scd2(feed, key, order, tracked, version_key_col=None, open_end=open_end, chunk=chunk)
+    if chunk is None:
+        whole = Window.partitionBy(key).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        out = hist
+        for c in cols:
+            out = out.withColumn(f"current_{c}", F.last(F.col(c)).over(whole))
+    else:
+        now = hist.where(F.col("is_current")).select(F.col(key).alias("_ck"), *[F.col(c).alias(f"current_{c}") for c in cols])
+        out = hist.join(now, hist[key] == now["_ck"], "left").drop("_ck")
     return out.select(
         key,
         *[x for c in cols for x in (F.col(c).alias(f"historical_{c}"), F.col(f"current_{c}"))],
@@ -179,6 +203,7 @@ def scd2_merge(
     tracked: Sequence[str],
     carried: Sequence[str] = (),
     version_key_col: str = "version_key",
+    chunk: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge a batch into Type 2 history; returns ``(merged, late)``.
 
@@ -199,7 +224,7 @@ def scd2_merge(
     late = tagged.where(is_late).drop("_ok", "_open_from")
     on_time = tagged.where(~is_late).select(key, *carried, *tracked, order)
     seeds = open_rows.select(key, *carried, *tracked, F.col("valid_from").alias(order))
-    rebuilt = scd2(seeds.unionByName(on_time), key, order, tracked, carried, version_key_col=version_key_col)
+    rebuilt = scd2(seeds.unionByName(on_time), key, order, tracked, carried, version_key_col=version_key_col, chunk=chunk)
     merged = closed.unionByName(rebuilt.select(*history.columns))
     return merged, late
 

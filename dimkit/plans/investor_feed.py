@@ -10,16 +10,15 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.operators.rows import detect_changes
+from dimkit.operators.rows import chunked_running_max, detect_changes, latest_by_max
 from dimkit.functions.columns import OPEN_END, version_key
 from dimkit.operators.scd import (
     as_of,
     chunked_versions,
     current_rows,
-    reduce_per_instant,
     scd0,
     scd1,
     scd2,
@@ -46,8 +45,17 @@ DEFAULT_AS_OF = date(2023, 9, 1)
 
 
 def reduced_feed(feed: DataFrame) -> DataFrame:
-    """One row per (investor, day): the latest delivery."""
-    return reduce_per_instant(feed.select(KEY, *ATTRS, ORDER, ARRIVAL), KEY, ORDER, ARRIVAL).drop(ARRIVAL)
+    """One row per (investor, day): the latest delivery.
+
+    A partial aggregation keyed by investor and day, so no investor's whole
+    history meets in one task.
+    """
+    return latest_by_max(feed.select(KEY, *ATTRS, ORDER, ARRIVAL), [KEY, ORDER], [ARRIVAL]).drop(ARRIVAL)
+
+
+def month_chunk() -> Column:
+    """Chunks for skew-safe versioning: the month of the change."""
+    return F.trunc(ORDER, "month")
 
 
 def type2_history(feed: DataFrame, skew_safe: bool = True) -> DataFrame:
@@ -81,7 +89,8 @@ def received_before(feed: DataFrame, cutoff: datetime) -> DataFrame:
 def merge_batch(history: DataFrame, batch_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge raw batch rows into Type 2 history; returns ``(merged, late)``."""
     batch = reduced_feed(batch_feed)
-    return scd2_merge(history, batch, KEY, ORDER, TRACKED, carried=["full_name"], version_key_col=VERSION_KEY)
+    return scd2_merge(history, batch, KEY, ORDER, TRACKED, carried=["full_name"], version_key_col=VERSION_KEY,
+                      chunk=month_chunk())
 
 
 def feed_out_of_order_rows_df(feed: DataFrame) -> DataFrame:
@@ -92,12 +101,8 @@ def feed_out_of_order_rows_df(feed: DataFrame) -> DataFrame:
     window pass.
     """
     rows = feed.select(KEY, ORDER, ARRIVAL).distinct()
-    w = Window.partitionBy(KEY).orderBy(ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        rows.withColumn("overtaken_by", F.max(ORDER).over(w))
-        .where(F.col("overtaken_by") > F.col(ORDER))
-        .select(KEY, ORDER, ARRIVAL, "overtaken_by")
-    )
+    with_max = chunked_running_max(rows, KEY, ARRIVAL, ORDER, F.date_trunc("MONTH", F.col(ARRIVAL)), "overtaken_by")
+    return with_max.where(F.col("overtaken_by") > F.col(ORDER)).select(KEY, ORDER, ARRIVAL, "overtaken_by")
 
 
 def version_keys_for_transactions(current_txns: DataFrame, history: DataFrame) -> DataFrame:
@@ -225,7 +230,7 @@ def scd_type4_history(spark: SparkSession, source_dir: str, target: str | None =
 
 
 def scd_type6_dimension(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    dim = scd6(reduced_feed(_feed(spark, source_dir)), KEY, ORDER, TRACKED, ["state", "accreditation"])
+    dim = scd6(reduced_feed(_feed(spark, source_dir)), KEY, ORDER, TRACKED, ["state", "accreditation"], chunk=month_chunk())
     return store_table(spark, "dim_investor_type6", dim, target, "scd")
 
 

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimkit.operators.rows import drop_unchanged, latest_by_max
+from dimkit.operators.rows import chunked_previous, drop_unchanged, latest_by_max
 from dimkit.operators.scd import (
     as_of,
     chunked_versions,
@@ -104,12 +104,16 @@ def status_counts_at_month_starts(history: DataFrame, runs: Sequence[datetime])
 
 
 def status_transition_matrix_df(history: DataFrame) -> DataFrame:
-    w = Window.partitionBy(KEY).orderBy("valid_from")
-    pairs = history.select(KEY, F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
-                           F.row_number().over(w).alias("_n"))
+    """Transitions between consecutive versions; the previous version is found
+    per (investor, month) and stitched across months, so a hot investor is
+    spread over many tasks."""
+    pairs = chunked_previous(
+        history.select(KEY, "valid_from", "status"), KEY, "valid_from", "status",
+        F.date_trunc("MONTH", F.col("valid_from")), "from_status",
+    )
     return (
-        pairs.where(F.col("_n") > 1)
-        .groupBy("from_status", "to_status")
+        pairs.where(F.col("from_status_exists"))
+        .groupBy("from_status", F.col("status").alias("to_status"))
         .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct(KEY).alias("investors"))
     )
 
