@@ -318,15 +318,38 @@ def snapshot_timestamp(
     return closed.unionByName(kept).unionByName(opened)
 
 
+def _consecutive_month_starts(runs: Sequence[datetime | date]) -> bool:
+    if not runs or not all(isinstance(r, datetime) for r in runs):
+        return False
+    for a, b in zip(runs, runs[1:]):
+        step = (b.year * 12 + b.month) - (a.year * 12 + a.month)
+        if step != 1:
+            return False
+    return all(r == datetime(r.year, r.month, 1) for r in runs)
+
+
 def run_bucket(ts: Column, runs: Sequence[datetime | date]) -> Column:
     """The first run instant strictly after ``ts`` (NULL when none).
 
-    ``runs`` must be ascending. The lookup is a JVM-side array filter, so it
-    needs neither a join nor Python.
+    ``runs`` must be ascending. Consecutive month starts are resolved by
+    date arithmetic; any other series by a balanced tree of ``CASE WHEN``
+    comparisons (a binary search of depth log2 of the number of runs). Neither
+    needs a join or Python.
     """
-    arr = F.array(*[F.lit(r).cast("timestamp_ntz") for r in runs])
-    idx = F.size(F.filter(arr, lambda r: r <= ts))
-    return F.when(idx < len(runs), F.element_at(arr, idx + 1))
+    if _consecutive_month_starts(runs):
+        # Monthly runs: the next month start after ts, clamped to the series.
+        nxt = F.add_months(F.date_trunc("MONTH", ts), 1).cast("timestamp_ntz")
+        first, last = F.lit(runs[0]).cast("timestamp_ntz"), F.lit(runs[-1]).cast("timestamp_ntz")
+        return F.when(ts.isNull() | (nxt > last), F.lit(None).cast("timestamp_ntz")).otherwise(F.greatest(nxt, first))
+    lits = [F.lit(r).cast("timestamp_ntz") for r in runs]
+
+    def first_after(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(None).cast("timestamp_ntz")
+        mid = (lo + hi) // 2
+        return F.when(lits[mid] > ts, F.coalesce(first_after(lo, mid), lits[mid])).otherwise(first_after(mid + 1, hi))
+
+    return first_after(0, len(lits))
 
 
 def replay_check_snapshots(
