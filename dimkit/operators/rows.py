@@ -181,17 +181,62 @@ def rows_after_high_water(source: DataFrame, target: DataFrame, col: str, lookba
     return source.where(mark.isNull() | (F.col(col) > threshold))
 
 
-def chunked_previous(df: DataFrame, key: str, order: str, value: str | Column, chunk: Column, out: str) -> DataFrame:
+DEFAULT_CHUNK_ROWS = 250_000
+
+
+def _order_number(c: Column, dtype: str) -> Column:
+    if dtype == "date":
+        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long")
+    if dtype.startswith("timestamp"):
+        return F.unix_micros(c.cast("timestamp"))
+    return c.cast("long")
+
+
+def adaptive_chunks(df: DataFrame, key: str, order: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add ``_chunk``: 0 for ordinary keys, a time slice for hot ones.
+
+    A key with more than ``chunk_rows`` rows is a hot key: its span of
+    ``order`` is cut into equal slices expected to hold about ``chunk_rows``
+    rows each, so its windows spread over many tasks. The per-key statistics
+    (count, first and last ``order``) come from one partial aggregation; only
+    hot keys are kept, at most ``rows / chunk_rows`` of them, so the table is
+    bounded and broadcast. The chunk is a plain function of the data, the
+    same however often a plan evaluates it, and never decreases with
+    ``order`` within a key.
+    """
+    num = _order_number(F.col(order), df.schema[order].dataType.simpleString())
+    stats = (
+        df.groupBy(F.col(key).alias("_sk"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(num).alias("_lo"), F.max(num).alias("_hi"))
+        .where(F.col("_n") > chunk_rows)
+        .select(
+            "_sk",
+            "_lo",
+            F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(chunk_rows) / F.col("_n"))).alias("_w"),
+        )
+    )
+    joined = df.join(F.broadcast(stats), F.col(key) == F.col("_sk"), "left")
+    chunk = F.when(F.col("_sk").isNotNull(), F.floor((num - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(0)).cast("long")
+    return joined.withColumn("_chunk", chunk).drop("_sk", "_lo", "_w")
+
+
+def _with_chunk(df: DataFrame, key: str, order: str, chunk: Column | None, chunk_rows: int) -> DataFrame:
+    return adaptive_chunks(df, key, order, chunk_rows) if chunk is None else df.withColumn("_chunk", chunk)
+
+
+def chunked_previous(df: DataFrame, key: str, order: str, value: str | Column, chunk: Column | None, out: str,
+                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Attach the previous row's ``value`` (by ``order`` within ``key``) as
     ``out`` without putting a whole key into one task.
 
     Rows are windowed per (key, chunk); the first row of a chunk takes the
     last value of the key's previous non-empty chunk from a small summary
     (one row per key and chunk). Equal to ``lag`` over the key's rows when
-    ``chunk`` is non-decreasing in ``order``.
+    ``chunk`` is non-decreasing in ``order``; without ``chunk`` only hot keys
+    are cut, into time slices (``adaptive_chunks``).
     """
     v = value if isinstance(value, Column) else F.col(value)
-    parted = df.withColumn("_chunk", chunk).withColumn("_val", v)
+    parted = _with_chunk(df, key, order, chunk, chunk_rows).withColumn("_val", v)
     w = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last())
     inner = parted.withColumn("_prev_in", F.lag("_val").over(w)).withColumn("_rn", F.row_number().over(w))
     tails = inner.groupBy(key, "_chunk").agg(F.max_by(F.struct(F.col("_val").alias("v")), F.col(order)).alias("_tail"))
@@ -205,11 +250,12 @@ def chunked_previous(df: DataFrame, key: str, order: str, value: str | Column, c
     )
 
 
-def chunked_running_max(df: DataFrame, key: str, order: str, value: str, chunk: Column, out: str) -> DataFrame:
+def chunked_running_max(df: DataFrame, key: str, order: str, value: str, chunk: Column | None, out: str,
+                        chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The greatest ``value`` over the strictly earlier rows of the key (by
     ``order``, which must be unique within a key), computed per (key, chunk)
     and stitched with a running maximum over per-chunk maxima."""
-    parted = df.withColumn("_chunk", chunk)
+    parted = _with_chunk(df, key, order, chunk, chunk_rows)
     w = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     inner = parted.withColumn("_max_in", F.max(value).over(w))
     maxima = inner.groupBy(key, "_chunk").agg(F.max(value).alias("_cmax"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.columns import OPEN_END, version_key
-from dimkit.operators.rows import drop_unchanged, latest_by_max
+from dimkit.operators.rows import DEFAULT_CHUNK_ROWS, adaptive_chunks, drop_unchanged, latest_by_max
 
 
 def reduce_per_instant(feed: DataFrame, key: str, instant: str, arrival: str) -> DataFrame:
@@ -73,12 +73,14 @@ def scd2(
     is_current: str = "is_current",
     open_end: Column | None = None,
     chunk: Column | None = None,
+    skew_safe: bool = False,
 ) -> DataFrame:
     """Type 2 history: one row per real change of the tracked columns.
 
-    With ``chunk`` (for example the month of ``order``) each key is versioned
-    in chunks stitched at their borders, so a hot key is spread over many
-    tasks; otherwise one window per key (one shuffle and one sort).
+    With ``skew_safe`` (or an explicit ``chunk``) each key is versioned in
+    chunks stitched at their borders (``chunked_versions``), so a hot key is
+    spread over many tasks; otherwise one window per key (one shuffle and one
+    sort).
 
     ``feed`` must hold one row per (key, order) (see ``reduce_per_instant``).
     A row opens a version when it is the key's first or a tracked value
@@ -88,7 +90,7 @@ def scd2(
     """
     if open_end is None:
         open_end = F.lit(OPEN_END).cast("date")
-    if chunk is not None:
+    if skew_safe or chunk is not None:
         out = chunked_versions(
             feed.select(key, *carried, *tracked, order), key, order, tracked, chunk,
             valid_from, valid_to, is_current, open_end,
@@ -165,20 +167,20 @@ def scd6(
     tracked: Sequence[str],
     cols: Sequence[str],
     open_end: Column | None = None,
-    chunk: Column | None = None,
+    skew_safe: bool = False,
 ) -> DataFrame:
     """Type 6: Type 2 versions carrying ``historical_*`` and ``current_*`` values.
 
     ``cols`` must be a subset of ``tracked``, so the open version holds the
-    current values. Without ``chunk`` they are spread over the entity's rows
-    with a window over the whole partition; with ``chunk`` the versions are
-    built in chunks and the open version is joined back by key.
+    current values. By default they are spread over the entity's rows with a
+    window over the whole partition; with ``skew_safe`` the versions are built
+    in chunks and the open version is joined back by key.
     """
     missing = set(cols) - set(tracked)
     if missing:
         raise ValueError(f"scd6 columns must be tracked: {sorted(missing)}")
-    hist = scd2(feed, key, order, tracked, version_key_col=None, open_end=open_end, chunk=chunk)
-    if chunk is None:
+    hist = scd2(feed, key, order, tracked, version_key_col=None, open_end=open_end, skew_safe=skew_safe)
+    if not skew_safe:
         whole = Window.partitionBy(key).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         out = hist
         for c in cols:
@@ -203,7 +205,7 @@ def scd2_merge(
     tracked: Sequence[str],
     carried: Sequence[str] = (),
     version_key_col: str = "version_key",
-    chunk: Column | None = None,
+    skew_safe: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge a batch into Type 2 history; returns ``(merged, late)``.
 
@@ -214,7 +216,8 @@ def scd2_merge(
     rules, so a changed key's open row is closed and successors opened, new
     keys start fresh and keys absent from the batch keep their open row.
     Replaying a batch changes nothing, since all its rows are then late or
-    unchanged.
+    unchanged. ``history`` is read three times, so pass a stored table rather
+    than a long lazy plan.
     """
     closed = history.where(~F.col("is_current"))
     open_rows = history.where(F.col("is_current"))
@@ -224,7 +227,7 @@ def scd2_merge(
     late = tagged.where(is_late).drop("_ok", "_open_from")
     on_time = tagged.where(~is_late).select(key, *carried, *tracked, order)
     seeds = open_rows.select(key, *carried, *tracked, F.col("valid_from").alias(order))
-    rebuilt = scd2(seeds.unionByName(on_time), key, order, tracked, carried, version_key_col=version_key_col, chunk=chunk)
+    rebuilt = scd2(seeds.unionByName(on_time), key, order, tracked, carried, version_key_col=version_key_col, skew_safe=skew_safe)
     merged = closed.unionByName(rebuilt.select(*history.columns))
     return merged, late
 
@@ -418,12 +421,13 @@ def chunked_versions(
     key: str,
     order: str,
     tracked: Sequence[str],
-    chunk: Column,
+    chunk: Column | None = None,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     is_current: str = "is_current",
     open_end: Column | None = None,
     arrival: str | None = None,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Versions of ``rows`` without putting a whole key into one task.
 
@@ -432,9 +436,12 @@ def chunked_versions(
     partitioning (every row of one key and instant falls in one chunk), so
     the reduction costs no extra shuffle.
 
-    Each key's rows are cut into time chunks (``chunk``, e.g. the month of
-    ``order``) and the windows run per (key, chunk), so a key holding a third
-    of all rows is spread over as many tasks as it has chunks. Chunk borders
+    Each key's rows are cut into chunks and the windows run per (key,
+    chunk), so a key holding a third of all rows is spread over many tasks.
+    By default only hot keys (more than ``chunk_rows`` rows) are cut, into
+    time slices of about ``chunk_rows`` rows (``adaptive_chunks``); ``chunk``
+    may instead give any column that never decreases with ``order`` within a
+    key (for example its month). Chunk borders
     are stitched with two small summaries (one row per key and chunk): the
     last tracked values of the previous chunk, for the change test of a
     chunk's first row, and the first version start of the next chunk, for
@@ -443,7 +450,7 @@ def chunked_versions(
     value differs null-safely from the previous row's.
     """
     cur = F.struct(*[F.col(c) for c in tracked])
-    parted = rows.withColumn("_chunk", chunk)
+    parted = adaptive_chunks(rows, key, order, chunk_rows) if chunk is None else rows.withColumn("_chunk", chunk)
     if arrival is not None:
         by_arrival = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last(), F.col(arrival).desc_nulls_last())
         parted = (

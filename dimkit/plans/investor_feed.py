@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.operators.rows import chunked_running_max, detect_changes, latest_by_max
@@ -53,15 +53,11 @@ def reduced_feed(feed: DataFrame) -> DataFrame:
     return latest_by_max(feed.select(KEY, *ATTRS, ORDER, ARRIVAL), [KEY, ORDER], [ARRIVAL]).drop(ARRIVAL)
 
 
-def month_chunk() -> Column:
-    """Chunks for skew-safe versioning: the month of the change."""
-    return F.trunc(ORDER, "month")
-
 
 def type2_history(feed: DataFrame, skew_safe: bool = True) -> DataFrame:
     """Type 2 history of the feed.
 
-    By default each investor's rows are versioned in monthly chunks that are
+    By default each investor's rows are versioned in balanced range chunks
     stitched at their borders (``chunked_versions``), so an investor with a
     large share of the feed is spread over many tasks; ``skew_safe=False``
     uses one window per investor (one shuffle and one sort), which is
@@ -69,9 +65,7 @@ def type2_history(feed: DataFrame, skew_safe: bool = True) -> DataFrame:
     """
     if skew_safe:
         rows = feed.select(KEY, *ATTRS, ORDER, ARRIVAL)
-        versions = chunked_versions(
-            rows, KEY, ORDER, TRACKED, F.trunc(ORDER, "month"), open_end=F.lit(OPEN_END).cast("date"), arrival=ARRIVAL
-        )
+        versions = chunked_versions(rows, KEY, ORDER, TRACKED, open_end=F.lit(OPEN_END).cast("date"), arrival=ARRIVAL)
         versions = versions.withColumn(VERSION_KEY, version_key(KEY, "valid_from"))
     else:
         versions = scd2(reduced_feed(feed), KEY, ORDER, TRACKED, carried=["full_name"], version_key_col=VERSION_KEY)
@@ -90,7 +84,7 @@ def merge_batch(history: DataFrame, batch_feed: DataFrame) -> tuple[DataFrame, D
     """Merge raw batch rows into Type 2 history; returns ``(merged, late)``."""
     batch = reduced_feed(batch_feed)
     return scd2_merge(history, batch, KEY, ORDER, TRACKED, carried=["full_name"], version_key_col=VERSION_KEY,
-                      chunk=month_chunk())
+                      skew_safe=True)
 
 
 def feed_out_of_order_rows_df(feed: DataFrame) -> DataFrame:
@@ -101,7 +95,7 @@ def feed_out_of_order_rows_df(feed: DataFrame) -> DataFrame:
     window pass.
     """
     rows = feed.select(KEY, ORDER, ARRIVAL).distinct()
-    with_max = chunked_running_max(rows, KEY, ARRIVAL, ORDER, F.date_trunc("MONTH", F.col(ARRIVAL)), "overtaken_by")
+    with_max = chunked_running_max(rows, KEY, ARRIVAL, ORDER, None, "overtaken_by")
     return with_max.where(F.col("overtaken_by") > F.col(ORDER)).select(KEY, ORDER, ARRIVAL, "overtaken_by")
 
 
@@ -230,7 +224,7 @@ def scd_type4_history(spark: SparkSession, source_dir: str, target: str | None =
 
 
 def scd_type6_dimension(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    dim = scd6(reduced_feed(_feed(spark, source_dir)), KEY, ORDER, TRACKED, ["state", "accreditation"], chunk=month_chunk())
+    dim = scd6(reduced_feed(_feed(spark, source_dir)), KEY, ORDER, TRACKED, ["state", "accreditation"], skew_safe=True)
     return store_table(spark, "dim_investor_type6", dim, target, "scd")
 
 

@@ -105,12 +105,9 @@ def status_counts_at_month_starts(history: DataFrame, runs: Sequence[datetime])
 
 def status_transition_matrix_df(history: DataFrame) -> DataFrame:
     """Transitions between consecutive versions; the previous version is found
-    per (investor, month) and stitched across months, so a hot investor is
+    per balanced range chunk and stitched across chunks, so a hot investor is
     spread over many tasks."""
-    pairs = chunked_previous(
-        history.select(KEY, "valid_from", "status"), KEY, "valid_from", "status",
-        F.date_trunc("MONTH", F.col("valid_from")), "from_status",
-    )
+    pairs = chunked_previous(history.select(KEY, "valid_from", "status"), KEY, "valid_from", "status", None, "from_status")
     return (
         pairs.where(F.col("from_status_exists"))
         .groupBy("from_status", F.col("status").alias("to_status"))
@@ -218,8 +215,8 @@ def history_from_feed(staged: DataFrame, skew_safe: bool = True) -> DataFrame:
     """Status history straight from the staged feed.
 
     By default the feed is de-duplicated by a partial aggregation and each
-    investor's rows are versioned in monthly chunks stitched at their borders
-    (``chunked_versions``), so an investor with a large share of the feed is
+    investor's rows are versioned in balanced range chunks stitched at their
+    borders (``chunked_versions``), so an investor with a large share of the feed is
     spread over many tasks. ``skew_safe=False`` hash-partitions by investor
     once and runs every step in that one partitioning (one shuffle).
     """
@@ -227,12 +224,7 @@ def history_from_feed(staged: DataFrame, skew_safe: bool = True) -> DataFrame:
         return status_history_df(dedupe_status_df(staged.repartition(KEY)))
     deduped = dedupe_status_df(staged).select(KEY, "status", "updated_at", "update_id")
     versions = chunked_versions(
-        deduped.withColumn("_arrival", F.col("update_id")),
-        KEY,
-        "updated_at",
-        ["status"],
-        F.date_trunc("MONTH", F.col("updated_at")),
-        arrival="_arrival",
+        deduped.withColumn("_arrival", F.col("update_id")), KEY, "updated_at", ["status"], arrival="_arrival"
     )
     return versions.select(KEY, "status", "valid_from", "valid_to", "is_current", "update_id")
 

@@ -85,8 +85,12 @@ def test_merge_golden_rows(spark, feed):
     assert late.count() == 0
 
 
-def test_merge_replay_changes_nothing(spark, feed):
-    once, _ = merge_batch(type2_history(feed), _feed(spark, BATCH))
+def test_merge_replay_changes_nothing(spark, feed, scratch):
+    from dimkit.sources.store import TableStore
+
+    store = TableStore(spark, scratch)
+    store.write("history", merge_batch(type2_history(feed), _feed(spark, BATCH))[0])
+    once = store.read("history")
     twice, late = merge_batch(once, _feed(spark, BATCH))
     assert sorted(once.collect()) == sorted(twice.collect())
     assert late.count() == 2  # investor 1 and 4 rows are now at or before their open version

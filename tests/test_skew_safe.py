@@ -36,3 +36,31 @@ def test_random_feed_with_a_hot_key(spark):
 def test_status_history_paths_agree(spark):
     staged = Warehouse(spark, data_dir("odd")).stage_status_updates
     _same(status.history_from_feed(staged, skew_safe=True), status.history_from_feed(staged, skew_safe=False))
+
+
+def test_hot_keys_are_cut_into_slices(spark):
+    from pyspark.sql import functions as F
+
+    from dimkit.operators.rows import adaptive_chunks, chunked_previous, chunked_running_max
+    from dimkit.operators.scd import chunked_versions
+
+    rng = random.Random(5)
+    # Made-up events: key 1 is hot, keys 2..40 are small.
+    rows = [(1, i, rng.choice(["A", "B", None])) for i in range(5000)]
+    rows += [(k, i, rng.choice(["A", "B"])) for k in range(2, 41) for i in range(rng.randint(1, 30))]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, v string")
+    chunks = adaptive_chunks(df, "k", "t", chunk_rows=400)
+    per_key = {r.k: r.c for r in chunks.groupBy("k").agg(F.count_distinct("_chunk").alias("c")).collect()}
+    assert per_key[1] >= 10 and all(c == 1 for k, c in per_key.items() if k != 1)
+    small = chunked_versions(df, "k", "t", ["v"], chunk_rows=400).drop("_chunk")
+    whole = chunked_versions(df, "k", "t", ["v"], chunk=F.lit(0)).drop("_chunk")
+    _same(small, whole)
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("k").orderBy("t")
+    want_prev = df.withColumn("p", F.lag("v").over(w)).select("k", "t", "p")
+    got_prev = chunked_previous(df, "k", "t", "v", None, "p", chunk_rows=400).select("k", "t", "p")
+    _same(got_prev, want_prev)
+    want_max = df.withColumn("m", F.max("t").over(w.rowsBetween(Window.unboundedPreceding, -1))).select("k", "t", "m")
+    got_max = chunked_running_max(df, "k", "t", "t", None, "m", chunk_rows=400).select("k", "t", "m")
+    _same(got_max, want_max)
