@@ -31,6 +31,9 @@ from dimkit.sources.store import TableStore, fresh_location
 FIRST_RUN = datetime(2019, 2, 1)
 LAST_RUN = datetime(2026, 7, 1)
 KEY = "transaction_id"
+# Most same-run re-deliveries with earlier dates the one-pass backfill gathers
+# on the driver before it hands over to the per-run loader.
+MAX_DRIVER_RANGES = 100_000
 COLS = ["transaction_id", "investor_id", "fund_id", "txn_date", "txn_type", "amount", "_loaded_at"]
 
 
@@ -87,7 +90,7 @@ class HighWaterLoader:
         return target.withColumn("cash_flow", signed_cash_flow()), self.store.read(f"{self.table}_late")
 
 
-def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) -> DataFrame | None:
     """The mark in force at each run when ``lookback_days`` is 0.
 
     A delivery wins its run unless a later delivery of the same transaction
@@ -102,7 +105,8 @@ def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) ->
     are rare (a same-run re-delivery with an earlier date). The per-run
     summary is therefore small, and the recurrence
     ``mark' = max(mark, max{U : L <= mark < U})`` runs over it on the driver,
-    one step per run.
+    one step per run. Returns None when the rare rows exceed
+    ``MAX_DRIVER_RANGES``.
     """
     by_load = Window.partitionBy("_run", KEY).orderBy(F.col("_loaded_at").desc())
     later = by_load.rowsBetween(Window.unboundedPreceding, -1)
@@ -126,8 +130,13 @@ def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) ->
             .where(F.col("txn_date") > F.col("a"))
             .select("_run", F.col("_later_max").alias("lo"), F.col("txn_date").alias("hi"))
         )
+        # These rows are rare; if a feed ever holds many, the exact per-run
+        # loader takes over instead of gathering them on the driver.
+        picked = extra.limit(MAX_DRIVER_RANGES + 1).collect()
+        if len(picked) > MAX_DRIVER_RANGES:
+            return None
         ranges: dict[datetime, list[tuple[date, date]]] = {}
-        for r in extra.collect():
+        for r in picked:
             ranges.setdefault(r["_run"], []).append((r["lo"], r["hi"]))
     finally:
         base.unpersist()
@@ -147,15 +156,18 @@ def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) ->
     return spark.createDataFrame(marks, "_run timestamp_ntz, mark date")
 
 
-def replay_high_water_load(staged: DataFrame, runs: Sequence[datetime]) -> tuple[DataFrame, DataFrame]:
+def replay_high_water_load(staged: DataFrame, runs: Sequence[datetime]) -> tuple[DataFrame, DataFrame] | None:
     """Target and late rows after every run in ``runs`` with no lookback.
 
     Candidates are assigned to their run by a JVM-side bucket lookup; the
     per-run marks (one small row per run, broadcast) decide admission; one
-    aggregation keeps the latest admitted delivery per transaction.
+    aggregation keeps the latest admitted delivery per transaction. Returns
+    None when the per-run summary would be too large for the driver.
     """
     cand = staged.select(*COLS).withColumn("_run", run_bucket(F.col("_loaded_at"), runs)).where(F.col("_run").isNotNull())
     marks = _marks_for_zero_lookback(cand, runs)
+    if marks is None:
+        return None
     tagged = cand.join(F.broadcast(marks), "_run", "inner")
     ok = _admitted(F.col("mark"), 0)
     target = latest_by_max(tagged.where(ok).select(*COLS), KEY, ["_loaded_at"]).withColumn("cash_flow", signed_cash_flow())
@@ -167,8 +179,9 @@ def _load(spark: SparkSession, source_dir: str, lookback_days: int, target: str
     staged = Warehouse(spark, source_dir).stage_transactions
     runs = month_starts(FIRST_RUN, LAST_RUN)
     store = TableStore(spark, target or fresh_location(spark, "incremental"))
-    if lookback_days == 0:
-        tgt, late = replay_high_water_load(staged, runs)
+    replayed = replay_high_water_load(staged, runs) if lookback_days == 0 else None
+    if replayed is not None:
+        tgt, late = replayed
         meta = {"run_ts": runs[-1].isoformat(), "backfill": True}
         store.write("fct_cash_flow_incremental", tgt, meta=meta)
         store.write("fct_cash_flow_incremental_late", late, meta=meta)

@@ -19,6 +19,7 @@ from dimkit.operators.scd import (
     as_of,
     chunked_versions,
     current_rows,
+    reduce_per_instant,
     scd0,
     scd1,
     scd2,
@@ -68,7 +69,8 @@ def type2_history(feed: DataFrame, skew_safe: bool = True) -> DataFrame:
         versions = chunked_versions(rows, KEY, ORDER, TRACKED, open_end=F.lit(OPEN_END).cast("date"), arrival=ARRIVAL)
         versions = versions.withColumn(VERSION_KEY, version_key(KEY, "valid_from"))
     else:
-        versions = scd2(reduced_feed(feed), KEY, ORDER, TRACKED, carried=["full_name"], version_key_col=VERSION_KEY)
+        per_day = reduce_per_instant(feed.select(KEY, *ATTRS, ORDER, ARRIVAL), KEY, ORDER, ARRIVAL).drop(ARRIVAL)
+        versions = scd2(per_day, KEY, ORDER, TRACKED, carried=["full_name"], version_key_col=VERSION_KEY)
     return versions.select(VERSION_KEY, KEY, *ATTRS, "valid_from", "valid_to", "is_current")
 
 
