@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.columns import ASSET_CLASSES, STATUSES, TXN_TYPES
 from dimkit.operators.quality import freshness, grain_violations, null_profile
-from dimkit.plans.warehouse import STAGING, GrainError, Warehouse
+from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, FCT_CASH_FLOW_SQL, STAGING, GrainError, Warehouse
 from dimkit.sources.store import TableStore, fresh_location
 
 DEFAULT_NOW = datetime(2026, 11, 1)
@@ -222,3 +222,62 @@ FROM (
   UNION ALL SELECT 'investor_feed', max(received_at) FROM investor_feed
 )
 """
+
+CASH_FLOW_GRAIN_CHECK_SQL = f"""
+SELECT transaction_id, count(*) AS n FROM ({FCT_CASH_FLOW_SQL}) GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+TRANSACTION_QUARANTINE_SQL = f"""
+SELECT transaction_id, _loaded_at, reasons FROM (
+  SELECT c.transaction_id, c._loaded_at,
+         list_sort(list_filter([
+           CASE WHEN c.txn_type IS NULL OR c.txn_type NOT IN ('subscription', 'capital_call', 'distribution', 'redemption', 'fee')
+                THEN 'bad_type' END,
+           CASE WHEN i.investor_id IS NULL THEN 'unknown_investor' END,
+           CASE WHEN f.fund_id IS NULL THEN 'unknown_fund' END,
+           CASE WHEN c.amount IS NULL THEN 'null_amount' END
+         ], lambda x: x IS NOT NULL)) AS reasons
+  FROM ({CURRENT_TRANSACTIONS_SQL}) c
+  LEFT JOIN (SELECT DISTINCT investor_id FROM investors) i ON c.investor_id = i.investor_id
+  LEFT JOIN (SELECT DISTINCT fund_id FROM funds) f ON c.fund_id = f.fund_id
+) WHERE len(reasons) > 0
+"""
+
+NULL_VALUE_CHECK_SQL = """
+WITH t AS (SELECT * FROM transactions), i AS (SELECT * FROM investors)
+SELECT relation, column_name, null_rows, total_rows FROM (
+  SELECT 'stage_investors' AS relation, column_name, null_rows, (SELECT count(*) FROM investors) AS total_rows FROM (
+    UNPIVOT (SELECT count(*) - count(investor_id) AS investor_id, count(*) - count(first_name) AS first_name,
+                    count(*) - count(last_name) AS last_name,
+                    count(*) - count(first_name || ' ' || last_name) AS full_name,
+                    count(*) - count(state) AS state, count(*) - count(signup_date) AS signup_date,
+                    count(*) - count(referral_source) AS referral_source,
+                    count(*) - count(referred_by_investor_id) AS referred_by_investor_id FROM investors)
+    ON COLUMNS(*) INTO NAME column_name VALUE null_rows)
+  UNION ALL
+  SELECT 'stage_funds', column_name, null_rows, (SELECT count(*) FROM funds) FROM (
+    UNPIVOT (SELECT count(*) - count(fund_id) AS fund_id, count(*) - count(fund_name) AS fund_name,
+                    count(*) - count(asset_class) AS asset_class, count(*) - count(structure) AS structure,
+                    count(*) - count(manager) AS manager, count(*) - count(vintage_year) AS vintage_year,
+                    count(*) - count(inception_date) AS inception_date FROM funds)
+    ON COLUMNS(*) INTO NAME column_name VALUE null_rows)
+  UNION ALL
+  SELECT 'stage_transactions', column_name, null_rows, (SELECT count(*) FROM transactions) FROM (
+    UNPIVOT (SELECT count(*) - count(transaction_id) AS transaction_id, count(*) - count(investor_id) AS investor_id,
+                    count(*) - count(fund_id) AS fund_id, count(*) - count(txn_date) AS txn_date,
+                    count(*) - count(txn_type) AS txn_type, count(*) - count(amount) AS amount,
+                    count(*) - count(_loaded_at) AS _loaded_at FROM transactions)
+    ON COLUMNS(*) INTO NAME column_name VALUE null_rows)
+  UNION ALL
+  SELECT 'stage_nav_monthly', column_name, null_rows, (SELECT count(*) FROM nav_monthly) FROM (
+    UNPIVOT (SELECT count(*) - count(fund_id) AS fund_id, count(*) - count(as_of_month) AS as_of_month,
+                    count(*) - count(nav_per_unit) AS nav_per_unit FROM nav_monthly)
+    ON COLUMNS(*) INTO NAME column_name VALUE null_rows)
+  UNION ALL
+  SELECT 'stage_status_updates', column_name, null_rows, (SELECT count(*) FROM investor_status_updates) FROM (
+    UNPIVOT (SELECT count(*) - count(update_id) AS update_id, count(*) - count(investor_id) AS investor_id,
+                    count(*) - count(status) AS status, count(*) - count(updated_at) AS updated_at,
+                    count(*) - count(source) AS source_system FROM investor_status_updates)
+    ON COLUMNS(*) INTO NAME column_name VALUE null_rows)
+)
+"""

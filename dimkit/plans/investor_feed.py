@@ -325,3 +325,17 @@ FROM ({CURRENT_TRANSACTIONS_SQL}) c
 LEFT JOIN ({SCD_TYPE2_SQL}) h
   ON c.investor_id = h.investor_id AND h.valid_from <= c.txn_date AND c.txn_date < h.valid_to
 """
+
+FEED_CHANGE_DETECTION_SQL = (
+    f"""
+WITH h AS ({SCD_TYPE2_SQL.replace("FROM investor_feed", "FROM (SELECT * FROM investor_feed WHERE received_at < TIMESTAMP '2024-01-01 00:00:00')")}),
+c AS (SELECT investor_id, email, state, accreditation FROM h WHERE is_current),
+b AS (SELECT DISTINCT * FROM investor_feed
+      WHERE received_at >= TIMESTAMP '2024-01-01 00:00:00' AND received_at < TIMESTAMP '2024-04-01 00:00:00')
+SELECT b.investor_id, b.full_name, b.email, b.state, b.accreditation, b.changed_at, b.received_at,
+       CASE WHEN c.investor_id IS NULL THEN 'new' ELSE 'changed' END AS change_kind
+FROM b LEFT JOIN c ON b.investor_id = c.investor_id
+WHERE c.investor_id IS NULL OR b.email IS DISTINCT FROM c.email OR b.state IS DISTINCT FROM c.state
+   OR b.accreditation IS DISTINCT FROM c.accreditation
+"""
+)

@@ -598,3 +598,23 @@ FROM ({INVESTOR_SUMMARY_SQL})
 ORDER BY committed DESC, investor_id
 LIMIT 100
 """
+
+CASH_FLOW_DATE_ROLES_SQL = f"""
+WITH d AS (
+  SELECT min(x) AS lo, max(x) AS hi
+  FROM (SELECT txn_date AS x FROM transactions UNION ALL SELECT as_of_month FROM nav_monthly)
+), s AS ({SIGNED_TRANSACTIONS_SQL})
+SELECT transaction_id,
+       CASE WHEN txn_date BETWEEN lo AND hi THEN CAST(strftime(txn_date, '%Y%m%d') AS INTEGER) END AS txn_date_key,
+       CASE WHEN txn_date BETWEEN lo AND hi THEN CAST(dayofweek(txn_date) AS INTEGER) END AS txn_day_of_week,
+       CASE WHEN txn_date BETWEEN lo AND hi THEN dayofweek(txn_date) IN (0, 6) END AS txn_is_weekend,
+       CAST(_loaded_at AS DATE) AS load_date,
+       CASE WHEN CAST(_loaded_at AS DATE) BETWEEN lo AND hi
+            THEN CAST(strftime(CAST(_loaded_at AS DATE), '%Y%m%d') AS INTEGER) END AS load_date_key,
+       CASE WHEN CAST(_loaded_at AS DATE) BETWEEN lo AND hi
+            THEN CAST(dayofweek(CAST(_loaded_at AS DATE)) AS INTEGER) END AS load_day_of_week,
+       CASE WHEN CAST(_loaded_at AS DATE) BETWEEN lo AND hi
+            THEN dayofweek(CAST(_loaded_at AS DATE)) IN (0, 6) END AS load_is_weekend,
+       CAST(CAST(_loaded_at AS DATE) - txn_date AS INTEGER) AS load_lag_days
+FROM s, d
+"""

@@ -332,3 +332,48 @@ SELECT transaction_id, investor_id, txn_date, status_at_txn FROM (
   WHERE c.investor_id IS NOT NULL AND c.txn_date IS NOT NULL
 ) WHERE rn = 1
 """
+
+STATUS_SNAPSHOT_SQL = f"""
+WITH e AS (
+  SELECT *, CAST(date_trunc('month', updated_at) + INTERVAL 1 MONTH AS TIMESTAMP) AS nxt
+  FROM ({DEDUPED_STATUS_SQL})
+), b AS (
+  SELECT *, CASE WHEN nxt < TIMESTAMP '2019-02-01' THEN TIMESTAMP '2019-02-01' ELSE nxt END AS run
+  FROM e WHERE nxt <= TIMESTAMP '2026-01-01'
+), r AS (
+  SELECT investor_id, run, status, updated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY investor_id, run ORDER BY updated_at DESC, update_id DESC) AS rn FROM b
+  ) WHERE rn = 1
+), l AS (
+  SELECT *, row_number() OVER w AS n, lag(status) OVER w AS prev
+  FROM r WINDOW w AS (PARTITION BY investor_id ORDER BY run)
+), v AS (SELECT * FROM l WHERE n = 1 OR prev IS DISTINCT FROM status)
+SELECT md5(CAST(investor_id AS VARCHAR) || '-' || strftime(run, '%Y-%m-%d %H:%M:%S')) AS scd_id,
+       investor_id, status, updated_at, run AS valid_from,
+       lead(run) OVER (PARTITION BY investor_id ORDER BY run) AS valid_to
+FROM v
+"""
+
+STATUS_SNAPSHOT_BY_TIMESTAMP_SQL = f"""
+WITH e AS (
+  SELECT *, CAST(date_trunc('month', updated_at) + INTERVAL 1 MONTH AS TIMESTAMP) AS nxt
+  FROM ({DEDUPED_STATUS_SQL})
+), b AS (
+  SELECT *, CASE WHEN nxt < TIMESTAMP '2019-02-01' THEN TIMESTAMP '2019-02-01' ELSE nxt END AS run
+  FROM e WHERE nxt <= TIMESTAMP '2026-01-01'
+), r AS (
+  SELECT investor_id, run, status, updated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY investor_id, run ORDER BY updated_at DESC, update_id DESC) AS rn FROM b
+  ) WHERE rn = 1
+)
+SELECT md5(CAST(investor_id AS VARCHAR) || '-' || strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id,
+       investor_id, status, updated_at, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY investor_id ORDER BY run) AS valid_to
+FROM r
+"""
+
+SNAPSHOT_AS_OF_STATUS_SQL = f"""
+SELECT investor_id, status, updated_at, scd_id FROM ({STATUS_SNAPSHOT_SQL})
+WHERE valid_from <= TIMESTAMP '2023-09-01 00:00:00'
+  AND (valid_to IS NULL OR TIMESTAMP '2023-09-01 00:00:00' < valid_to)
+"""

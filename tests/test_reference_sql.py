@@ -63,6 +63,14 @@ CASES = [
     (checks.accepted_values_check, checks.ACCEPTED_VALUES_CHECK_SQL),
     (checks.orphan_key_check, checks.ORPHAN_KEY_CHECK_SQL),
     (checks.source_freshness, checks.SOURCE_FRESHNESS_SQL),
+    (checks.cash_flow_grain_check, checks.CASH_FLOW_GRAIN_CHECK_SQL),
+    (checks.transaction_quarantine, checks.TRANSACTION_QUARANTINE_SQL),
+    (checks.null_value_check, checks.NULL_VALUE_CHECK_SQL),
+    (reports.cash_flow_date_roles, reports.CASH_FLOW_DATE_ROLES_SQL),
+    (investor_feed.feed_change_detection, investor_feed.FEED_CHANGE_DETECTION_SQL),
+    (status.investor_status_snapshot, status.STATUS_SNAPSHOT_SQL),
+    (status.investor_status_snapshot_by_timestamp, status.STATUS_SNAPSHOT_BY_TIMESTAMP_SQL),
+    (status.snapshot_as_of_status, status.SNAPSHOT_AS_OF_STATUS_SQL),
 ]
 
 
