@@ -261,8 +261,10 @@ FROM (SELECT *, row_number() OVER (PARTITION BY investor_id ORDER BY changed_at
 WHERE rn = 1
 """
 
-SCD_TYPE2_SQL = f"""
-WITH r AS ({REDUCED_FEED_SQL}),
+def type2_versions_sql(rows_sql: str) -> str:
+    """Type 2 versioning over rows holding one row per investor and day."""
+    return f"""
+WITH r AS ({rows_sql}),
 l AS (
   SELECT *, row_number() OVER w AS n, lag(email) OVER w AS pe, lag(state) OVER w AS ps,
          lag(accreditation) OVER w AS pa
@@ -279,6 +281,9 @@ SELECT md5(CAST(investor_id AS VARCHAR) || '-' || strftime(changed_at, '%Y-%m-%d
 FROM v WINDOW w AS (PARTITION BY investor_id ORDER BY changed_at)
 """
 
+
+SCD_TYPE2_SQL = type2_versions_sql(REDUCED_FEED_SQL)
+
 SCD_TYPE2_CURRENT_SQL = f"""
 SELECT investor_id, investor_version_key, full_name, email, state, accreditation, valid_from
 FROM ({SCD_TYPE2_SQL}) WHERE is_current
@@ -339,3 +344,27 @@ WHERE c.investor_id IS NULL OR b.email IS DISTINCT FROM c.email OR b.state IS DI
    OR b.accreditation IS DISTINCT FROM c.accreditation
 """
 )
+
+_BEFORE_CUTOFF = "(SELECT * FROM investor_feed WHERE received_at < TIMESTAMP '2024-01-01 00:00:00')"
+_BATCH = (
+    "(SELECT * FROM investor_feed WHERE received_at >= TIMESTAMP '2024-01-01 00:00:00'"
+    " AND received_at < TIMESTAMP '2024-04-01 00:00:00')"
+)
+
+SCD_TYPE2_INCREMENTAL_MERGE_SQL = f"""
+WITH h AS ({type2_versions_sql(REDUCED_FEED_SQL.replace("FROM investor_feed", "FROM " + _BEFORE_CUTOFF))}),
+b AS ({REDUCED_FEED_SQL.replace("FROM investor_feed", "FROM " + _BATCH)}),
+o AS (SELECT investor_id, valid_from FROM h WHERE is_current),
+on_time AS (
+  SELECT b.* FROM b LEFT JOIN o ON b.investor_id = o.investor_id
+  WHERE o.valid_from IS NULL OR b.changed_at > o.valid_from
+),
+seeds AS (
+  SELECT investor_id, full_name, email, state, accreditation, valid_from AS changed_at FROM h WHERE is_current
+  UNION ALL
+  SELECT investor_id, full_name, email, state, accreditation, changed_at FROM on_time
+)
+SELECT * FROM h WHERE NOT is_current
+UNION ALL
+SELECT * FROM ({type2_versions_sql("SELECT * FROM seeds")})
+"""

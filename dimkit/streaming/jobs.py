@@ -28,6 +28,7 @@ from dimkit.operators.rows import latest_by_max
 from dimkit.plans.investor_feed import type2_history
 from dimkit.plans.status import history_from_feed
 from dimkit.plans.warehouse import (
+    SIGNED_TRANSACTIONS_SQL,
     signed_transactions_df,
     stage_funds_df,
     stage_investors_df,
@@ -327,3 +328,12 @@ def stream_status_dedupe(spark: SparkSession, source_dir: str, target: str | Non
         .awaitTermination()
     )
     return spark.read.parquet(f"{loc}/output")
+
+
+# --- reference SQL (DuckDB dialect, over views named after the sources) -----
+
+MONTHLY_NET_CASH_SQL = f"""
+SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, fund_id,
+       CAST(sum(cash_flow) AS BIGINT) AS net_cash, count(*) AS transactions
+FROM ({SIGNED_TRANSACTIONS_SQL}) WHERE txn_date IS NOT NULL GROUP BY 1, 2
+"""

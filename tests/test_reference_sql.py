@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from dimkit.plans import checks, investor_feed, nav, reports, status, warehouse
+from dimkit.streaming import jobs as streaming
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -71,6 +72,8 @@ CASES = [
     (status.investor_status_snapshot, status.STATUS_SNAPSHOT_SQL),
     (status.investor_status_snapshot_by_timestamp, status.STATUS_SNAPSHOT_BY_TIMESTAMP_SQL),
     (status.snapshot_as_of_status, status.SNAPSHOT_AS_OF_STATUS_SQL),
+    (investor_feed.scd_type2_incremental_merge, investor_feed.SCD_TYPE2_INCREMENTAL_MERGE_SQL),
+    (streaming.stream_monthly_net_cash, streaming.MONTHLY_NET_CASH_SQL),
 ]
 
 
