@@ -1,8 +1,11 @@
 """Row-selection operators over keyed, ordered rows.
 
-All of them are single window passes: one shuffle on the key and one sort, with
-no join back to the input. Orders are lists of ``Column`` sort expressions, so
-callers state NULL placement explicitly.
+Window operators (first/latest row, change detection, validity intervals)
+are one shuffle on the key and one sort. ``latest_by_max`` does the same job
+as a partial aggregation, which shrinks a hot key before the shuffle. The
+``chunked_*`` helpers run window steps per (key, chunk) and stitch chunk
+borders, so no key is ever processed by a single task. Orders are lists of
+column names or ``Column`` sort expressions; names sort NULLs last.
 """
 
 from __future__ import annotations

@@ -5,8 +5,10 @@ orders versions, the tracked columns whose change opens a version, and the
 carried columns that ride along. Change detection is exact and null-safe:
 NULL equals NULL and differs from any value.
 
-Every history builder is one shuffle on the key plus one sort; versions are
-found with ``lag`` and closed with ``lead`` over the same window.
+Versions are found with ``lag`` and closed with ``lead``. With one window
+per key a history is one shuffle and one sort; ``chunked_versions`` (used
+with ``skew_safe``) runs the same steps per (key, chunk) and stitches chunk
+borders, so a hot key is spread over many tasks.
 """
 
 from __future__ import annotations

@@ -329,6 +329,37 @@ def investor_fund_keys_df(current: DataFrame) -> DataFrame:
     )
 
 
+def fund_commitment_pacing_df(signed: DataFrame) -> DataFrame:
+    """How fast each fund draws down what investors committed.
+
+    Per fund and month with transactions: that month's commitments and
+    calls, their running totals, and the paid-in ratio (cumulative called over
+    cumulative committed; NULL while nothing is committed). Transactions are
+    reduced per (fund, month) before the running window, so the window sees
+    one row per month.
+    """
+    t = F.col("txn_type")
+    monthly = (
+        signed.where(F.col("fund_id").isNotNull() & F.col("txn_date").isNotNull())
+        .groupBy("fund_id", month_start("txn_date").alias("month"))
+        .agg(
+            F.coalesce(F.sum(F.when(t == "subscription", F.col("amount"))), F.lit(0)).cast("bigint").alias("committed"),
+            F.coalesce(F.sum(F.when(t == "capital_call", F.col("amount"))), F.lit(0)).cast("bigint").alias("called"),
+        )
+    )
+    w = Window.partitionBy("fund_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    paced = monthly.select(
+        "fund_id", "month", "committed", "called",
+        F.sum("committed").over(w).alias("cumulative_committed"),
+        F.sum("called").over(w).alias("cumulative_called"),
+    )
+    return paced.withColumn(
+        "paid_in_ratio",
+        F.when(F.col("cumulative_committed") != 0,
+               F.col("cumulative_called").cast("double") / F.col("cumulative_committed").cast("double")),
+    )
+
+
 # --- jobs -------------------------------------------------------------------
 
 def investor_summary(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -403,6 +434,10 @@ def cash_flow_date_roles(spark: SparkSession, source_dir: str) -> DataFrame:
     return cash_flow_date_roles_df(wh.signed_transactions, wh.dim_date)
 
 
+def fund_commitment_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fund_commitment_pacing_df(Warehouse(spark, source_dir).signed_transactions)
+
+
 def investor_fund_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return investor_fund_keys_df(Warehouse(spark, source_dir).current_transactions)
 
@@ -618,3 +653,20 @@ SELECT transaction_id,
        CAST(CAST(_loaded_at AS DATE) - txn_date AS INTEGER) AS load_lag_days
 FROM s, d
 """
+
+FUND_COMMITMENT_PACING_SQL = f"""
+WITH m AS (
+  SELECT fund_id, CAST(date_trunc('month', txn_date) AS DATE) AS month,
+         CAST(coalesce(sum(CASE WHEN txn_type = 'subscription' THEN amount END), 0) AS BIGINT) AS committed,
+         CAST(coalesce(sum(CASE WHEN txn_type = 'capital_call' THEN amount END), 0) AS BIGINT) AS called
+  FROM ({SIGNED_TRANSACTIONS_SQL}) WHERE fund_id IS NOT NULL AND txn_date IS NOT NULL GROUP BY 1, 2
+), c AS (
+  SELECT *, CAST(sum(committed) OVER w AS BIGINT) AS cumulative_committed,
+         CAST(sum(called) OVER w AS BIGINT) AS cumulative_called
+  FROM m WINDOW w AS (PARTITION BY fund_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT fund_id, month, committed, called, cumulative_committed, cumulative_called,
+       CASE WHEN cumulative_committed <> 0 THEN CAST(cumulative_called AS DOUBLE) / cumulative_committed END
+         AS paid_in_ratio
+FROM c
+"""

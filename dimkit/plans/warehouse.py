@@ -568,3 +568,47 @@ SELECT md5(CAST(f.fund_id AS VARCHAR)) AS fund_key,
        n.fund_id, n.as_of_month, n.nav_per_unit
 FROM nav_monthly n LEFT JOIN funds f ON n.fund_id = f.fund_id
 """
+
+_STAGED = {
+    "stage_investors": STAGED_INVESTORS_SQL,
+    "stage_funds": STAGED_FUNDS_SQL,
+    "stage_transactions": STAGED_TRANSACTIONS_SQL,
+    "stage_nav_monthly": STAGED_NAV_SQL,
+    "stage_status_updates": STAGED_STATUS_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "dim_investor": DIM_INVESTOR_SQL,
+    "dim_fund": DIM_FUND_SQL,
+    "fct_cash_flow": FCT_CASH_FLOW_SQL,
+    "fct_position_monthly": FCT_POSITION_MONTHLY_SQL,
+}
+
+
+def _check_sql() -> str:
+    parts = []
+    for r, c in UNIQUE_CHECKS:
+        parts.append(
+            f"SELECT 'unique:{r}.{c}' AS check_name, (SELECT count(*) FROM (SELECT {c} FROM ({_STAGED[r]}) "
+            f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS failures"
+        )
+    for r, c in NOT_NULL_CHECKS:
+        parts.append(f"SELECT 'not_null:{r}.{c}', (SELECT count(*) FROM ({_STAGED[r]}) WHERE {c} IS NULL)")
+    for r, c, values in ACCEPTED_VALUES_CHECKS:
+        allowed = ", ".join("'" + v + "'" for v in values)
+        parts.append(
+            f"SELECT 'accepted_values:{r}.{c}', (SELECT count(*) FROM ({_STAGED[r]}) "
+            f"WHERE {c} IS NOT NULL AND {c} NOT IN ({allowed}))"
+        )
+    for r, c, p, f in RELATIONSHIP_CHECKS:
+        parts.append(
+            f"SELECT 'relationships:{r}.{c}', (SELECT count(*) FROM ({_STAGED[r]}) x WHERE x.{c} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM ({_STAGED[p]}) y WHERE y.{f} = x.{c}))"
+        )
+    parts.append(
+        "SELECT 'grain:fct_cash_flow.transaction_id', (SELECT count(*) FROM (SELECT transaction_id FROM "
+        f"({FCT_CASH_FLOW_SQL}) GROUP BY transaction_id HAVING count(*) > 1))"
+    )
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (\n{body}\n)"
+
+
+WAREHOUSE_TESTS_SQL = _check_sql()

@@ -74,6 +74,8 @@ CASES = [
     (status.snapshot_as_of_status, status.SNAPSHOT_AS_OF_STATUS_SQL),
     (investor_feed.scd_type2_incremental_merge, investor_feed.SCD_TYPE2_INCREMENTAL_MERGE_SQL),
     (streaming.stream_monthly_net_cash, streaming.MONTHLY_NET_CASH_SQL),
+    (warehouse.warehouse_tests, warehouse.WAREHOUSE_TESTS_SQL),
+    (reports.fund_commitment_pacing, reports.FUND_COMMITMENT_PACING_SQL),
 ]
 
 
