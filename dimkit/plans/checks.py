@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dimkit.functions.columns import ASSET_CLASSES, STATUSES, TXN_TYPES
 from dimkit.operators.quality import freshness, grain_violations, null_profile
 from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, FCT_CASH_FLOW_SQL, STAGING, GrainError, Warehouse
-from dimkit.sources.store import TableStore, fresh_location
+from dimkit.sources.store import store_at
 
 DEFAULT_NOW = datetime(2026, 11, 1)
 
@@ -146,7 +146,7 @@ def transaction_quarantine(spark: SparkSession, source_dir: str, target: str | N
     """Write the clean and quarantined transactions; returns the quarantine table."""
     wh = Warehouse(spark, source_dir)
     clean, bad = split_quarantine(wh.current_transactions, wh.stage_investors, wh.stage_funds)
-    store = TableStore(spark, target or fresh_location(spark, "quarantine"))
+    store = store_at(spark, target, "quarantine")
     store.write("transactions_clean", clean)
     store.write("transactions_quarantine", bad)
     return store.read("transactions_quarantine")

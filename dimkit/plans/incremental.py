@@ -26,7 +26,7 @@ from dimkit.operators.rows import latest_by_max, upsert
 from dimkit.operators.scd import run_bucket
 from dimkit.plans.status import month_starts
 from dimkit.plans.warehouse import Warehouse
-from dimkit.sources.store import TableStore, fresh_location
+from dimkit.sources.store import TableStore, store_at
 
 FIRST_RUN = datetime(2019, 2, 1)
 LAST_RUN = datetime(2026, 7, 1)
@@ -178,7 +178,7 @@ def replay_high_water_load(staged: DataFrame, runs: Sequence[datetime]) -> tuple
 def _load(spark: SparkSession, source_dir: str, lookback_days: int, target: str | None) -> tuple[DataFrame, DataFrame]:
     staged = Warehouse(spark, source_dir).stage_transactions
     runs = month_starts(FIRST_RUN, LAST_RUN)
-    store = TableStore(spark, target or fresh_location(spark, "incremental"))
+    store = store_at(spark, target, "incremental")
     replayed = replay_high_water_load(staged, runs) if lookback_days == 0 else None
     if replayed is not None:
         tgt, late = replayed

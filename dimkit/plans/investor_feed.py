@@ -30,7 +30,7 @@ from dimkit.operators.scd import (
 )
 from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, Warehouse, store_table
 from dimkit.sources.raw import read_source
-from dimkit.sources.store import TableStore, fresh_location
+from dimkit.sources.store import TableStore, store_at
 
 KEY = "investor_id"
 ORDER = "changed_at"
@@ -177,7 +177,7 @@ def scd_type2_incremental_merge(
     """History from rows received before ``cutoff``, merged with the rows
     received in ``[cutoff, batch_end)``."""
     feed = _feed(spark, source_dir)
-    store = TableStore(spark, target or fresh_location(spark, "scd"))
+    store = store_at(spark, target, "scd")
     store.write("dim_investor_type2", type2_history(received_before(feed, cutoff)))
     return merge_into_history(spark, store, feed_batch(feed, cutoff, batch_end))
 
@@ -220,7 +220,7 @@ def append_type4_history(store: TableStore, feed: DataFrame, table: str = "dim_i
 
 
 def scd_type4_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    store = TableStore(spark, target or fresh_location(spark, "scd"))
+    store = store_at(spark, target, "scd")
     log = append_type4_history(store, _feed(spark, source_dir))
     return scd4_history(log, KEY, ORDER, ATTRS)
 

@@ -29,7 +29,7 @@ from dimkit.plans.warehouse import (
     SIGNED_TRANSACTIONS_SQL,
     Warehouse,
 )
-from dimkit.sources.store import TableStore, fresh_location
+from dimkit.sources.store import store_at
 
 
 def _bounded(funds: DataFrame) -> DataFrame:
@@ -365,7 +365,7 @@ def fund_commitment_pacing_df(signed: DataFrame) -> DataFrame:
 def investor_summary(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build and store the refactored investor report; returns it ordered."""
     wh = Warehouse(spark, source_dir)
-    store = TableStore(spark, target or fresh_location(spark, "reports"))
+    store = store_at(spark, target, "reports")
     store.write("investor_summary", investor_summary_df(wh.stage_investors, wh.signed_transactions, wh.latest_investor_status))
     return order_by_commitment(store.read("investor_summary"))
 

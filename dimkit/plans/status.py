@@ -25,7 +25,7 @@ from dimkit.operators.scd import (
     snapshot_timestamp,
 )
 from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, DEDUPED_STATUS_SQL, Warehouse, dedupe_status_df
-from dimkit.sources.store import TableStore, fresh_location
+from dimkit.sources.store import TableStore, store_at
 
 KEY = "investor_id"
 
@@ -239,7 +239,7 @@ def investor_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _snapshot(spark: SparkSession, source_dir: str, strategy: str, target: str | None) -> DataFrame:
     runs = month_starts(FIRST_RUN, LAST_RUN)
-    store = TableStore(spark, target or fresh_location(spark, "snapshots"))
+    store = store_at(spark, target, "snapshots")
     table = "investor_status_snapshot" if strategy == "check" else "investor_status_snapshot_by_timestamp"
     last = runs[-1].isoformat()
     store.write(table, snapshot_history(_deduped(spark, source_dir), runs, strategy), meta={"run_ts": last, "backfill": True})

@@ -33,7 +33,7 @@ from dimkit.operators.quality import (
 from dimkit.operators.rows import latest_by_max
 from dimkit.operators.star import calendar, date_bounds, lookup_key
 from dimkit.sources.raw import SOURCE_SCHEMAS, RawSources, read_source
-from dimkit.sources.store import TableStore, fresh_location, publish_view
+from dimkit.sources.store import TableStore, fresh_location, publish_view, store_at
 
 log = logging.getLogger(__name__)
 
@@ -350,7 +350,7 @@ def store_table(spark: SparkSession, name: str, df: DataFrame, target: str | Non
     """Write ``df`` as the next committed version of table ``name`` under
     ``target`` (a fresh folder below the shared root when not given) and
     return the stored table."""
-    store = TableStore(spark, target or fresh_location(spark, label))
+    store = store_at(spark, target, label)
     store.write(name, df)
     return store.read(name)
 
@@ -394,7 +394,7 @@ def warehouse_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_checks(Warehouse(spark, source_dir).relations())
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, target: str) -> tuple[DataFrame, DataFrame]:
+def build_warehouse(spark: SparkSession, source_dir: str, target: str, fresh: bool = False) -> tuple[DataFrame, DataFrame]:
     """Full build into ``target``; returns ``(relation row counts, check report)``.
 
     Staging relations are published as temporary views (recomputed on read).
@@ -406,7 +406,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, target: str) -> tuple[
     failures are reported (and logged), not raised.
     """
     wh = Warehouse(spark, source_dir)
-    store = TableStore(spark, target)
+    store = TableStore(spark, target, fresh=fresh)
     published: dict[str, DataFrame] = {}
     for name in STAGING:
         published[name] = publish_view(getattr(wh, name), name)
@@ -439,11 +439,14 @@ def build_warehouse(spark: SparkSession, source_dir: str, target: str) -> tuple[
 
 def warehouse_build(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build, publish and test the warehouse; one row per published relation."""
-    counts, _ = build_warehouse(spark, source_dir, target or fresh_location(spark, "warehouse"))
+    if target:
+        counts, _ = build_warehouse(spark, source_dir, target)
+    else:
+        counts, _ = build_warehouse(spark, source_dir, fresh_location(spark, "warehouse"), fresh=True)
     return counts
 
 
-def ingest(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+def ingest(spark: SparkSession, source_dir: str, target: str, fresh: bool = False) -> DataFrame:
     """Land the six raw sources unchanged as raw tables under ``target``.
 
     Each source is read with its declared schema (a mismatch fails before
@@ -451,7 +454,7 @@ def ingest(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     source with rows landed and columns declared.
     """
     frames = {name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS}
-    store = TableStore(spark, target)
+    store = TableStore(spark, target, fresh=fresh)
     summary = None
     for name, df in frames.items():
         store.write(name, df)
@@ -464,7 +467,9 @@ def ingest(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
 
 
 def ingest_raw_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    return ingest(spark, source_dir, target or fresh_location(spark, "raw"))
+    if target:
+        return ingest(spark, source_dir, target)
+    return ingest(spark, source_dir, fresh_location(spark, "raw"), fresh=True)
 
 
 

@@ -51,6 +51,13 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/dimkit/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def store_at(spark: SparkSession, target: str | None, label: str) -> TableStore:
+    """The store at ``target``, or a store over a fresh folder when none is given."""
+    if target:
+        return TableStore(spark, target)
+    return TableStore(spark, fresh_location(spark, label), fresh=True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and forget its lineage.
 
@@ -66,10 +73,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 class TableStore:
     """A folder of versioned tables: ``<root>/<name>/data/v=N`` plus ``_log/v=N``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh`` says the folder was just created for this run (see
+        ``fresh_location``), so no table in it has commits yet and the log need
+        not be probed."""
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: dict[str, list[dict]] = {}
+        self._fresh = fresh
 
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -82,6 +93,9 @@ class TableStore:
         """
         if name in self._known:
             return list(self._known[name])
+        if self._fresh:
+            self._known[name] = []
+            return []
         try:
             rows = (
                 self.spark.read.schema(_LOG_SCHEMA)
