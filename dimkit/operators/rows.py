@@ -218,7 +218,7 @@ def adaptive_chunks(df: DataFrame, key: str, order: str, chunk_rows: int = DEFAU
             F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(chunk_rows) / F.col("_n"))).alias("_w"),
         )
     )
-    joined = df.join(F.broadcast(stats), F.col(key) == F.col("_sk"), "left")
+    joined = df.join(stats, F.col(key) == F.col("_sk"), "left")
     chunk = F.when(F.col("_sk").isNotNull(), F.floor((num - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(0)).cast("long")
     return joined.withColumn("_chunk", chunk).drop("_sk", "_lo", "_w")
 

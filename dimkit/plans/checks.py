@@ -64,10 +64,10 @@ def quarantine_df(current: DataFrame, stg_investors: DataFrame, stg_funds: DataF
 
     Rules: ``bad_type``, ``unknown_investor``, ``unknown_fund``,
     ``null_amount``. The investor lookup is a left join against distinct ids;
-    the fund master is bounded and broadcast.
+    Spark picks broadcast or sort-merge for the fund lookup by its size.
     """
     inv = stg_investors.select(F.col("investor_id").alias("_inv")).where(F.col("_inv").isNotNull()).distinct()
-    fund = F.broadcast(stg_funds.select(F.col("fund_id").alias("_fund")).where(F.col("_fund").isNotNull()).distinct())
+    fund = stg_funds.select(F.col("fund_id").alias("_fund")).where(F.col("_fund").isNotNull()).distinct()
     j = current.join(inv, current["investor_id"] == inv["_inv"], "left").join(
         fund, current["fund_id"] == fund["_fund"], "left"
     )

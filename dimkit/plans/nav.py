@@ -34,7 +34,7 @@ def fund_nav_average_df(monthly: DataFrame) -> DataFrame:
 
 def monthly_nav_total_by_asset_class_df(monthly: DataFrame, stg_funds: DataFrame) -> DataFrame:
     """Per month and asset class: funds, total and average NAV within the month."""
-    funds = F.broadcast(stg_funds.select("fund_id", "asset_class"))
+    funds = stg_funds.select("fund_id", "asset_class")
     return (
         monthly.join(funds, "fund_id", "inner")
         .groupBy("month", "asset_class")

@@ -2,8 +2,10 @@
 
 Every report aggregates before it joins: transactions are reduced per
 investor (or fund, or month) with partial aggregation, which also absorbs the
-hot institutional investor map-side, and only then meet the small side. The
-fund master is bounded (it stops growing past scale 1), so it is broadcast.
+hot institutional investor map-side, and only then meet the small side.
+Joins to the fund master carry no broadcast hint: Spark broadcasts it when
+its measured size is under the broadcast threshold (re-checked at run time
+by adaptive execution) and falls back to a sort-merge join otherwise.
 """
 
 from __future__ import annotations
@@ -32,11 +34,6 @@ from dimkit.plans.warehouse import (
 from dimkit.sources.store import store_at
 
 
-def _bounded(funds: DataFrame) -> DataFrame:
-    """The fund master joined by broadcast: it holds a few thousand rows at any scale."""
-    return F.broadcast(funds)
-
-
 def investor_summary_df(stg_investors: DataFrame, signed: DataFrame, latest_status: DataFrame) -> DataFrame:
     """The refactored per-investor report, largest commitment first.
 
@@ -78,7 +75,7 @@ def top_distribution_asset_class_df(current: DataFrame, stg_funds: DataFrame) ->
     Ties go to the alphabetically first class, NULL class last.
     """
     dist = current.where((F.col("txn_type") == "distribution") & F.col("investor_id").isNotNull()).join(
-        _bounded(stg_funds.select("fund_id", "asset_class")), "fund_id", "inner"
+        stg_funds.select("fund_id", "asset_class"), "fund_id", "inner"
     )
     top = top_group(dist, "investor_id", "asset_class", "amount", out_value="distributed")
     return top.select("investor_id", F.col("asset_class").alias("top_asset_class"), "distributed")
@@ -182,7 +179,7 @@ def fund_cash_flow_summary_df(signed: DataFrame, stg_funds: DataFrame) -> DataFr
             F.count_distinct("investor_id").alias("investors"),
         )
     )
-    return per_fund.join(_bounded(stg_funds.select("fund_id", "fund_name", "asset_class")), "fund_id", "left").select(
+    return per_fund.join(stg_funds.select("fund_id", "fund_name", "asset_class"), "fund_id", "left").select(
         "fund_id", "fund_name", "asset_class", "committed", "called", "distributed", "fees", "net_cash", "investors"
     )
 
@@ -203,7 +200,7 @@ def monthly_cash_flow_by_asset_class_df(signed: DataFrame, stg_funds: DataFrame)
             F.count(F.lit(1)).alias("transactions"),
         )
     )
-    with_class = per_fund_month.join(_bounded(stg_funds.select("fund_id", "asset_class")), "fund_id", "left")
+    with_class = per_fund_month.join(stg_funds.select("fund_id", "asset_class"), "fund_id", "left")
     return with_class.groupBy("month", "asset_class").agg(
         F.coalesce(F.sum("net_cash"), F.lit(0)).cast("bigint").alias("net_cash"),
         F.coalesce(F.sum("called"), F.lit(0)).cast("bigint").alias("called"),
@@ -229,7 +226,7 @@ def vintage_cash_flow_summary_df(signed: DataFrame, stg_funds: DataFrame) -> Dat
         F.sum(F.when(F.col("txn_type").isin("distribution", "redemption"), F.col("amount"))).alias("returned"),
         F.sum(F.when(F.col("txn_type") == "fee", F.col("amount"))).alias("fees"),
     )
-    joined = per_fund.join(_bounded(stg_funds.select("fund_id", "vintage_year", "asset_class")), "fund_id", "inner")
+    joined = per_fund.join(stg_funds.select("fund_id", "vintage_year", "asset_class"), "fund_id", "inner")
     g = joined.groupBy("vintage_year", "asset_class").agg(
         F.coalesce(F.sum("called"), F.lit(0)).cast("bigint").alias("called"),
         F.coalesce(F.sum("returned"), F.lit(0)).cast("bigint").alias("returned"),

@@ -100,7 +100,7 @@ class CashFlowFactStream:
         inv = stage_investors_df(investors).select(
             F.col("investor_id").alias("_iid"), natural_key_hash("investor_id").alias("investor_key")
         )
-        fund = F.broadcast(stage_funds_df(funds).select(F.col("fund_id").alias("_fid"), natural_key_hash("fund_id").alias("fund_key")))
+        fund = stage_funds_df(funds).select(F.col("fund_id").alias("_fid"), natural_key_hash("fund_id").alias("fund_key"))
         return (
             signed.join(inv, signed["investor_id"] == inv["_iid"], "left")
             .join(fund, signed["fund_id"] == fund["_fid"], "left")
