@@ -32,7 +32,7 @@ FIRST_RUN = datetime(2019, 2, 1)
 LAST_RUN = datetime(2026, 7, 1)
 KEY = "transaction_id"
 # Most same-run re-deliveries with earlier dates the one-pass backfill gathers
-# on the driver before it hands over to the per-run loader.
+# on the Spark driver before it hands over to the per-run loader.
 MAX_DRIVER_RANGES = 100_000
 COLS = ["transaction_id", "investor_id", "fund_id", "txn_date", "txn_type", "amount", "_loaded_at"]
 
@@ -104,7 +104,7 @@ def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) ->
     with a finite ``L`` and ``U > a`` can lift the mark above ``a``, and they
     are rare (a same-run re-delivery with an earlier date). The per-run
     summary is therefore small, and the recurrence
-    ``mark' = max(mark, max{U : L <= mark < U})`` runs over it on the driver,
+    ``mark' = max(mark, max{U : L <= mark < U})`` runs over it on the Spark driver,
     one step per run. Returns None when the rare rows exceed
     ``MAX_DRIVER_RANGES``.
     """
@@ -131,7 +131,7 @@ def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) ->
             .select("_run", F.col("_later_max").alias("lo"), F.col("txn_date").alias("hi"))
         )
         # These rows are rare; if a feed ever holds many, the exact per-run
-        # loader takes over instead of gathering them on the driver.
+        # loader takes over instead of gathering them on the Spark driver.
         picked = extra.limit(MAX_DRIVER_RANGES + 1).collect()
         if len(picked) > MAX_DRIVER_RANGES:
             return None
@@ -162,7 +162,7 @@ def replay_high_water_load(staged: DataFrame, runs: Sequence[datetime]) -> tuple
     Candidates are assigned to their run by a JVM-side bucket lookup; the
     per-run marks (one small row per run, broadcast) decide admission; one
     aggregation keeps the latest admitted delivery per transaction. Returns
-    None when the per-run summary would be too large for the driver.
+    None when the per-run summary would be too large for the Spark driver.
     """
     cand = staged.select(*COLS).withColumn("_run", run_bucket(F.col("_loaded_at"), runs)).where(F.col("_run").isNotNull())
     marks = _marks_for_zero_lookback(cand, runs)
