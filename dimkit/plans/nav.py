@@ -8,7 +8,7 @@ repeats count once and a restatement is averaged with the original.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.columns import month_start
@@ -100,6 +100,33 @@ def approx_nav_quantiles_by_month_df(monthly: DataFrame, accuracy: int = 10_000)
     ).select("month", "funds", F.col("_q")[0].alias("p50_nav"), F.col("_q")[1].alias("p90_nav"))
 
 
+def fund_nav_drawdown_df(monthly: DataFrame) -> DataFrame:
+    """Peak-to-trough decline of each fund's monthly NAV.
+
+    Per fund: the peak monthly NAV so far at its latest month, the latest
+    NAV, the current drawdown (latest / running peak - 1) and the worst
+    drawdown over its history with the month it happened (the earliest such
+    month on ties). A running maximum per fund over at most a few hundred
+    months, then one aggregation.
+    """
+    w = Window.partitionBy("fund_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dd = monthly.select("fund_id", "month", "nav", F.max("nav").over(w).alias("peak")).withColumn(
+        "drawdown", F.col("nav") / F.col("peak") - 1
+    )
+    return dd.groupBy("fund_id").agg(
+        F.max_by(F.struct("month", "nav", "peak", "drawdown"), "month").alias("_last"),
+        F.min_by(F.struct("drawdown", "month"), F.struct("drawdown", "month")).alias("_worst"),
+    ).select(
+        "fund_id",
+        F.col("_last.month").alias("last_month"),
+        F.col("_last.nav").alias("last_nav"),
+        F.col("_last.peak").alias("peak_nav"),
+        F.col("_last.drawdown").alias("current_drawdown"),
+        F.col("_worst.drawdown").alias("max_drawdown"),
+        F.col("_worst.month").alias("max_drawdown_month"),
+    )
+
+
 # --- jobs -------------------------------------------------------------------
 
 def _monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,6 +158,10 @@ def nav_restatement_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return nav_restatement_check_df(Warehouse(spark, source_dir).stage_nav_monthly)
 
 
+def fund_nav_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fund_nav_drawdown_df(_monthly(spark, source_dir))
+
+
 def approx_nav_quantiles_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_nav_quantiles_by_month_df(_monthly(spark, source_dir))
 
@@ -183,3 +214,18 @@ SELECT fund_id, CAST(date_trunc('month', as_of_month) AS DATE) AS month,
        max(nav_per_unit) AS max_nav, count(*) AS rows
 FROM nav_monthly GROUP BY 1, 2 HAVING count(DISTINCT nav_per_unit) > 1
 """
+
+FUND_NAV_DRAWDOWN_SQL = f"""
+WITH d AS (
+  SELECT fund_id, month, nav, max(nav) OVER w AS peak, nav / max(nav) OVER w - 1 AS drawdown
+  FROM ({MONTHLY_NAV_SQL})
+  WINDOW w AS (PARTITION BY fund_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fund_id ORDER BY month DESC) AS rn FROM d) WHERE rn = 1
+), worst AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fund_id ORDER BY drawdown, month) AS rn FROM d) WHERE rn = 1
+)
+SELECT l.fund_id, l.month AS last_month, l.nav AS last_nav, l.peak AS peak_nav, l.drawdown AS current_drawdown,
+       w.drawdown AS max_drawdown, w.month AS max_drawdown_month
+FROM last l JOIN worst w ON l.fund_id = w.fund_id
+"""

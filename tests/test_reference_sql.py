@@ -76,6 +76,7 @@ CASES = [
     (streaming.stream_monthly_net_cash, streaming.MONTHLY_NET_CASH_SQL),
     (warehouse.warehouse_tests, warehouse.WAREHOUSE_TESTS_SQL),
     (reports.fund_commitment_pacing, reports.FUND_COMMITMENT_PACING_SQL),
+    (nav.fund_nav_drawdown, nav.FUND_NAV_DRAWDOWN_SQL),
 ]
 
 
