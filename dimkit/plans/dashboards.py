@@ -52,3 +52,31 @@ def approx_distinct_investors_per_fund(spark: SparkSession, source_dir: str) ->
 
 def approx_top_investors_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_top_investors_df(Warehouse(spark, source_dir).current_transactions)
+
+
+# --- reference SQL (DuckDB dialect, over views named after the sources) -----
+
+REFERRAL_CHAIN_ROOTS_SQL = """
+WITH RECURSIVE ids AS (SELECT DISTINCT investor_id FROM investors WHERE investor_id IS NOT NULL),
+links AS (
+  SELECT i.investor_id, CASE WHEN p.investor_id IS NOT NULL THEN i.referred_by_investor_id END AS parent,
+         i.referred_by_investor_id AS raw_parent
+  FROM investors i LEFT JOIN ids p ON i.referred_by_investor_id = p.investor_id
+  WHERE i.investor_id IS NOT NULL
+),
+walk(start, node, depth, path, cycle) AS (
+  SELECT investor_id, investor_id, 0, [investor_id], false FROM links
+  UNION ALL
+  SELECT w.start, l.parent, w.depth + 1, list_append(w.path, l.parent), list_contains(w.path, l.parent)
+  FROM walk w JOIN links l ON w.node = l.investor_id
+  WHERE l.parent IS NOT NULL AND NOT w.cycle
+),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY start ORDER BY depth DESC) AS rn FROM walk) WHERE rn = 1
+)
+SELECT last.start AS investor_id,
+       CASE WHEN NOT last.cycle THEN last.node END AS root_investor_id,
+       CASE WHEN NOT last.cycle THEN CAST(last.depth AS INTEGER) END AS depth,
+       CASE WHEN last.cycle THEN false ELSE l.raw_parent IS NOT NULL END AS dangling
+FROM last JOIN links l ON last.node = l.investor_id
+"""

@@ -667,3 +667,30 @@ SELECT fund_id, month, committed, called, cumulative_committed, cumulative_calle
          AS paid_in_ratio
 FROM c
 """
+
+
+def _reconciliation_sql() -> str:
+    measures = [
+        ("investor", "investor"), ("state", "st"), ("committed", "committed"), ("called", "called"),
+        ("distributed", "distributed"), ("fees", "fees"), ("net_cash", "net_cash"),
+        ("fund_count", "fund_count"), ("current_status", "current_status"),
+    ]
+    diffs = "\nUNION ALL\n".join(
+        f"SELECT s.investor_id, '{m}' AS measure, CAST(s.{m} AS VARCHAR) AS summary_value, "
+        f"CAST(l.{lc} AS VARCHAR) AS legacy_value FROM s JOIN l ON s.investor_id = l.investor_id "
+        f"WHERE s.{m} IS DISTINCT FROM l.{lc}"
+        for m, lc in measures
+    )
+    return f"""
+WITH s AS ({INVESTOR_SUMMARY_SQL}), l AS ({LEGACY_INVESTOR_REPORT_SQL})
+{diffs}
+UNION ALL
+SELECT coalesce(s.investor_id, l.investor_id), 'row',
+       CASE WHEN s.investor_id IS NOT NULL THEN 'present' END,
+       CASE WHEN l.investor_id IS NOT NULL THEN 'present' END
+FROM s FULL OUTER JOIN l ON s.investor_id = l.investor_id
+WHERE s.investor_id IS NULL OR l.investor_id IS NULL
+"""
+
+
+REPORT_RECONCILIATION_SQL = _reconciliation_sql()

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimkit.plans import checks, investor_feed, nav, reports, status, warehouse
+from dimkit.plans import checks, dashboards, investor_feed, nav, reports, status, warehouse
 from dimkit.streaming import jobs as streaming
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -77,6 +77,8 @@ CASES = [
     (warehouse.warehouse_tests, warehouse.WAREHOUSE_TESTS_SQL),
     (reports.fund_commitment_pacing, reports.FUND_COMMITMENT_PACING_SQL),
     (nav.fund_nav_drawdown, nav.FUND_NAV_DRAWDOWN_SQL),
+    (reports.report_reconciliation, reports.REPORT_RECONCILIATION_SQL),
+    (dashboards.referral_chain_roots, dashboards.REFERRAL_CHAIN_ROOTS_SQL),
 ]
 
 
