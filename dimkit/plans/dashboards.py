@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimkit.operators.graph import chain_roots
 from dimkit.operators.sketches import heavy_hitters
-from dimkit.plans.warehouse import Warehouse
+from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, Warehouse
 
 
 def referral_chain_roots_df(stg_investors: DataFrame) -> DataFrame:
@@ -80,3 +80,9 @@ SELECT last.start AS investor_id,
        CASE WHEN last.cycle THEN false ELSE l.raw_parent IS NOT NULL END AS dangling
 FROM last JOIN links l ON last.node = l.investor_id
 """
+
+APPROX_TOP_INVESTORS_BY_VOLUME_SQL = f"""
+WITH c AS (SELECT investor_id FROM ({CURRENT_TRANSACTIONS_SQL}) WHERE investor_id IS NOT NULL)
+SELECT investor_id, count(*) AS est_transactions FROM c
+GROUP BY investor_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM c)
+"""

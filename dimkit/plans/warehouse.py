@@ -617,3 +617,12 @@ def _check_sql() -> str:
 
 
 WAREHOUSE_TESTS_SQL = _check_sql()
+
+INGEST_RAW_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS source, count(*) AS rows, CAST({len(schema.fields)} AS INTEGER) AS columns FROM {name}"
+    for name, schema in SOURCE_SCHEMAS.items()
+)
+
+WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS relation, count(*) AS rows FROM ({sql})" for name, sql in _STAGED.items()
+)

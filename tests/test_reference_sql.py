@@ -79,6 +79,9 @@ CASES = [
     (nav.fund_nav_drawdown, nav.FUND_NAV_DRAWDOWN_SQL),
     (reports.report_reconciliation, reports.REPORT_RECONCILIATION_SQL),
     (dashboards.referral_chain_roots, dashboards.REFERRAL_CHAIN_ROOTS_SQL),
+    (dashboards.approx_top_investors_by_volume, dashboards.APPROX_TOP_INVESTORS_BY_VOLUME_SQL),
+    (warehouse.ingest_raw_sources, warehouse.INGEST_RAW_SOURCES_SQL),
+    (warehouse.warehouse_build, warehouse.WAREHOUSE_BUILD_SQL),
 ]
 
 
