@@ -25,7 +25,7 @@ from dimkit.functions.columns import signed_cash_flow
 from dimkit.operators.rows import latest_by_max, upsert
 from dimkit.operators.scd import run_bucket
 from dimkit.plans.status import month_starts
-from dimkit.plans.warehouse import Warehouse
+from dimkit.plans.warehouse import STAGED_TRANSACTIONS_SQL, Warehouse
 from dimkit.sources.store import TableStore, store_at
 
 FIRST_RUN = datetime(2019, 2, 1)
@@ -199,3 +199,45 @@ def late_arriving_transactions(spark: SparkSession, source_dir: str, lookback_da
                                target: str | None = None) -> DataFrame:
     """Deliveries the incremental load skipped, with the run and mark that skipped them."""
     return _load(spark, source_dir, lookback_days, target)[1]
+
+
+# --- reference SQL (DuckDB dialect, over views named after the sources) -----
+
+_RUNS_SQL = """
+SELECT row_number() OVER (ORDER BY r) AS k, r
+FROM (SELECT unnest(generate_series(TIMESTAMP '2019-02-01', TIMESTAMP '2026-07-01', INTERVAL 1 MONTH)) AS r)
+"""
+
+_MARKS_SQL = f"""
+WITH RECURSIVE runs AS ({_RUNS_SQL}),
+c AS (
+  SELECT s.*, (SELECT min(r) FROM runs WHERE runs.r > s._loaded_at) AS run FROM ({STAGED_TRANSACTIONS_SQL}) s
+),
+m(k, run, mark) AS (
+  SELECT 1, (SELECT r FROM runs WHERE k = 1), CAST(NULL AS DATE)
+  UNION ALL
+  SELECT m.k + 1, (SELECT r FROM runs WHERE runs.k = m.k + 1),
+         (SELECT CASE WHEN m.mark IS NULL THEN max(w.txn_date)
+                      ELSE greatest(m.mark, coalesce(max(w.txn_date), m.mark)) END
+          FROM (SELECT txn_date, row_number() OVER (PARTITION BY transaction_id ORDER BY _loaded_at DESC) AS rn
+                FROM c WHERE c.run = m.run AND (m.mark IS NULL OR c.txn_date > m.mark)) w
+          WHERE w.rn = 1)
+  FROM m WHERE m.k < (SELECT count(*) FROM runs)
+)
+SELECT c.*, m.mark, coalesce(m.mark IS NULL OR c.txn_date > m.mark, false) AS admitted FROM c JOIN m ON c.run = m.run
+"""
+
+INCREMENTAL_CASH_FLOW_LOAD_SQL = f"""
+SELECT transaction_id, investor_id, fund_id, txn_date, txn_type, amount, _loaded_at,
+       CASE WHEN txn_type IN ('capital_call', 'fee') THEN -amount
+            WHEN txn_type IN ('distribution', 'redemption') THEN amount ELSE 0 END AS cash_flow
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY _loaded_at DESC) AS rn
+  FROM ({_MARKS_SQL}) WHERE admitted
+) WHERE rn = 1
+"""
+
+LATE_ARRIVING_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, investor_id, fund_id, txn_date, txn_type, amount, _loaded_at, run AS run_at, mark
+FROM ({_MARKS_SQL}) WHERE NOT admitted
+"""
