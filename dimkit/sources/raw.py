@@ -157,3 +157,36 @@ class RawSources:
     @property
     def investor_feed(self) -> DataFrame:
         return self["investor_feed"]
+
+
+def load_csv(spark: SparkSession, path: str, column_types: dict[str, str] | None = None,
+             schema: StructType | None = None) -> DataFrame:
+    """Load headed CSV files; an empty field is NULL.
+
+    With ``schema`` every column is declared and nothing is inferred. Without
+    it the types are inferred from the data, then the columns named in
+    ``column_types`` (name to Spark SQL type) are read with the given type
+    instead. Malformed rows fail the read.
+    """
+    reader = spark.read.option("header", True).option("mode", "FAILFAST").option("nullValue", "")
+    if schema is None:
+        inferred = reader.option("inferSchema", True).csv(path).schema
+        overrides = column_types or {}
+        unknown = set(overrides) - set(inferred.fieldNames())
+        if unknown:
+            raise SchemaMismatch(f"{path}: no columns {sorted(unknown)} to override")
+        fields = []
+        for f in inferred.fields:
+            dtype = _parse_type(spark, overrides[f.name]) if f.name in overrides else f.dataType
+            fields.append(StructField(f.name, dtype, True))
+        schema = StructType(fields)
+    return reader.schema(schema).csv(path)
+
+
+def _parse_type(spark: SparkSession, ddl: str):
+    return spark.createDataFrame([], f"x {ddl}").schema["x"].dataType
+
+
+def values(spark: SparkSession, schema: StructType | str, rows: list[tuple]) -> DataFrame:
+    """A typed table from literal rows."""
+    return spark.createDataFrame(rows, schema)

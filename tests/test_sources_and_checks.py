@@ -103,3 +103,20 @@ def test_freshness_warns_on_old_loads(spark):
     assert out["transactions"].status == "warn"
     early = {r.source: r for r in checks.source_freshness(spark, data_dir("sf0.001"), now=dt.datetime(2000, 1, 1)).collect()}
     assert early["transactions"].status == "pass" and early["transactions"].age_hours < 0
+
+
+def test_load_csv_infers_overrides_and_reads_empty_as_null(spark, tmp_path):
+    from dimkit.sources.raw import load_csv, values
+
+    path = tmp_path / "funds.csv"
+    # Made-up rows for the test.
+    path.write_text("fund_id,fund_name,vintage_year,inception_date\r\n1,Alpha,2021,2021-03-01\r\n2,,2022,\r\n")
+    df = load_csv(spark, str(path), {"fund_id": "bigint", "vintage_year": "int"})
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    assert types == {"fund_id": "bigint", "fund_name": "string", "vintage_year": "int", "inception_date": "date"}
+    rows = sorted(df.collect())
+    assert rows[1].fund_name is None and rows[1].inception_date is None
+    with pytest.raises(SchemaMismatch):
+        load_csv(spark, str(path), {"missing": "int"})
+    lit = values(spark, "investor_id bigint, state string", [(1, "NY"), (2, None)])
+    assert lit.count() == 2 and lit.schema["investor_id"].dataType.simpleString() == "bigint"
