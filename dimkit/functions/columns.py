@@ -42,6 +42,13 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value) -> Column:
+    """A TIMESTAMP_NTZ literal that means the same wall-clock instant in
+    every session time zone (a Python ``datetime`` literal would be shifted
+    by the process and session zones)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def signed_cash_flow(type_col: str | Column = "txn_type", amount_col: str | Column = "amount") -> Column:
     """Investor-perspective sign of a cash movement.
 

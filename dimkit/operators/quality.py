@@ -13,6 +13,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimkit.functions.columns import ntz
+
 
 def unique_violations(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values of ``col`` occurring more than once, with their count ``n``."""
@@ -46,9 +48,9 @@ def freshness(df: DataFrame, loaded_at: str, now: datetime, warn_after_hours: fl
     ``status`` is ``warn`` when the newest stamp is older than the limit; a
     stamp later than ``now`` gives a negative age and passes.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     newest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-    age = (F.unix_micros(now_col.cast("timestamp")) - F.unix_micros(F.col("max_loaded_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), now_col) / F.lit(3_600_000_000.0)
     return newest.select(
         "max_loaded_at",
         age.cast("double").alias("age_hours"),

@@ -190,8 +190,10 @@ DEFAULT_CHUNK_ROWS = 250_000
 def _order_number(c: Column, dtype: str) -> Column:
     if dtype == "date":
         return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long")
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(c.cast("timestamp"))
+    if dtype == "timestamp_ntz":
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    if dtype == "timestamp":
+        return F.unix_micros(c)
     return c.cast("long")
 
 

@@ -19,7 +19,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimkit.functions.columns import OPEN_END, version_key
+from dimkit.functions.columns import OPEN_END, ntz, version_key
 from dimkit.operators.rows import DEFAULT_CHUNK_ROWS, adaptive_chunks, drop_unchanged, latest_by_max
 
 
@@ -127,7 +127,7 @@ def as_of(history: DataFrame, at, valid_from: str = "valid_from", valid_to: str
     An open end stored as NULL is unbounded too. On a boundary only the later
     version matches. The predicate reaches the Parquet scan as a pushed filter.
     """
-    at_col = at if isinstance(at, Column) else F.lit(at)
+    at_col = at if isinstance(at, Column) else (ntz(at) if isinstance(at, datetime) else F.lit(at))
     return history.where(
         (F.col(valid_from) <= at_col) & (F.col(valid_to).isNull() | (at_col < F.col(valid_to)))
     )
@@ -255,7 +255,7 @@ def snapshot_check(
     unchecked columns moved. Keys absent from the source stay open. Open rows
     have a NULL ``valid_to``. One full outer join of open rows and source.
     """
-    t = F.lit(run_ts).cast("timestamp_ntz")
+    t = ntz(run_ts)
     data_cols = [c for c in source.columns if c != key]
     if previous is None:
         return _open_rows(source, key, data_cols, t, scd_id_format)
@@ -344,9 +344,9 @@ def run_bucket(ts: Column, runs: Sequence[datetime | date]) -> Column:
     if _consecutive_month_starts(runs):
         # Monthly runs: the next month start after ts, clamped to the series.
         nxt = F.add_months(F.date_trunc("MONTH", ts), 1).cast("timestamp_ntz")
-        first, last = F.lit(runs[0]).cast("timestamp_ntz"), F.lit(runs[-1]).cast("timestamp_ntz")
+        first, last = ntz(runs[0]), ntz(runs[-1])
         return F.when(ts.isNull() | (nxt > last), F.lit(None).cast("timestamp_ntz")).otherwise(F.greatest(nxt, first))
-    lits = [F.lit(r).cast("timestamp_ntz") for r in runs]
+    lits = [ntz(r) for r in runs]
 
     def first_after(lo: int, hi: int) -> Column:
         if lo >= hi:

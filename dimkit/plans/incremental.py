@@ -21,7 +21,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimkit.functions.columns import signed_cash_flow
+from dimkit.functions.columns import ntz, signed_cash_flow
 from dimkit.operators.rows import latest_by_max, upsert
 from dimkit.operators.scd import run_bucket
 from dimkit.plans.status import month_starts
@@ -63,9 +63,9 @@ class HighWaterLoader:
         if done and run_ts <= done[-1]:
             return False
         prev = done[-1] if done else None
-        cand = self.staged.where(F.col("_loaded_at") < F.lit(run_ts))
+        cand = self.staged.where(F.col("_loaded_at") < ntz(run_ts))
         if prev is not None:
-            cand = cand.where(F.col("_loaded_at") >= F.lit(prev))
+            cand = cand.where(F.col("_loaded_at") >= ntz(prev))
         if done:
             target = self.store.read(self.table)
             mark = target.agg(F.max("txn_date")).scalar()
@@ -76,7 +76,7 @@ class HighWaterLoader:
         late_table = f"{self.table}_late"
         late_done = {c["meta"].get("run_ts") for c in self.store.commits(late_table)}
         if run_ts.isoformat() not in late_done:
-            late = cand.where(~ok).select(*COLS, F.lit(run_ts).cast("timestamp_ntz").alias("run_at"), mark.alias("mark"))
+            late = cand.where(~ok).select(*COLS, ntz(run_ts).alias("run_at"), mark.alias("mark"))
             self.store.append(late_table, late, meta={"run_ts": run_ts.isoformat()})
         admitted = latest_by_max(cand.where(ok), KEY, ["_loaded_at"])
         nxt = admitted if target is None else upsert(target.select(*COLS), admitted, KEY, ["_loaded_at"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.operators.rows import chunked_running_max, detect_changes, latest_by_max
-from dimkit.functions.columns import OPEN_END, version_key
+from dimkit.functions.columns import OPEN_END, ntz, version_key
 from dimkit.operators.scd import (
     as_of,
     chunked_versions,
@@ -75,11 +75,11 @@ def type2_history(feed: DataFrame, skew_safe: bool = True) -> DataFrame:
 
 
 def feed_batch(feed: DataFrame, cutoff: datetime, batch_end: datetime) -> DataFrame:
-    return feed.where((F.col(ARRIVAL) >= F.lit(cutoff)) & (F.col(ARRIVAL) < F.lit(batch_end)))
+    return feed.where((F.col(ARRIVAL) >= ntz(cutoff)) & (F.col(ARRIVAL) < ntz(batch_end)))
 
 
 def received_before(feed: DataFrame, cutoff: datetime) -> DataFrame:
-    return feed.where(F.col(ARRIVAL) < F.lit(cutoff))
+    return feed.where(F.col(ARRIVAL) < ntz(cutoff))
 
 
 def merge_batch(history: DataFrame, batch_feed: DataFrame) -> tuple[DataFrame, DataFrame]:

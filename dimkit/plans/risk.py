@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimkit.functions.columns import STATUSES, month_start
+from dimkit.functions.columns import STATUSES, month_start, ntz
 from dimkit.plans.status import history_from_feed, month_starts
 from dimkit.plans.warehouse import Warehouse
 from dimkit.sources.store import cut_lineage
@@ -41,7 +41,7 @@ CASH_FEATURES = ["n", "net", "fees", "calls", "dists"]
 
 
 def _months_literal(months: list[datetime]) -> Column:
-    return F.array(*[F.lit(m).cast("timestamp_ntz") for m in months])
+    return F.array(*[ntz(m) for m in months])
 
 
 def monthly_activity(signed: DataFrame) -> DataFrame:
@@ -144,9 +144,9 @@ def train_and_score(
     # once in the shared checkpoint folder instead of recomputing its joins.
     feats = cut_lineage(panel(investors, signed, history, months))
     usable = feats.where(F.col("status_at_t") != TARGET_STATUS)
-    labeled = cut_lineage(label(usable.where(F.col("t") <= F.lit(test_last).cast("timestamp_ntz")), history))
-    train = labeled.where(F.col("t") <= F.lit(train_last).cast("timestamp_ntz"))
-    test = labeled.where(F.col("t") > F.lit(train_last).cast("timestamp_ntz"))
+    labeled = cut_lineage(label(usable.where(F.col("t") <= ntz(test_last)), history))
+    train = labeled.where(F.col("t") <= ntz(train_last))
+    test = labeled.where(F.col("t") > ntz(train_last))
     pos_rate = train.agg(F.avg("label")).first()[0] or 0.0
     # Balance the rare positive class so the fit does not collapse to "never".
     w_pos = 0.5 / pos_rate if pos_rate > 0 else 1.0
@@ -161,7 +161,7 @@ def train_and_score(
     ).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
     metrics = {"test_auc": auc, "train_positive_rate": pos_rate}
-    now = feats.where(F.col("t") == F.lit(score_at).cast("timestamp_ntz"))
+    now = feats.where(F.col("t") == ntz(score_at))
     scores = model.transform(now).select(
         "investor_id",
         F.col("t").alias("scored_at"),

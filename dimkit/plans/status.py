@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimkit.functions.columns import ntz
 from dimkit.operators.rows import chunked_previous, drop_unchanged, latest_by_max
 from dimkit.operators.scd import (
     as_of,
@@ -81,7 +82,7 @@ def status_counts_at_month_starts(history: DataFrame, runs: Sequence[datetime])
     over the (status, month) grid, which is tiny, gives the counts. The work
     on versions is one partial aggregation.
     """
-    first, last = F.lit(runs[0]).cast("timestamp_ntz"), F.lit(runs[-1]).cast("timestamp_ntz")
+    first, last = ntz(runs[0]), ntz(runs[-1])
     starts = history.select("status", _first_month_start_at_or_after(F.col("valid_from")).alias("m"), F.lit(1).alias("d"))
     ends = history.where(F.col("valid_to").isNotNull()).select(
         "status", _first_month_start_at_or_after(F.col("valid_to")).alias("m"), F.lit(-1).alias("d")
@@ -93,7 +94,7 @@ def status_counts_at_month_starts(history: DataFrame, runs: Sequence[datetime])
         .groupBy("status", "as_of")
         .agg(F.sum("d").alias("d"))
     )
-    months = F.array(*[F.lit(r).cast("timestamp_ntz") for r in runs])
+    months = F.array(*[ntz(r) for r in runs])
     grid = deltas.select("status").distinct().select("status", F.explode(months).alias("as_of"))
     d = deltas.select(F.col("status").alias("_s"), F.col("as_of").alias("_t"), "d")
     w = Window.partitionBy("status").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -116,8 +117,9 @@ def status_transition_matrix_df(history: DataFrame) -> DataFrame:
 
 
 def status_durations_df(history: DataFrame, end_at: datetime = DURATION_END) -> DataFrame:
-    end = F.coalesce(F.col("valid_to"), F.lit(end_at).cast("timestamp_ntz"))
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(F.col("valid_from").cast("timestamp"))
+    end = F.coalesce(F.col("valid_to"), ntz(end_at))
+    # Wall-clock difference of the two local timestamps, free of any time zone.
+    micros = F.timestamp_diff("MICROSECOND", F.col("valid_from"), end)
     return history.groupBy(KEY, "status").agg(
         F.count(F.lit(1)).alias("versions"),
         (F.sum(micros) / F.lit(86_400_000_000.0)).alias("days_in_status"),
@@ -147,7 +149,7 @@ def status_at_transaction_df(current_txns: DataFrame, history: DataFrame) -> Dat
 def source_at(deduped: DataFrame, run_ts: datetime) -> DataFrame:
     """The snapshot's source at ``run_ts``: per investor, the latest
     de-duplicated row strictly before it (by ``updated_at``, then ``update_id``)."""
-    before = deduped.where(F.col("updated_at") < F.lit(run_ts).cast("timestamp_ntz"))
+    before = deduped.where(F.col("updated_at") < ntz(run_ts))
     return latest_by_max(before.select(KEY, "status", "updated_at", "update_id"), KEY, ["updated_at", "update_id"]).select(
         KEY, "status", "updated_at"
     )
@@ -261,7 +263,7 @@ def investor_status_snapshot_by_timestamp(spark: SparkSession, source_dir: str,
 
 def snapshot_as_of_status(spark: SparkSession, source_dir: str, at: datetime = DEFAULT_AT) -> DataFrame:
     snap = snapshot_history(_deduped(spark, source_dir), month_starts(FIRST_RUN, LAST_RUN), "check")
-    return as_of(snap, F.lit(at).cast("timestamp_ntz")).select(KEY, "status", "updated_at", "scd_id")
+    return as_of(snap, ntz(at)).select(KEY, "status", "updated_at", "scd_id")
 
 
 def status_counts_by_month_end(spark: SparkSession, source_dir: str) -> DataFrame:

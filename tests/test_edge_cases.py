@@ -92,3 +92,27 @@ def test_role_play_prefixes_each_role(spark):
     out = {r.id: r for r in role_play(fact, cal, {"trade": "trade", "settle": "settle"}, {"date_key": "_key", "is_weekend": "_weekend"}).collect()}
     assert out[1].trade_key == 20240106 and out[1].trade_weekend and out[1].settle_key == 20240108
     assert out[2].settle_key is None and out[2].settle_weekend is None
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from dimkit.plans import checks, investor_feed, status
+    from tests.conftest import data_dir
+
+    src = data_dir("sf0.001")
+
+    def snapshot():
+        return (
+            status.status_durations(spark, src).agg(F.sum("days_in_status")).first()[0],
+            status.investor_status_snapshot(spark, src).count(),
+            investor_feed.feed_change_detection(spark, src).count(),
+            [tuple(r) for r in checks.source_freshness(spark, src).orderBy("source").collect()],
+        )
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
