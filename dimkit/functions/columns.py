@@ -83,12 +83,32 @@ def check_key_types(df, fields: Sequence[str]) -> None:
             raise TypeError(f"surrogate key field {f!r} is floating point")
 
 
+def wall_clock_text(c: str | Column, fmt: str) -> Column:
+    """A date or local timestamp written as text, without any time zone.
+
+    ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-dd HH:mm:ss.SSSSSS``
+    are built from string casts, which never shift a wall-clock time; other
+    patterns go through ``date_format``.
+    """
+    c = col_(c)
+    if fmt == "yyyy-MM-dd":
+        return F.to_date(c).cast("string")
+    whole = F.substring(c.cast("timestamp_ntz").cast("string"), 1, 19)
+    if fmt == "yyyy-MM-dd HH:mm:ss":
+        return whole
+    if fmt == "yyyy-MM-dd HH:mm:ss.SSSSSS":
+        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c.cast("timestamp_ntz"))
+        fraction = F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0")
+        return F.concat(whole, F.lit("."), fraction)
+    return F.date_format(c, fmt)
+
+
 def version_key(key: str | Column, valid_from: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     """MD5 of ``key-valid_from``; NULL when either part is NULL.
 
-    ``fmt`` formats a date or timestamp ``valid_from``.
+    ``fmt`` writes a date or timestamp ``valid_from`` (see ``wall_clock_text``).
     """
-    return F.md5(F.concat(col_(key).cast("string"), F.lit(KEY_SEPARATOR), F.date_format(col_(valid_from), fmt)))
+    return F.md5(F.concat(col_(key).cast("string"), F.lit(KEY_SEPARATOR), wall_clock_text(valid_from, fmt)))
 
 
 def natural_key_hash(key: str | Column) -> Column:

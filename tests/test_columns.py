@@ -70,3 +70,14 @@ def test_clean_code_is_idempotent_and_full_name_is_null_safe(spark):
 def test_date_key_uses_only_builtins(spark):
     plan = spark.range(3).select(date_key(F.current_date()))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_wall_clock_text_keeps_fractions_and_dates(spark):
+    from dimkit.functions.columns import wall_clock_text
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 0, 5),)], "t timestamp_ntz")
+    r = df.select(
+        wall_clock_text("t", "yyyy-MM-dd"), wall_clock_text("t", "yyyy-MM-dd HH:mm:ss"),
+        wall_clock_text("t", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+    ).first()
+    assert tuple(r) == ("2024-03-10", "2024-03-10 02:30:00", "2024-03-10 02:30:00.000005")

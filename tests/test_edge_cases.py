@@ -103,7 +103,8 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     def snapshot():
         return (
             status.status_durations(spark, src).agg(F.sum("days_in_status")).first()[0],
-            status.investor_status_snapshot(spark, src).count(),
+            sorted(r.scd_id for r in status.investor_status_snapshot(spark, src).collect()),
+            sorted(r.scd_id for r in status.investor_status_snapshot_by_timestamp(spark, src).collect()),
             investor_feed.feed_change_detection(spark, src).count(),
             [tuple(r) for r in checks.source_freshness(spark, src).orderBy("source").collect()],
         )
