@@ -71,7 +71,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 class TableStore:
-    """A folder of versioned tables: ``<root>/<name>/data/v=N`` plus ``_log/v=N``."""
+    """A folder of versioned tables: ``<root>/<name>/data/v=N-<attempt>`` plus
+    one commit record per version under ``<root>/<name>/_log``."""
 
     def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         """``fresh`` says the folder was just created for this run (see
@@ -134,8 +135,11 @@ class TableStore:
         """
         last = self.latest(name)
         version = (last["version"] if last else 0) + 1
-        path = f"{self._table(name)}/data/v={version:06d}"
-        writer = df.write.mode("overwrite")
+        # Each attempt writes to its own folder, so a stopped attempt's files
+        # are left alone (never overwritten or deleted) and never read.
+        attempt = f"{version:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._table(name)}/data/v={attempt}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -148,8 +152,8 @@ class TableStore:
         (
             self.spark.createDataFrame([record], _LOG_SCHEMA)
             .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self._table(name)}/_log/v={version:06d}")
+            .write.mode("errorifexists")
+            .json(f"{self._table(name)}/_log/v={attempt}")
         )
         record["meta"] = meta or {}
         self._known[name] = self.commits(name) + [record]
