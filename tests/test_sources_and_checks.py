@@ -120,3 +120,36 @@ def test_load_csv_infers_overrides_and_reads_empty_as_null(spark, tmp_path):
         load_csv(spark, str(path), {"missing": "int"})
     lit = values(spark, "investor_id bigint, state string", [(1, "NY"), (2, None)])
     assert lit.count() == 2 and lit.schema["investor_id"].dataType.simpleString() == "bigint"
+
+
+def test_store_ignores_and_keeps_a_stopped_attempt(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write("t", spark.range(2))
+    # Files of an attempt that stopped before its commit record.
+    stray = f"{scratch}/t/data/v=000002-stopped"
+    spark.range(100).write.parquet(stray)
+    fresh = TableStore(spark, scratch)
+    assert fresh.read("t").count() == 2
+    fresh.write("t", spark.range(5))
+    assert fresh.read("t").count() == 5
+    assert spark.read.parquet(stray).count() == 100
+
+
+def test_check_report_counts_failures_per_check(spark):
+    from dimkit.operators.quality import (
+        Check, accepted_values_violations, check_report, not_null_violations, relationship_violations, unique_violations,
+    )
+
+    child = spark.createDataFrame([(1, "a", 10), (1, "b", None), (2, "zz", 99), (None, "a", 10)], "id bigint, code string, parent bigint")
+    parent = spark.createDataFrame([(10,)], "pid bigint")
+    report = {r.check_name: (r.failures, r.passed) for r in check_report([
+        Check("unique:id", unique_violations(child, "id")),
+        Check("not_null:id", not_null_violations(child, "id")),
+        Check("accepted:code", accepted_values_violations(child, "code", ["a", "b"])),
+        Check("rel:parent", relationship_violations(child, "parent", parent, "pid")),
+        Check("not_null:code", not_null_violations(child, "code")),
+    ]).collect()}
+    assert report == {
+        "unique:id": (1, False), "not_null:id": (1, False), "accepted:code": (1, False),
+        "rel:parent": (1, False), "not_null:code": (0, True),
+    }
