@@ -75,3 +75,25 @@ def test_stream_survives_restart_and_equals_batch(spark, tmp_path, scratch, name
     # Running again with nothing new changes nothing.
     again = job(spark, dest, target=scratch, max_files_per_trigger=1)
     _same(again, result)
+
+
+def test_stream_dedupe_keeps_lowest_update_id_within_a_batch(spark, tmp_path, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t = dt.datetime(2024, 1, 1, 9)
+    # Made-up status rows: the same investor, status and instant arrive twice in
+    # one file, the higher update_id first; a different status at that instant stays.
+    table = pa.table({
+        "update_id": pa.array([5, 3, 4], pa.int64()),
+        "investor_id": pa.array([7, 7, 7], pa.int64()),
+        "status": ["Accredited", "Accredited", "Pending"],
+        "updated_at": pa.array([t, t, t], pa.timestamp("us")),
+        "source": ["crm_sync", "kyc_provider", "crm_sync"],
+    })
+    folder = tmp_path / "landing" / "investor_status_updates.parquet"
+    folder.mkdir(parents=True)
+    pq.write_table(table, str(folder / "part-000.parquet"))
+    out = jobs.stream_status_dedupe(spark, str(tmp_path / "landing"), target=scratch)
+    assert sorted(r.update_id for r in out.collect()) == [3, 4]
