@@ -35,15 +35,13 @@ _LOG_SCHEMA = StructType(
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """A folder that every executor can reach, for work tables and stream checkpoints.
 
-    Work tables and stream checkpoints of the library live below it, never in a
-    machine-local temporary folder.
+    It is the configured ``spark.checkpoint.dir``, else a folder below the SQL
+    warehouse; never a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def fresh_location(spark: SparkSession, label: str) -> str:
