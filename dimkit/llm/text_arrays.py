@@ -46,6 +46,7 @@ def _byte_values(fold: bool) -> np.ndarray:
 _FOLDED, _EXACT = _byte_values(True), _byte_values(False)
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(_SPACES)] = False
+_IS_PLAIN = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -109,10 +110,13 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool
     return mix((sums[end] - sums[start]) * _power_table(_BASE_INVERSE, len(data) + 1)[start])
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``, never across texts."""
+def split_words(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> Words:
+    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``, never across texts.
+
+    With ``plain``, ASCII punctuation separates words as white space does.
+    """
     offsets = offsets - offsets[0]
-    inside = _IS_WORD[data]
+    inside = (_IS_PLAIN if plain else _IS_WORD)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -129,11 +133,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, offsets, text, start, end, hashes, bounds)
 
 
-def word_slices(column: pa.Array) -> Iterator[tuple[int, Words]]:
+def word_slices(column: pa.Array, plain: bool = False) -> Iterator[tuple[int, Words]]:
     """``split_words`` over a whole column, slice by slice, with the first row's index."""
     data, offsets = raw_bytes(column)
     for first, last in slices(offsets):
-        yield first, split_words(data[offsets[first] : offsets[last]], offsets[first : last + 1])
+        yield first, split_words(data[offsets[first] : offsets[last]], offsets[first : last + 1], plain)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
