@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dimkit.llm.components import connected_components, saved
+from dimkit.llm.line_dedup import similar_sets
+from dimkit.llm.members import may_hold, member_filter
 from dimkit.llm.text_arrays import mix, shingles, word_slices
 
 SKETCH_WORDS = 16
@@ -113,33 +115,26 @@ def document_sets(docs: DataFrame, key: str, text: str, size: int, similarity: F
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, key: str, text: str, size: int, similarity: Fraction) -> DataFrame:
-    """Those of the node ``pairs`` whose exact sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("w")).distinct()
-    owners = nodes.join(wanted, F.col("node") == F.col("w"), "left_semi").select(F.col("owner"), "node")
+    """Those of the node ``pairs`` whose exact sets are similar enough.
+
+    The sets are built again from one document of each node concerned.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    owners = nodes.join(wanted, "node", "left_semi")
+    bitmap = docs.sparkSession.sparkContext.broadcast(member_filter(owners, "owner"))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_sets(batch.column(1), size))
-            keep = [i for i, (s, node) in enumerate(zip(sets, batch.column(0).to_pylist(), strict=True)) if len(s) and _node(s) == node]
-            yield pa.record_batch([batch.column(0).take(pa.array(keep, pa.int64())), pa.array([sets[i].tobytes() for i in keep], pa.binary())], ["node", "members"])
+            ids = batch.column(0).fill_null(0).to_numpy()
+            texts = batch.column(1).take(pa.array(np.flatnonzero(may_hold(bitmap.value, ids))))
+            sets = [s for s in _sets(texts, size) if len(s)]
+            yield pa.record_batch([pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "members"])
 
-    texts = docs.select(F.col(key).cast("long").alias("_id"), text).join(owners, F.col("_id") == F.col("owner"))
-    members = saved(texts.select("node", text).mapInArrow(rebuild, "node long, members binary").dropDuplicates(["node"]), "sets")
+    members = docs.select(F.col(key).cast("long"), text).mapInArrow(rebuild, "node long, members binary")
+    members = saved(members.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "sets")
     both = pairs.join(members.select(F.col("node").alias("a"), F.col("members").alias("one")), "a")
     both = both.join(members.select(F.col("node").alias("b"), F.col("members").alias("other")), "b")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for i in range(batch.num_rows):
-                one, other = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in (2, 3))
-                total = len(one) + len(other)
-                shared = total - len(np.union1d(one, other))
-                if similarity.denominator * shared >= similarity.numerator * (total - shared):
-                    kept.append(i)
-            yield batch.select([0, 1]).take(pa.array(kept, pa.int64()))
-
-    return both.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
+    return both.select("a", "b", "one", "other").mapInArrow(similar_sets(similarity), "a long, b long")
 
 
 def _difference(one: Column, other: Column) -> Column:
@@ -193,3 +188,20 @@ def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     groups = near_duplicate_groups(docs, size=3, similarity=Fraction(9, 10))
     return groups.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, similarity: Fraction = Fraction(4, 5), key: str = "doc_id",
+                         text: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest key.
+
+    Documents that resemble no other stay, those without words included. Rows
+    that repeat both key and text are one document.
+    """
+    groups = saved(near_duplicate_groups(docs, size, similarity, key, text), "groups")
+    gone = groups.where("id <> component").select(F.col("id").alias("_gone")).distinct()
+    kept = docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")
+    repeated = groups.where("id is not null").groupBy("id").count().where("count > 1").select(F.col("id").alias("_again"))
+    if repeated.isEmpty():
+        return kept
+    again = F.col(key) == F.col("_again")
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates([key, text]))
