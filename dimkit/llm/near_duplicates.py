@@ -142,6 +142,13 @@ def _difference(one: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
 
 
+def _may_link(one: str, other: str, similarity: Fraction) -> Column:
+    """Whether the sizes and sketches of two nodes leave room for a link."""
+    most = (F.col(f"{one}.n") + F.col(f"{other}.n")) * float((1 - similarity) / (1 + similarity)) + 1e-6
+    apart = _difference(F.col(f"{one}.sketch"), F.col(f"{other}.sketch"))
+    return (F.abs(F.col(f"{one}.n") - F.col(f"{other}.n")) <= most) & (apart <= most)
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fraction(4, 5), key: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """For each row of ``docs``: ``id``, the size ``n`` of its shingle set and
@@ -160,7 +167,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: Fraction =
     shared = saved(seen.where("before <> node"), "shared-blocks")
     pairs = shared.select(F.explode(F.array("first", "before")).alias("a"), F.col("node").alias("b"))
     pairs = saved(pairs.distinct(), "pairs")
-    links = saved(_verified(pairs, docs, nodes, key, text, size, similarity), "verified")
+    likely = pairs.join(nodes.alias("l"), F.col("a") == F.col("l.node")).join(nodes.alias("r"), F.col("b") == F.col("r.node"))
+    likely = saved(likely.where(_may_link("l", "r", similarity)).select("a", "b"), "likely-pairs")
+    links = saved(_verified(likely, docs, nodes, key, text, size, similarity), "verified")
     groups = connected_components(links)
 
     members = shared.select("key", "node").unionByName(shared.select("key", F.col("first").alias("node")).distinct()).distinct()
@@ -169,10 +178,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: Fraction =
     open_blocks = split.where("low <> high and c > 3").select("key")
     left = saved(grouped.join(open_blocks, "key", "left_semi").join(nodes.select("node", "n", "sketch"), "node"), "open-blocks")
     one, other = left.alias("l"), left.alias("r")
-    most = (F.col("l.n") + F.col("r.n")) * float((1 - similarity) / (1 + similarity)) + 1e-6
     near = (F.col("l.key") == F.col("r.key")) & (F.col("l.node") < F.col("r.node")) & (F.col("l.component") != F.col("r.component"))
-    near = near & (_difference(F.col("l.sketch"), F.col("r.sketch")) <= most) & (F.abs(F.col("l.n") - F.col("r.n")) <= most)
-    more = one.join(other, near).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
+    more = one.join(other, near & _may_link("l", "r", similarity)).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
     more = saved(more.join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
         links = links.unionByName(_verified(more, docs, nodes, key, text, size, similarity))
