@@ -5,9 +5,10 @@ corpus; two lines of Jaccard similarity ``t`` must then share a word among
 their first ``n - ceil(t n) + 1`` ones (prefix filter). Lines that share such
 a word are compared only if their sizes are close enough (length filter), if
 enough words can still follow the shared ones (positional filter), and if a
-small parity sketch leaves room for the similarity. What remains is verified
-on the exact sets. Of matching lines only the first in the corpus, by document
-id and line number, stays.
+small parity sketch leaves room for the similarity. Of matching lines only the first
+in the corpus, by document id and line number, stays, so one earlier match
+settles a line: each line is first verified, on the exact sets, against its
+nearest earlier candidate, and only lines that this leaves open meet all others.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dimkit.llm.components import saved
 from dimkit.llm.members import may_hold, member_filter
-from dimkit.llm.text_arrays import mix, raw_bytes, slices, split_words
+from dimkit.llm.text_arrays import mix, raw_bytes, slices, split_words, word_slices
 
 SIMILARITY = Fraction(4, 5)
 #: Lines with fewer distinct words are left alone: they repeat by nature.
@@ -70,14 +71,13 @@ def _lines(column: pa.Array, rarity: np.ndarray) -> Iterator[tuple[int, Lines]]:
 
 
 def word_counts(docs: DataFrame, text: str) -> np.ndarray:
-    """How many lines of the corpus hold words of each hash bucket."""
-    flat = np.zeros(RARITY_BUCKETS, np.int64)
+    """How many words of the corpus fall into each hash bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(RARITY_BUCKETS, np.int64)
         for batch in batches:
-            for _, lines in _lines(batch.column(0), flat):
-                total += np.bincount((lines.words & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64), minlength=RARITY_BUCKETS)
+            for _, words in word_slices(batch.column(0)):
+                total += np.bincount((words.hash & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64), minlength=RARITY_BUCKETS)
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
@@ -124,29 +124,87 @@ def line_sets(docs: DataFrame, text: str, rarity: np.ndarray, similarity: Fracti
     )
 
 
-def similar_lines(nodes: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs of nodes that pass the prefix, length, positional and sketch filters."""
-    words = nodes.select("node", "n", "s1", "s2", F.posexplode("prefix").alias("at", "word"))
-    a, b = words.alias("a"), words.alias("b")
+def _prefix_words(nodes: DataFrame) -> DataFrame:
+    return nodes.select("first.id", "first.line", "node", "n", "s1", "s2", F.posexplode("prefix").alias("at", "word"))
+
+
+def nearest_earlier(nodes: DataFrame, similarity: Fraction) -> DataFrame:
+    """For each node ``b`` and prefix word, the earlier node ``a`` with that word
+    that passes all filters and whose sketch is nearest, and the number of
+    ``others`` that pass.
+
+    Rows of a word stand together in order of first occurrence. A whole batch
+    is compared with itself shifted by one row, two rows and so on for as long
+    as words still match, so no list of all pairs ever exists.
+    """
+    ratio = float(similarity / (1 + similarity))
+
+    def search(rows: pa.Table) -> pa.RecordBatch:
+        node, n, s1, s2, at, word = (rows.column(c).to_numpy() for c in ("node", "n", "s1", "s2", "at", "word"))
+        s1, s2 = s1.view(np.uint64), s2.view(np.uint64)
+        best, nearest, passed = np.full(len(node), 1 << 30), np.zeros(len(node), np.int64), np.zeros(len(node), np.int32)
+        later, shift = np.arange(len(node)), 0
+        while len(later):
+            shift += 1
+            later = later[later >= shift]
+            later = later[word[later] == word[later - shift]]
+            earlier = later - shift
+            total = n[later] + n[earlier]
+            need = total * ratio - 1e-6
+            apart = np.bitwise_count(s1[later] ^ s1[earlier]).astype(np.int64) + np.bitwise_count(s2[later] ^ s2[earlier])
+            rest = np.minimum(n[later] - at[later], n[earlier] - at[earlier])
+            fits = (np.minimum(n[later], n[earlier]) >= need) & (rest >= need) & (apart <= total - 2 * need)
+            passed[later[fits]] += 1
+            better = later[fits][apart[fits] < best[later[fits]]]
+            best[better] = apart[fits][apart[fits] < best[later[fits]]]
+            nearest[better] = node[better - shift]
+        kept = np.flatnonzero(passed)
+        return pa.record_batch([pa.array(nearest[kept]), pa.array(node[kept]), pa.array(passed[kept] - 1)], ["a", "b", "others"])
+
+    def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            word = batch.column("word").to_numpy()
+            last = int(np.searchsorted(word, word[-1])) if len(word) else 0
+            if last or (held and len(word) and held[-1].column("word")[-1].as_py() != word[-1]):
+                yield search(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            if len(word):
+                held.append(batch.slice(last))
+        if held:
+            yield search(pa.Table.from_batches(held))
+
+    ordered = _prefix_words(nodes).repartition("word").sortWithinPartitions("word", "id", "line", "node")
+    return ordered.select("node", "n", "s1", "s2", "at", "word").mapInArrow(by_word, "a long, b long, others int")
+
+
+def all_earlier(nodes: DataFrame, open_nodes: DataFrame, similarity: Fraction) -> DataFrame:
+    """Every earlier node ``a`` that passes the filters, for each node ``b`` of ``open_nodes``."""
+    words = _prefix_words(nodes)
+    a, b = words.alias("a"), words.join(open_nodes, words["node"] == open_nodes["open"], "left_semi").alias("b")
     total = F.col("a.n") + F.col("b.n")
     need = total * float(similarity / (1 + similarity)) - 1e-6
     rest = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     apart = F.bit_count(F.col("a.s1").bitwiseXOR(F.col("b.s1"))) + F.bit_count(F.col("a.s2").bitwiseXOR(F.col("b.s2")))
     fits = (F.least("a.n", "b.n") >= need) & (rest >= need) & (apart <= total - 2 * need)
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.node") < F.col("b.node")) & fits)
+    order = [F.struct(*[F.col(f"{side}.{c}") for c in ("id", "line", "node")]) for side in "ab"]
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (order[0] < order[1]) & fits)
     return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
-def verified_lines(pairs: DataFrame, docs: DataFrame, text: str, similarity: Fraction) -> DataFrame:
-    """Those ``pairs`` whose exact word sets are similar enough."""
+def verified_lines(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, text: str, similarity: Fraction) -> DataFrame:
+    """Those ``pairs`` whose exact word sets are similar enough. The sets are
+    built again from the documents where the lines concerned stand first."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bitmap = docs.sparkSession.sparkContext.broadcast(member_filter(wanted, "node"))
+    spark, owners = docs.sparkSession.sparkContext, nodes.join(wanted, "node", "left_semi").select("first.row", "node")
+    rows, bitmap = (spark.broadcast(member_filter(owners, c)) for c in ("row", "node"))
     flat = np.zeros(RARITY_BUCKETS, np.int64)
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
         for batch in batches:
-            for _, lines in _lines(batch.column(0), flat):
+            chosen = np.flatnonzero(may_hold(rows.value, batch.column(0).to_numpy()))
+            for _, lines in _lines(batch.column(1).take(pa.array(chosen)), flat):
                 node, at = np.unique(lines.node, return_index=True)
                 new = may_hold(bitmap.value, node) & ~np.isin(node, seen) & (lines.sizes[at] > 0)
                 node, at = node[new], at[new]
@@ -154,7 +212,7 @@ def verified_lines(pairs: DataFrame, docs: DataFrame, text: str, similarity: Fra
                 sets = [np.sort(lines.words[lines.bounds[i] : lines.bounds[i + 1]]).tobytes() for i in at]
                 yield pa.record_batch([pa.array(node), pa.array(sets, pa.binary())], ["node", "words"])
 
-    sets = docs.select(text).mapInArrow(rebuild, "node long, words binary").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    sets = docs.select("_row", text).mapInArrow(rebuild, "node long, words binary").join(wanted, "node", "left_semi").dropDuplicates(["node"])
     sets = saved(sets, "line-words")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("words").alias("one")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("words").alias("other")), "b").select("a", "b", "one", "other")
@@ -199,19 +257,21 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     source = placed.select(F.col(key).cast("long").alias("_id"), "_row", text)
     lines = saved(line_sets(source, text, word_counts(docs, text), similarity, least_words), "lines")
     nodes = lines.groupBy("node").agg(
-        F.min(F.struct("id", "row", "line")).alias("first"), F.max("n").alias("n"), F.max("s1").alias("s1"), F.max("s2").alias("s2"),
+        F.min(F.struct("id", "line", "row")).alias("first"), F.max("n").alias("n"), F.max("s1").alias("s1"), F.max("s2").alias("s2"),
         F.max("prefix").alias("prefix"),
     )
     nodes = saved(nodes, "line-nodes")
-    pairs = saved(similar_lines(nodes, similarity), "line-pairs")
-    matches = verified_lines(pairs, docs, text, similarity)
-    first = nodes.select("node", "first")
-    ordered = matches.join(first.select(F.col("node").alias("a"), F.col("first").alias("fa")), "a")
-    ordered = ordered.join(first.select(F.col("node").alias("b"), F.col("first").alias("fb")), "b")
-    later = ordered.select(F.when(F.col("fa") < F.col("fb"), F.col("b")).otherwise(F.col("a")).alias("node")).distinct()
+    near = saved(nearest_earlier(nodes, similarity), "nearest-lines")
+    later = saved(verified_lines(near.select("a", "b").distinct(), source, nodes, text, similarity).select("b").distinct(), "later-lines")
+    left = near.where("others > 0").select("b").distinct().join(later, "b", "left_anti").withColumnRenamed("b", "open")
+    left = saved(left, "open-lines")
+    if not left.isEmpty():
+        more = saved(all_earlier(nodes, left, similarity), "line-pairs")
+        later = later.unionByName(verified_lines(more, source, nodes, text, similarity).select("b").distinct())
+    first, later = nodes.select("node", "first"), later.withColumnRenamed("b", "node")
     fate = first.join(later.withColumn("later", F.lit(True)), "node", "left")
     gone = lines.select("node", "id", "row", "line").join(fate, "node")
-    gone = gone.where(F.col("later").isNotNull() | (F.struct("id", "row", "line") != F.col("first")))
+    gone = gone.where(F.col("later").isNotNull() | (F.struct("id", "line", "row") != F.col("first")))
     gone = gone.groupBy(F.col("row").alias("_gone")).agg(F.collect_set("line").alias("_lines"))
     joined = placed.join(gone, F.col("_row") == F.col("_gone"), "left")
     joined = joined.withColumn(text, _without(F.col(text), F.col("_lines")))

@@ -5,11 +5,13 @@ sketch: the hash range is cut into blocks, and a shingle flips one bit of its
 block's 64-bit word. A shingle in only one of two sets changes at most one
 block, so the number of differing blocks never exceeds the symmetric
 difference. Sets of Jaccard similarity ``t`` differ in at most
-``(1 - t) / (1 + t)`` of their joint size; with one block more than that, two
+``(1 - t) / (1 + t)`` of their joint size; with more blocks than that, two
 similar sets agree in at least one whole block (the pigeonhole principle).
-Joining on blocks therefore misses no similar pair. The number of blocks is
-fixed per band of set sizes, and every set also uses the layout of the band
-below its own, because similar sets lie in the same or in adjacent bands.
+Joining on blocks therefore misses no similar pair. Blocks without shingles
+say nothing and are left out wherever enough others remain to keep the
+principle. The number of blocks is fixed per band of set sizes, and every set
+also uses the layout of the band below its own, because similar sets lie in
+the same or in adjacent bands.
 
 Equal sets are one node from the start. Within a shared block, nodes are
 compared with the block's first node and with their predecessor, not in all
@@ -34,6 +36,7 @@ from dimkit.llm.line_dedup import similar_sets
 from dimkit.llm.members import may_hold, member_filter
 from dimkit.llm.text_arrays import mix, shingles, word_slices
 
+#: 64-bit words of the sketches of small sets; larger sets have about a bit for each shingle.
 SKETCH_WORDS = 16
 
 
@@ -49,23 +52,31 @@ class Layouts:
             self.starts.append(int(self.starts[-1] / self.similarity) + 1)
         return int(np.searchsorted(self.starts, size, side="right")) - 1
 
-    def blocks(self, band: int) -> int:
+    def most_apart(self, band: int) -> int:
+        """The largest symmetric difference of two similar sets that share the band's layout."""
         largest = self.starts[band + 1] - 1
-        return int(largest * (1 - self.similarity) / self.similarity) + 1
+        return int(largest * (1 - self.similarity) / self.similarity)
 
     def keys(self, unique: np.ndarray) -> np.ndarray:
-        """Join keys of a set (sorted hashes): one for each block of its two layouts."""
+        """Join keys of a set (sorted hashes): the filled blocks of its two layouts.
+
+        If no more blocks are filled than may differ, the empty ones count too:
+        then two such sets still agree in a block that both of them name.
+        """
         band = self.band(len(unique))
         bits = np.uint64(1) << (unique & np.uint64(63))
         folded = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)])
         found = []
         for layout in (band, band - 1):
-            blocks = self.blocks(layout) if layout >= 0 else 1
-            if blocks > 1:
+            apart = self.most_apart(layout) if layout >= 0 else 0
+            if apart:
+                blocks = apart + 1 + -(-apart // 8)
                 edges = np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks)
                 at = np.concatenate([[0], np.searchsorted(unique, edges), [len(unique)]])
                 place = np.arange(blocks, dtype=np.uint64) + np.uint64(layout << 40)
-                found.append(mix((folded[at[1:]] ^ folded[at[:-1]]) + mix(place)))
+                keys = mix((folded[at[1:]] ^ folded[at[:-1]]) + mix(place))
+                filled = at[1:] > at[:-1]
+                found.append(keys[filled] if filled.sum() > apart else keys)
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -81,8 +92,10 @@ def _node(unique: np.ndarray) -> int:
     return int(mix(np.array([mix(unique).sum(dtype=np.uint64) + np.uint64(len(unique))], np.uint64)).view(np.int64)[0])
 
 
-def _sketch(unique: np.ndarray) -> list[int]:
-    bits = np.bincount((unique >> np.uint64(6)).astype(np.int64) & (64 * SKETCH_WORDS - 1), minlength=64 * SKETCH_WORDS) & 1
+def _sketch(unique: np.ndarray) -> np.ndarray:
+    """Parity of the shingles at each place; a sketch of half the size is the XOR of its halves."""
+    places = 64 * max(SKETCH_WORDS, 1 << max(0, len(unique) // 64 - 1).bit_length())
+    bits = np.bincount((unique >> np.uint64(6)).astype(np.int64) & (places - 1), minlength=places) & 1
     return np.packbits(bits.astype(bool)).view(np.int64)
 
 
@@ -138,8 +151,17 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, key: str, tex
 
 
 def _difference(one: Column, other: Column) -> Column:
-    """Differing bits of two sketches: at most the symmetric difference of the sets."""
-    return F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    """Differing bits of two sketches: at most the symmetric difference of the sets.
+
+    Sets of close sizes have sketches of equal size or one of twice the other's.
+    """
+
+    def folded(x: Column, y: Column) -> Column:
+        halves = F.slice(x, F.lit(1), F.size(y)), F.slice(x, F.size(y) + 1, F.size(y))
+        return F.when(F.size(x) > F.size(y), F.zip_with(*halves, lambda a, b: a.bitwiseXOR(b))).otherwise(x)
+
+    bits = F.zip_with(folded(one, other), folded(other, one), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda s, x: s + F.coalesce(x, F.lit(0)))
 
 
 def _may_link(one: str, other: str, similarity: Fraction) -> Column:
@@ -157,7 +179,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: Fraction =
     Two documents link when their sets of ``size``-word shingles have a Jaccard
     similarity of at least ``similarity``. A text with fewer words is one
     shingle; a null or empty text has none and links with nothing. Repeated
-    rows each get a result row. Keys must be whole numbers.
+    rows each get a result row. Keys must be whole numbers, and ``similarity``
+    above one half.
     """
     sets = saved(document_sets(docs, key, text, size, similarity), "document-sets")
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("owner"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
