@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 # Transaction types whose amount leaves the investor (negative cash flow).
 OUTFLOW_TYPES = ("capital_call", "fee")
@@ -76,13 +75,6 @@ def surrogate_key(fields: Sequence[str | Column]) -> Column:
     return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
 
 
-def check_key_types(df, fields: Sequence[str]) -> None:
-    """Reject floating-point key fields: their text form differs between engines."""
-    for f in fields:
-        if isinstance(df.schema[f].dataType, (DoubleType, FloatType)):
-            raise TypeError(f"surrogate key field {f!r} is floating point")
-
-
 def wall_clock_text(c: str | Column, fmt: str) -> Column:
     """A date or local timestamp written as text, without any time zone.
 

@@ -24,30 +24,10 @@ def _asc(cols: Cols) -> list[Column]:
     return [c if isinstance(c, Column) else F.col(c).asc_nulls_last() for c in cols]
 
 
-def _desc(cols: Cols) -> list[Column]:
-    return [c if isinstance(c, Column) else F.col(c).desc_nulls_last() for c in cols]
-
-
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def first_per_key(df: DataFrame, key: str | Sequence[str], order: Cols) -> DataFrame:
-    """Keep, per key, the first row in ``order`` (ascending, NULLs last by default).
-
-    Spark trims each partition to its top row before the shuffle
-    (``WindowGroupLimit``), so a hot key costs one row per map task.
-    """
-    w = Window.partitionBy(*_keys(key)).orderBy(*_asc(order))
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Cols) -> DataFrame:
-    """Keep, per key, the last row in ``order`` (descending, NULLs last by default)."""
-    w = Window.partitionBy(*_keys(key)).orderBy(*_desc(order))
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def latest_by_max(df: DataFrame, key: str | Sequence[str], order: Sequence[str], smallest: bool = False) -> DataFrame:
     """Latest row per key as a plain aggregation: ``max_by`` over a struct.
 
@@ -83,35 +63,6 @@ def drop_unchanged(df: DataFrame, key: str | Sequence[str], order: Cols, tracked
     return flagged.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(cur)).drop("_prev")
 
 
-def validity_intervals(
-    df: DataFrame,
-    key: str | Sequence[str],
-    start: str,
-    end: str = "valid_to",
-    current: str | None = "is_current",
-    open_end: Column | None = None,
-) -> DataFrame:
-    """Close each row where the next row of its key starts.
-
-    ``end`` is the next ``start``; the last row gets ``open_end`` (NULL when not
-    given) and ``current`` true.
-    """
-    w = Window.partitionBy(*_keys(key)).orderBy(F.col(start).asc_nulls_last())
-    nxt = F.lead(F.col(start)).over(w)
-    out = df.withColumn(end, F.coalesce(nxt, open_end) if open_end is not None else nxt)
-    if current:
-        out = out.withColumn(current, nxt.isNull())
-    return out
-
-
-def prior_values(df: DataFrame, key: str | Sequence[str], order: Cols, cols: dict[str, str]) -> DataFrame:
-    """Attach the previous row's values as new columns ``{source: alias}``."""
-    w = Window.partitionBy(*_keys(key)).orderBy(*_asc(order))
-    for src, alias in cols.items():
-        df = df.withColumn(alias, F.lag(F.col(src)).over(w))
-    return df
-
-
 def detect_changes(
     batch: DataFrame,
     current: DataFrame,
@@ -217,7 +168,7 @@ def adaptive_chunks(df: DataFrame, key: str, order: str, chunk_rows: int = DEFAU
         .select(
             "_sk",
             "_lo",
-            F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(chunk_rows) / F.col("_n"))).alias("_w"),
+            F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_n") * chunk_rows)).alias("_w"),
         )
     )
     joined = df.join(stats, F.col(key) == F.col("_sk"), "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.columns import ASSET_CLASSES, STATUSES, TXN_TYPES
 from dimkit.operators.quality import freshness, grain_violations, null_profile
-from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, FCT_CASH_FLOW_SQL, STAGING, GrainError, Warehouse
+from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, FCT_CASH_FLOW_SQL, STAGING, Warehouse, assert_grain
 from dimkit.sources.store import store_at
 
 DEFAULT_NOW = datetime(2026, 11, 1)
@@ -131,15 +131,11 @@ def orphan_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cash_flow_grain_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Transaction ids the fact's lookups fanned out; empty when the grain holds."""
-    return grain_violations(Warehouse(spark, source_dir).fct_cash_flow, ["transaction_id"])
-
-
-def run_grain_test(spark: SparkSession, source_dir: str) -> None:
-    """The singular test as a step: raise when any transaction id has several rows."""
-    bad = cash_flow_grain_check(spark, source_dir).limit(5).collect()
-    if bad:
-        raise GrainError(f"fct_cash_flow grain violated, e.g. {[r.asDict() for r in bad]}")
+    """Transaction ids that the fact's lookups fanned out: an empty table, since
+    any such id fails the step with ``GrainError``."""
+    fact = Warehouse(spark, source_dir).fct_cash_flow
+    assert_grain(fact, ["transaction_id"], "fct_cash_flow")
+    return grain_violations(fact, ["transaction_id"])
 
 
 def transaction_quarantine(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -31,9 +31,6 @@ from dimkit.sources.store import TableStore, store_at
 FIRST_RUN = datetime(2019, 2, 1)
 LAST_RUN = datetime(2026, 7, 1)
 KEY = "transaction_id"
-# Most same-run re-deliveries with earlier dates the one-pass backfill gathers
-# on the Spark driver before it hands over to the per-run loader.
-MAX_DRIVER_RANGES = 100_000
 COLS = ["transaction_id", "investor_id", "fund_id", "txn_date", "txn_type", "amount", "_loaded_at"]
 
 
@@ -90,7 +87,7 @@ class HighWaterLoader:
         return target.withColumn("cash_flow", signed_cash_flow()), self.store.read(f"{self.table}_late")
 
 
-def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) -> DataFrame | None:
+def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """The mark in force at each run when ``lookback_days`` is 0.
 
     A delivery wins its run unless a later delivery of the same transaction
@@ -101,12 +98,11 @@ def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) ->
     dated delivery wins for marks in ``[L, U)``, ``U`` its date and ``L`` the
     greatest date among later dated deliveries of its transaction in the run.
     Deliveries with no ``L`` reduce per run to one maximum ``a``; only those
-    with a finite ``L`` and ``U > a`` can lift the mark above ``a``, and they
-    are rare (a same-run re-delivery with an earlier date). The per-run
-    summary is therefore small, and the recurrence
-    ``mark' = max(mark, max{U : L <= mark < U})`` runs over it on the Spark driver,
-    one step per run. Returns None when the rare rows exceed
-    ``MAX_DRIVER_RANGES``.
+    with a finite ``L`` and ``U > a`` can lift the mark above ``a``. Of those
+    with the same run and ``L`` only the greatest ``U`` matters, so the summary
+    has at most one row per run and calendar day, whatever the feed holds, and
+    the recurrence ``mark' = max(mark, max{U : L <= mark < U})`` runs over it on
+    the Spark driver, one step per run.
     """
     by_load = Window.partitionBy("_run", KEY).orderBy(F.col("_loaded_at").desc())
     later = by_load.rowsBetween(Window.unboundedPreceding, -1)
@@ -128,15 +124,11 @@ def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) ->
             base.where(F.col("_later_max").isNotNull() & (F.col("txn_date") > F.col("_later_max")))
             .join(per_run.select("_run", "a"), "_run")
             .where(F.col("txn_date") > F.col("a"))
-            .select("_run", F.col("_later_max").alias("lo"), F.col("txn_date").alias("hi"))
+            .groupBy("_run", F.col("_later_max").alias("lo"))
+            .agg(F.max("txn_date").alias("hi"))
         )
-        # These rows are rare; if a feed ever holds many, the exact per-run
-        # loader takes over instead of gathering them on the Spark driver.
-        picked = extra.limit(MAX_DRIVER_RANGES + 1).collect()
-        if len(picked) > MAX_DRIVER_RANGES:
-            return None
         ranges: dict[datetime, list[tuple[date, date]]] = {}
-        for r in picked:
+        for r in extra.collect():
             ranges.setdefault(r["_run"], []).append((r["lo"], r["hi"]))
     finally:
         base.unpersist()
@@ -156,18 +148,15 @@ def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) ->
     return spark.createDataFrame(marks, "_run timestamp_ntz, mark date")
 
 
-def replay_high_water_load(staged: DataFrame, runs: Sequence[datetime]) -> tuple[DataFrame, DataFrame] | None:
+def replay_high_water_load(staged: DataFrame, runs: Sequence[datetime]) -> tuple[DataFrame, DataFrame]:
     """Target and late rows after every run in ``runs`` with no lookback.
 
     Candidates are assigned to their run by a JVM-side bucket lookup; the
     per-run marks (one small row per run, broadcast) decide admission; one
-    aggregation keeps the latest admitted delivery per transaction. Returns
-    None when the per-run summary would be too large for the Spark driver.
+    aggregation keeps the latest admitted delivery per transaction.
     """
     cand = staged.select(*COLS).withColumn("_run", run_bucket(F.col("_loaded_at"), runs)).where(F.col("_run").isNotNull())
     marks = _marks_for_zero_lookback(cand, runs)
-    if marks is None:
-        return None
     tagged = cand.join(F.broadcast(marks), "_run", "inner")
     ok = _admitted(F.col("mark"), 0)
     target = latest_by_max(tagged.where(ok).select(*COLS), KEY, ["_loaded_at"]).withColumn("cash_flow", signed_cash_flow())
@@ -176,17 +165,23 @@ def replay_high_water_load(staged: DataFrame, runs: Sequence[datetime]) -> tuple
 
 
 def _load(spark: SparkSession, source_dir: str, lookback_days: int, target: str | None) -> tuple[DataFrame, DataFrame]:
+    """Bring the stored fact up to the last run.
+
+    A store without completed runs is filled in one pass when there is no
+    lookback; otherwise only the runs that it lacks are applied, so a repeated
+    or resumed call never undoes a run.
+    """
     staged = Warehouse(spark, source_dir).stage_transactions
     runs = month_starts(FIRST_RUN, LAST_RUN)
     store = store_at(spark, target, "incremental")
-    replayed = replay_high_water_load(staged, runs) if lookback_days == 0 else None
-    if replayed is not None:
-        tgt, late = replayed
-        meta = {"run_ts": runs[-1].isoformat(), "backfill": True}
-        store.write("fct_cash_flow_incremental", tgt, meta=meta)
-        store.write("fct_cash_flow_incremental_late", late, meta=meta)
-        return store.read("fct_cash_flow_incremental"), store.read("fct_cash_flow_incremental_late")
-    return HighWaterLoader(staged, store, lookback_days=lookback_days).run_all(runs)
+    table = "fct_cash_flow_incremental"
+    if lookback_days or store.exists(table):
+        return HighWaterLoader(staged, store, table, lookback_days).run_all(runs)
+    loaded, late = replay_high_water_load(staged, runs)
+    meta = {"run_ts": runs[-1].isoformat(), "backfill": True}
+    store.write(f"{table}_late", late, meta=meta)
+    store.write(table, loaded, meta=meta)
+    return store.read(table), store.read(f"{table}_late")
 
 
 def incremental_cash_flow_load(spark: SparkSession, source_dir: str, lookback_days: int = 0,

@@ -207,14 +207,16 @@ def scd_type4_current(spark: SparkSession, source_dir: str, target: str | None =
 
 
 def append_type4_history(store: TableStore, feed: DataFrame, table: str = "dim_investor_type4_history") -> DataFrame:
-    """Append the deliveries received after the log's newest arrival.
+    """Append the deliveries that the log does not hold yet.
 
-    Existing rows are never rewritten; a re-run appends nothing new.
+    A delivery is known by its investor and arrival, so another investor's row
+    of the same instant is kept. Existing rows are never rewritten, and a
+    re-run appends nothing.
     """
     rows = feed.select(KEY, *ATTRS, ORDER, ARRIVAL)
     if store.exists(table):
-        mark = store.read(table).agg(F.max(ARRIVAL)).scalar()
-        rows = rows.where(mark.isNull() | (F.col(ARRIVAL) > mark))
+        held = store.read(table).select(F.col(KEY).alias("_k"), F.col(ARRIVAL).alias("_a")).distinct()
+        rows = rows.join(held, F.col(KEY).eqNullSafe(F.col("_k")) & F.col(ARRIVAL).eqNullSafe(F.col("_a")), "left_anti")
     store.append(table, rows)
     return store.read(table)
 

@@ -243,6 +243,8 @@ def _snapshot(spark: SparkSession, source_dir: str, strategy: str, target: str |
     runs = month_starts(FIRST_RUN, LAST_RUN)
     store = store_at(spark, target, "snapshots")
     table = "investor_status_snapshot" if strategy == "check" else "investor_status_snapshot_by_timestamp"
+    if store.exists(table):
+        return SnapshotRunner(spark, _deduped(spark, source_dir), store, table, strategy).run_all(runs)
     last = runs[-1].isoformat()
     store.write(table, snapshot_history(_deduped(spark, source_dir), runs, strategy), meta={"run_ts": last, "backfill": True})
     return store.read(table)

@@ -15,13 +15,10 @@ it touched instead of rewriting the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from dimkit.functions.columns import date_key, month_start, natural_key_hash
 from dimkit.operators.rows import latest_by_max
@@ -245,31 +242,39 @@ class MonthlyNetCashStream:
         )
 
 
-# --- de-duplication with streaming state ------------------------------------
+# --- de-duplication ---------------------------------------------------------
 
-_DEDUPE_STATE = StructType([StructField("seen", BooleanType())])
+class StatusDedupeStream:
+    """One row per investor, status and instant: the one with the lowest ``update_id``.
 
+    A micro-batch is reduced to its lowest row per key, and only keys that are
+    new, or whose id is lower than the one kept, are appended. The order in
+    which files or batches arrive therefore does not matter.
+    """
 
-def dedupe_status_stream(stream: DataFrame) -> DataFrame:
-    """Keep the first arrival of each (investor, status, instant) across batches.
+    TABLE = "status_updates"
+    KEYS = ("investor_id", "status", "updated_at")
 
-    State per key is one flag in the state store, so memory grows with the
-    number of distinct keys, not with the rows; within a micro-batch the
-    lowest ``update_id`` of a key is the one kept.
-    """
-    staged = stage_status_df(stream)
-    schema = staged.schema
+    def __init__(self, store: TableStore, compact_every: int = DEFAULT_COMPACT_EVERY):
+        self.store, self.compact_every = store, compact_every
+
+    def _lowest(self, df: DataFrame) -> DataFrame:
+        return latest_by_max(df, self.KEYS, ["update_id"], smallest=True)
 
-    def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches))
-        if state.exists:
+    def handle(self, batch: DataFrame, epoch: int) -> None:
+        if epoch in committed_epochs(self.store, self.TABLE):
             return
-        state.update((True,))
-        yield rows.loc[[rows["update_id"].idxmin()]]
+        new = self._lowest(stage_status_df(batch))
+        if self.store.exists(self.TABLE):
+            kept = self.store.read(self.TABLE).select(*[F.col(c).alias(f"_{c}") for c in (*self.KEYS, "update_id")])
+            same = F.col("_update_id") <= F.col("update_id")
+            for c in self.KEYS:
+                same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+            new = new.join(kept, same, "left_anti")
+        _append_or_compact(self.store, self.TABLE, new, epoch, self._lowest, self.compact_every)
 
-    return staged.groupBy("investor_id", "status", "updated_at").applyInPandasWithState(
-        first_arrival, schema, _DEDUPE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    def current(self) -> DataFrame:
+        return self._lowest(self.store.read(self.TABLE))
 
 
 # --- jobs -------------------------------------------------------------------
@@ -315,25 +320,8 @@ def stream_monthly_net_cash(spark: SparkSession, source_dir: str, target: str |
 
 def stream_status_dedupe(spark: SparkSession, source_dir: str, target: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append the kept rows to a Parquet table; the file sink's log makes the
-    output exactly-once across restarts."""
     loc = _location(spark, target, "stream-status-dedupe")
-    kept = dedupe_status_stream(source_stream(spark, source_dir, "investor_status_updates", max_files_per_trigger))
-    (
-        kept.writeStream.format("parquet")
-        .option("checkpointLocation", f"{loc}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{loc}/output")
-        .awaitTermination()
-    )
-    return spark.read.parquet(f"{loc}/output")
-
-
-# --- reference SQL (DuckDB dialect, over views named after the sources) -----
-
-MONTHLY_NET_CASH_SQL = f"""
-SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, fund_id,
-       CAST(sum(cash_flow) AS BIGINT) AS net_cash, count(*) AS transactions
-FROM ({SIGNED_TRANSACTIONS_SQL}) WHERE txn_date IS NOT NULL GROUP BY 1, 2
-"""
+    job = StatusDedupeStream(TableStore(spark, f"{loc}/tables"))
+    run_available(source_stream(spark, source_dir, "investor_status_updates", max_files_per_trigger), job.handle,
+                  f"{loc}/checkpoint")
+    return job.current()
