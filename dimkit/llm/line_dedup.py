@@ -29,13 +29,32 @@ SIMILARITY = Fraction(4, 5)
 #: Lines with fewer distinct words are left alone: they repeat by nature.
 LEAST_WORDS = 5
 #: Words are ranked by counts in so many hash buckets, whatever the vocabulary.
-RARITY_BUCKETS = 1 << 14
+_BUCKET_BITS = 14
+RARITY_BUCKETS = 1 << _BUCKET_BITS
+
+
+def _ranked(line: np.ndarray, rank: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The order of words by line, rank and hash.
+
+    All three share one 64-bit sort key, which holds as much of the hash as
+    fits. Should two different words still have the same key, they are sorted
+    by the whole values.
+    """
+    bits = int(line[-1]).bit_length() if len(line) else 0
+    free = 64 - _BUCKET_BITS - bits
+    key = (line.astype(np.uint64) << np.uint64(free + _BUCKET_BITS)) if bits else np.zeros(len(line), np.uint64)
+    key |= (rank.astype(np.uint64) << np.uint64(free)) | (hashes >> np.uint64(64 - free))
+    order = np.argsort(key)
+    key, hashes_in_order = key[order], hashes[order]
+    if np.any((key[1:] == key[:-1]) & (hashes_in_order[1:] != hashes_in_order[:-1])):
+        return np.lexsort((hashes, rank, line))
+    return order
 
 
 class Lines:
-    """Word sets of the lines of some texts, each in rarity order."""
+    """Word sets of the lines of some texts, each in the order of its words' ``ranks``."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray):
         breaks = np.flatnonzero(data == 10) + 1
         starts = np.unique(np.concatenate([offsets, breaks[np.isin(breaks, offsets[1:], invert=True)]]))
         starts = starts if len(starts) > 1 else np.zeros(1, np.int64)
@@ -43,7 +62,7 @@ class Lines:
         self.text = np.searchsorted(offsets, starts[:-1], side="right") - 1
         first = np.searchsorted(starts, offsets[:-1])
         self.number = np.arange(len(starts) - 1) - first[self.text]
-        order = np.lexsort((words.hash, rarity[(words.hash & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64)], words.text))
+        order = _ranked(words.text, ranks[(words.hash & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64)], words.hash)
         hashes, line = words.hash[order], words.text[order]
         kept = np.ones(len(line), bool)
         kept[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
@@ -64,14 +83,14 @@ class Lines:
         return out
 
 
-def _lines(column: pa.Array, rarity: np.ndarray) -> Iterator[tuple[int, Lines]]:
+def _lines(column: pa.Array, ranks: np.ndarray) -> Iterator[tuple[int, Lines]]:
     data, offsets = raw_bytes(column)
     for first, last in slices(offsets):
-        yield first, Lines(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], rarity)
+        yield first, Lines(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], ranks)
 
 
-def word_counts(docs: DataFrame, text: str) -> np.ndarray:
-    """How many words of the corpus fall into each hash bucket."""
+def word_ranks(docs: DataFrame, text: str) -> np.ndarray:
+    """The rank of each hash bucket by the number of words of the corpus in it, rarest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(RARITY_BUCKETS, np.int64)
@@ -84,14 +103,14 @@ def word_counts(docs: DataFrame, text: str) -> np.ndarray:
     out = np.zeros(RARITY_BUCKETS, np.int64)
     for row in docs.select(text).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         out[row["bucket"]] = row["n"]
-    return out
+    return np.argsort(np.argsort(out, kind="stable"))
 
 
 def _prefix(sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
     return sizes - -(-sizes * similarity.numerator // similarity.denominator) + 1
 
 
-def line_sets(docs: DataFrame, text: str, rarity: np.ndarray, similarity: Fraction, least_words: int) -> DataFrame:
+def line_sets(docs: DataFrame, text: str, ranks: np.ndarray, similarity: Fraction, least_words: int) -> DataFrame:
     """A row for each line with enough words: document, line number, node (one
     number for its word set), size, sketch, and the prefix where its task meets
     the node for the first time."""
@@ -99,7 +118,7 @@ def line_sets(docs: DataFrame, text: str, rarity: np.ndarray, similarity: Fracti
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
         for batch in batches:
-            for first, lines in _lines(batch.column(2), rarity):
+            for first, lines in _lines(batch.column(2), ranks):
                 use = np.flatnonzero(lines.sizes >= least_words)
                 node = lines.node[use]
                 _, places = np.unique(node, return_index=True)
@@ -198,13 +217,13 @@ def verified_lines(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, text: st
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     spark, owners = docs.sparkSession.sparkContext, nodes.join(wanted, "node", "left_semi").select("first.row", "node")
     rows, bitmap = (spark.broadcast(member_filter(owners, c)) for c in ("row", "node"))
-    flat = np.zeros(RARITY_BUCKETS, np.int64)
+    unranked = np.arange(RARITY_BUCKETS)
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
         for batch in batches:
             chosen = np.flatnonzero(may_hold(rows.value, batch.column(0).to_numpy()))
-            for _, lines in _lines(batch.column(1).take(pa.array(chosen)), flat):
+            for _, lines in _lines(batch.column(1).take(pa.array(chosen)), unranked):
                 node, at = np.unique(lines.node, return_index=True)
                 new = may_hold(bitmap.value, node) & ~np.isin(node, seen) & (lines.sizes[at] > 0)
                 node, at = node[new], at[new]
@@ -255,7 +274,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     placed = docs.withColumn("_row", F.xxhash64(key, text))
     source = placed.select(F.col(key).cast("long").alias("_id"), "_row", text)
-    lines = saved(line_sets(source, text, word_counts(docs, text), similarity, least_words), "lines")
+    lines = saved(line_sets(source, text, word_ranks(docs, text), similarity, least_words), "lines")
     nodes = lines.groupBy("node").agg(
         F.min(F.struct("id", "line", "row")).alias("first"), F.max("n").alias("n"), F.max("s1").alias("s1"), F.max("s2").alias("s2"),
         F.max("prefix").alias("prefix"),
