@@ -1,60 +1,18 @@
-"""Approximate aggregates: heavy hitters with a mergeable frequency summary.
-
-``heavy_hitters`` finds every value holding at least a share ``phi`` of the
-rows without a full group-by over all values. Each partition keeps a
-Misra-Gries summary of ``k`` counters (vectorised with pandas inside the
-task); summaries are merged by a small aggregation. The summed counts
-underestimate by at most ``N / (k + 1)``, so the candidates above
-``phi * N - N / (k + 1)`` include every true heavy hitter and, since summed
-counts never exceed ``N``, there are at most ``1 / (phi - 1/(k+1))`` of them:
-a proven bound, small enough to broadcast. One more pass counts the
-candidates exactly.
-"""
+"""Frequent values of a column."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def partition_summaries(df: DataFrame, col: str, k: int) -> DataFrame:
-    """One Misra-Gries summary (``value, count``) per partition of ``df``.
+def heavy_hitters(df: DataFrame, col: str, phi: float) -> DataFrame:
+    """Values of ``col`` (non-NULL) holding at least ``phi`` of the non-NULL rows,
+    with their exact counts: ``value, n, total``.
 
-    The task function is self-contained (it closes over nothing from this
-    package), so executors need only pandas.
+    Rows are counted per value before the shuffle, so a value that holds a
+    large share of them costs one row per task.
     """
-    schema = f"value {df.schema[col].dataType.simpleString()}, count long"
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b[col] for b in batches]
-        values = pd.concat(parts).dropna() if parts else pd.Series([], dtype="int64")
-        counts = values.value_counts(sort=True)
-        if len(counts) > k:
-            # Keep the k largest counts minus the (k+1)-th: the Misra-Gries
-            # summary of the partition, from its exact counts.
-            counts = counts.iloc[:k] - counts.iloc[k]
-            counts = counts[counts > 0]
-        yield pd.DataFrame({"value": counts.index.to_numpy(), "count": counts.to_numpy(dtype="int64")})
-
-    return df.select(col).mapInPandas(summarise, schema)
-
-
-def heavy_hitters(df: DataFrame, col: str, phi: float, k: int = 2000) -> DataFrame:
-    """Values of ``col`` (non-NULL) holding at least ``phi`` of the non-NULL rows,
-    with their exact counts: ``value, n, total``."""
-    if k + 1 <= 1 / phi:
-        raise ValueError("k must exceed 1/phi for the candidate bound to hold")
-    rows = df.where(F.col(col).isNotNull())
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    merged = partition_summaries(rows, col, k).groupBy("value").agg(F.sum("count").alias("est"))
-    slack = 1.0 / (k + 1)
-    candidates = merged.where(F.col("est") >= (phi - slack) * total).select("value")
-    exact = (
-        rows.join(F.broadcast(candidates), rows[col] == candidates["value"], "left_semi")
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return exact.where(F.col("n") >= phi * total).select(F.col(col).alias("value"), "n", total.alias("total"))
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= phi * total).select("value", "n", total.alias("total"))

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from dimkit.operators.graph import chain_roots
 from dimkit.operators.sketches import heavy_hitters
-from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, Warehouse
+from dimkit.plans.warehouse import (
+    CURRENT_TRANSACTIONS_SQL,
+    DIM_DATE_SQL,
+    DIM_FUND_SQL,
+    DIM_INVESTOR_SQL,
+    FCT_CASH_FLOW_SQL,
+    Warehouse,
+    stored_cash_flow_star,
+)
 
 
 def referral_chain_roots_df(stg_investors: DataFrame) -> DataFrame:
@@ -42,6 +50,35 @@ def approx_top_investors_df(current: DataFrame, phi: float = 0.01) -> DataFrame:
     return hh.select(F.col("value").alias("investor_id"), F.col("n").alias("est_transactions"))
 
 
+def cash_flow_cube_df(fact: DataFrame, dim_investor: DataFrame, dim_fund: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Cash flow for every combination of year, asset class and state, with all subtotals.
+
+    ``by_*`` tell which columns a row is grouped by, so a NULL attribute is not
+    mistaken for a subtotal. Facts are first summed per investor, fund and
+    date key's year; only these sums are expanded to the eight groupings.
+    """
+    dated = fact.join(dim_date.select("date_key", "year"), "date_key", "left")
+    sums = dated.groupBy("investor_key", "fund_key", "year").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount"), F.sum("cash_flow").alias("cash_flow")
+    )
+    sums = sums.join(dim_fund.select("fund_key", "asset_class"), "fund_key", "left")
+    sums = sums.join(dim_investor.select("investor_key", "state"), "investor_key", "left")
+    cube = sums.cube("year", "asset_class", "state").agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in ("year", "asset_class", "state")],
+        F.sum("transactions").alias("transactions"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("amount", "cash_flow")],
+        F.count_distinct("investor_key").alias("investors"),
+    )
+    return cube.select("by_year", "by_asset_class", "by_state", F.col("year").cast("int").alias("year"), "asset_class", "state",
+                       F.coalesce("transactions", F.lit(0)).alias("transactions"), "amount", "cash_flow", "investors")
+
+
+def cash_flow_cube(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The cube over the stored star schema; tables missing in ``target`` are built first."""
+    star = stored_cash_flow_star(spark, source_dir, target)
+    return cash_flow_cube_df(star["fct_cash_flow"], star["dim_investor"], star["dim_fund"], star["dim_date"])
+
+
 def referral_chain_roots(spark: SparkSession, source_dir: str) -> DataFrame:
     return referral_chain_roots_df(Warehouse(spark, source_dir).stage_investors)
 
@@ -86,3 +123,18 @@ WITH c AS (SELECT investor_id FROM ({CURRENT_TRANSACTIONS_SQL}) WHERE investor_i
 SELECT investor_id, count(*) AS est_transactions FROM c
 GROUP BY investor_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM c)
 """
+
+CASH_FLOW_CUBE_SQL = f"""
+WITH f AS (
+  SELECT d.year, u.asset_class, i.state, c.amount, c.cash_flow, c.investor_key
+  FROM ({FCT_CASH_FLOW_SQL}) c
+  LEFT JOIN ({DIM_DATE_SQL}) d ON c.date_key = d.date_key
+  LEFT JOIN ({DIM_FUND_SQL}) u ON c.fund_key = u.fund_key
+  LEFT JOIN ({DIM_INVESTOR_SQL}) i ON c.investor_key = i.investor_key
+)
+SELECT grouping(year) = 0 AS by_year, grouping(asset_class) = 0 AS by_asset_class, grouping(state) = 0 AS by_state,
+       CAST(year AS INTEGER) AS year, asset_class, state, count(*) AS transactions,
+       CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount, CAST(coalesce(sum(cash_flow), 0) AS BIGINT) AS cash_flow,
+       count(DISTINCT investor_key) AS investors
+FROM f GROUP BY CUBE (year, asset_class, state)
+"""

@@ -153,7 +153,7 @@ def scd_type2_as_of(spark: SparkSession, source_dir: str, at: date = DEFAULT_AS_
 
 
 def merge_into_history(spark: SparkSession, store: TableStore, batch_feed: DataFrame,
-                       history_table: str = "dim_investor_type2") -> DataFrame:
+                       history_table: str = "dim_investor_type2", meta: dict | None = None) -> DataFrame:
     """Merge a raw feed batch into the stored history; returns the merged table.
 
     The merged history is committed as a new version (the input version is
@@ -163,7 +163,7 @@ def merge_into_history(spark: SparkSession, store: TableStore, batch_feed: DataF
     history = store.read(history_table)
     merged, late = merge_batch(history, batch_feed)
     store.write(f"{history_table}_late", late)
-    store.write(history_table, merged)
+    store.write(history_table, merged, meta=meta)
     return store.read(history_table)
 
 
@@ -175,11 +175,20 @@ def scd_type2_incremental_merge(
     target: str | None = None,
 ) -> DataFrame:
     """History from rows received before ``cutoff``, merged with the rows
-    received in ``[cutoff, batch_end)``."""
+    received in ``[cutoff, batch_end)``.
+
+    A history that ``target`` already holds is kept and only merged with the
+    batch. A batch that it was merged with before changes nothing, neither the
+    history nor the table of late rows.
+    """
     feed = _feed(spark, source_dir)
     store = store_at(spark, target, "scd")
-    store.write("dim_investor_type2", type2_history(received_before(feed, cutoff)))
-    return merge_into_history(spark, store, feed_batch(feed, cutoff, batch_end))
+    if not store.exists("dim_investor_type2"):
+        store.write("dim_investor_type2", type2_history(received_before(feed, cutoff)))
+    batch = f"{cutoff.isoformat()}/{batch_end.isoformat()}"
+    if any(c["meta"].get("batch") == batch for c in store.commits("dim_investor_type2")):
+        return store.read("dim_investor_type2")
+    return merge_into_history(spark, store, feed_batch(feed, cutoff, batch_end), meta={"batch": batch})
 
 
 def feed_change_detection(

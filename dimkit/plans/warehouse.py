@@ -10,7 +10,7 @@ runs; ``source_dir`` holds one Parquet table per source.
 from __future__ import annotations
 
 import logging
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from dimkit.operators.quality import (
 )
 from dimkit.operators.rows import latest_by_max
 from dimkit.operators.star import calendar, date_bounds, lookup_key
-from dimkit.sources.raw import SOURCE_SCHEMAS, RawSources, read_source
+from dimkit.sources.raw import SOURCE_SCHEMAS, RawSources, load_csv, read_source, write_csv
 from dimkit.sources.store import TableStore, fresh_location, publish_view, store_at
 
 log = logging.getLogger(__name__)
@@ -235,6 +235,7 @@ class Warehouse:
 
 
 STAGING = ("stage_investors", "stage_funds", "stage_transactions", "stage_nav_monthly", "stage_status_updates")
+SEEDS = ("investors", "funds", "nav_monthly", "transactions", "investor_status_updates")
 MARTS = ("dim_date", "dim_investor", "dim_fund", "fct_cash_flow", "fct_position_monthly")
 
 
@@ -389,6 +390,48 @@ def fct_position_monthly(spark: SparkSession, source_dir: str, target: str | Non
     return store_table(spark, "fct_position_monthly", Warehouse(spark, source_dir).fct_position_monthly, target)
 
 
+def stored_cash_flow_star(spark: SparkSession, source_dir: str, target: str | None = None) -> dict[str, DataFrame]:
+    """The stored transaction fact and its dimensions.
+
+    Tables that ``target`` already holds are read as they are; the others are
+    built and stored once.
+    """
+    wh, store = Warehouse(spark, source_dir), store_at(spark, target, "warehouse")
+    star: dict[str, DataFrame] = {}
+    for name in ("dim_date", "dim_investor", "dim_fund", "fct_cash_flow"):
+        if not store.exists(name):
+            fact = name == "fct_cash_flow"
+            store.write(name, fct_cash_flow_df(wh.signed_transactions, star["dim_investor"], star["dim_fund"], star["dim_date"])
+                        if fact else getattr(wh, name))
+        star[name] = store.read(name)
+    return star
+
+
+def load_seeds(spark: SparkSession, csv_dir: str, store: TableStore) -> DataFrame:
+    """Load the headed CSV seeds ``<csv_dir>/<name>`` into typed raw tables and profile every column.
+
+    Each table replaces its previous version. One row per seed and column:
+    type, loaded rows, non-NULL values and exact distinct values.
+    """
+    profiles = []
+    for name in SEEDS:
+        schema = SOURCE_SCHEMAS[name]
+        store.write(name, load_csv(spark, f"{csv_dir}/{name}", schema=schema))
+        counts = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                           F.count(f.name).alias("filled"), F.count_distinct(f.name).alias("distinct_values")) for f in schema.fields]
+        profile = store.read(name).agg(F.count(F.lit(1)).alias("loaded_rows"), F.array(*counts).alias("columns"))
+        profiles.append(profile.select(F.lit(name).alias("seed"), "loaded_rows", F.inline("columns")))
+    return reduce(DataFrame.unionByName, profiles).select("seed", "column_name", "data_type", "loaded_rows", "filled", "distinct_values")
+
+
+def seed_csv_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the five seed sources as headed CSV, load them into typed raw tables and profile these."""
+    csv_dir = fresh_location(spark, "seeds")
+    for name in SEEDS:
+        write_csv(read_source(spark, source_dir, name), f"{csv_dir}/{name}")
+    return load_seeds(spark, csv_dir, store_at(spark, target, "raw"))
+
+
 def warehouse_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the 33 checks on freshly computed relations."""
     return run_checks(Warehouse(spark, source_dir).relations())

@@ -159,6 +159,19 @@ class RawSources:
         return self["investor_feed"]
 
 
+# Quoted fields may hold quotes (doubled), commas and line breaks; spaces count.
+_CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "", "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headed CSV that ``load_csv`` reads back as it was, except
+    that empty strings become NULL."""
+    df.write.options(**_CSV_OPTIONS, quoteAll=True, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+
+
 def load_csv(spark: SparkSession, path: str, column_types: dict[str, str] | None = None,
              schema: StructType | None = None) -> DataFrame:
     """Load headed CSV files; an empty field is NULL.
@@ -168,7 +181,7 @@ def load_csv(spark: SparkSession, path: str, column_types: dict[str, str] | None
     ``column_types`` (name to Spark SQL type) are read with the given type
     instead. Malformed rows fail the read.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST").option("nullValue", "")
+    reader = spark.read.options(**_CSV_OPTIONS, mode="FAILFAST")
     if schema is None:
         inferred = reader.option("inferSchema", True).csv(path).schema
         overrides = column_types or {}

@@ -11,6 +11,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 CASES = [
+    (dashboards.cash_flow_cube, dashboards.CASH_FLOW_CUBE_SQL),
     (warehouse.stage_investors, warehouse.STAGED_INVESTORS_SQL),
     (warehouse.stage_funds, warehouse.STAGED_FUNDS_SQL),
     (warehouse.stage_transactions, warehouse.STAGED_TRANSACTIONS_SQL),

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimkit.operators.rows import chunked_previous
-from dimkit.plans import incremental, status
+from dimkit.plans import incremental, investor_feed, status
 from dimkit.plans.warehouse import GrainError, Warehouse, assert_grain
 from dimkit.sources.store import TableStore
 from dimkit.streaming import jobs
@@ -70,3 +70,14 @@ def test_status_dedupe_ignores_arrival_order(spark, tmp_path, scratch, order):
 def test_fanned_out_fact_fails_the_grain_check(spark):
     with pytest.raises(GrainError):
         assert_grain(spark.createDataFrame([(1,), (1,), (2,)], "transaction_id long"), ["transaction_id"], "fact")
+
+
+def test_type2_merge_keeps_a_stored_history(spark, scratch):
+    src = data_dir("sf0.001")
+    stored = investor_feed.scd_type2_dimension(spark, src, target=scratch).count()
+    first = investor_feed.scd_type2_incremental_merge(spark, src, target=scratch)
+    assert first.count() == stored
+    late = TableStore(spark, scratch).commits("dim_investor_type2_late")
+    again = investor_feed.scd_type2_incremental_merge(spark, src, target=scratch)
+    assert again.exceptAll(first).isEmpty() and first.exceptAll(again).isEmpty()
+    assert TableStore(spark, scratch).commits("dim_investor_type2_late") == late

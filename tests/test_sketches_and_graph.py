@@ -19,7 +19,7 @@ def test_heavy_hitters_report_exactly_the_frequent_values(spark):
     # Made-up skewed ids: one value holds a third of the rows.
     values = [1] * 3000 + [2] * 150 + [3] * 85 + [rng.randint(10, 5000) for _ in range(5765)] + [None] * 50
     df = spark.createDataFrame([(v,) for v in values], "v bigint").repartition(7)
-    got = {r.value: r.n for r in heavy_hitters(df, "v", 0.01, k=200).collect()}
+    got = {r.value: r.n for r in heavy_hitters(df, "v", 0.01).collect()}
     non_null = [v for v in values if v is not None]
     exact = {v: non_null.count(v) for v in set(non_null)}
     want = {v: c for v, c in exact.items() if c >= 0.01 * len(non_null)}

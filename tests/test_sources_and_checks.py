@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,3 +155,28 @@ def test_check_report_counts_failures_per_check(spark):
         "unique:id": (1, False), "not_null:id": (1, False), "accepted:code": (1, False),
         "rel:parent": (1, False), "not_null:code": (0, True),
     }
+
+
+def test_csv_seeds_come_back_as_they_were(spark, scratch):
+    from dimkit.sources.raw import load_csv, write_csv
+
+    # Made-up odd values for the test.
+    texts = [' a "b", c ', "x\ny", "\\", '"', "Zoë\r\nend", None, "", " ", "#1", 'a\\"b', "null"]
+    rows = [(i, t, 0.1 + 0.2 * i, dt.datetime(2024, 1, 2, 3, 4, 5, 678901 + i)) for i, t in enumerate(texts)]
+    schema = "id bigint, t string, d double, at timestamp_ntz"
+    df = spark.createDataFrame(rows + rows[:1], schema)
+    write_csv(df, scratch)
+    got = load_csv(spark, scratch, schema=df.schema)
+    assert sorted(map(repr, got.collect())) == sorted(repr(r) for r in df.replace("", None, "t").collect())
+
+
+def test_seed_profile_counts_every_column(spark):
+    from dimkit.plans.warehouse import SEEDS, seed_csv_load
+
+    for scale in ("sf0.001", "odd"):
+        got = {(r.seed, r.column_name): r[2:] for r in seed_csv_load(spark, data_dir(scale)).collect()}
+        for name in SEEDS:
+            table = pq.read_table(f"{data_dir(scale)}/{name}.parquet").to_pandas()
+            for column in table.columns:
+                values = table[column].replace("", None).dropna()
+                assert got[name, column][1:] == (len(table), len(values), values.nunique()), (scale, name, column)
