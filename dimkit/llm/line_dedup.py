@@ -198,9 +198,14 @@ def nearest_earlier(nodes: DataFrame, similarity: Fraction) -> DataFrame:
 
 
 def all_earlier(nodes: DataFrame, open_nodes: DataFrame, similarity: Fraction) -> DataFrame:
-    """Every earlier node ``a`` that passes the filters, for each node ``b`` of ``open_nodes``."""
+    """Every earlier node ``a`` that passes the filters, for each node ``b`` of ``open_nodes``.
+
+    The words of open nodes are stored first, so that Spark knows their size
+    and shuffles the words of all nodes only if there are many open ones.
+    """
     words = _prefix_words(nodes)
-    a, b = words.alias("a"), words.join(open_nodes, words["node"] == open_nodes["open"], "left_semi").alias("b")
+    open_words = saved(words.join(open_nodes, words["node"] == open_nodes["open"], "left_semi"), "open-line-words")
+    a, b = words.alias("a"), open_words.alias("b")
     total = F.col("a.n") + F.col("b.n")
     need = total * float(similarity / (1 + similarity)) - 1e-6
     rest = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
