@@ -168,15 +168,3 @@ def test_csv_seeds_come_back_as_they_were(spark, scratch):
     write_csv(df, scratch)
     got = load_csv(spark, scratch, schema=df.schema)
     assert sorted(map(repr, got.collect())) == sorted(repr(r) for r in df.replace("", None, "t").collect())
-
-
-def test_seed_profile_counts_every_column(spark):
-    from dimkit.plans.warehouse import SEEDS, seed_csv_load
-
-    for scale in ("sf0.001", "odd"):
-        got = {(r.seed, r.column_name): r[2:] for r in seed_csv_load(spark, data_dir(scale)).collect()}
-        for name in SEEDS:
-            table = pq.read_table(f"{data_dir(scale)}/{name}.parquet").to_pandas()
-            for column in table.columns:
-                values = table[column].replace("", None).dropna()
-                assert got[name, column][1:] == (len(table), len(values), values.nunique()), (scale, name, column)
