@@ -51,6 +51,29 @@ def _ranked(line: np.ndarray, rank: np.ndarray, hashes: np.ndarray) -> np.ndarra
     return order
 
 
+class RecentNodes:
+    """Tells which nodes a task meets for the first time, in fixed memory.
+
+    Each node has one place, which a later one may take over. A node whose
+    place was taken counts as new again, which costs a repeated row and no more.
+    """
+
+    def __init__(self, bits: int = 20):
+        self.held = np.zeros(1 << bits, np.int64)
+        self.held[0] = 1  # node 1 belongs elsewhere, so this place is free
+        self.mask = (1 << bits) - 1
+
+    def first_met(self, nodes: np.ndarray) -> np.ndarray:
+        """Whether each of ``nodes`` is new and its first occurrence there."""
+        place = nodes & self.mask
+        new = np.flatnonzero(self.held[place] != nodes)
+        _, first = np.unique(nodes[new], return_index=True)
+        out = np.zeros(len(nodes), bool)
+        out[new[first]] = True
+        self.held[place] = nodes
+        return out
+
+
 class Lines:
     """Word sets of the lines of some texts, each in the order of its words' ``ranks``."""
 
@@ -116,16 +139,12 @@ def line_sets(docs: DataFrame, text: str, ranks: np.ndarray, similarity: Fractio
     the node for the first time."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
+        seen = RecentNodes()
         for batch in batches:
             for first, lines in _lines(batch.column(2), ranks):
                 use = np.flatnonzero(lines.sizes >= least_words)
                 node = lines.node[use]
-                _, places = np.unique(node, return_index=True)
-                new = np.zeros(len(use), bool)
-                new[places] = True
-                new &= ~np.isin(node, seen)
-                seen = np.concatenate([seen, node[new]])
+                new = seen.first_met(node)
                 length = np.where(new, _prefix(lines.sizes[use], similarity), 0)
                 ends = np.concatenate([[0], np.cumsum(length)])
                 take = np.repeat(lines.bounds[use] - ends[:-1], length) + np.arange(ends[-1])
@@ -225,14 +244,13 @@ def verified_lines(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, text: st
     unranked = np.arange(RARITY_BUCKETS)
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
+        seen = RecentNodes()
         for batch in batches:
             chosen = np.flatnonzero(may_hold(rows.value, batch.column(0).to_numpy()))
             for _, lines in _lines(batch.column(1).take(pa.array(chosen)), unranked):
-                node, at = np.unique(lines.node, return_index=True)
-                new = may_hold(bitmap.value, node) & ~np.isin(node, seen) & (lines.sizes[at] > 0)
-                node, at = node[new], at[new]
-                seen = np.concatenate([seen, node])
+                at = np.flatnonzero(may_hold(bitmap.value, lines.node) & (lines.sizes > 0))
+                at = at[seen.first_met(lines.node[at])]
+                node = lines.node[at]
                 sets = [np.sort(lines.words[lines.bounds[i] : lines.bounds[i + 1]]).tobytes() for i in at]
                 yield pa.record_batch([pa.array(node), pa.array(sets, pa.binary())], ["node", "words"])
 
