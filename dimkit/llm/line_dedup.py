@@ -171,21 +171,29 @@ def nearest_earlier(nodes: DataFrame, similarity: Fraction) -> DataFrame:
     that passes all filters and whose sketch is nearest, and the number of
     ``others`` that pass.
 
-    Rows of a word stand together in order of first occurrence. A whole batch
-    is compared with itself shifted by one row, two rows and so on for as long
-    as words still match, so no list of all pairs ever exists.
+    Rows of a word stand together in order of first occurrence. A whole batch,
+    most frequent words first, is compared with itself shifted by one row, two
+    rows and so on for as long as words still match, so no list of all pairs
+    ever exists. Half a sketch rules out most pairs before any other filter.
     """
     ratio = float(similarity / (1 + similarity))
 
     def search(rows: pa.Table) -> pa.RecordBatch:
-        node, n, s1, s2, at, word = (rows.column(c).to_numpy() for c in ("node", "n", "s1", "s2", "at", "word"))
+        word = rows.column("word").to_numpy()
+        _, group, sizes = np.unique(word, return_inverse=True, return_counts=True)
+        order = np.lexsort((group, -sizes[group]))
+        alike = sizes[group][order]
+        word = word[order]
+        node, n, s1, s2, at = (rows.column(c).to_numpy()[order] for c in ("node", "n", "s1", "s2", "at"))
         s1, s2 = s1.view(np.uint64), s2.view(np.uint64)
+        room = (n * (1 - 2 * ratio) + 1e-3).astype(np.float32)
         best, nearest, passed = np.full(len(node), 1 << 30), np.zeros(len(node), np.int64), np.zeros(len(node), np.int32)
-        later, shift = np.arange(len(node)), 0
-        while len(later):
-            shift += 1
-            later = later[later >= shift]
-            later = later[word[later] == word[later - shift]]
+        for shift in range(1, int(alike[0]) if len(alike) else 0):
+            end = int(np.searchsorted(-alike, -shift))
+            close = np.bitwise_count(s1[shift:end] ^ s1[: end - shift]) <= room[shift:end] + room[: end - shift]
+            later = np.flatnonzero(close & (word[shift:end] == word[: end - shift])) + shift
+            if not len(later):
+                continue
             earlier = later - shift
             total = n[later] + n[earlier]
             need = total * ratio - 1e-6
