@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCES = ("investors", "funds", "nav_monthly", "transactions", "investor_status_updates", "investor_feed")
+SOURCES = ("investors", "funds", "nav_monthly", "transactions", "investor_status_updates", "investor_feed", "unit_register")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
