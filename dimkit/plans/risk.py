@@ -15,7 +15,7 @@ see at most one row per month whatever an investor's volume.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -133,8 +133,8 @@ def train_and_score(
     test_last: datetime = TEST_LAST,
     score_at: datetime = SCORE_AT,
 ) -> tuple[DataFrame, dict]:
-    """Fit on months up to ``train_last``, evaluate on the months after it up
-    to ``test_last``, and score every investor at ``score_at``.
+    """Fit on months up to ``train_last``, evaluate on months from one label
+    horizon later up to ``test_last``, and score every investor at ``score_at``.
 
     Returns ``(scores, metrics)``; metrics hold the held-out area under the
     ROC curve and the example counts.
@@ -146,7 +146,8 @@ def train_and_score(
     usable = feats.where(F.col("status_at_t") != TARGET_STATUS)
     labeled = cut_lineage(label(usable.where(F.col("t") <= ntz(test_last)), history))
     train = labeled.where(F.col("t") <= ntz(train_last))
-    test = labeled.where(F.col("t") > ntz(train_last))
+    # No suspension may count as a label on both sides.
+    test = labeled.where(F.col("t") >= ntz(train_last + timedelta(days=HORIZON_DAYS)))
     pos_rate = train.agg(F.avg("label")).first()[0] or 0.0
     # Balance the rare positive class so the fit does not collapse to "never".
     w_pos = 0.5 / pos_rate if pos_rate > 0 else 1.0
