@@ -26,7 +26,7 @@ from dimkit.llm.members import may_hold, member_filter
 from dimkit.llm.text_arrays import mix, raw_bytes, slices, split_words, word_slices
 
 SIMILARITY = Fraction(4, 5)
-#: Lines with fewer distinct words are left alone: they repeat by nature.
+#: Lines with fewer distinct words are left alone unless the caller sets another bound.
 LEAST_WORDS = 5
 #: Words are ranked by counts in so many hash buckets, whatever the vocabulary.
 _BUCKET_BITS = 14
@@ -329,5 +329,5 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
 
 def deduplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents without the lines that resemble an earlier one."""
-    return drop_repeated_lines(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    """All documents without the lines that resemble an earlier one, however short."""
+    return drop_repeated_lines(spark.read.parquet(f"{source_dir}/documents.parquet"), least_words=1)

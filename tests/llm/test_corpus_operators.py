@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dimkit.llm.decontamination import find_items
 from dimkit.llm.deep_shallow import sorted_order
 from dimkit.llm.fingerprints import fingerprint_likeness, fingerprints, level_counts
 from dimkit.llm.licenses import scan_licenses
-from dimkit.llm.line_dedup import drop_repeated_lines
+from dimkit.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from dimkit.llm.mixing import mix_sources, poisson_steps
 from dimkit.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from dimkit.llm.quality import quality_scores
@@ -82,23 +83,33 @@ def test_repeated_rows_leave_one_document(docs, texts):
     assert kept.columns == docs.columns
 
 
-def test_line_removal_equals_a_sequential_pass(docs, texts):
+@pytest.mark.parametrize("least_words", [5, 1])
+def test_line_removal_equals_a_sequential_pass(docs, texts, least_words):
     seen, expected = [], []
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
             words = set(_words(line))
-            if len(words) < 5:
+            if len(words) < least_words:
                 kept.append(line)
                 continue
             if not any(5 * len(words & s) >= 4 * len(words | s) for s in seen):
                 kept.append(line)
             seen.append(words)
         expected.append(None if text is None else "\n".join(kept))
-    got = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()}
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs, least_words=least_words).collect()}
     assert [got[i] for i in range(len(texts))] == expected
 
 
+def test_short_repeated_lines_are_removed(spark, scratch):
+    rows = [(1, "All rights reserved.\none two three four five\n\nEnd"), (2, "end\nsix\n\nall rights reserved."), (3, "two one five four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    expected = {1: rows[0][1], 2: "six\n", 3: ""}
+    for cleaned in (deduplicate_lines(spark, scratch), corpus_pipeline.drop_lines(spark, docs, scratch)):
+        assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == expected
+
+
 def test_repeated_passages_equal_all_substrings(docs, texts):
     length, counts = 80, {}
     data = [(t or "").encode() for t in texts]
