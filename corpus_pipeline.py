@@ -33,8 +33,14 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    """One document of each group of near-duplicates.
+
+    Texts without words, such as copies that lost all their lines, are one
+    group: only the one with the smallest id stays.
+    """
+    blank = ~F.coalesce("text", F.lit("")).rlike(r"[^\t-\r ]")
+    first = docs.where(blank).agg(F.min("doc_id")).first()[0]
+    return drop_near_duplicates(docs).where(~blank | F.col("doc_id").eqNullSafe(F.lit(first)))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -110,6 +110,12 @@ def test_short_repeated_lines_are_removed(spark, scratch):
         assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == expected
 
 
+def test_copies_without_lines_leave_one_document(spark):
+    rows = [(4, ""), (3, " \n\t"), (5, None), (2, "one"), (6, "two words"), (7, "one"), (8, "\n\u00e9")]
+    kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(2, "one"), (3, " \n\t"), (6, "two words"), (8, "\n\u00e9")]
+
+
 def test_repeated_passages_equal_all_substrings(docs, texts):
     length, counts = 80, {}
     data = [(t or "").encode() for t in texts]
