@@ -11,7 +11,8 @@ window found is verified by exact shingle containment.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,37 +26,144 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 MISS = 1e-4
 
-#: License notices by SPDX identifier, as authors commonly write them.
+_GRANTS = ("licensed under the", "released under the", "distributed under the", "available under the", "published under the",
+           "provided under the", "terms of the")
+
+
+_GNU_DATES = {
+    ("General", "1"): "February 1989", ("General", "2"): "June 1991", ("General", "3"): "29 June 2007",
+    ("Library General", "2"): "June 1991", ("Lesser General", "2.1"): "February 1999", ("Lesser General", "3"): "29 June 2007",
+    ("Affero General", "3"): "19 November 2007",
+}
+
+
+def _gnu(name: str, version: str = "") -> tuple[str, ...]:
+    """Wordings that put a work under a GNU license, of one version or of none named."""
+    license = f"under the terms [of the GNU {name}] Public License"
+    published = "as published by the Free Software Foundation"
+    if not version:
+        return (f"{license} {published}", *(f"[{grant} GNU] {name} Public License" for grant in _GRANTS))
+    return (
+        f"{license} {published}; either [version {version} of] the License",
+        f"{license} {published}; [version {version} of] the License",
+        f"{license} {published}, [version {version}]",
+        f"{license} [version {version}] {published}",
+        *(f"[{lead} GNU] {name} Public License [{v}{version}]" for lead in ("licensed under the", "under the", "terms of the")
+          for v in ("version ", "v", "")),
+        f"[GNU {name}] Public License [Version {version}], {_GNU_DATES[name, version]}",
+    )
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    parts = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    out = {}
+    for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        name = "-".join(parts[x] for x in code.split("-"))
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            names = {name, name.replace("NoDerivatives", "NoDerivs"), name.replace("NonC", "Non-C").replace("ShareA", "Share-A")}
+            out[f"CC-{code}-{version}"] = (
+                f"licensed under CC {code} {version}", f"under CC {code} {version}", f"the CC {code} {version}", f"a CC {code} {version}",
+                f"CC {code} {version} license", f"creativecommons.org/licenses/{code}/{version}",
+                *(f"Creative Commons {x} {version}" for x in sorted(names)),
+            )
+    return out
+
+
+#: Wordings of license notices and texts by SPDX identifier. Of each passage in
+#: brackets, some shingle must stand in the text, whatever else agrees: it tells
+#: the license from its relatives and other versions. A name without a version
+#: is for notices that leave it open.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-                    "the following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License.",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-                "documentation files, to deal in the Software without restriction",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "0BSD": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "[hereby granted. THE SOFTWARE IS]",),
+    "AGPL": _gnu("Affero General"),
+    "AGPL-3.0": _gnu("Affero General", "3"),
+    "Apache": tuple(f"{grant} Apache License" for grant in _GRANTS),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "under the Apache License, Version 2.0", "under the Apache License 2.0",
+                   "under the Apache 2.0 license", "terms of the Apache License, Version 2.0", "terms of the Apache License 2.0",
+                   "Apache License Version 2.0, January 2004"),
+    "Artistic-2.0": ("under the Artistic License 2.0", "terms of the Artistic License 2.0", "under the Artistic License, version 2.0",
+                     "The Artistic License 2.0 Copyright (c) 2000-2006, The Perl Foundation"),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met", *(f"{grant} BSD license" for grant in _GRANTS)),
+    "BSD-2-Clause": ("documentation and/or other materials provided with [the distribution. THIS SOFTWARE IS] PROVIDED BY",
+                     "under the BSD 2-Clause license", "under the 2-clause BSD license", "under the Simplified BSD license"),
+    "BSD-3-Clause": (*(f"[{who} used] to endorse or promote products derived from this software without specific prior written permission"
+                       for who in ("contributors may be", "contributors may not be", "author may not be")),
+                     "under the BSD 3-Clause license", "under the 3-clause BSD license", "under the New BSD license"),
+    "BSD-4-Clause": ("All advertising materials mentioning features or use of this software must display the following acknowledgement",),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0",
+                "Permission is hereby granted, free of charge, to any [person or organization obtaining a] copy of the software and "
+                "accompanying documentation covered by this license"),
+    "CC0-1.0": ("under CC0 1.0 Universal", "Creative Commons CC0 1.0", "creativecommons.org/publicdomain/zero/1.0", "CC0 1.0 Universal Public Domain",
+                "Legal Code CC0 1.0 Universal",
+                "Creative Commons Zero v1.0", "waived all copyright and related or neighboring rights to"),
+    **_creative_commons(),
+    "EPL-1.0": ("terms of the Eclipse Public License v1.0", "terms of the Eclipse Public License v 1.0", "under the Eclipse Public License 1.0",
+                "under the Eclipse Public License, version 1.0", "Eclipse Public License - v 1.0"),
+    "EPL-2.0": ("terms of the Eclipse Public License v2.0", "terms of the Eclipse Public License 2.0", "under the Eclipse Public License 2.0",
+                "under the Eclipse Public License, version 2.0", "Eclipse Public License - v 2.0"),
+    "GFDL-1.2": ("under the terms of the GNU Free Documentation License, [Version 1.2]",),
+    "GFDL-1.3": ("under the terms of the GNU Free Documentation License, [Version 1.3]",),
+    "GPL": _gnu("General"),
+    "GPL-1.0": _gnu("General", "1"),
+    "GPL-2.0": _gnu("General", "2"),
+    "GPL-3.0": _gnu("General", "3"),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "[granted, provided that the above] copyright notice and this permission notice appear in all copies",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+            "[granted, provided that the above] copyright notice and this permission notice appear in all copies",
+            *(f"{grant} ISC license" for grant in _GRANTS)),
+    "LGPL": _gnu("Lesser General"),
+    "LGPL-2.0": _gnu("Library General", "2"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General", "3"),
+    "MIT": (*(f"{grant} MIT license" for grant in _GRANTS),
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the Software), to deal in the Software without restriction",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files, to deal in the Software without restriction"),
+    "MPL-1.1": ("The contents of this file are subject to the Mozilla Public License [Version 1.1]", "under the Mozilla Public License, version 1.1",
+                "terms of the Mozilla Public License, version 1.1"),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, [v. 2.0]", "under the Mozilla Public License 2.0",
+                "under the Mozilla Public License, version 2.0", "terms of the Mozilla Public License, version 2.0",
+                "Mozilla Public License Version 2.0 1. Definitions"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "Zlib": ("This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable "
+             "for any damages arising from the use of this software",),
 }
+#: Licenses whose text is part of that of another one.
+PART_OF = {"BSD-3-Clause": "BSD-4-Clause"}
 
 
 class TemplateIndex:
     """Templates grouped by length, with their minimum hashes per band."""
 
-    def __init__(self, templates: Mapping[str, str], size: int, containment: float):
+    def __init__(self, templates: Mapping[str, Sequence[str]], size: int, containment: float):
         self.size, self.containment = size, containment
-        self.names, self.sets = list(templates), []
-        for _, words in word_slices(pa.array(list(templates.values()), pa.large_string()), plain=True):
+        self.names = [name for name, wordings in templates.items() for _ in wordings]
+        wordings = [wording for several in templates.values() for wording in several]
+        self.sets: list[np.ndarray] = []
+        self.telling: list[list[np.ndarray]] = []
+        for first, words in word_slices(pa.array(wordings, pa.large_string()), plain=True):
             hashes, bounds = shingles(words, size)
             if (np.diff(words.bounds) < size).any():
                 raise ValueError(f"a template needs at least {size} words")
-            self.sets += [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                self.sets.append(np.unique(hashes[a:b]))
+                self.telling.append([hashes[a:b][low:high] for low, high in self._passages(wordings[first + i])])
         self.groups: dict[int, list[int]] = {}
         for i, members in enumerate(self.sets):
             self.groups.setdefault(1 << (len(members) - 1).bit_length(), []).append(i)
 
+    def _passages(self, wording: str) -> Iterator[tuple[int, int]]:
+        """For each passage in brackets, the range of shingles that hold it whole."""
+        for passage in re.finditer(r"\[(.+?)\]", wording):
+            start, end = (len(re.findall("[0-9A-Za-z]+", wording[:at])) for at in passage.span())
+            if end - start > self.size:
+                raise ValueError(f"a passage in brackets has at most {self.size} words")
+            yield max(0, end - self.size), start + 1
+
     def bands(self, length: int) -> np.ndarray:
         """Odd multipliers, one hash function to a band, for windows of ``2 * length`` shingles."""
         least = min(len(self.sets[i]) for i in self.groups[length])
@@ -71,6 +179,9 @@ class TemplateIndex:
             best: list[dict[str, dict]] = [{} for _ in range(len(bounds) - 1)]
             for length, members in self.groups.items() if len(hashes) else ():
                 self._search(hashes, bounds, length, members, best)
+            for found in best:
+                for name in [x for x in found if PART_OF.get(x) in found or any(other.startswith(f"{x}-") for other in found)]:
+                    del found[name]
             out += [sorted(b.values(), key=lambda x: (x["first_word"], x["license"])) for b in best]
         return out
 
@@ -81,30 +192,41 @@ class TemplateIndex:
         start = bounds[:-1][owner] + (np.arange(len(owner)) - before[:-1][owner]) * length
         paired = np.append(owner[1:] == owner[:-1], False)
         candidates: set[tuple[int, int]] = set()
+        sets = np.concatenate([self.sets[item] for item in members])
+        heads = np.cumsum([0, *(len(self.sets[item]) for item in members[:-1])])
         for factor in self.bands(length):
             lowest = np.minimum.reduceat(hashes * factor, start)
             window = np.where(paired, np.minimum(lowest, np.append(lowest[1:], lowest[-1:])), lowest)
-            for item in members:
-                candidates.update((int(w), item) for w in np.flatnonzero(window == (self.sets[item] * factor).min()))
+            minima = np.minimum.reduceat(sets * factor, heads)
+            maybe = np.zeros(1 << 16, bool)
+            maybe[minima >> np.uint64(16) & np.uint64(0xFFFF)] = True
+            hits = np.flatnonzero(maybe[window >> np.uint64(16) & np.uint64(0xFFFF)])
+            at, item = np.nonzero(window[hits][:, None] == minima)
+            candidates.update((int(w), members[i]) for w, i in zip(hits[at], item, strict=True))
         for window, item in sorted(candidates):
             text, wanted = owner[window], self.sets[item]
             begin = start[window]
-            inside = np.isin(hashes[begin : min(begin + 2 * length, bounds[text + 1])], wanted)
-            share = len(np.unique(hashes[begin : begin + len(inside)][inside])) / len(wanted)
-            name = self.names[item]
-            if share >= self.containment - 1e-9 and share > best[text].get(name, {"containment": 0})["containment"]:
-                first = int(begin + np.argmax(inside) - bounds[text])
-                best[text][name] = {"license": name, "containment": share, "first_word": first}
-
-
-def scan_licenses(docs: DataFrame, text: str = "text", out: str = "licenses", templates: Mapping[str, str] = TEMPLATES,
+            near = hashes[begin : min(begin + 2 * length, bounds[text + 1])]
+            if not all(np.isin(passage, near).any() for passage in self.telling[item]):
+                continue
+            inside = np.isin(near, wanted)
+            share = len(np.unique(near[inside])) / len(wanted)
+            if share >= self.containment - 1e-9:
+                first, name = int(begin + np.argmax(inside) - bounds[text]), self.names[item]
+                held = best[text].get(name)
+                if held is None or (share, -first) > (held["containment"], -held["first_word"]):
+                    best[text][name] = {"license": name, "containment": share, "first_word": first}
+
+
+def scan_licenses(docs: DataFrame, text: str = "text", out: str = "licenses", templates: Mapping[str, Sequence[str]] = TEMPLATES,
                   size: int = SHINGLE_WORDS, containment: float = CONTAINMENT) -> DataFrame:
     """``docs`` with ``out``, an array of the licenses whose notices stand in each
     text: ``license``, ``containment`` and ``first_word`` (counted from 0).
 
     Case and ASCII punctuation do not matter. Null and empty texts carry none;
     a notice that stands several times is reported once, at its best and first
-    place. Repeated rows are treated alike and other columns pass through.
+    place. A license without its version is reported only if none of its versions
+    is. Repeated rows are treated alike and other columns pass through.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, size, containment))
 

@@ -158,6 +158,37 @@ def test_license_notices(spark):
     assert {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in found} == {1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: [], 4: [], 5: []}
 
 
+def test_license_notices_by_version_and_relative(spark):
+    # Common wordings, put together for the test.
+    gnu = "it under the terms of the GNU {} Public License as published by\n# the Free Software Foundation, either version {} of the License, or"
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met: ... in the documentation and/or other materials provided with the distribution.\n{}THIS SOFTWARE IS PROVIDED BY")
+    clause = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission.\n")
+    notices = {
+        "Licensed under the MIT License": ["MIT"],
+        "licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "licensed under the GNU General Public License, version 9.": ["GPL"],
+        gnu.format("General", "2"): ["GPL-2.0"],
+        gnu.format("General", "3"): ["GPL-3.0"],
+        gnu.format("General", "9"): ["GPL"],
+        gnu.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        gnu.format("Lesser General", "3"): ["LGPL-3.0"],
+        gnu.format("Affero General", "3"): ["AGPL-3.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        bsd.format(""): ["BSD-2-Clause"],
+        bsd.format(clause): ["BSD-3-Clause"],
+        "a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "Licensed under the Apache License, Version 1.1": ["Apache"],
+    }
+    filler = _text(random.Random(7), 300)
+    rows = [(i, f"{filler}\n{notice}\n{filler}") for i, notice in enumerate(notices)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in found} == dict(enumerate(notices.values()))
+
+
 def test_urls(spark):
     judge = UrlJudge({"com/": "allow", "a.com/x/": "block"}, ["sex"], ["free", "win"], 2)
     assert host_and_path("HTTP://Www.A.com?x/y") == ("www.a.com", "") and host_and_path(None) == ("", "")
