@@ -6,7 +6,8 @@ lowest-hashed shingle of an item under one hash function lies in a document
 with a probability equal to the share of the item that the document contains.
 Items are partitioned by size, and each partition looks up as many minimum
 hashes as make a miss at the wanted containment all but impossible; items with
-few shingles look up all of them. Candidates are verified by exact shingle
+few shingles look up all of them. Items with fewer words than a shingle are
+looked up whole, among the document's word runs of their length. Candidates are verified by exact shingle
 containment over the whole document.
 """
 
@@ -36,10 +37,16 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str | None], size: int, containment: float, plain: bool = False):
         self.ids, self.sets, self.size, self.containment, self.plain = [], [], size, containment, plain
+        self.short: dict[int, dict[int, list[int]]] = {}
         for first, words in word_slices(pa.array(texts, pa.large_string()), plain):
+            lengths = np.diff(words.bounds)
+            for length in np.unique(lengths[(lengths > 0) & (lengths < size)]).tolist():
+                whole, bounds = shingles(words, length)
+                for i in np.flatnonzero(lengths == length):
+                    self.short.setdefault(length, {}).setdefault(int(whole[bounds[i]]), []).append(ids[first + i])
             hashes, bounds = shingles(words, size)
             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                if b > a:
+                if lengths[i] >= size:
                     self.ids.append(ids[first + i])
                     self.sets.append(np.unique(hashes[a:b]))
         keys, owners = [], []
@@ -82,6 +89,12 @@ class ItemIndex:
                     shared = int((whole[place] == members).sum())
                     if shared >= self.containment * len(members) - 1e-9:
                         found[text].append({"item_id": self.ids[item], "shared": shared, "shingles": len(members)})
+            for length, items in self.short.items():
+                hashes, bounds = shingles(words, length)
+                hits = np.flatnonzero(np.isin(hashes, np.array(list(items), np.uint64)))
+                text_of = np.searchsorted(bounds, hits, side="right") - 1
+                for text, whole in sorted(set(zip(text_of.tolist(), hashes[hits].tolist(), strict=True))):
+                    found[text] += [{"item_id": item, "shared": 1, "shingles": 1} for item in items[whole]]
             out += found
         return out
 
@@ -104,10 +117,10 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", out: str =
 
     ``items`` holds ``item_id`` and ``text``. Items are searched in blocks of
     about ``block_chars`` characters, so what each task holds is bounded while
-    every document meets every item. An item shorter than ``size`` words is
-    found only where it is the whole text. Case does not matter. Null or empty texts contain nothing,
-    null or empty items are contained in nothing; repeated rows are treated
-    alike and other columns pass through.
+    every document meets every item. An item shorter than ``size`` words counts
+    as one shingle and is found wherever its words stand in a row. Case does not
+    matter. Null or empty texts contain nothing, null or empty items are contained
+    in nothing; repeated rows are treated alike and other columns pass through.
     """
     items = items.where("text is not null")
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))

@@ -150,6 +150,14 @@ def test_benchmark_items_are_found_inside_long_texts(spark):
     assert {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in found.collect()} == {1: [10], 2: [], 3: [], 4: [], 5: [], 6: [10]}
 
 
+def test_short_benchmark_items_are_found_inside_texts(spark):
+    items = [(1, "two three"), (2, "Four"), (3, "one two three four"), (4, "two three"), (5, "three two"), (6, "six seven eight nine ten")]
+    rows = [(1, "zero one two\nTHREE four five two three"), (2, "two three"), (3, "two"), (4, "three"), (5, "five six seven eight nine ten")]
+    found = find_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {r["doc_id"]: sorted(x["item_id"] for x in r["leaks"]) for r in found.collect()}
+    assert got == {1: [1, 2, 3, 4], 2: [1, 4], 3: [], 4: [], 5: [6]}
+
+
 def test_license_notices(spark):
     rng = random.Random(6)
     rows = [(1, _text(rng, 900) + "\nreleased under the MIT license\n" + _text(rng, 900)), (2, "Licensed under CC BY-NC 4.0."),
