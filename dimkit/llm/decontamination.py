@@ -4,9 +4,9 @@ Items are short and documents may be very long, so the plain MinHash
 similarity of the two is near zero. Containment is searched instead: the
 lowest-hashed shingle of an item under one hash function lies in a document
 with a probability equal to the share of the item that the document contains.
-Items are partitioned by size, and each partition looks up as many minimum
-hashes as make a miss at the wanted containment all but impossible; items with
-few shingles look up all of them. Items with fewer words than a shingle are
+Items are partitioned by size, and each partition looks up as many of an item's
+lowest hashes as make a miss at the wanted containment all but impossible for
+every size in it: small items need fewer than large ones. Items with fewer words than a shingle are
 looked up whole, among the document's word runs of their length. Candidates are verified by exact shingle
 containment over the whole document.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,22 @@ MISS = 1e-6
 BLOCK_CHARS = 16_000_000
 
 
+@cache
+def lookups(largest: int, containment: float) -> int:
+    """How many shingles to look up of items with more than half of ``largest`` and at most ``largest`` shingles.
+
+    A document may lack some shingles of an item and still contain it. That
+    all those looked up are among them has a chance of at most ``MISS``.
+    """
+    sizes = np.arange(largest // 2 + 1, largest + 1)
+    missing = np.floor(sizes * (1 - containment) + 1e-9)
+    chance, count = np.ones(len(sizes)), 0
+    while chance.max() > MISS:
+        chance *= np.maximum(missing - count, 0) / np.maximum(sizes - count, 1)
+        count += 1
+    return count
+
+
 class ItemIndex:
     """Shingle sets of a block of items, and an index of their minimum hashes."""
 
@@ -61,13 +78,9 @@ class ItemIndex:
         self.maybe[(self.keys >> np.uint64(44)).astype(np.int64)] = True
 
     def _minima(self, members: np.ndarray) -> np.ndarray:
-        """Minimum hashes of an item; the number depends on its size partition (powers of two)."""
-        partition = 1 << (len(members) - 1).bit_length()
-        missing = math.floor(partition * (1 - self.containment) + 1e-9)
-        functions = math.ceil(math.log(MISS) / math.log(1 - self.containment))
-        if len(members) <= max(functions, missing + 1):
-            return members
-        return np.unique([members[np.argmin(mix(members + np.uint64(seed * 7919 + 1)))] for seed in range(functions)])
+        """The lowest-hashed shingles of an item; the number depends on its size partition (powers of two)."""
+        count = lookups(1 << (len(members) - 1).bit_length(), self.containment)
+        return members[np.argsort(mix(members + np.uint64(1)))[:count]]
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """Per text, the items it contains with their shared and total shingle counts."""

@@ -7,11 +7,12 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dimkit.llm.decontamination import find_items
+from dimkit.llm.decontamination import ItemIndex, find_items
 from dimkit.llm.deep_shallow import sorted_order
 from dimkit.llm.fingerprints import fingerprint_likeness, fingerprints, level_counts
 from dimkit.llm.licenses import scan_licenses
@@ -158,6 +159,18 @@ def test_short_benchmark_items_are_found_inside_texts(spark):
     assert got == {1: [1, 2, 3, 4], 2: [1, 4], 3: [], 4: [], 5: [6]}
 
 
+def test_benchmark_lookups_grow_with_the_size_of_items():
+    sizes = [1, 4, 9, 12, 30, 60, 120, 5000]
+    items = [" ".join(f"w{n}x{i}" for i in range(n + 4)) for n in sizes]
+    index = ItemIndex(list(range(len(items))), items, 5, 0.8)
+    assert np.bincount(index.owners).tolist() == [1, 1, 4, 4, 7, 8, 8, 9]
+    # Without its last or first fifth, each item is still contained; without more, it is not.
+    for n, item in enumerate(items):
+        words, spare = item.split(), sizes[n] // 5
+        texts = [" ".join(words[: len(words) - spare]), " ".join(words[spare:]), " ".join(words[spare + 1 :])]
+        assert [[x["item_id"] for x in found] for found in index.find(pa.array(texts, pa.large_string()))] == [[n], [n], []]
+
+
 def test_license_notices(spark):
     rng = random.Random(6)
     rows = [(1, _text(rng, 900) + "\nreleased under the MIT license\n" + _text(rng, 900)), (2, "Licensed under CC BY-NC 4.0."),
