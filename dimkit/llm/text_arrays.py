@@ -110,13 +110,14 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool
     return mix((sums[end] - sums[start]) * _power_table(_BASE_INVERSE, len(data) + 1)[start])
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> Words:
+def split_words(data: np.ndarray, offsets: np.ndarray, plain: bool = False, word_bytes: np.ndarray | None = None) -> Words:
     """Words of the texts ``data[offsets[i]:offsets[i + 1]]``, never across texts.
 
     With ``plain``, ASCII punctuation separates words as white space does.
+    ``word_bytes`` (256 flags) replaces both rules for what belongs to a word.
     """
     offsets = offsets - offsets[0]
-    inside = (_IS_PLAIN if plain else _IS_WORD)[data]
+    inside = ((_IS_PLAIN if plain else _IS_WORD) if word_bytes is None else word_bytes)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
