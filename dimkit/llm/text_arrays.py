@@ -100,6 +100,12 @@ class Words:
     hash: np.ndarray
     bounds: np.ndarray
 
+    def part(self, first: int, last: int) -> Words:
+        """The words of the texts from ``first`` to before ``last``; ``data`` and places stay those of the slice."""
+        bounds = self.bounds[first : last + 1]
+        at = slice(bounds[0], bounds[-1])
+        return Words(self.data, self.offsets[first : last + 1], self.text[at] - first, self.start[at], self.end[at], self.hash[at], bounds - bounds[0])
+
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool = False) -> np.ndarray:
     """A 64-bit hash of each span ``data[start:end]``; equal spans hash alike."""

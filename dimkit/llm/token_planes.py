@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dimkit.llm.text_arrays import raw_bytes, slices, span_hashes
+from dimkit.llm.text_arrays import SLICE_BYTES, raw_bytes, slices, span_hashes
 from dimkit.sources.store import fresh_location
 
 BLOCK_IDS = 1 << 16
@@ -134,7 +134,7 @@ class Encoder:
         return self.ids[take], np.diff(before[np.searchsorted(start, offsets)])
 
 
-def _chunks(spec, end_id: int, plane_bits: int):
+def _chunks(spec, end_id: int, plane_bits: int, chunk_ids: int):
     """An Arrow function from ordered documents (part, id, text) to chunk rows."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,12 +154,12 @@ def _chunks(spec, end_id: int, plane_bits: int):
         part = 0
         for batch in batches:
             data, offsets = raw_bytes(batch.column(2))
-            for first, last in slices(offsets):
+            for first, last in slices(offsets, min(SLICE_BYTES, 2 * chunk_ids)):
                 part = batch.column(0)[first].as_py()
                 ids, sizes = encoder.encode(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
                 ids = np.insert(ids, np.cumsum(sizes), np.uint32(end_id))
                 held.append((batch.column(1).slice(first, last - first), sizes + 1, ids))
-                if sum(len(h[2]) for h in held) >= CHUNK_IDS:
+                if sum(len(h[2]) for h in held) >= chunk_ids:
                     yield chunk(part)
         if held:
             yield chunk(part)
@@ -168,13 +168,13 @@ def _chunks(spec, end_id: int, plane_bits: int):
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, key: str = "doc_id", text: str = "text",
-                    plane_bits: int = 8) -> None:
+                    plane_bits: int = 8, chunk_ids: int = CHUNK_IDS) -> None:
     """Store the token ids of all texts below the new folder ``path``, in ascending ``key`` order.
 
     ``tokenizer`` is the file of a tokenizer of the ``tokenizers`` library,
     readable where this function is called. No special tokens are added but
     ``end_id`` after each document. ``plane_bits`` is 8 for byte planes or 1 for
-    bit planes. Null and empty texts have their end id alone, documents with a
+    bit planes; chunks hold at least ``chunk_ids`` ids where a task has so many. Null and empty texts have their end id alone, documents with a
     null key come first, repeated rows are stored as often as they occur, and an
     empty table gives empty files. Other columns are not stored.
     """
@@ -183,7 +183,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
         spec = spark.sparkContext.broadcast(file.read())
     ordered = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
     ordered = ordered.repartitionByRange("_id").sortWithinPartitions("_id", "_text").select(F.spark_partition_id().alias("part"), "_id", "_text")
-    chunks = ordered.mapInArrow(_chunks(spec, end_id, plane_bits), _CHUNK)
+    chunks = ordered.mapInArrow(_chunks(spec, end_id, plane_bits, chunk_ids), _CHUNK)
     chunks.write.option("compression", "none").parquet(f"{path}/chunks")
     stored = spark.read.schema(_CHUNK).parquet(f"{path}/chunks")
     totals = stored.groupBy("part").agg(F.sum("n_ids").alias("n")).orderBy("part").collect()  # one row per task
