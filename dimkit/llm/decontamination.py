@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimkit.llm.components import saved
 from dimkit.llm.text_arrays import mix, shingles, word_slices
 
 SHINGLE_WORDS = 5
@@ -129,8 +130,9 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", out: str =
     ``shared`` and ``shingles``.
 
     ``items`` holds ``item_id`` and ``text``. Items are searched in blocks of
-    about ``block_chars`` characters, so what each task holds is bounded while
-    every document meets every item. An item shorter than ``size`` words counts
+    about ``block_chars`` characters. Each block is a pass of its own over the
+    documents, stored before the next one begins, so a task holds one block at
+    a time while every document meets every item. An item shorter than ``size`` words counts
     as one shingle and is found wherever its words stand in a row. Case does not
     matter. Null or empty texts contain nothing, null or empty items are contained
     in nothing; repeated rows are treated alike and other columns pass through.
@@ -138,12 +140,16 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", out: str =
     items = items.where("text is not null")
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    shared, parts = docs.sparkSession.sparkContext, []
+    shared = docs.sparkSession.sparkContext
     for block in range(blocks):
         rows = items.where(number == block).select("item_id", F.lower("text").alias("text")).distinct().orderBy("item_id", "text").collect()
         index = ItemIndex([r[0] for r in rows], [r[1] for r in rows], size, containment)
-        parts.append(_contained(shared.broadcast(index))(F.lower(text)))
-    return docs.withColumn(out, parts[0] if blocks == 1 else F.concat(*parts))
+        found = _contained(shared.broadcast(index))(F.lower(text))
+        if block:
+            docs = saved(docs, "searched-documents")
+            found = F.concat(out, found)
+        docs = docs.withColumn(out, found)
+    return docs
 
 
 def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,14 +6,17 @@ A document is a set of feature numbers with values. Its score is
 
 where the last term equals the weighted sum over all feature pairs but costs
 time linear in the number of features. Each ``x_i`` is scaled by how strongly
-feature ``i`` alone tells the labels apart (its log odds), and features that do
-not are left out, which keeps rare words from being learnt by heart. ``learn`` fits the weights on at most
-``MAX_LABELLED`` documents per label value, gathered on Spark's driver as
-packed arrays; ``score`` then runs over every document in Arrow tasks.
+feature ``i`` alone tells the labels apart (its log odds). Features that do not,
+but that together with another one say more than both alone, get a fixed scale;
+the rest is left out, which keeps rare words from being learnt by heart.
+``learn`` fits the weights on at most ``MAX_LABELLED`` documents per label value
+in one Spark task and brings only the finished model to the driver; ``score``
+then runs over every document in Arrow tasks.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -29,6 +32,12 @@ FEATURE_BITS = 18
 RANK = 4
 #: Standard errors by which a feature's log odds must differ from zero to count.
 LEAST_EVIDENCE = 2.5
+#: The most frequent features, so many, are tested for effects that they have only in pairs.
+PAIRED_FEATURES = 2_048
+#: Standard deviations by which the labels of a pair's documents must differ from what both features alone foretell.
+LEAST_PAIR_EVIDENCE = 6.0
+#: Scale of features that count only in pairs.
+PAIR_SCALE = 4.0
 
 #: Turns a batch of documents into (feature numbers, values, bounds per document).
 Features = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -71,14 +80,41 @@ def scaled(index: np.ndarray, value: np.ndarray, bounds: np.ndarray, scales: np.
     return index[kept], (value * by)[kept], before[bounds]
 
 
-def log_odds(index: np.ndarray, bounds: np.ndarray, label: np.ndarray) -> np.ndarray:
+def log_odds(index: np.ndarray, bounds: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per feature, the log ratio of its share among label 1 to that among label 0,
-    or zero where the documents give too little evidence for a difference."""
-    marks = np.repeat(label, np.diff(bounds))
-    ones = np.bincount(index[marks == 1], minlength=1 << FEATURE_BITS) + 0.5
-    zeros = np.bincount(index[marks == 0], minlength=1 << FEATURE_BITS) + 0.5
+    and whether the documents give enough evidence for a difference."""
+    marks = np.repeat(label == 1, np.diff(bounds))
+    ones = np.bincount(index[marks], minlength=1 << FEATURE_BITS) + 0.5
+    zeros = np.bincount(index[~marks], minlength=1 << FEATURE_BITS) + 0.5
     ratio = np.log(ones / ((label == 1).sum() + 1)) - np.log(zeros / ((label == 0).sum() + 1))
-    return np.where(np.abs(ratio) >= LEAST_EVIDENCE * np.sqrt(1 / ones + 1 / zeros), ratio, 0)
+    return ratio, np.abs(ratio) >= LEAST_EVIDENCE * np.sqrt(1 / ones + 1 / zeros)
+
+
+def paired_features(index: np.ndarray, bounds: np.ndarray, label: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """Frequent features that, with another one, tell the labels apart better than both alone.
+
+    The documents that hold both features of a pair are counted by label, for
+    all pairs at once and a thousand documents at a time.
+    """
+    frequent = np.argsort(-np.bincount(index, minlength=1 << FEATURE_BITS), kind="stable")[:PAIRED_FEATURES]
+    place = np.full(1 << FEATURE_BITS, -1)
+    place[frequent] = np.arange(len(frequent))
+    both = np.zeros((2, len(frequent), len(frequent)), np.float32)
+    for mark in (0, 1):
+        rows = np.flatnonzero(label == mark)
+        for at in range(0, len(rows), 1000):
+            some = rows[at : at + 1000]
+            held = np.zeros((len(some), len(frequent)), np.float32)
+            for n, row in enumerate(some):
+                found = place[index[bounds[row] : bounds[row + 1]]]
+                held[n, found[found >= 0]] = 1
+            both[mark] += held.T @ held
+    total = both.sum(axis=0)
+    base = np.log(((label == 1).sum() + 0.5) / ((label == 0).sum() + 0.5))
+    chance = 1 / (1 + np.exp(-np.clip(base + ratio[frequent][:, None] + ratio[frequent], -20, 20)))
+    surprise = np.abs(both[1] - total * chance) - LEAST_PAIR_EVIDENCE * np.sqrt(total * chance * (1 - chance) + 1)
+    np.fill_diagonal(surprise, -1)
+    return frequent[(surprise > 0).any(axis=1)]
 
 
 def train(index: np.ndarray, value: np.ndarray, bounds: np.ndarray, label: np.ndarray,
@@ -90,7 +126,10 @@ def train(index: np.ndarray, value: np.ndarray, bounds: np.ndarray, label: np.nd
     """
     rng = np.random.default_rng(seed)
     size = 1 << FEATURE_BITS
-    scales = 4 * log_odds(index, bounds, label)
+    ratio, evident = log_odds(index, bounds, label)
+    scales = np.zeros(size)
+    scales[paired_features(index, bounds, label, ratio)] = PAIR_SCALE
+    scales[evident] = 4 * ratio[evident]
     index, value, bounds = scaled(index, value, bounds, scales)
     epochs = max(8, min(60, steps * batch // max(len(label), 1)))
     model = Model(0.0, np.zeros(size), rng.normal(0, 0.01, (size, RANK)), scales)
@@ -153,14 +192,16 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, features: Features, in
                 ["_label", "_index", "_value"],
             )
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("_label", pa.int32()), ("_index", pa.binary()), ("_value", pa.binary())]))
+        rows = rows.sort_by([(c, "ascending") for c in rows.column_names])
+        index, value = (np.frombuffer(b"".join(x.as_py() for x in rows.column(c)), t) for c, t in ((1, np.int32), (2, np.float32)))
+        bounds = np.concatenate([[0], np.cumsum([len(x.as_buffer()) // 4 for x in rows.column(1)], dtype=np.int64)]).astype(np.int64)
+        yield pa.record_batch([pa.array([pickle.dumps(train(index, value, bounds, rows.column(0).to_numpy().astype(float)))], pa.binary())], ["model"])
+
     texts = docs.select("doc_id", *inputs).join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled"))
-    packed = texts.select("_label", *inputs).mapInArrow(pack, "_label int, _index binary, _value binary").toPandas()
-    packed = packed.sort_values(["_label", "_index", "_value"], ignore_index=True)
-    index = [np.frombuffer(x, np.int32) for x in packed["_index"]]
-    bounds = np.concatenate([[0], np.cumsum([len(x) for x in index], dtype=np.int64)]).astype(np.int64)
-    joined = np.concatenate(index) if index else np.zeros(0, np.int32)
-    value = np.concatenate([np.frombuffer(x, np.float32) for x in packed["_value"]]) if index else np.zeros(0, np.float32)
-    return train(joined, value, bounds, packed["_label"].to_numpy(float))
+    packed = texts.select("_label", *inputs).mapInArrow(pack, "_label int, _index binary, _value binary")
+    return pickle.loads(packed.repartition(1).mapInArrow(fit, "model binary").first()["model"])
 
 
 def score(docs: DataFrame, model: Model, features: Features, inputs: list[str], out: str = "score") -> DataFrame:

@@ -150,6 +150,13 @@ def likeness(one: str | None, other: str | None) -> float | None:
     return total / n
 
 
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """The place of each entropy level, rarest first."""
+    rank = np.empty(LEVELS + 1, np.int64)
+    rank[np.argsort(np.where(counts > 0, counts, 0), kind="stable")] = np.arange(LEVELS + 1)
+    return rank
+
+
 def fingerprints(docs: DataFrame, counts: np.ndarray, text: str = "text", out: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint of every whole text.
 
@@ -158,13 +165,11 @@ def fingerprints(docs: DataFrame, counts: np.ndarray, text: str = "text", out: s
     count as empty, and all empty texts share the fingerprint without features.
     A text shorter than a window has one feature, itself. Other columns pass.
     """
-    rank = np.empty(LEVELS + 1, np.int64)
-    rank[np.argsort(np.where(counts > 0, counts, 0), kind="stable")] = np.arange(LEVELS + 1)
+    rank = _ranks(counts)
 
-    @F.pandas_udf("string")
-    def digest(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series(digests(pa.array(batch, pa.large_string(), from_pandas=True), rank), dtype=object)
+    @F.arrow_udf("string")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array(digests(texts, rank), pa.string())
 
     return docs.withColumn(out, digest(F.col(text)))
 
@@ -177,3 +182,20 @@ def fingerprint_likeness(one: str | Column, other: str | Column) -> Column:
         return pd.Series([likeness(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
 
     return alike(one, other)
+
+
+def compared_fingerprint(counts: np.ndarray, text: str, known: str, other: str) -> Column:
+    """Column with the ``fingerprint`` of ``text``, its likeness ``near_known`` to the
+    fingerprint ``known``, and that of ``known`` to ``other``, ``near_other``.
+
+    One function does all three, so a task needs one Python worker for them.
+    """
+    rank = _ranks(counts)
+
+    @F.arrow_udf("fingerprint string, near_known double, near_other double")
+    def compare(texts: pa.Array, one: pa.Array, two: pa.Array) -> pa.Array:
+        prints, one, two = digests(texts, rank), one.to_pylist(), two.to_pylist()
+        near = [pa.array([likeness(x, y) for x, y in zip(one, others, strict=True)], pa.float64()) for others in (prints, two)]
+        return pa.StructArray.from_arrays([pa.array(prints, pa.string()), *near], ["fingerprint", "near_known", "near_other"])
+
+    return compare(text, known, other)

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm.text_arrays import shingles, word_slices
+from dimkit.llm.names import free_name
+from dimkit.llm.text_arrays import Words, shingles, word_slices
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -133,6 +134,9 @@ TEMPLATES = {
              "for any damages arising from the use of this software",),
 }
 #: Licenses whose text is part of that of another one.
+#: Names of a few words that stand for a license and its version.
+BRIEF_NAMES = {"GPLv1": "GPL-1.0", "GPLv2": "GPL-2.0", "GPLv3": "GPL-3.0", "LGPLv2": "LGPL-2.0", "LGPLv2.1": "LGPL-2.1",
+               "LGPLv3": "LGPL-3.0", "AGPLv3": "AGPL-3.0"}
 PART_OF = {"BSD-3-Clause": "BSD-4-Clause"}
 
 
@@ -152,6 +156,11 @@ class TemplateIndex:
             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
                 self.sets.append(np.unique(hashes[a:b]))
                 self.telling.append([hashes[a:b][low:high] for low, high in self._passages(wordings[first + i])])
+        self.short: dict[int, list[tuple[np.ndarray, str]]] = {}
+        brief = [*((f"SPDX-License-Identifier: {name}", name) for name in templates), *((k, v) for k, v in BRIEF_NAMES.items() if v in templates)]
+        for first, words in word_slices(pa.array([b[0] for b in brief], pa.large_string()), plain=True):
+            for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
+                self.short.setdefault(int(words.hash[a]), []).append((words.hash[a:b], brief[first + i][1]))
         self.groups: dict[int, list[int]] = {}
         for i, members in enumerate(self.sets):
             self.groups.setdefault(1 << (len(members) - 1).bit_length(), []).append(i)
@@ -179,12 +188,21 @@ class TemplateIndex:
             best: list[dict[str, dict]] = [{} for _ in range(len(bounds) - 1)]
             for length, members in self.groups.items() if len(hashes) else ():
                 self._search(hashes, bounds, length, members, best)
+            self._find_brief(words, best)
             for found in best:
                 for name in [x for x in found if PART_OF.get(x) in found or any(other.startswith(f"{x}-") for other in found)]:
                     del found[name]
             out += [sorted(b.values(), key=lambda x: (x["first_word"], x["license"])) for b in best]
         return out
 
+    def _find_brief(self, words: Words, best: list[dict]) -> None:
+        """Add notices of a few words, which must stand in the text word for word."""
+        for at in np.flatnonzero(np.isin(words.hash, np.array(list(self.short), np.uint64))).tolist():
+            text = words.text[at]
+            for notice, name in self.short[int(words.hash[at])]:
+                if at + len(notice) <= words.bounds[text + 1] and (words.hash[at : at + len(notice)] == notice).all():
+                    best[text].setdefault(name, {"license": name, "containment": 1.0, "first_word": int(at - words.bounds[text])})
+
     def _search(self, hashes: np.ndarray, bounds: np.ndarray, length: int, members: list[int], best: list[dict]) -> None:
         blocks = -(-np.diff(bounds) // length)
         owner = np.repeat(np.arange(len(blocks)), blocks)
@@ -226,7 +244,9 @@ def scan_licenses(docs: DataFrame, text: str = "text", out: str = "licenses", te
     Case and ASCII punctuation do not matter. Null and empty texts carry none;
     a notice that stands several times is reported once, at its best and first
     place. A license without its version is reported only if none of its versions
-    is. Repeated rows are treated alike and other columns pass through.
+    is. Identifiers after ``SPDX-License-Identifier`` and short names such as
+    ``GPLv3`` count too. Repeated rows are treated alike and other columns pass
+    through; if one is named ``out``, the result's name ends in an underscore.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, size, containment))
 
@@ -235,7 +255,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", out: str = "licenses", te
         for batch in texts:
             yield pd.Series(index.value.find(pa.array(batch, pa.large_string(), from_pandas=True)), dtype=object)
 
-    return docs.withColumn(out, notices(F.col(text)))
+    return docs.withColumn(free_name(docs, out), notices(F.col(text)))
 
 
 def find_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from dimkit.llm.components import saved
 from dimkit.llm.members import may_hold, member_filter
+from dimkit.llm.names import free_name
 from dimkit.llm.text_arrays import mix, raw_bytes, slices, split_words, word_slices
 
 SIMILARITY = Fraction(4, 5)
@@ -301,7 +302,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     least ``similarity``; an earlier line counts even if it is removed itself.
     Every document stays, if need be with an empty text. Null and empty texts
     stay as they are. Rows that repeat both key and text are one document and
-    keep the same lines. Other columns pass through.
+    keep the same lines. Other columns pass through; if one is named
+    ``removed_lines``, the number is ``removed_lines_``.
     """
     placed = docs.withColumn("_row", F.xxhash64(key, text))
     source = placed.select(F.col(key).cast("long").alias("_id"), "_row", text)
@@ -325,7 +327,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     gone = gone.groupBy(F.col("row").alias("_gone")).agg(F.collect_set("line").alias("_lines"))
     joined = placed.join(gone, F.col("_row") == F.col("_gone"), "left")
     joined = joined.withColumn(text, _without(F.col(text), F.col("_lines")))
-    return joined.withColumn("removed_lines", F.coalesce(F.size("_lines"), F.lit(0))).drop("_row", "_gone", "_lines")
+    return joined.withColumn(free_name(docs, "removed_lines"), F.coalesce(F.size("_lines"), F.lit(0))).drop("_row", "_gone", "_lines")
 
 
 def deduplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:

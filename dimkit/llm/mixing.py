@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: A higher mean is drawn as a sum of Poisson numbers of at most this mean each,
+#: which keeps the table of probabilities short.
+LARGEST_MEAN = 500
 #: Up to so many sources, their rates (a few hundred bytes each) are broadcast.
 BROADCAST_SOURCES = 10_000
 
@@ -55,11 +58,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, source: str =
     total = docs.select(source).count()
     whole, sources = rows.agg(F.sum("_weight"), F.count(F.lit(1))).first()
     mean = F.lit(size * total) * F.col("_weight") / F.lit(whole or 1.0) / F.col("_rows")
-    steps = rows.select("_source", poisson_steps(mean).alias("_steps"))
+    parts = F.greatest(F.ceil(mean / LARGEST_MEAN).cast("int"), F.lit(1))
+    steps = rows.select("_source", parts.alias("_parts"), poisson_steps(mean / parts).alias("_steps"))
     steps = F.broadcast(steps) if sources <= BROADCAST_SOURCES else steps
     drawn = docs.join(steps, F.col(source).eqNullSafe(F.col("_source")))
-    number = uniform(F.col(key), F.col("text"), seed=seed)
-    copies = F.size(F.filter("_steps", lambda p: p <= number))
+    first = F.size(F.filter("_steps", lambda p: p <= uniform(F.col(key), F.col("text"), seed=seed)))
+
+    def drawn_part(total: Column, part: Column) -> Column:
+        return total + F.size(F.filter("_steps", lambda p: p <= uniform(F.col(key), F.col("text"), part, seed=seed)))
+
+    copies = F.when(F.col("_parts") == 1, first).otherwise(F.aggregate(F.sequence(F.lit(2), F.col("_parts")), first, drawn_part))
     counted = drawn.withColumn("_copies", copies).where("_copies > 0")
     repeated = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     placed = repeated.withColumn("_place", F.xxhash64(key, "text", "_copy", F.lit(seed + 1)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.llm import factorization as fm
+from dimkit.llm.names import free_name
 from dimkit.llm.text_arrays import mix, word_slices
 
 INPUTS = ["text", "n_chars"]
@@ -78,11 +79,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id``, ``text`` and the metadata column ``n_chars``.
     Only documents outside the held-out fifth teach the model. Null texts score
-    as empty ones; null metadata counts as zero; other columns pass through.
+    as empty ones; null metadata counts as zero. Other columns pass through; where
+    one has the name of a result, the result's name ends in an underscore.
     """
     known = docs.where(~fm.held_out())
     model = fm.learn(known, labels.where(~fm.held_out()), "quality", quality_features, INPUTS)
-    return fm.score(docs.withColumn("held_out", fm.held_out()), model, quality_features, INPUTS)
+    return fm.score(docs.withColumn(free_name(docs, "held_out"), fm.held_out()), model, quality_features, INPUTS, out=free_name(docs, "score"))
 
 
 def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:

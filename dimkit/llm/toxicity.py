@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.llm import factorization as fm
+from dimkit.llm.names import free_name
 from dimkit.llm.text_arrays import span_hashes, word_slices
 
 #: Bytes of a word's beginning that form a second term, shared by inflected forms.
@@ -39,11 +40,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Only documents outside the held-out fifth teach the model. Null and empty
     texts have no terms and get the model's base rate. Repeated rows get equal
-    scores; other columns pass through.
+    scores. Other columns pass through; where one has the name of a result, the
+    result's name ends in an underscore.
     """
     known = docs.where(~fm.held_out())
     model = fm.learn(known, labels.where(~fm.held_out()), "toxic", toxicity_features, INPUTS)
-    return fm.score(docs.withColumn("held_out", fm.held_out()), model, toxicity_features, INPUTS)
+    return fm.score(docs.withColumn(free_name(docs, "held_out"), fm.held_out()), model, toxicity_features, INPUTS, out=free_name(docs, "score"))
 
 
 def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimkit.llm.names import free_name
+
 #: Terms that reject a URL alone.
 STRICT_TERMS = ("adult", "casino", "escort", "hentai", "malware", "phishing", "porn", "sex", "spam", "viagra", "warez", "xxx")
 #: Terms that reject a URL when SOFT_LIMIT distinct ones meet.
@@ -56,9 +58,9 @@ class UrlJudge:
             paths.sort(key=lambda x: -len(x[0]))
         self.terms = ahocorasick.Automaton()
         for term in soft:
-            self.terms.add_word(term, (term, False))
+            self.terms.add_word(term.translate(_LOWER), (term.translate(_LOWER), False))
         for term in strict:
-            self.terms.add_word(term, (term, True))
+            self.terms.add_word(term.translate(_LOWER), (term.translate(_LOWER), True))
         self.terms.make_automaton()
 
     def rule(self, host: str, path: str) -> tuple[str | None, str | None]:
@@ -100,7 +102,8 @@ def filter_urls(pages: DataFrame, url: str = "url", rules: Mapping[str, str] = S
 
     A rule decides before the vocabulary does. URLs that are null, empty or
     lack ``://`` have an empty host and path and fit no rule; a null URL is
-    allowed. Repeated rows are judged alike and other columns pass through.
+    allowed. Repeated rows are judged alike. Other columns pass through; if one is
+    named ``judged``, the result is ``judged_``.
     """
     config = (dict(rules), tuple(strict), tuple(soft), soft_limit)
 
@@ -111,7 +114,7 @@ def filter_urls(pages: DataFrame, url: str = "url", rules: Mapping[str, str] = S
         for batch in urls:
             yield pd.DataFrame([judge.judge(u) for u in batch], columns=names)
 
-    return pages.withColumn("judged", judged(F.col(url)))
+    return pages.withColumn(free_name(pages, "judged"), judged(F.col(url)))
 
 
 def judge_page_urls(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from dimkit.llm.decontamination import ItemIndex, find_items
 from dimkit.llm.deep_shallow import sorted_order
+from dimkit.llm.factorization import train
 from dimkit.llm.fingerprints import fingerprint_likeness, fingerprints, level_counts
 from dimkit.llm.licenses import scan_licenses
 from dimkit.llm.line_dedup import deduplicate_lines, drop_repeated_lines
@@ -21,7 +22,7 @@ from dimkit.llm.mixing import mix_sources, poisson_steps
 from dimkit.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from dimkit.llm.quality import quality_scores
 from dimkit.llm.repeated_passages import drop_repeated_passages
-from dimkit.llm.toxicity import toxicity_scores
+from dimkit.llm.toxicity import toxicity_features, toxicity_scores
 from dimkit.llm.url_filter import UrlJudge, filter_urls, host_and_path
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, node long, id long, line string"
@@ -203,6 +204,9 @@ def test_license_notices_by_version_and_relative(spark):
         bsd.format(clause): ["BSD-3-Clause"],
         "a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
         "Licensed under the Apache License, Version 1.1": ["Apache"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "License: GPLv3": ["GPL-3.0"],
     }
     filler = _text(random.Random(7), 300)
     rows = [(i, f"{filler}\n{notice}\n{filler}") for i, notice in enumerate(notices)]
@@ -258,6 +262,77 @@ def test_classifiers_on_held_out_documents(spark, score, label):
     assert right.agg(F.avg("r")).first()[0] > 0.95
 
 
+def test_interactions_are_learnt_without_single_effects():
+    # Made-up words: each alone says nothing about the label, both or neither do.
+    rng = random.Random(11)
+    marks = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(1500)]
+    texts = [_text(rng, 60) + " zogrub" * a + " flimp" * b for a, b in marks]
+    label = np.array([float(a == b) for a, b in marks])
+    index, value, bounds = toxicity_features(pa.record_batch([pa.array(texts, pa.large_string())], ["text"]))
+    cut = bounds[1000]
+    model = train(index[:cut], value[:cut], bounds[:1001], label[:1000])
+
+    def accuracy():
+        return ((model.predict(index[cut:], value[cut:], bounds[1000:] - cut) >= 0.5) == label[1000:]).mean()
+
+    assert accuracy() > 0.9
+    model.factors[:] = 0
+    assert accuracy() < 0.8
+
+
+def test_columns_named_like_results_are_kept(spark, scratch):
+    names = ["score", "held_out", "judged", "licenses", "removed_lines", "leaks"]
+    text = "one two three four five six\n" * 2
+    docs = spark.createDataFrame([(i, text + str(i), "s", "http://a.com/", *range(6)) for i in range(4)],
+                                 f"doc_id long, text string, source string, url string, {', '.join(f'{n} long' for n in names)}")
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(4)], "doc_id long, quality int, toxic int")
+    items = spark.createDataFrame([(1, "not in any text at all")], "item_id long, text string")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    items.write.parquet(f"{scratch}/benchmark.parquet")
+    results = [toxicity_scores(docs, labels), quality_scores(docs.withColumn("n_chars", F.lit(9)), labels), filter_urls(docs), scan_licenses(docs),
+               drop_repeated_lines(docs), *(stage(spark, docs, scratch) for _, stage in corpus_pipeline.STAGES)]
+    for result in results:
+        assert {tuple(r) for r in result.select(*names).collect()} <= {tuple(range(6))} and result.schema["score"].dataType == docs.schema["score"].dataType
+
+
+def test_pipeline_on_odd_documents(spark, scratch):
+    rng = random.Random(12)
+    item = _text(rng, 30)
+    good = [_text(rng, 80) for _ in range(30)]
+    # Made-up insults mark the toxic texts.
+    texts = [*good, None, "", good[0], good[0] + " ", *(_text(rng, 40) + " zogrub flimp" for _ in range(30)), f"{good[1]} {item} {good[2]}"]
+    docs = spark.createDataFrame([(i, t, f"s{i % 2}" if i % 5 else None, i) for i, t in enumerate(texts)], "doc_id long, text string, source string, score long")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    toxic = [(i, int("zogrub" in (t or ""))) for i, t in enumerate(texts) if t]
+    spark.createDataFrame(toxic, "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, scratch)
+        assert kept.columns == docs.columns
+    ids = {r["doc_id"] for r in kept.collect()}
+    assert ids >= set(range(30)) and not ids & {i for i, t in toxic if t} and len(texts) - 1 not in ids and len(ids & {30, 31, 32, 33}) == 1
+    mixed = corpus_pipeline.run(spark, scratch)
+    assert mixed.columns == docs.columns and {r["doc_id"] for r in mixed.collect()} <= ids
+    docs.limit(0).write.mode("overwrite").parquet(f"{scratch}/none/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{scratch}/{name}.parquet").write.parquet(f"{scratch}/none/{name}.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
+def test_a_tiny_source_is_repeated_very_often(spark):
+    docs = spark.range(200_001).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") > 0, "a").otherwise("b").alias("source"))
+    counts = {r["source"]: r["count"] for r in mix_sources(docs).groupBy("source").count().collect()}
+    assert counts["a"] == pytest.approx(100_000, rel=0.02) and counts["b"] == pytest.approx(100_000, rel=0.02)
+
+
+def test_benchmark_items_in_several_blocks(spark):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(9)]
+    docs = spark.createDataFrame([(i, f"a b {text} c") for i, text in items], "doc_id long, text string")
+    found = find_items(docs, spark.createDataFrame(items, "item_id long, text string"), block_chars=150)
+    assert all([x["item_id"] for x in r["leaks"]] == [r["doc_id"]] for r in found.collect())
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
