@@ -14,6 +14,7 @@ from dimkit.llm.components import saved
 from dimkit.llm.decontamination import find_items
 from dimkit.llm.line_dedup import drop_repeated_lines
 from dimkit.llm.mixing import mix_sources
+from dimkit.llm.names import free_name
 from dimkit.llm.near_duplicates import drop_near_duplicates
 from dimkit.llm.toxicity import toxicity_scores
 
@@ -21,7 +22,7 @@ from dimkit.llm.toxicity import toxicity_scores
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below one half for toxicity."""
     scored = toxicity_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where("score < 0.5").select(*docs.columns)
+    return scored.where(F.col(free_name(docs, "score")) < 0.5).select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), out="_leaks")
-    return found.where(F.size("_leaks") == 0).select(*docs.columns)
+    leaks = free_name(docs, "leaks")
+    found = find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), out=leaks)
+    return found.where(F.size(leaks) == 0).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
