@@ -228,11 +228,27 @@ def nearest_earlier(nodes: DataFrame, similarity: Fraction) -> DataFrame:
 def all_earlier(nodes: DataFrame, open_nodes: DataFrame, similarity: Fraction) -> DataFrame:
     """Every earlier node ``a`` that passes the filters, for each node ``b`` of ``open_nodes``.
 
-    The words of open nodes are stored first, so that Spark knows their size
-    and shuffles the words of all nodes only if there are many open ones.
+    The words of open nodes are stored first. Of all other nodes, only prefixes
+    with one of these words are looked at again.
     """
     words = _prefix_words(nodes)
     open_words = saved(words.join(open_nodes, words["node"] == open_nodes["open"], "left_semi"), "open-line-words")
+    shared = nodes.sparkSession.sparkContext.broadcast(member_filter(open_words, "word"))
+
+    def with_open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column(6)
+            word = prefix.flatten().to_numpy()
+            sizes = prefix.value_lengths().fill_null(0).to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            kept = np.flatnonzero(may_hold(shared.value, word))
+            at = (np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[kept]
+            rows = [batch.column(c).take(pa.array(row[kept])) for c in range(6)]
+            yield pa.record_batch([*rows, pa.array(at.astype(np.int32)), pa.array(word[kept])], ["id", "line", "node", "n", "s1", "s2", "at", "word"])
+
+    words = nodes.select("first.id", "first.line", "node", "n", "s1", "s2", "prefix").mapInArrow(
+        with_open_words, "id long, line int, node long, n int, s1 long, s2 long, at int, word int"
+    )
     a, b = words.alias("a"), open_words.alias("b")
     total = F.col("a.n") + F.col("b.n")
     need = total * float(similarity / (1 + similarity)) - 1e-6
