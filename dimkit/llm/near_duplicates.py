@@ -2,7 +2,8 @@
 
 A document is the set of its word shingles. Each set is folded into a parity
 sketch: the hash range is cut into blocks, and a shingle flips one bit of its
-block's 64-bit word. A shingle in only one of two sets changes at most one
+block. A block has so many bits that it is known by their XOR-hash alone, so
+different blocks hardly ever look alike. A shingle in only one of two sets changes at most one
 block, so the number of differing blocks never exceeds the symmetric
 difference. Sets of Jaccard similarity ``t`` differ in at most
 ``(1 - t) / (1 + t)`` of their joint size; with more blocks than that, two
@@ -64,8 +65,7 @@ class Layouts:
         then two such sets still agree in a block that both of them name.
         """
         band = self.band(len(unique))
-        bits = np.uint64(1) << (unique & np.uint64(63))
-        folded = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)])
+        folded = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(mix(unique))])
         found = []
         for layout in (band, band - 1):
             apart = self.most_apart(layout) if layout >= 0 else 0
