@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.sources.store import fresh_location
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, folder: str | None = None) -> DataFrame:
     """``df`` written to the cluster's shared work folder and read back.
 
     Later steps read the files, so a lost executor costs no recomputation of
-    what led to them.
+    what led to them. With ``folder``, the table is written below that one.
     """
-    path = fresh_location(df.sparkSession, label)
+    path = f"{folder}/{label}-{uuid.uuid4().hex[:12]}" if folder else fresh_location(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for tables that are needed only within the ``with`` block, removed after it."""
+    folder = fresh_location(spark, label)
+    yield folder
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node`` and ``component`` (the smallest node it reaches) for every node of ``edges``.
 

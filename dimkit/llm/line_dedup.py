@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm.components import saved
+from dimkit.llm.components import saved, work_folder
 from dimkit.llm.members import may_hold, member_filter
 from dimkit.llm.names import free_name
 from dimkit.llm.text_arrays import mix, raw_bytes, slices, split_words, word_slices
@@ -225,14 +225,14 @@ def nearest_earlier(nodes: DataFrame, similarity: Fraction) -> DataFrame:
     return ordered.select("node", "n", "s1", "s2", "at", "word").mapInArrow(by_word, "a long, b long, others int")
 
 
-def all_earlier(nodes: DataFrame, open_nodes: DataFrame, similarity: Fraction) -> DataFrame:
+def all_earlier(nodes: DataFrame, open_nodes: DataFrame, similarity: Fraction, folder: str) -> DataFrame:
     """Every earlier node ``a`` that passes the filters, for each node ``b`` of ``open_nodes``.
 
     The words of open nodes are stored first. Of all other nodes, only prefixes
     with one of these words are looked at again.
     """
     words = _prefix_words(nodes)
-    open_words = saved(words.join(open_nodes, words["node"] == open_nodes["open"], "left_semi"), "open-line-words")
+    open_words = saved(words.join(open_nodes, words["node"] == open_nodes["open"], "left_semi"), "open-line-words", folder)
     shared = nodes.sparkSession.sparkContext.broadcast(member_filter(open_words, "word"))
 
     def with_open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +260,7 @@ def all_earlier(nodes: DataFrame, open_nodes: DataFrame, similarity: Fraction) -
     return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
-def verified_lines(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, text: str, similarity: Fraction) -> DataFrame:
+def verified_lines(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, text: str, similarity: Fraction, folder: str) -> DataFrame:
     """Those ``pairs`` whose exact word sets are similar enough. The sets are
     built again from the documents where the lines concerned stand first."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -280,7 +280,7 @@ def verified_lines(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, text: st
                 yield pa.record_batch([pa.array(node), pa.array(sets, pa.binary())], ["node", "words"])
 
     sets = docs.select("_row", text).mapInArrow(rebuild, "node long, words binary").join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    sets = saved(sets, "line-words")
+    sets = saved(sets, "line-words", folder)
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("words").alias("one")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("words").alias("other")), "b").select("a", "b", "one", "other")
     return both.mapInArrow(similar_sets(similarity), "a long, b long")
@@ -309,6 +309,28 @@ def _without(text: Column, removed: Column) -> Column:
     return F.when(removed.isNull(), text).otherwise(F.array_join(lines, "\n"))
 
 
+def _repeated(lines: DataFrame, source: DataFrame, text: str, similarity: Fraction, folder: str) -> DataFrame:
+    """The numbers of the lines to remove, for each row that has any."""
+    nodes = lines.groupBy("node").agg(
+        F.min(F.struct("id", "line", "row")).alias("first"), F.max("n").alias("n"), F.max("s1").alias("s1"), F.max("s2").alias("s2"),
+        F.max("prefix").alias("prefix"),
+    )
+    nodes = saved(nodes, "nodes", folder)
+    near = saved(nearest_earlier(nodes, similarity), "nearest", folder)
+    later = verified_lines(near.select("a", "b").distinct(), source, nodes, text, similarity, folder).select("b").distinct()
+    later = saved(later, "later", folder)
+    left = near.where("others > 0").select("b").distinct().join(later, "b", "left_anti").withColumnRenamed("b", "open")
+    left = saved(left, "open", folder)
+    if not left.isEmpty():
+        more = saved(all_earlier(nodes, left, similarity, folder), "pairs", folder)
+        later = later.unionByName(verified_lines(more, source, nodes, text, similarity, folder).select("b").distinct())
+    first, later = nodes.select("node", "first"), later.withColumnRenamed("b", "node")
+    fate = first.join(later.withColumn("later", F.lit(True)), "node", "left")
+    gone = lines.select("node", "id", "row", "line").join(fate, "node")
+    gone = gone.where(F.col("later").isNotNull() | (F.struct("id", "line", "row") != F.col("first")))
+    return gone.groupBy(F.col("row").alias("_gone")).agg(F.collect_set("line").alias("_lines"))
+
+
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: Fraction = SIMILARITY,
                         least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without the lines that resemble an earlier line of the corpus, and
@@ -323,24 +345,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     placed = docs.withColumn("_row", F.xxhash64(key, text))
     source = placed.select(F.col(key).cast("long").alias("_id"), "_row", text)
-    lines = saved(line_sets(source, text, word_ranks(docs, text), similarity, least_words), "lines")
-    nodes = lines.groupBy("node").agg(
-        F.min(F.struct("id", "line", "row")).alias("first"), F.max("n").alias("n"), F.max("s1").alias("s1"), F.max("s2").alias("s2"),
-        F.max("prefix").alias("prefix"),
-    )
-    nodes = saved(nodes, "line-nodes")
-    near = saved(nearest_earlier(nodes, similarity), "nearest-lines")
-    later = saved(verified_lines(near.select("a", "b").distinct(), source, nodes, text, similarity).select("b").distinct(), "later-lines")
-    left = near.where("others > 0").select("b").distinct().join(later, "b", "left_anti").withColumnRenamed("b", "open")
-    left = saved(left, "open-lines")
-    if not left.isEmpty():
-        more = saved(all_earlier(nodes, left, similarity), "line-pairs")
-        later = later.unionByName(verified_lines(more, source, nodes, text, similarity).select("b").distinct())
-    first, later = nodes.select("node", "first"), later.withColumnRenamed("b", "node")
-    fate = first.join(later.withColumn("later", F.lit(True)), "node", "left")
-    gone = lines.select("node", "id", "row", "line").join(fate, "node")
-    gone = gone.where(F.col("later").isNotNull() | (F.struct("id", "line", "row") != F.col("first")))
-    gone = gone.groupBy(F.col("row").alias("_gone")).agg(F.collect_set("line").alias("_lines"))
+    with work_folder(docs.sparkSession, "line-dedup") as folder:
+        lines = saved(line_sets(source, text, word_ranks(docs, text), similarity, least_words), "lines", folder)
+        gone = saved(_repeated(lines, source, text, similarity, folder), "repeated-lines")
     joined = placed.join(gone, F.col("_row") == F.col("_gone"), "left")
     joined = joined.withColumn(text, _without(F.col(text), F.col("_lines")))
     return joined.withColumn(free_name(docs, "removed_lines"), F.coalesce(F.size("_lines"), F.lit(0))).drop("_row", "_gone", "_lines")

@@ -99,32 +99,43 @@ def _sketch(unique: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(bool)).view(np.int64)
 
 
-def document_sets(docs: DataFrame, key: str, text: str, size: int, similarity: Fraction) -> DataFrame:
-    """Per row of ``docs``: its key, set size, node, sketch and join keys.
-
-    Copies met again in the same task carry no join keys a second time.
-    """
+def document_sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """Per row of ``docs``: its key, set size, node and sketch. Copies met again
+    in the same task carry no sketch a second time."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layouts, seen = Layouts(similarity), set()
+        seen = set()
         for batch in batches:
-            counts, nodes, sketches, keys = [], [], [], []
+            counts, nodes, sketches = [], [], []
             for unique in _sets(batch.column(1), size):
                 counts.append(len(unique))
                 nodes.append(_node(unique) if len(unique) else None)
-                new = len(unique) and nodes[-1] not in seen
+                sketches.append(_sketch(unique) if len(unique) and nodes[-1] not in seen else None)
                 seen.add(nodes[-1])
-                keys.append(layouts.keys(unique).view(np.int64) if new else None)
-                sketches.append(_sketch(unique) if new else None)
-            yield pa.record_batch(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(sketches, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "n", "node", "sketch", "keys"],
-            )
+            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
+                                  ["id", "n", "node", "sketch"])
+
+    return docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(build, "id long, n long, node long, sketch array<long>")
+
+
+def sketch_blocks(docs: DataFrame, text: str, size: int, similarity: Fraction) -> DataFrame:
+    """Each node with the join keys of its sketch blocks. They take more room
+    than all else here, so they go straight to the shuffle and are never stored."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layouts, seen = Layouts(similarity), set()
+        for batch in batches:
+            nodes, keys = [], []
+            for unique in _sets(batch.column(0), size):
+                node = _node(unique) if len(unique) else None
+                if node is not None and node not in seen:
+                    seen.add(node)
+                    keys.append(layouts.keys(unique).view(np.int64))
+                    nodes.append(np.full(len(keys[-1]), node))
+            if nodes:
+                yield pa.record_batch([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(keys))], ["node", "key"])
 
-    return docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(
-        build, "id long, n long, node long, sketch array<long>, keys array<long>"
-    )
+    return docs.select(text).mapInArrow(build, "node long, key long")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, key: str, text: str, size: int, similarity: Fraction) -> DataFrame:
@@ -182,9 +193,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: Fraction =
     rows each get a result row. Keys must be whole numbers, and ``similarity``
     above one half.
     """
-    sets = saved(document_sets(docs, key, text, size, similarity), "document-sets")
+    sets = saved(document_sets(docs, key, text, size), "document-sets")
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("owner"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
-    placed = sets.select("node", F.explode("keys").alias("key"))
+    placed = sketch_blocks(docs, text, size, similarity)
     by_key = Window.partitionBy("key").orderBy("node")
     seen = placed.withColumn("before", F.lag("node").over(by_key)).withColumn("first", F.min("node").over(by_key))
     shared = saved(seen.where("before <> node"), "shared-blocks")
