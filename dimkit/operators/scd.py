@@ -323,6 +323,19 @@ def snapshot_timestamp(
     return closed.unionByName(kept).unionByName(opened)
 
 
+def snapshot_after(snapshot: DataFrame, run_ts: datetime, strategy: str = "check") -> DataFrame:
+    """A snapshot table as it stood after the run at ``run_ts``.
+
+    A snapshot never loses a row, and the interval of each row tells which runs
+    opened and closed it, so the table after any later run holds the states
+    after all earlier ones. With the ``check`` strategy rows begin at the run
+    that opened them; with ``timestamp`` at an instant before it.
+    """
+    t = ntz(run_ts)
+    opened, closed = (F.col(c) <= t if strategy == "check" else F.col(c) < t for c in ("valid_from", "valid_to"))
+    return snapshot.where(opened).withColumn("valid_to", F.when(closed, F.col("valid_to")))
+
+
 def _consecutive_month_starts(runs: Sequence[datetime | date]) -> bool:
     if not runs or not all(isinstance(r, datetime) for r in runs):
         return False

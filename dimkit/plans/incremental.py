@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.columns import ntz, signed_cash_flow
-from dimkit.operators.rows import latest_by_max, upsert
+from dimkit.operators.rows import latest_by_max
 from dimkit.operators.scd import run_bucket
 from dimkit.plans.status import month_starts
 from dimkit.plans.warehouse import STAGED_TRANSACTIONS_SQL, Warehouse
@@ -39,13 +39,26 @@ def _admitted(mark, lookback_days: int):
     return mark.isNull() | (F.col("txn_date").isNotNull() & (F.col("txn_date") > threshold))
 
 
+def target_after(history: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+    """The loaded fact as the run at ``run_ts`` left it (None: the last run).
+
+    ``history`` holds every admitted delivery with the run that admitted it. A
+    later run's delivery replaces those of earlier runs.
+    """
+    rows = history if run_ts is None else history.where(F.col("admitted_run") <= ntz(run_ts))
+    return latest_by_max(rows, KEY, ["admitted_run"]).select(*COLS, signed_cash_flow().alias("cash_flow"))
+
+
 class HighWaterLoader:
     """One incremental run at a time into ``<store>/<table>`` and ``<table>_late``.
 
     ``run(run_ts)`` loads the deliveries with ``_loaded_at`` in
-    ``[previous run, run_ts)``. A run at or before the last committed one is
-    skipped, so re-running adds no duplicates; ``run_all`` resumes after a
-    stop from the last completed run.
+    ``[previous run, run_ts)``. Each run only appends the deliveries that it
+    admits, marked with the run, so no stored row is ever written again and
+    ``after`` can read the fact as any run left it. A run at or before the last
+    committed one is skipped, so re-running adds no duplicates; ``run_all``
+    resumes after a stop from the last completed run. ``backfill`` applies all
+    runs to an empty store in one pass.
     """
 
     def __init__(self, staged: DataFrame, store: TableStore, table: str = "fct_cash_flow_incremental",
@@ -53,38 +66,47 @@ class HighWaterLoader:
         self.staged, self.store, self.table, self.lookback_days = staged.select(*COLS), store, table, lookback_days
 
     def completed(self) -> list[datetime]:
-        return [datetime.fromisoformat(c["meta"]["run_ts"]) for c in self.store.commits(self.table)]
+        """The runs that the stored fact includes, in order."""
+        return [datetime.fromisoformat(r) for c in self.store.commits(self.table) for r in c["meta"]["runs"]]
+
+    def backfill(self, runs: Sequence[datetime]) -> None:
+        """Apply ``runs`` to an empty store in one pass; there must be no lookback."""
+        if self.lookback_days:
+            raise ValueError("a load with a lookback is applied run by run")
+        history, late = replay_high_water_history(self.staged, runs)
+        meta = {"runs": [r.isoformat() for r in runs]}
+        self.store.write(f"{self.table}_late", late, meta=meta)
+        self.store.write(self.table, history, meta=meta)
+
+    def after(self, run_ts: datetime) -> DataFrame:
+        """The fact as the completed run at ``run_ts`` left it."""
+        if run_ts not in self.completed():
+            raise ValueError(f"no completed run at {run_ts}")
+        return target_after(self.store.read(self.table), run_ts)
 
     def run(self, run_ts: datetime) -> bool:
+        """Apply one run; returns False when it was already committed."""
         done = self.completed()
         if done and run_ts <= done[-1]:
             return False
-        prev = done[-1] if done else None
         cand = self.staged.where(F.col("_loaded_at") < ntz(run_ts))
-        if prev is not None:
-            cand = cand.where(F.col("_loaded_at") >= ntz(prev))
         if done:
-            target = self.store.read(self.table)
-            mark = target.agg(F.max("txn_date")).scalar()
+            cand = cand.where(F.col("_loaded_at") >= ntz(done[-1]))
+            mark = target_after(self.store.read(self.table)).agg(F.max("txn_date")).scalar()
         else:
-            target = None
             mark = F.lit(None).cast("date")
-        ok = _admitted(mark, self.lookback_days)
+        ok, meta = _admitted(mark, self.lookback_days), {"runs": [run_ts.isoformat()]}
         late_table = f"{self.table}_late"
-        late_done = {c["meta"].get("run_ts") for c in self.store.commits(late_table)}
-        if run_ts.isoformat() not in late_done:
-            late = cand.where(~ok).select(*COLS, ntz(run_ts).alias("run_at"), mark.alias("mark"))
-            self.store.append(late_table, late, meta={"run_ts": run_ts.isoformat()})
+        if not any(run_ts.isoformat() in c["meta"]["runs"] for c in self.store.commits(late_table)):
+            self.store.append(late_table, cand.where(~ok).select(*COLS, ntz(run_ts).alias("run_at"), mark.alias("mark")), meta=meta)
         admitted = latest_by_max(cand.where(ok), KEY, ["_loaded_at"])
-        nxt = admitted if target is None else upsert(target.select(*COLS), admitted, KEY, ["_loaded_at"])
-        self.store.write(self.table, nxt, meta={"run_ts": run_ts.isoformat()})
+        self.store.append(self.table, admitted.select(*COLS, ntz(run_ts).alias("admitted_run")), meta=meta)
         return True
 
     def run_all(self, runs: Sequence[datetime]) -> tuple[DataFrame, DataFrame]:
         for r in runs:
             self.run(r)
-        target = self.store.read(self.table)
-        return target.withColumn("cash_flow", signed_cash_flow()), self.store.read(f"{self.table}_late")
+        return target_after(self.store.read(self.table)), self.store.read(f"{self.table}_late")
 
 
 def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) -> DataFrame:
@@ -148,20 +170,27 @@ def _marks_for_zero_lookback(candidates: DataFrame, runs: Sequence[datetime]) ->
     return spark.createDataFrame(marks, "_run timestamp_ntz, mark date")
 
 
-def replay_high_water_load(staged: DataFrame, runs: Sequence[datetime]) -> tuple[DataFrame, DataFrame]:
-    """Target and late rows after every run in ``runs`` with no lookback.
+def replay_high_water_history(staged: DataFrame, runs: Sequence[datetime]) -> tuple[DataFrame, DataFrame]:
+    """Every delivery that a run of ``runs`` admits and keeps, with that run as
+    ``admitted_run``, and the late rows, with no lookback.
 
     Candidates are assigned to their run by a JVM-side bucket lookup; the
     per-run marks (one small row per run, broadcast) decide admission; one
-    aggregation keeps the latest admitted delivery per transaction.
+    aggregation keeps the latest admitted delivery per transaction and run.
     """
     cand = staged.select(*COLS).withColumn("_run", run_bucket(F.col("_loaded_at"), runs)).where(F.col("_run").isNotNull())
     marks = _marks_for_zero_lookback(cand, runs)
     tagged = cand.join(F.broadcast(marks), "_run", "inner")
     ok = _admitted(F.col("mark"), 0)
-    target = latest_by_max(tagged.where(ok).select(*COLS), KEY, ["_loaded_at"]).withColumn("cash_flow", signed_cash_flow())
+    admitted = tagged.where(ok).select(*COLS, F.col("_run").alias("admitted_run"))
     late = tagged.where(~ok).select(*COLS, F.col("_run").alias("run_at"), "mark")
-    return target, late
+    return latest_by_max(admitted, [KEY, "admitted_run"], ["_loaded_at"]).select(*COLS, "admitted_run"), late
+
+
+def replay_high_water_load(staged: DataFrame, runs: Sequence[datetime]) -> tuple[DataFrame, DataFrame]:
+    """Target and late rows after every run in ``runs`` with no lookback."""
+    history, late = replay_high_water_history(staged, runs)
+    return target_after(history), late
 
 
 def _load(spark: SparkSession, source_dir: str, lookback_days: int, target: str | None) -> tuple[DataFrame, DataFrame]:
@@ -171,17 +200,12 @@ def _load(spark: SparkSession, source_dir: str, lookback_days: int, target: str
     lookback; otherwise only the runs that it lacks are applied, so a repeated
     or resumed call never undoes a run.
     """
-    staged = Warehouse(spark, source_dir).stage_transactions
     runs = month_starts(FIRST_RUN, LAST_RUN)
     store = store_at(spark, target, "incremental")
-    table = "fct_cash_flow_incremental"
-    if lookback_days or store.exists(table):
-        return HighWaterLoader(staged, store, table, lookback_days).run_all(runs)
-    loaded, late = replay_high_water_load(staged, runs)
-    meta = {"run_ts": runs[-1].isoformat(), "backfill": True}
-    store.write(f"{table}_late", late, meta=meta)
-    store.write(table, loaded, meta=meta)
-    return store.read(table), store.read(f"{table}_late")
+    loader = HighWaterLoader(Warehouse(spark, source_dir).stage_transactions, store, lookback_days=lookback_days)
+    if not lookback_days and not loader.completed():
+        loader.backfill(runs)
+    return loader.run_all(runs)
 
 
 def incremental_cash_flow_load(spark: SparkSession, source_dir: str, lookback_days: int = 0,

@@ -1,4 +1,4 @@
-"""The transaction fact stored by month, refreshed month by month.
+"""The transaction fact stored by month, refreshed and corrected month by month.
 
 Each refresh compares the stored fact with the new one and writes only the
 months whose rows differ. A month is read from the newest commit that wrote it,
@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimkit.functions.columns import month_start
+from dimkit.functions.columns import month_start, signed_cash_flow
+from dimkit.operators.rows import update_from
 from dimkit.plans.warehouse import FCT_CASH_FLOW_SQL, Warehouse, current_transactions_df, fct_cash_flow_df, signed_transactions_df
+from dimkit.sources.raw import values
 from dimkit.sources.store import TableStore, store_at
 
 TABLE = "fct_cash_flow_monthly"
 #: Deliveries loaded before this instant make up the first stored fact.
 CUTOFF = datetime.datetime(2026, 1, 1)
+#: Misspelt transaction types and what they stand for.
+TYPE_CORRECTIONS = [("Capital_Call", "capital_call"), (" fee", "fee"), ("DISTRIBUTION", "distribution")]
 
 
 def _named(month: datetime.date | None) -> str:
@@ -81,6 +85,40 @@ def refresh_months(store: TableStore, fact: DataFrame) -> DataFrame:
     return store.spark.createDataFrame(months, states.schema)
 
 
+def correct_types(store: TableStore, fact: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Give stored rows with a ``wrong`` type the ``right`` one, and sign their cash flow anew.
+
+    Only months with such a row are written again. ``corrections`` holds each
+    wrong type once and is small. Without a stored fact, ``fact`` is stored first.
+    Returns a row per updated row with its old and new values.
+    """
+    schema = fact.withColumn("month", month_start("txn_date")).schema
+    if not store.exists(TABLE):
+        refresh_months(store, fact)
+    stored = stored_months(store, schema)
+    wrong = corrections.select(F.col("wrong").alias("txn_type"), "right")
+    renewed = update_from(stored, wrong, "txn_type", {"cash_flow": signed_cash_flow("_src_right"), "txn_type": "_src_right"})
+    name = F.coalesce(F.col("month").cast("string"), F.lit(""))
+    touched = sorted(r[0] for r in stored.join(wrong, "txn_type", "left_semi").select(name).distinct().collect())  # calendar months
+    if touched:
+        rows = renewed.where(name.isin(touched)).repartition("month", F.pmod(F.xxhash64("transaction_id"), F.lit(8)))
+        store.write(TABLE, rows, {"months": touched}, ["month"])
+    changed = stored.join(wrong, "txn_type")  # files of earlier commits stay, so this still reads the old rows
+    return changed.select(
+        "transaction_id", F.col("txn_type").alias("old_txn_type"), F.col("right").alias("new_txn_type"), "amount",
+        F.col("cash_flow").alias("old_cash_flow"), signed_cash_flow("right").alias("new_cash_flow"),
+    )
+
+
+def cash_flow_type_corrections(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Correct misspelt transaction types in the stored fact and report each change.
+
+    Called again with the same ``target``, it finds nothing left to correct.
+    """
+    corrections = values(spark, "wrong string, right string", TYPE_CORRECTIONS)
+    return correct_types(store_at(spark, target, "monthly-fact"), Warehouse(spark, source_dir).fct_cash_flow, corrections)
+
+
 def partitioned_fact_refresh(spark: SparkSession, source_dir: str, target: str | None = None, cutoff: datetime.datetime = CUTOFF) -> DataFrame:
     """Store the fact of all deliveries before ``cutoff`` unless ``target`` holds
     one, then refresh it with all deliveries; returns the state of every month."""
@@ -105,3 +143,10 @@ SELECT m.month, count(a.transaction_id) AS transactions, CAST(coalesce(sum(a.cas
        EXISTS (SELECT 1 FROM differing d WHERE d.month IS NOT DISTINCT FROM m.month) AS changed
 FROM months m LEFT JOIN after a ON a.month IS NOT DISTINCT FROM m.month GROUP BY m.month
 """
+
+CASH_FLOW_TYPE_CORRECTIONS_SQL = f"""
+SELECT transaction_id, f.txn_type AS old_txn_type, c.new AS new_txn_type, amount, cash_flow AS old_cash_flow,
+       CASE WHEN c.new = 'distribution' THEN amount ELSE -amount END AS new_cash_flow
+FROM ({FCT_CASH_FLOW_SQL}) f
+JOIN (VALUES ('Capital_Call', 'capital_call'), (' fee', 'fee'), ('DISTRIBUTION', 'distribution')) c(old, new) ON f.txn_type = c.old
+"""

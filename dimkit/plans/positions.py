@@ -73,7 +73,7 @@ def commitment_lifecycle_df(signed: DataFrame) -> DataFrame:
 
 def fund_performance_df(stg_funds: DataFrame, signed: DataFrame, entries: DataFrame, latest_nav: DataFrame) -> DataFrame:
     """Value multiples of every fund that called capital, ranked among funds of its vintage year."""
-    cash = signed.groupBy("fund_id").agg(_total("amount", "capital_call").alias("called"), _total("amount", "distribution").alias("returned"))
+    cash = signed.groupBy("fund_id").agg(_total("amount", "capital_call").alias("called"), _total("amount", "distribution", "redemption").alias("returned"))
     units = entries.groupBy("fund_id").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
     funds = stg_funds.select("fund_id", "vintage_year").join(cash.where("called > 0"), "fund_id")
     funds = funds.join(units, "fund_id", "left").join(latest_nav.select("fund_id", "nav_per_unit"), "fund_id", "left")
@@ -175,7 +175,7 @@ WITH f AS (
          CASE WHEN coalesce(u.units, 0) = 0 THEN 0.0 ELSE u.units * n.nav_per_unit END AS residual_value
   FROM ({STAGED_FUNDS_SQL}) f
   JOIN (SELECT fund_id, CAST(coalesce(sum(amount) FILTER (txn_type = 'capital_call'), 0) AS BIGINT) AS called,
-               CAST(coalesce(sum(amount) FILTER (txn_type = 'distribution'), 0) AS BIGINT) AS returned
+               CAST(coalesce(sum(amount) FILTER (txn_type IN ('distribution', 'redemption')), 0) AS BIGINT) AS returned
         FROM ({SIGNED_TRANSACTIONS_SQL}) GROUP BY fund_id) c ON c.fund_id = f.fund_id AND c.called > 0
   LEFT JOIN (SELECT fund_id, CAST(sum(units) AS BIGINT) AS units FROM ({UNIT_ENTRIES_SQL}) GROUP BY fund_id) u ON u.fund_id = f.fund_id
   LEFT JOIN ({LATEST_FUND_NAV_SQL}) n ON n.fund_id = f.fund_id),

@@ -22,6 +22,7 @@ from dimkit.operators.scd import (
     reduce_per_instant,
     replay_check_snapshots,
     replay_timestamp_snapshots,
+    snapshot_after,
     snapshot_check,
     snapshot_timestamp,
 )
@@ -161,7 +162,9 @@ class SnapshotRunner:
     Each ``run(run_ts)`` reads the last committed snapshot, applies one
     snapshot step and commits the result tagged with its run time. A run
     already committed is skipped, so re-running it changes nothing, and
-    ``run_all`` resumes after a stop from the last completed run.
+    ``run_all`` resumes after a stop from the last completed run. ``backfill``
+    applies all runs of an empty table in one pass, and ``after`` reads the table
+    as any completed run left it.
     """
 
     def __init__(self, spark: SparkSession, deduped: DataFrame, store: TableStore,
@@ -171,7 +174,19 @@ class SnapshotRunner:
         self.spark, self.deduped, self.store, self.table, self.strategy = spark, deduped, store, table, strategy
 
     def completed(self) -> list[datetime]:
-        return [datetime.fromisoformat(c["meta"]["run_ts"]) for c in self.store.commits(self.table)]
+        """The runs that the stored table includes, in order."""
+        return [datetime.fromisoformat(r) for c in self.store.commits(self.table) for r in c["meta"]["runs"]]
+
+    def backfill(self, runs: Sequence[datetime]) -> None:
+        """Apply ``runs`` to a table that does not exist yet, in one pass over the feed."""
+        rows = snapshot_history(self.deduped, runs, self.strategy)
+        self.store.write(self.table, rows, meta={"runs": [r.isoformat() for r in runs]})
+
+    def after(self, run_ts: datetime) -> DataFrame:
+        """The snapshot table as the completed run at ``run_ts`` left it."""
+        if run_ts not in self.completed():
+            raise ValueError(f"no completed run at {run_ts}")
+        return snapshot_after(self.store.read(self.table), run_ts, self.strategy)
 
     def run(self, run_ts: datetime) -> bool:
         """Apply one run; returns False when it was already committed."""
@@ -185,7 +200,7 @@ class SnapshotRunner:
         else:
             nxt = snapshot_timestamp(previous, source, KEY, "updated_at")
         cols = ["scd_id", KEY, "status", "updated_at", "valid_from", "valid_to"]
-        self.store.write(self.table, nxt.select(*cols), meta={"run_ts": run_ts.isoformat()})
+        self.store.write(self.table, nxt.select(*cols), meta={"runs": [run_ts.isoformat()]})
         return True
 
     def run_all(self, runs: Sequence[datetime]) -> DataFrame:
@@ -243,18 +258,18 @@ def _snapshot(spark: SparkSession, source_dir: str, strategy: str, target: str |
     runs = month_starts(FIRST_RUN, LAST_RUN)
     store = store_at(spark, target, "snapshots")
     table = "investor_status_snapshot" if strategy == "check" else "investor_status_snapshot_by_timestamp"
-    if store.exists(table):
-        return SnapshotRunner(spark, _deduped(spark, source_dir), store, table, strategy).run_all(runs)
-    last = runs[-1].isoformat()
-    store.write(table, snapshot_history(_deduped(spark, source_dir), runs, strategy), meta={"run_ts": last, "backfill": True})
-    return store.read(table)
+    runner = SnapshotRunner(spark, _deduped(spark, source_dir), store, table, strategy)
+    if not runner.completed():
+        runner.backfill(runs)
+    return runner.run_all(runs)
 
 
 def investor_status_snapshot(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Status snapshot (check strategy) after the monthly runs 2019-02 .. 2026-01.
 
-    The backfill is computed in one pass and committed as the state after the
-    last run, so ``SnapshotRunner`` can continue from it run by run.
+    The backfill is computed in one pass. ``SnapshotRunner`` over the same
+    ``target`` reads the table as each of the runs left it, and continues from
+    the last one run by run.
     """
     return _snapshot(spark, source_dir, "check", target)
 

@@ -22,3 +22,17 @@ def test_refresh_replaces_only_changed_months(spark, scratch, scale):
     again = monthly_fact.partitioned_fact_refresh(spark, path, scratch)
     assert again.where("changed").isEmpty()
     assert len(TableStore(spark, scratch).commits(monthly_fact.TABLE)) == len(commits)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_corrections_rewrite_only_months_with_a_match(spark, scratch, scale):
+    path = data_dir(scale)
+    changes = monthly_fact.cash_flow_type_corrections(spark, path, scratch)
+    assert_same(changes, duck(path), monthly_fact.CASH_FLOW_TYPE_CORRECTIONS_SQL)
+    commits = TableStore(spark, scratch).commits(monthly_fact.TABLE)
+    assert len(commits) == 2 and 0 < len(commits[-1]["meta"]["months"]) < 85
+    before, after = (spark.read.parquet(c["path"]) for c in commits)
+    fact = monthly_fact.stored_months(TableStore(spark, scratch), after.schema)
+    assert fact.count() == before.count() and fact.where("txn_type in ('Capital_Call', ' fee', 'DISTRIBUTION')").isEmpty()
+    assert monthly_fact.cash_flow_type_corrections(spark, path, scratch).isEmpty()
+    assert len(TableStore(spark, scratch).commits(monthly_fact.TABLE)) == 2

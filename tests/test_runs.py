@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimkit.plans import incremental, status
@@ -27,6 +28,12 @@ def test_snapshot_runner_equals_backfill_and_resumes(spark, scratch):
         assert not resumed.run(runs[3])
         table = resumed.run_all(runs)
         _same(table, status.snapshot_history(deduped, runs, strategy))
+        backfilled = status.SnapshotRunner(spark, deduped, TableStore(spark, f"{scratch}/{strategy}-at-once"), strategy=strategy)
+        backfilled.backfill(runs)
+        assert backfilled.completed() == resumed.completed() == runs
+        for version, r in enumerate(runs[:7:2]):
+            _same(backfilled.after(r), store.read(first.table, 2 * version + 1) if r < runs[4] else resumed.after(r))
+        assert not backfilled.run(runs[-1]) and backfilled.run(status.month_starts(status.FIRST_RUN, status.LAST_RUN)[10])
         assert table.where(F.col("valid_to").isNull()).groupBy("investor_id").count().where("count > 1").count() == 0
 
 
@@ -40,6 +47,14 @@ def test_incremental_runner_equals_backfill(spark, scratch):
     _same(target, want_target)
     _same(late, want_late)
     assert target.groupBy("transaction_id").count().where("count > 1").count() == 0
+    # Each run's state is readable after a backfill too, and equals a load that stopped there.
+    backfilled = incremental.HighWaterLoader(staged, TableStore(spark, f"{scratch}/at-once"))
+    backfilled.backfill(runs)
+    for at in (0, 5, 13):
+        _same(backfilled.after(runs[at]), incremental.replay_high_water_load(staged, runs[: at + 1])[0])
+        _same(backfilled.after(runs[at]), loader.after(runs[at]))
+    with pytest.raises(ValueError, match="no completed run"):
+        backfilled.after(incremental.LAST_RUN)
 
 
 def test_every_candidate_is_admitted_or_late(spark):
