@@ -3,8 +3,8 @@
 Window operators (first/latest row, change detection, validity intervals)
 are one shuffle on the key and one sort. ``latest_by_max`` does the same job
 as a partial aggregation, which shrinks a hot key before the shuffle. The
-``chunked_*`` helpers run window steps per (key, chunk) and stitch chunk
-borders, so no key is ever processed by a single task. Orders are lists of
+``chunked_*`` helpers cut keys with very many rows into slices and pass values
+over the slices' borders, so no such key is processed by a single task. Orders are lists of
 column names or ``Column`` sort expressions; names sort NULLs last.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.columns import col_
+from dimkit.operators.slices import DEFAULT_CHUNK_ROWS, cut_points, in_order, with_borders, with_slices
 
 Cols = Sequence[str | Column]
 
@@ -135,49 +136,22 @@ def rows_after_high_water(source: DataFrame, target: DataFrame, col: str, lookba
     return source.where(mark.isNull() | (F.col(col) > threshold))
 
 
-DEFAULT_CHUNK_ROWS = 250_000
-
-
-def _order_number(c: Column, dtype: str) -> Column:
-    if dtype == "date":
-        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long")
-    if dtype == "timestamp_ntz":
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
-    if dtype == "timestamp":
-        return F.unix_micros(c)
-    return c.cast("long")
-
-
 def adaptive_chunks(df: DataFrame, key: str, order: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Add ``_chunk``: 0 for ordinary keys, a time slice for hot ones.
-
-    A key with more than ``chunk_rows`` rows is a hot key: its span of
-    ``order`` is cut into equal slices expected to hold about ``chunk_rows``
-    rows each, so its windows spread over many tasks. The per-key statistics
-    (count, first and last ``order``) come from one partial aggregation; only
-    hot keys are kept, at most ``rows / chunk_rows`` of them, so the table is
-    bounded and broadcast. The chunk is a plain function of the data, the
-    same however often a plan evaluates it, and never decreases with
-    ``order`` within a key.
+    """Add ``_chunk``: 0 for ordinary keys, a slice of ``order`` for keys with more
+    than ``chunk_rows`` rows (see ``cut_points``).
+
+    The chunk never decreases with ``order`` within a key and is the same however
+    often a plan evaluates it.
     """
-    num = _order_number(F.col(order), df.schema[order].dataType.simpleString())
-    stats = (
-        df.groupBy(F.col(key).alias("_sk"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(num).alias("_lo"), F.max(num).alias("_hi"))
-        .where(F.col("_n") > chunk_rows)
-        .select(
-            "_sk",
-            "_lo",
-            F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_n") * chunk_rows)).alias("_w"),
-        )
-    )
-    joined = df.join(stats, F.col(key) == F.col("_sk"), "left")
-    chunk = F.when(F.col("_sk").isNotNull(), F.floor((num - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(0)).cast("long")
-    return joined.withColumn("_chunk", chunk).drop("_sk", "_lo", "_w")
+    return with_slices(df, cut_points(df, key, order, chunk_rows), key, order)
 
 
-def _with_chunk(df: DataFrame, key: str, order: str, chunk: Column | None, chunk_rows: int) -> DataFrame:
-    return adaptive_chunks(df, key, order, chunk_rows) if chunk is None else df.withColumn("_chunk", chunk)
+def _sliced(df: DataFrame, key: str, order: str, chunk: Column | None, chunk_rows: int) -> tuple[DataFrame, bool]:
+    """``df`` with ``_chunk``, and whether any key may have several."""
+    if chunk is not None:
+        return df.withColumn("_chunk", chunk), True
+    cuts = cut_points(df, key, order, chunk_rows)
+    return with_slices(df, cuts, key, order), cuts is not None
 
 
 def chunked_previous(df: DataFrame, key: str, order: str, value: str | Column, chunk: Column | None, out: str,
@@ -186,36 +160,33 @@ def chunked_previous(df: DataFrame, key: str, order: str, value: str | Column, c
     ``out`` without putting a whole key into one task.
 
     Rows are windowed per (key, chunk); the first row of a chunk takes the
-    last value of the key's previous non-empty chunk from a small summary
-    (one row per key and chunk). Equal to ``lag`` over the key's rows when
-    ``chunk`` is non-decreasing in ``order``; without ``chunk`` only hot keys
-    are cut, into time slices (``adaptive_chunks``).
+    last value of the key's previous non-empty chunk from a small table of
+    borders. Equal to ``lag`` over the key's rows when ``chunk`` is
+    non-decreasing in ``order``; without ``chunk`` only keys with more than
+    ``chunk_rows`` rows are cut.
     """
-    v = value if isinstance(value, Column) else F.col(value)
-    parted = _with_chunk(df, key, order, chunk, chunk_rows).withColumn("_val", v)
+    parted, cut = _sliced(df, key, order, chunk, chunk_rows)
+    held = F.struct((value if isinstance(value, Column) else F.col(value)).alias("v"))
     w = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last())
-    inner = parted.withColumn("_prev_in", F.lag("_val").over(w)).withColumn("_rn", F.row_number().over(w))
-    tails = inner.groupBy(key, "_chunk").agg(F.max_by(F.struct(F.col("_val").alias("v")), F.col(order)).alias("_tail"))
-    by_key = Window.partitionBy(key).orderBy("_chunk")
-    tails = tails.select(F.col(key).alias("_tk"), F.col("_chunk").alias("_tc"), F.lag("_tail").over(by_key).alias("_pc"))
-    joined = inner.join(tails, (inner[key] == tails["_tk"]) & (inner["_chunk"] == tails["_tc"]), "left")
-    prev = F.when(F.col("_rn") == 1, F.col("_pc.v")).otherwise(F.col("_prev_in"))
-    first = (F.col("_rn") == 1) & F.col("_pc").isNull()
-    return joined.withColumn(out, prev).withColumn(f"{out}_exists", ~first).drop(
-        "_chunk", "_val", "_prev_in", "_rn", "_tk", "_tc", "_pc"
-    )
+    found = parted.withColumn("_before", F.lag(held).over(w))
+    if cut:
+        last = parted.groupBy(key, "_chunk").agg(F.max_by(held, in_order(order)).alias("_last"))
+        borders = last.select(key, "_chunk", F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk")).alias("_carried"))
+        found = with_borders(found, borders, key).withColumn("_before", F.coalesce("_before", "_carried")).drop("_carried")
+    return found.withColumn(out, F.col("_before.v")).withColumn(f"{out}_exists", F.col("_before").isNotNull()).drop("_chunk", "_before")
 
 
 def chunked_running_max(df: DataFrame, key: str, order: str, value: str, chunk: Column | None, out: str,
                         chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The greatest ``value`` over the strictly earlier rows of the key (by
     ``order``, which must be unique within a key), computed per (key, chunk)
-    and stitched with a running maximum over per-chunk maxima."""
-    parted = _with_chunk(df, key, order, chunk, chunk_rows)
-    w = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    inner = parted.withColumn("_max_in", F.max(value).over(w))
-    maxima = inner.groupBy(key, "_chunk").agg(F.max(value).alias("_cmax"))
-    by_key = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    maxima = maxima.select(F.col(key).alias("_mk"), F.col("_chunk").alias("_mc"), F.max("_cmax").over(by_key).alias("_before"))
-    joined = inner.join(maxima, (inner[key] == maxima["_mk"]) & (inner["_chunk"] == maxima["_mc"]), "left")
-    return joined.withColumn(out, F.greatest(F.col("_max_in"), F.col("_before"))).drop("_chunk", "_max_in", "_mk", "_mc", "_before")
+    and raised to the maximum of the key's earlier chunks."""
+    parted, cut = _sliced(df, key, order, chunk, chunk_rows)
+    earlier = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    found = parted.withColumn(out, F.max(value).over(earlier))
+    if cut:
+        highest = parted.groupBy(key, "_chunk").agg(F.max(value).alias("_highest"))
+        before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        borders = highest.select(key, "_chunk", F.max("_highest").over(before).alias("_carried"))
+        found = with_borders(found, borders, key).withColumn(out, F.greatest(out, "_carried")).drop("_carried")
+    return found.drop("_chunk")

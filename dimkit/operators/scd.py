@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.columns import OPEN_END, ntz, version_key
-from dimkit.operators.rows import DEFAULT_CHUNK_ROWS, adaptive_chunks, drop_unchanged, latest_by_max
+from dimkit.operators.rows import drop_unchanged, latest_by_max
+from dimkit.operators.slices import DEFAULT_CHUNK_ROWS, cut_points, in_order, stored, with_borders, with_slices
 
 
 def reduce_per_instant(feed: DataFrame, key: str, instant: str, arrival: str) -> DataFrame:
@@ -448,55 +449,60 @@ def chunked_versions(
 
     ``rows`` holds one row per key and ``order``; with ``arrival`` it may hold
     several, and the one that arrived last is kept, in the same window
-    partitioning (every row of one key and instant falls in one chunk), so
-    the reduction costs no extra shuffle.
-
-    Each key's rows are cut into chunks and the windows run per (key,
-    chunk), so a key holding a third of all rows is spread over many tasks.
-    By default only hot keys (more than ``chunk_rows`` rows) are cut, into
-    time slices of about ``chunk_rows`` rows (``adaptive_chunks``); ``chunk``
-    may instead give any column that never decreases with ``order`` within a
-    key (for example its month). Chunk borders
-    are stitched with two small summaries (one row per key and chunk): the
-    last tracked values of the previous chunk, for the change test of a
-    chunk's first row, and the first version start of the next chunk, for
-    closing a chunk's last version. The result equals the single-window
-    versioning: a row opens a version when it is the key's first or a tracked
-    value differs null-safely from the previous row's.
+    partitioning, so the reduction costs no extra shuffle.
+
+    Whole rows are exchanged once and sorted once. Keys with more than
+    ``chunk_rows`` rows are cut into slices (``cut_points``), or all keys by
+    ``chunk``, any column that never decreases with ``order`` within a key. Two
+    values then cross the slices' borders, both aggregated before the exchange:
+    the tracked values that the slice before ended with, for the change test of a
+    slice's first row, and the start of the next version in a later slice, for
+    closing a slice's last version. That start is the earliest row that differs
+    from what its slice began with. The result equals one window per key: a row
+    opens a version when it is the key's first or a tracked value differs
+    null-safely from the previous row's.
     """
-    cur = F.struct(*[F.col(c) for c in tracked])
-    parted = adaptive_chunks(rows, key, order, chunk_rows) if chunk is None else rows.withColumn("_chunk", chunk)
+    held = F.struct(F.struct(*[F.col(c) for c in tracked]).alias("v"))
+    cuts = None if chunk is not None else cut_points(rows, key, order, chunk_rows)
+    parted = rows.withColumn("_chunk", chunk) if chunk is not None else with_slices(rows, cuts, key, order)
+    by = Window.partitionBy(key, "_chunk") if chunk is not None or cuts is not None else Window.partitionBy(key)
+    in_time = by.orderBy(F.col(order).asc_nulls_last())
+    kept = parted
     if arrival is not None:
-        by_arrival = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last(), F.col(arrival).desc_nulls_last())
-        parted = (
-            parted.withColumn("_pi", F.lag(F.struct(F.col(order).alias("i"))).over(by_arrival))
-            .where(F.col("_pi").isNull() | ~F.col("_pi.i").eqNullSafe(F.col(order)))
-            .drop("_pi", arrival)
+        by_arrival = by.orderBy(F.col(order).asc_nulls_last(), F.col(arrival).desc_nulls_last())
+        kept = (
+            parted.withColumn("_instant", F.lag(F.struct(F.col(order).alias("i"))).over(by_arrival))
+            .where(F.col("_instant").isNull() | ~F.col("_instant.i").eqNullSafe(F.col(order)))
+            .drop("_instant")
         )
-        rows = rows.drop(arrival)
-    parted = parted.withColumn("_cur", cur)
-    w = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last())
-    flagged = parted.withColumn("_prev_in", F.lag("_cur").over(w)).withColumn("_rn", F.row_number().over(w))
-    # Last tracked values of every chunk, carried to the chunk after it.
-    tails = flagged.groupBy(key, "_chunk").agg(F.max_by("_cur", F.col(order)).alias("_tail"))
-    by_key = Window.partitionBy(key).orderBy("_chunk")
-    tails = tails.select(F.col(key).alias("_tk"), F.col("_chunk").alias("_tc"), F.lag("_tail").over(by_key).alias("_prev_chunk"))
-    joined = flagged.join(tails, (flagged[key] == tails["_tk"]) & (flagged["_chunk"] == tails["_tc"]), "left")
-    prev = F.when(F.col("_rn") == 1, F.col("_prev_chunk")).otherwise(F.col("_prev_in"))
-    versions = joined.where(prev.isNull() | ~prev.eqNullSafe(F.col("_cur"))).drop(
-        "_prev_in", "_rn", "_tk", "_tc", "_prev_chunk", "_cur"
-    )
-    # First version start of every chunk, carried back to the chunk before it.
-    heads = versions.groupBy(key, "_chunk").agg(F.min(order).alias("_head"))
-    heads = heads.select(F.col(key).alias("_hk"), F.col("_chunk").alias("_hc"), F.lead("_head").over(by_key).alias("_next_chunk"))
-    w2 = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_last())
-    closed = versions.withColumn("_next_in", F.lead(order).over(w2))
-    out = closed.join(heads, (closed[key] == heads["_hk"]) & (closed["_chunk"] == heads["_hc"]), "left")
-    nxt = F.coalesce(F.col("_next_in"), F.col("_next_chunk"))
-    end = F.coalesce(nxt, open_end) if open_end is not None else nxt
-    return out.select(
-        *[F.col(c) for c in rows.columns if c != order],
+    flagged = kept.withColumn("_before", F.lag(held).over(in_time))
+    following = F.lead(order).over(in_time)
+    if chunk is not None or cuts is not None:
+        sliced = parted if cuts is None else parted.where("_chunk > 0")
+        flagged = with_borders(flagged, _version_borders(sliced, key, order, held, arrival), key)
+        flagged = flagged.withColumn("_before", F.coalesce("_before", "_carried"))
+        following = F.coalesce(following, F.col("_following"))
+    versions = flagged.where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(held)).withColumn("_next", following)
+    return versions.select(
+        *[F.col(c) for c in rows.columns if c not in (order, arrival)],
         F.col(order).alias(valid_from),
-        end.alias(valid_to),
-        nxt.isNull().alias(is_current),
+        (F.coalesce("_next", open_end) if open_end is not None else F.col("_next")).alias(valid_to),
+        F.col("_next").isNull().alias(is_current),
     )
+
+
+def _version_borders(sliced: DataFrame, key: str, order: str, held: Column, arrival: str | None) -> DataFrame:
+    """Per key and slice: the values that the slice before ended with (``_carried``)
+    and the first version start after the slice (``_following``)."""
+    values = sliced.select(key, "_chunk", order, held.alias("_held"), *([arrival] if arrival else []))
+    if arrival is not None:
+        values = values.groupBy(key, "_chunk", order).agg(F.max_by("_held", F.struct(arrival)).alias("_held"))
+    by_slice = Window.partitionBy(key).orderBy("_chunk")
+    last = values.groupBy(key, "_chunk").agg(F.max_by("_held", in_order(order)).alias("_last"))
+    carried = stored(last.select(F.col(key).alias("_k"), F.col("_chunk").alias("_c"), F.lag("_last").over(by_slice).alias("_carried")), "carried")
+    begun = values.join(carried, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_chunk") == F.col("_c")))
+    changed = F.col("_carried").isNull() | ~F.col("_carried").eqNullSafe(F.col("_held"))
+    # Struct values cannot be grouped cheaply; any row of a slice carries the same one.
+    starts = begun.groupBy(key, "_chunk").agg(F.first("_carried").alias("_carried"), F.min(F.when(changed, F.col(order))).alias("_start"))
+    later = by_slice.rowsBetween(1, Window.unboundedFollowing)
+    return starts.select(key, "_chunk", "_carried", F.min("_start").over(later).alias("_following"))

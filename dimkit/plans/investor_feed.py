@@ -28,6 +28,7 @@ from dimkit.operators.scd import (
     scd4_history,
     scd6,
 )
+from dimkit.operators.slices import latest_versions
 from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, Warehouse, store_table
 from dimkit.sources.raw import read_source
 from dimkit.sources.store import TableStore, store_at
@@ -102,22 +103,12 @@ def feed_out_of_order_rows_df(feed: DataFrame) -> DataFrame:
 
 
 def version_keys_for_transactions(current_txns: DataFrame, history: DataFrame) -> DataFrame:
-    """Point-in-time lookup of the version in force on each transaction's date.
-
-    An equi-join on the investor with a range condition on the dates; adaptive
-    execution splits a hot investor's partition across tasks.
-    """
-    h = history.select(
-        F.col(KEY).alias("_hk"), "valid_from", "valid_to", VERSION_KEY, "state", "accreditation"
-    )
-    cond = (
-        (current_txns[KEY] == h["_hk"])
-        & (h["valid_from"] <= current_txns["txn_date"])
-        & (current_txns["txn_date"] < h["valid_to"])
-    )
-    return current_txns.select("transaction_id", KEY, "txn_date").join(h, cond, "left").select(
-        "transaction_id", KEY, "txn_date", VERSION_KEY, "state", "accreditation"
-    )
+    """Point-in-time lookup of the version in force on each transaction's date."""
+    found = [VERSION_KEY, "state", "accreditation"]
+    looked_up = latest_versions(current_txns.select("transaction_id", KEY, "txn_date"), KEY, "txn_date",
+                                history, "valid_from", [*found, "valid_to"])
+    in_force = F.col("txn_date") < F.col("valid_to")
+    return looked_up.select("transaction_id", KEY, "txn_date", *[F.when(in_force, F.col(c)).alias(c) for c in found])
 
 
 # --- jobs -------------------------------------------------------------------

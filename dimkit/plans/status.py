@@ -26,6 +26,7 @@ from dimkit.operators.scd import (
     snapshot_check,
     snapshot_timestamp,
 )
+from dimkit.operators.slices import latest_versions
 from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, DEDUPED_STATUS_SQL, Warehouse, dedupe_status_df
 from dimkit.sources.store import TableStore, store_at
 
@@ -128,23 +129,13 @@ def status_durations_df(history: DataFrame, end_at: datetime = DURATION_END) ->
 
 
 def status_at_transaction_df(current_txns: DataFrame, history: DataFrame) -> DataFrame:
-    """The status in force at the end of each transaction's date.
-
-    Versions are contiguous, so the latest version starting before the
-    midnight that ends the day is the one with ``valid_from < end`` and
-    ``valid_to`` open or at or after ``end``: an equi-join on the investor with
-    a range condition, matching at most one version.
-    """
+    """The status in force at the end of each transaction's date: that of the latest
+    version that starts before the midnight that ends the day."""
     tx = current_txns.where(F.col(KEY).isNotNull() & F.col("txn_date").isNotNull()).select(
         "transaction_id", KEY, "txn_date", F.date_add("txn_date", 1).cast("timestamp_ntz").alias("_end")
     )
-    h = history.select(F.col(KEY).alias("_hk"), "valid_from", "valid_to", F.col("status").alias("status_at_txn"))
-    cond = (
-        (tx[KEY] == h["_hk"])
-        & (h["valid_from"] < tx["_end"])
-        & (h["valid_to"].isNull() | (h["valid_to"] >= tx["_end"]))
-    )
-    return tx.join(h, cond, "left").select("transaction_id", KEY, "txn_date", "status_at_txn")
+    versions = history.select(KEY, "valid_from", F.col("status").alias("status_at_txn"))
+    return latest_versions(tx, KEY, "_end", versions, "valid_from", ["status_at_txn"], same_instant=False).drop("_end")
 
 
 def source_at(deduped: DataFrame, run_ts: datetime) -> DataFrame:
