@@ -103,6 +103,41 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, measures: dict[str, s
     )
 
 
+def failure_counts(df: DataFrame, failing: dict[str, Column]) -> DataFrame:
+    """Rows ``(check_name, failures)``: how many rows meet each condition of ``failing``, from one scan."""
+    counted = df.agg(*[F.count_if(c).alias(f"_f{i}") for i, c in enumerate(failing.values())])
+    return counted.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(f"_f{i}").alias("failures")) for i, name in enumerate(failing)])))
+
+
+def key_profile(df: DataFrame, keys: Sequence[str], failing: dict[str, Column] | None = None) -> DataFrame:
+    """Counts for the unique, not-null and grain checks of all ``keys``, from one scan of ``df``.
+
+    Rows ``(check_name, failures)``: per key ``unique:<key>`` (non-NULL values on
+    more than one row), ``not_null:<key>`` (rows) and ``grain:<key>`` (values, NULL
+    included, on more than one row); and per entry of ``failing`` the rows where its
+    condition holds. The keys are the grouping sets of one aggregation, which shrinks
+    repeated values before the shuffle.
+    """
+    failing = failing or {}
+    extra = [F.count_if(c).alias(f"_f{i}") for i, c in enumerate(failing.values())]
+    sets = df.groupingSets([[F.col(k)] for k in keys], *[F.col(k) for k in keys]).agg(
+        F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_n"), *extra)
+    counts: dict[str, Column] = {}
+    # A set's id has one bit per key, the first key highest; the bit of the set's own key is 0.
+    ids = [(1 << len(keys)) - 1 - (1 << (len(keys) - 1 - i)) for i in range(len(keys))]
+    for key, set_id in zip(keys, ids):
+        own, repeated = F.col("_set") == set_id, F.col("_n") > 1
+        counts[f"unique:{key}"] = F.count_if(own & repeated & F.col(key).isNotNull())
+        counts[f"not_null:{key}"] = F.sum(F.when(own & F.col(key).isNull(), F.col("_n")))
+        counts[f"grain:{key}"] = F.count_if(own & repeated)
+    for i, name in enumerate(failing):
+        counts[name] = F.sum(F.when(F.col("_set") == ids[0], F.col(f"_f{i}")))
+    totals = sets.agg(*[F.coalesce(c, F.lit(0)).alias(f"_t{i}") for i, c in enumerate(counts.values())])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(f"_t{i}").alias("failures")) for i, name in enumerate(counts)])))
+
+
 @dataclass(frozen=True)
 class Check:
     """One named check and its failures, one row per failing row or value."""

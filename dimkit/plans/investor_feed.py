@@ -59,11 +59,9 @@ def reduced_feed(feed: DataFrame) -> DataFrame:
 def type2_history(feed: DataFrame, skew_safe: bool = True) -> DataFrame:
     """Type 2 history of the feed.
 
-    By default each investor's rows are versioned in balanced range chunks
-    stitched at their borders (``chunked_versions``), so an investor with a
-    large share of the feed is spread over many tasks; ``skew_safe=False``
-    uses one window per investor (one shuffle and one sort), which is
-    cheaper when no investor dominates.
+    By default an investor with very many rows is cut into slices
+    (``chunked_versions``), which takes one count of the feed's keys beforehand;
+    ``skew_safe=False`` skips that count and uses one window per investor.
     """
     if skew_safe:
         rows = feed.select(KEY, *ATTRS, ORDER, ARRIVAL)

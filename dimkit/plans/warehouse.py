@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.columns import (
@@ -26,9 +26,10 @@ from dimkit.functions.columns import (
     whole_amount,
 )
 from dimkit.operators.quality import (
+    failure_counts,
     grain_violations,
+    key_profile,
     relationship_violations,
-    unique_violations,
 )
 from dimkit.operators.rows import latest_by_max
 from dimkit.operators.star import calendar, date_bounds, lookup_key
@@ -277,31 +278,31 @@ GRAIN_CHECKS = (("fct_cash_flow", ("transaction_id",)),)
 def run_checks(rel: dict[str, DataFrame]) -> DataFrame:
     """The warehouse's 33 checks over the given relations, one row per check.
 
-    NOT NULL and accepted-values counts are fused into one aggregation per
-    relation; unique, relationship and grain checks each aggregate or anti-join
-    once. All parts are unioned into one plan.
+    Unique, not-null, accepted-values and grain checks of a relation share one
+    scan of it; each relationship check is an anti-join. All parts are unioned
+    into one plan.
     """
-    parts: list[DataFrame] = []
-    fused: dict[str, list] = {}
+    wanted = {f"unique:{r}.{c}" for r, c in UNIQUE_CHECKS} | {f"not_null:{r}.{c}" for r, c in NOT_NULL_CHECKS}
+    wanted |= {f"grain:{r}.{c}" for r, (c,) in GRAIN_CHECKS}
+    keys: dict[str, list[str]] = {}
+    for r, c in UNIQUE_CHECKS:
+        keys.setdefault(r, []).append(c)
+    failing: dict[str, dict[str, Column]] = {}
     for r, c in NOT_NULL_CHECKS:
-        fused.setdefault(r, []).append((f"not_null:{r}.{c}", F.count_if(F.col(c).isNull())))
+        if c not in keys.get(r, []):
+            failing.setdefault(r, {})[f"not_null:{c}"] = F.col(c).isNull()
     for r, c, values in ACCEPTED_VALUES_CHECKS:
-        fused.setdefault(r, []).append(
-            (f"accepted_values:{r}.{c}", F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*values)))
-        )
-    for r, items in fused.items():
-        counted = rel[r].agg(*[agg.alias(f"_c{i}") for i, (_, agg) in enumerate(items)])
-        pairs = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(f"_c{i}").alias("failures")) for i, (name, _) in enumerate(items)])
-        parts.append(counted.select(F.inline(pairs)))
-    for r, c in UNIQUE_CHECKS:
-        parts.append(_count(unique_violations(rel[r], c), f"unique:{r}.{c}"))
+        failing.setdefault(r, {})[f"accepted_values:{c}"] = F.col(c).isNotNull() & ~F.col(c).isin(*values)
+        wanted.add(f"accepted_values:{r}.{c}")
+    parts: list[DataFrame] = []
+    for r in dict.fromkeys([*keys, *failing]):
+        counted = key_profile(rel[r], keys[r], failing.get(r)) if r in keys else failure_counts(rel[r], failing[r])
+        kind, column = F.substring_index("check_name", ":", 1), F.substring_index("check_name", ":", -1)
+        named = counted.select(F.concat(kind, F.lit(f":{r}."), column).alias("check_name"), "failures")
+        parts.append(named.where(F.col("check_name").isin(*sorted(wanted))))
     for r, c, p, f in RELATIONSHIP_CHECKS:
         parts.append(_count(relationship_violations(rel[r], c, rel[p], f), f"relationships:{r}.{c}"))
-    for r, cols in GRAIN_CHECKS:
-        parts.append(_count(grain_violations(rel[r], list(cols)), f"grain:{r}.{'.'.join(cols)}"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = reduce(DataFrame.unionByName, parts)
     return out.select("check_name", F.col("failures").cast("bigint"), (F.col("failures") == 0).alias("passed"))
 
 
@@ -432,9 +433,14 @@ def seed_csv_load(spark: SparkSession, source_dir: str, target: str | None = Non
     return load_seeds(spark, csv_dir, store_at(spark, target, "raw"))
 
 
-def warehouse_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the 33 checks on freshly computed relations."""
-    return run_checks(Warehouse(spark, source_dir).relations())
+def warehouse_tests(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Run the 33 checks on the staged relations and the stored marts.
+
+    Marts that ``target`` already holds are checked as they are; the others are
+    built and stored once, so no check computes the fact again.
+    """
+    wh = Warehouse(spark, source_dir)
+    return run_checks(wh.relations() | stored_cash_flow_star(spark, source_dir, target))
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, target: str, fresh: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -496,7 +502,7 @@ def ingest(spark: SparkSession, source_dir: str, target: str, fresh: bool = Fals
     anything is written) and replaces its raw table whole. Returns one row per
     source with rows landed and columns declared.
     """
-    frames = {name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS}
+    frames = {name: read_source(spark, source_dir, name, every_part=True) for name in SOURCE_SCHEMAS}
     store = TableStore(spark, target, fresh=fresh)
     summary = None
     for name, df in frames.items():

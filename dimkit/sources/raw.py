@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DateType,
@@ -103,22 +105,31 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
         )
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, what: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType, what: str | None = None,
+               every_part: bool = False) -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking the file's own schema.
 
     The check reads Parquet footers only; the data read then uses the declared
-    schema, so column pruning and filter pushdown still reach the scan.
+    schema, so column pruning and filter pushdown still reach the scan. By default
+    one part file stands for all. With ``every_part`` tasks read the footers of all
+    part files, and a single one with another type or a further column fails the
+    read. A part that merely lacks a column reads as NULL there.
     """
-    found = spark.read.parquet(path).schema
+    try:
+        found = spark.read.option("mergeSchema", every_part).parquet(path).schema
+    except (PySparkException, Py4JError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{what or path}: the part files differ in a column's type") from error
     check_schema(found, schema, what or path)
     return spark.read.schema(schema).parquet(path)
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, source_dir: str, name: str, every_part: bool = False) -> DataFrame:
     """Read one raw source of the warehouse with its declared schema."""
     if name not in SOURCE_SCHEMAS:
         raise KeyError(f"unknown source {name!r}; known: {', '.join(SOURCES)}")
-    return read_table(spark, source_path(source_dir, name), SOURCE_SCHEMAS[name], name)
+    return read_table(spark, source_path(source_dir, name), SOURCE_SCHEMAS[name], name, every_part)
 
 
 class RawSources:

@@ -21,6 +21,34 @@ def test_schema_mismatch_fails_before_loading(spark, scratch):
         read_table(spark, path, SOURCE_SCHEMAS["funds"], "funds")
 
 
+@pytest.mark.parametrize("odd_part", ["CAST(fund_id AS string) AS fund_id, fund_name", "fund_id, fund_name, 1 AS more"])
+def test_one_deviating_part_file_fails_the_load(spark, scratch, odd_part):
+    path, schema = f"{scratch}/parts", "fund_id bigint, fund_name string"
+    good = spark.createDataFrame([(1, "x"), (2, "y")], schema)
+    good.repartition(4).write.parquet(path)
+    declared = good.schema
+    assert read_table(spark, path, declared, every_part=True).count() == 2
+    good.limit(1).selectExpr(*odd_part.split(", ")).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, path, declared, every_part=True)
+
+
+def test_key_profile_counts_like_the_single_checks(spark):
+    from dimkit.operators.quality import grain_violations, key_profile, not_null_violations, unique_violations
+
+    rows = [(1, "a", 5), (1, None, None), (None, None, 5), (None, "b", 7), (2, "b", None), (2, "b", 1), (3, "c", 1)]
+    df = spark.createDataFrame(rows, "x bigint, y string, z int")
+    for some in (df, df.where("false")):
+        got = {r.check_name: r.failures for r in key_profile(some, ["x", "y"], {"odd z": F.col("z") > 4}).collect()}
+        want = {"odd z": some.where("z > 4").count()}
+        for k in ("x", "y"):
+            want |= {f"unique:{k}": unique_violations(some, k).count(), f"not_null:{k}": not_null_violations(some, k).count(),
+                     f"grain:{k}": grain_violations(some, [k]).count()}
+        assert got == want
+    plan = key_profile(df, ["x", "y"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan") == 1
+
+
 def test_store_versions_and_appends(spark, scratch):
     store = TableStore(spark, scratch)
     store.write("t", spark.range(3))
