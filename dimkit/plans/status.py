@@ -108,8 +108,7 @@ def status_counts_at_month_starts(history: DataFrame, runs: Sequence[datetime])
 
 def status_transition_matrix_df(history: DataFrame) -> DataFrame:
     """Transitions between consecutive versions; the previous version is found
-    per balanced range chunk and stitched across chunks, so a hot investor is
-    spread over many tasks."""
+    slice by slice for an investor with very many rows (``chunked_previous``)."""
     pairs = chunked_previous(history.select(KEY, "valid_from", "status"), KEY, "valid_from", "status", None, "from_status")
     return (
         pairs.where(F.col("from_status_exists"))
@@ -222,10 +221,9 @@ def _deduped(spark: SparkSession, source_dir: str) -> DataFrame:
 def history_from_feed(staged: DataFrame, skew_safe: bool = True) -> DataFrame:
     """Status history straight from the staged feed.
 
-    By default the feed is de-duplicated by a partial aggregation and each
-    investor's rows are versioned in balanced range chunks stitched at their
-    borders (``chunked_versions``), so an investor with a large share of the feed is
-    spread over many tasks. ``skew_safe=False`` hash-partitions by investor
+    By default the feed is de-duplicated by a partial aggregation, and an investor
+    with very many rows is cut into slices (``chunked_versions``) that spread over
+    many tasks. ``skew_safe=False`` hash-partitions by investor
     once and runs every step in that one partitioning (one shuffle).
     """
     if not skew_safe:
