@@ -30,6 +30,7 @@ from dimkit.operators.scd import (
 )
 from dimkit.operators.slices import latest_versions
 from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, Warehouse, store_table
+from dimkit.sources.buckets import BucketedTable
 from dimkit.sources.raw import read_source
 from dimkit.sources.store import TableStore, store_at
 
@@ -115,6 +116,11 @@ def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "investor_feed")
 
 
+def type2_table(store: TableStore) -> BucketedTable:
+    """The stored Type 2 history, in buckets of investors."""
+    return BucketedTable(store, "dim_investor_type2", KEY)
+
+
 def scd_type0_dimension(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     dim = scd0(reduced_feed(_feed(spark, source_dir)), KEY, ORDER, TRACKED, carried=["full_name"])
     return store_table(spark, "dim_investor_type0", dim, target, "scd")
@@ -126,7 +132,9 @@ def scd_type1_dimension(spark: SparkSession, source_dir: str, target: str | None
 
 
 def scd_type2_dimension(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    return store_table(spark, "dim_investor_type2", type2_history(_feed(spark, source_dir)), target, "scd")
+    table = type2_table(store_at(spark, target, "scd"))
+    table.write(type2_history(_feed(spark, source_dir)))
+    return table.read()
 
 
 def scd_type2_current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,19 +149,18 @@ def scd_type2_as_of(spark: SparkSession, source_dir: str, at: date = DEFAULT_AS_
     )
 
 
-def merge_into_history(spark: SparkSession, store: TableStore, batch_feed: DataFrame,
-                       history_table: str = "dim_investor_type2", meta: dict | None = None) -> DataFrame:
+def merge_into_history(table: BucketedTable, batch_feed: DataFrame, meta: dict | None = None) -> DataFrame:
     """Merge a raw feed batch into the stored history; returns the merged table.
 
-    The merged history is committed as a new version (the input version is
-    never overwritten) and the late rows as a side table ``<history>_late``.
-    Merging the same batch again commits an identical history.
+    Only the buckets that hold an investor of the batch are read and written again,
+    in new files, so a stopped merge changes nothing. Late rows go to the side table
+    ``<history>_late``. Merging the same batch again leaves the history as it is.
     """
-    history = store.read(history_table)
-    merged, late = merge_batch(history, batch_feed)
-    store.write(f"{history_table}_late", late)
-    store.write(history_table, merged, meta=meta)
-    return store.read(history_table)
+    touched = table.touched(batch_feed)
+    merged, late = merge_batch(table.read(touched), batch_feed)
+    table.store.write(f"{table.name}_late", late)
+    table.write(merged, touched, meta)
+    return table.read()
 
 
 def scd_type2_incremental_merge(
@@ -171,13 +178,13 @@ def scd_type2_incremental_merge(
     history nor the table of late rows.
     """
     feed = _feed(spark, source_dir)
-    store = store_at(spark, target, "scd")
-    if not store.exists("dim_investor_type2"):
-        store.write("dim_investor_type2", type2_history(received_before(feed, cutoff)))
+    table = type2_table(store_at(spark, target, "scd"))
+    if not table.exists():
+        table.write(type2_history(received_before(feed, cutoff)))
     batch = f"{cutoff.isoformat()}/{batch_end.isoformat()}"
-    if any(c["meta"].get("batch") == batch for c in store.commits("dim_investor_type2")):
-        return store.read("dim_investor_type2")
-    return merge_into_history(spark, store, feed_batch(feed, cutoff, batch_end), meta={"batch": batch})
+    if any(c["meta"].get("batch") == batch for c in table.store.commits(table.name)):
+        return table.read()
+    return merge_into_history(table, feed_batch(feed, cutoff, batch_end), meta={"batch": batch})
 
 
 def feed_change_detection(

@@ -137,6 +137,26 @@ def status_at_transaction_df(current_txns: DataFrame, history: DataFrame) -> Dat
     return latest_versions(tx, KEY, "_end", versions, "valid_from", ["status_at_txn"], same_instant=False).drop("_end")
 
 
+def unaccredited_commitments_df(current_txns: DataFrame, history: DataFrame) -> DataFrame:
+    """Commitments that investors made while they were not accredited, per such period.
+
+    A period is a longest run of versions whose status is not exactly Accredited. The
+    periods are themselves a Type 2 history, of the one yes-or-no value, so a
+    subscription finds its period by the same lookup as its status.
+    """
+    unaccredited = (~F.col("status").eqNullSafe("Accredited")).alias("_unaccredited")
+    periods = chunked_versions(history.select(KEY, F.col("valid_from").alias("_at"), unaccredited), KEY, "_at", ["_unaccredited"])
+    periods = periods.withColumn("unaccredited_from", F.col("valid_from")).withColumnRenamed("valid_to", "accredited_at")
+    made = current_txns.where((F.col("txn_type") == "subscription") & F.col(KEY).isNotNull() & F.col("txn_date").isNotNull())
+    made = made.select(KEY, "fund_id", "txn_date", "amount", F.date_add("txn_date", 1).cast("timestamp_ntz").alias("_end"))
+    found = ["_unaccredited", "unaccredited_from", "accredited_at"]
+    placed = latest_versions(made, KEY, "_end", periods, "valid_from", found, same_instant=False).where("_unaccredited")
+    return placed.groupBy(KEY, "unaccredited_from", "accredited_at").agg(
+        F.count(F.lit(1)).alias("commitments"), F.coalesce(F.sum("amount"), F.lit(0)).alias("committed"),
+        F.count_distinct("fund_id").alias("funds"), F.min("txn_date").alias("first_committed_on"),
+    )
+
+
 def source_at(deduped: DataFrame, run_ts: datetime) -> DataFrame:
     """The snapshot's source at ``run_ts``: per investor, the latest
     de-duplicated row strictly before it (by ``updated_at``, then ``update_id``)."""
@@ -289,6 +309,10 @@ def cash_flow_status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_at_transaction_df(wh.current_transactions, history_from_feed(wh.stage_status_updates))
 
 
+def unaccredited_commitments(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return unaccredited_commitments_df(wh.current_transactions, history_from_feed(wh.stage_status_updates))
+
 
 # --- reference SQL (DuckDB dialect, over views named after the sources) -----
 
@@ -385,3 +409,23 @@ SELECT investor_id, status, updated_at, scd_id FROM ({STATUS_SNAPSHOT_SQL})
 WHERE valid_from <= TIMESTAMP '2023-09-01 00:00:00'
   AND (valid_to IS NULL OR TIMESTAMP '2023-09-01 00:00:00' < valid_to)
 """
+
+UNACCREDITED_COMMITMENTS_SQL = f"""
+WITH h AS (SELECT *, status IS NOT DISTINCT FROM 'Accredited' AS ok FROM ({STATUS_HISTORY_SQL})),
+-- Versions of one period have the same number of accredited versions before them.
+n AS (SELECT *, count(*) FILTER (WHERE ok) OVER (PARTITION BY investor_id ORDER BY valid_from) AS period FROM h),
+t AS (
+  SELECT c.*, n.period, n.ok, row_number() OVER (PARTITION BY transaction_id ORDER BY n.valid_from DESC) AS rn
+  FROM ({CURRENT_TRANSACTIONS_SQL}) c
+  JOIN n ON c.investor_id = n.investor_id AND n.valid_from < CAST(c.txn_date + INTERVAL 1 DAY AS TIMESTAMP)
+  WHERE c.txn_type = 'subscription'
+),
+p AS (
+  SELECT investor_id, period, min(valid_from) AS unaccredited_from, arg_max(struct_pack(v := valid_to), valid_from).v AS accredited_at
+  FROM n WHERE NOT ok GROUP BY investor_id, period
+)
+SELECT t.investor_id, unaccredited_from, accredited_at, count(*) AS commitments, CAST(coalesce(sum(amount), 0) AS BIGINT) AS committed,
+       count(DISTINCT fund_id) AS funds, min(txn_date) AS first_committed_on
+FROM t JOIN p ON t.investor_id = p.investor_id AND t.period = p.period WHERE rn = 1 AND NOT ok
+GROUP BY t.investor_id, unaccredited_from, accredited_at
+"""

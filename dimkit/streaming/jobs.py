@@ -6,18 +6,17 @@ Results are exact whatever the micro-batch split: late rows are placed by
 their event time, repeats change nothing, and a restart resumes from the
 checkpoint without loss or double counting.
 
-Storage pattern: state that is keyed (per transaction, per investor) is an
-append-only log of replacement rows tagged with the micro-batch id; readers
-take the newest rows per key, and every ``compact_every`` batches the log is
-rewritten as one compact version. Each micro-batch therefore writes only what
-it touched instead of rewriting the whole table.
+Storage pattern: a history is a table bucketed by entity, of which a micro-batch
+renews only the buckets it touches. State per transaction is an append-only log of
+replacement rows tagged with the micro-batch id; readers take the newest rows per
+key, and every ``compact_every`` batches the log is rewritten as one compact version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.columns import date_key, month_start, natural_key_hash
@@ -32,6 +31,7 @@ from dimkit.plans.warehouse import (
     stage_status_df,
     stage_transactions_df,
 )
+from dimkit.sources.buckets import BucketedTable
 from dimkit.sources.raw import read_source
 from dimkit.sources.store import TableStore, fresh_location
 from dimkit.streaming.runner import (
@@ -111,55 +111,42 @@ class CashFlowFactStream:
 # --- re-versioned histories (status, investor Type 2) -----------------------
 
 class ReversionedHistory:
-    """A per-entity history rebuilt for the entities each micro-batch touches.
+    """A stored per-entity history, kept right by every micro-batch.
 
-    Raw rows go to an append-only log. For every entity in the batch the
-    history is rebuilt from all its logged rows, so a late row splits or
-    merges versions exactly as a full rebuild would; the rebuilt rows are
-    appended as the entity's replacement set, with one marker row per entity.
-    Readers keep, per entity, the rows of its newest set.
+    Raw rows go to a log. For every entity in the batch the history is rebuilt
+    from all its logged rows, so a late row splits or merges versions exactly as a
+    full rebuild would. Log and history are bucketed by entity: a batch reads and
+    renews only the buckets of its entities, and the history table holds nothing
+    but the versions, so any reader can use it.
     """
 
-    def __init__(self, store: TableStore, key: str, log_table: str, sets_table: str,
-                 stage: Callable[[DataFrame], DataFrame], rebuild: Callable[[DataFrame], DataFrame],
-                 compact_every: int = DEFAULT_COMPACT_EVERY):
-        self.store, self.key, self.log_table, self.sets_table = store, key, log_table, sets_table
-        self.stage, self.rebuild, self.compact_every = stage, rebuild, compact_every
-
-    def _newest_sets(self, sets: DataFrame) -> DataFrame:
-        w = Window.partitionBy(self.key)
-        return sets.withColumn("_top", F.max("_epoch").over(w)).where(F.col("_epoch") == F.col("_top")).drop("_top")
+    def __init__(self, store: TableStore, key: str, log_table: str, history_table: str,
+                 stage: Callable[[DataFrame], DataFrame], rebuild: Callable[[DataFrame], DataFrame]):
+        self.store, self.key, self.stage, self.rebuild = store, key, stage, rebuild
+        self.log, self.history = BucketedTable(store, log_table, key), BucketedTable(store, history_table, key)
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        if epoch in committed_epochs(self.store, self.sets_table):
+        if epoch in committed_epochs(self.store, self.history.name):
             return
-        if epoch not in committed_epochs(self.store, self.log_table):
-            self.store.append(self.log_table, self.stage(batch), meta={"epoch": epoch})
-        log = self.store.read(self.log_table)
-        touched = batch.select(self.key).where(F.col(self.key).isNotNull()).distinct()
-        rebuilt = self.rebuild(log.join(touched, self.key, "left_semi"))
-        rows = rebuilt.withColumn("_marker", F.lit(False)).withColumn("_epoch", F.lit(epoch).cast("long"))
-        markers = touched.select(
-            self.key,
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema.fields if f.name != self.key],
-            F.lit(True).alias("_marker"),
-            F.lit(epoch).cast("long").alias("_epoch"),
-        )
-        _append_or_compact(self.store, self.sets_table, rows.unionByName(markers), epoch, self._newest_sets,
-                           self.compact_every)
+        if epoch not in committed_epochs(self.store, self.log.name):
+            self.log.write(self.stage(batch), meta={"epoch": epoch}, add=True)
+        entities = batch.select(self.key).where(F.col(self.key).isNotNull()).distinct()
+        touched = self.log.touched(entities)
+        rows = self.rebuild(self.log.read(touched).join(entities, self.key, "left_semi"))
+        if self.history.exists():
+            rows = rows.unionByName(self.history.read(touched).join(entities, self.key, "left_anti"))
+        self.history.write(rows, touched, {"epoch": epoch})
 
     def current(self) -> DataFrame:
-        return self._newest_sets(self.store.read(self.sets_table)).where(~F.col("_marker")).drop("_marker", "_epoch")
+        return self.history.read()
 
 
-def status_history_stream(store: TableStore, compact_every: int = DEFAULT_COMPACT_EVERY) -> ReversionedHistory:
-    return ReversionedHistory(store, "investor_id", "status_feed_log", "status_history_sets",
-                              stage_status_df, history_from_feed, compact_every)
+def status_history_stream(store: TableStore) -> ReversionedHistory:
+    return ReversionedHistory(store, "investor_id", "status_feed_log", "status_history", stage_status_df, history_from_feed)
 
 
-def investor_scd2_stream(store: TableStore, compact_every: int = DEFAULT_COMPACT_EVERY) -> ReversionedHistory:
-    return ReversionedHistory(store, "investor_id", "investor_feed_log", "investor_type2_sets",
-                              lambda df: df, type2_history, compact_every)
+def investor_scd2_stream(store: TableStore) -> ReversionedHistory:
+    return ReversionedHistory(store, "investor_id", "investor_feed_log", "investor_type2", lambda df: df, type2_history)
 
 
 # --- monthly net cash with retractions --------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimkit.plans import checks, dashboards, incremental, investor_feed, nav, reports, status, warehouse
+from dimkit.plans import checks, closes, dashboards, incremental, investor_feed, nav, reports, status, warehouse
 from dimkit.streaming import jobs as streaming
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -85,6 +85,8 @@ CASES = [
     (warehouse.warehouse_build, warehouse.WAREHOUSE_BUILD_SQL),
     (incremental.incremental_cash_flow_load, incremental.INCREMENTAL_CASH_FLOW_LOAD_SQL),
     (incremental.late_arriving_transactions, incremental.LATE_ARRIVING_TRANSACTIONS_SQL),
+    (closes.quarter_close_restatements, closes.QUARTER_CLOSE_RESTATEMENTS_SQL),
+    (status.unaccredited_commitments, status.UNACCREDITED_COMMITMENTS_SQL),
 ]
 
 
