@@ -43,9 +43,9 @@ def cut_points(df: DataFrame, key: str, order: str, chunk_rows: int = DEFAULT_CH
     in one week is cut within that week. Rows of one key and instant stay together.
     """
     hot = df.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows).select("_hot")
-    if hot.count() == 0:
-        return None
     hot = stored(hot, "hot-keys")
+    if hot.isEmpty():
+        return None
     instants = df.select(key, order).where(F.col(order).isNotNull()).join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left_semi")
     instants = instants.groupBy(key, order).agg(F.count(F.lit(1)).alias("_n"))
     picked = instants.where(F.pmod(F.xxhash64(key, order), F.lit(chunk_rows)) < 2 * F.col("_n"))
@@ -86,7 +86,8 @@ def latest_versions(events: DataFrame, key: str, at: str, versions: DataFrame, s
 
     Events and versions are sorted together and the last version is carried forward,
     so the work is one exchange and one sort, however many versions a key has; a join
-    would compare each event with all of them. A version that starts at the very time
+    would compare each event with all of them. Both are stored first, because very large
+    keys need further passes over them, which would compute the inputs anew. A version that starts at the very time
     of an event counts with ``same_instant``. Events without a key or time, or before
     the first version, get NULLs. ``versions`` holds one row per key and start;
     ``columns`` must not be names of event columns.
@@ -94,7 +95,7 @@ def latest_versions(events: DataFrame, key: str, at: str, versions: DataFrame, s
     told = events.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*events.columns).alias("_event"))
     known = versions.where(F.col(key).isNotNull() & F.col(starts).isNotNull()).select(
         F.col(key).alias("_key"), F.col(starts).alias("_at"), F.struct(*columns).alias("_version"))
-    both = told.unionByName(known, allowMissingColumns=True)
+    both = stored(told.unionByName(known, allowMissingColumns=True), "timeline")
     placed = F.col("_key").isNotNull() & F.col("_at").isNotNull()
     cuts = cut_points(both.where(placed), "_key", "_at", chunk_rows)
     loose = -1 - F.pmod(F.xxhash64("_event"), F.lit(LOOSE_SLICES)).cast("int")

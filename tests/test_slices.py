@@ -73,3 +73,13 @@ def test_latest_versions_equal_a_search_per_event(spark):
         for chunk_rows in (300, 10**6):
             got = latest_versions(e, "k", "at", v, "s", ["name"], same_instant=same, chunk_rows=chunk_rows).collect()
             assert len(got) == len(events) and {r["id"]: r["name"] for r in got} == want
+
+
+def test_inputs_of_a_lookup_are_computed_once(spark):
+    # Made-up events of one large key; their sums stand for any costly input.
+    events = spark.range(3000).selectExpr("id % 1500 AS id", "1L AS k", "id % 1500 AS at").groupBy("id", "k", "at").count()
+    versions = spark.range(0, 1500, 10).selectExpr("1L AS k", "id AS s", "cast(id AS string) AS name")
+    for chunk_rows in (200, 10**6):
+        found = latest_versions(events, "k", "at", versions, "s", ["name"], chunk_rows=chunk_rows)
+        assert found.where("name = cast(id - id % 10 AS string)").count() == 1500
+        assert "HashAggregate" not in _final_plan(found)
