@@ -464,6 +464,8 @@ def chunked_versions(
     """
     held = F.struct(F.struct(*[F.col(c) for c in tracked]).alias("v"))
     cuts = None if chunk is not None else cut_points(rows, key, order, chunk_rows)
+    if cuts is not None:
+        rows = stored(rows, "versioned")  # the borders take further passes
     parted = rows.withColumn("_chunk", chunk) if chunk is not None else with_slices(rows, cuts, key, order)
     by = Window.partitionBy(key, "_chunk") if chunk is not None or cuts is not None else Window.partitionBy(key)
     in_time = by.orderBy(F.col(order).asc_nulls_last())

@@ -26,7 +26,7 @@ from dimkit.operators.scd import (
     snapshot_check,
     snapshot_timestamp,
 )
-from dimkit.operators.slices import latest_versions
+from dimkit.operators.slices import latest_versions, stored
 from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, DEDUPED_STATUS_SQL, Warehouse, dedupe_status_df
 from dimkit.sources.store import TableStore, store_at
 
@@ -311,7 +311,8 @@ def cash_flow_status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unaccredited_commitments(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return unaccredited_commitments_df(wh.current_transactions, history_from_feed(wh.stage_status_updates))
+    history = stored(history_from_feed(wh.stage_status_updates), "status-history")  # its periods take several passes
+    return unaccredited_commitments_df(wh.current_transactions, history)
 
 
 # --- reference SQL (DuckDB dialect, over views named after the sources) -----

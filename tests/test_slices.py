@@ -83,3 +83,10 @@ def test_inputs_of_a_lookup_are_computed_once(spark):
         found = latest_versions(events, "k", "at", versions, "s", ["name"], chunk_rows=chunk_rows)
         assert found.where("name = cast(id - id % 10 AS string)").count() == 1500
         assert "HashAggregate" not in _final_plan(found)
+
+
+def test_rows_of_a_cut_history_are_computed_once(spark):
+    rows = spark.range(3000).selectExpr("id % 1500 AS t", "1L AS k").groupBy("k", "t").count().withColumn("v", F.floor(F.col("t") / 10))
+    versions = chunked_versions(rows, "k", "t", ["v"], chunk_rows=200)
+    assert versions.count() == 150
+    assert "HashAggregate" not in _final_plan(versions)
