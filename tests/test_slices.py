@@ -90,3 +90,8 @@ def test_rows_of_a_cut_history_are_computed_once(spark):
     versions = chunked_versions(rows, "k", "t", ["v"], chunk_rows=200)
     assert versions.count() == 150
     assert "HashAggregate" not in _final_plan(versions)
+
+
+def test_version_keys_compute_the_current_transactions_once(spark):
+    found = investor_feed.cash_flow_investor_version_keys(spark, data_dir("sf0.001"))
+    assert "SortAggregate" not in _final_plan(found)
