@@ -43,7 +43,7 @@ def commitment_lifecycle_df(signed: DataFrame) -> DataFrame:
     """One row per investor's commitment to a fund with the first date of each milestone.
 
     Running totals take in whole days. A milestone once reached stays; one not
-    reached is NULL.
+    reached is NULL. All windows share one order, so a task sorts its days once.
     """
     pair = ["investor_id", "fund_id"]
     known = signed.where(" and ".join(f"{c} is not null" for c in [*pair, "txn_date"]))
@@ -53,9 +53,10 @@ def commitment_lifecycle_df(signed: DataFrame) -> DataFrame:
         _total("amount", "subscription").alias("subscribed"), _total("amount", "capital_call").alias("called"),
         F.coalesce(F.sum("cash_flow"), F.lit(0)).alias("cash"), *first.values(),
     )
-    whole = Window.partitionBy(*pair)
-    so_far = whole.orderBy("txn_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = whole.orderBy("txn_date").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(*pair).orderBy("txn_date")
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
         *pair, "txn_date", *first, F.sum("subscribed").over(whole).alias("committed"), F.sum("called").over(so_far).alias("called"),
         F.sum("cash").over(so_far).alias("cash"), F.min("first_called_on").over(whole).alias("call_start"),

@@ -20,3 +20,9 @@ CASES = [
 def test_matches_reference_sql(spark, scale, query, sql):
     path = data_dir(scale)
     assert_same(query(spark, path), duck(path), sql)
+
+
+def test_milestones_sort_the_days_once(spark):
+    signed = spark.createDataFrame([(1, 2, "subscription", None, 5, -5)], "investor_id long, fund_id long, txn_type string, txn_date date, amount long, cash_flow long")
+    plan = positions.commitment_lifecycle_df(signed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") >= 1 and plan.count("Sort [") == 1, plan
