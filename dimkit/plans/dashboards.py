@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkit.operators.graph import chain_roots
@@ -54,20 +54,39 @@ def cash_flow_cube_df(fact: DataFrame, dim_investor: DataFrame, dim_fund: DataFr
     """Cash flow for every combination of year, asset class and state, with all subtotals.
 
     ``by_*`` tell which columns a row is grouped by, so a NULL attribute is not
-    mistaken for a subtotal. Facts are first summed per investor, fund and
-    date key's year; only these sums are expanded to the eight groupings.
+    mistaken for a subtotal. Facts are first summed per investor, asset class and
+    year. An investor is then marked once in each year, once in each asset class and
+    once at all, so its distinct count in any grouping is a sum of marks, as an investor
+    has one state. Only the sums per year, asset class and state, which are few, are
+    expanded to the eight groupings.
     """
-    dated = fact.join(dim_date.select("date_key", "year"), "date_key", "left")
-    sums = dated.groupBy("investor_key", "fund_key", "year").agg(
+    measures = ["transactions", "amount", "cash_flow"]
+    placed = fact.join(dim_date.select("date_key", "year"), "date_key", "left").join(dim_fund.select("fund_key", "asset_class"), "fund_key", "left")
+    sums = placed.groupBy("investor_key", "asset_class", "year").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount"), F.sum("cash_flow").alias("cash_flow")
     )
-    sums = sums.join(dim_fund.select("fund_key", "asset_class"), "fund_key", "left")
-    sums = sums.join(dim_investor.select("investor_key", "state"), "investor_key", "left")
-    cube = sums.cube("year", "asset_class", "state").agg(
+    by_year = Window.partitionBy("investor_key").orderBy("year", "asset_class")
+    by_class = Window.partitionBy("investor_key").orderBy("asset_class", "year")
+    known = F.col("investor_key").isNotNull()
+
+    def first_of(column: str, by: Window) -> Column:
+        before = F.lag(F.struct(column)).over(by)
+        return (known & (before.isNull() | ~before[column].eqNullSafe(F.col(column)))).cast("bigint")
+
+    marked = sums.select(
+        "*", known.cast("bigint").alias("in_both"), first_of("year", by_year).alias("in_year"), first_of("asset_class", by_class).alias("in_class"),
+        (known & (F.row_number().over(by_year) == 1)).cast("bigint").alias("in_all"),
+    )
+    marks = ["in_both", "in_year", "in_class", "in_all"]
+    cells = marked.join(dim_investor.select("investor_key", "state"), "investor_key", "left")
+    cells = cells.groupBy("year", "asset_class", "state").agg(*[F.sum(c).alias(c) for c in [*measures, *marks]])
+    yearly, classed = F.grouping("year") == 0, F.grouping("asset_class") == 0
+    investors = F.when(yearly & classed, F.sum("in_both")).when(yearly, F.sum("in_year")).when(classed, F.sum("in_class")).otherwise(F.sum("in_all"))
+    cube = cells.cube("year", "asset_class", "state").agg(
         *[(F.grouping(c) == 0).alias(f"by_{c}") for c in ("year", "asset_class", "state")],
         F.sum("transactions").alias("transactions"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("amount", "cash_flow")],
-        F.count_distinct("investor_key").alias("investors"),
+        F.coalesce(investors, F.lit(0)).alias("investors"),
     )
     return cube.select("by_year", "by_asset_class", "by_state", F.col("year").cast("int").alias("year"), "asset_class", "state",
                        F.coalesce("transactions", F.lit(0)).alias("transactions"), "amount", "cash_flow", "investors")
