@@ -96,7 +96,8 @@ def correct_types(store: TableStore, fact: DataFrame, corrections: DataFrame) ->
     if not store.exists(TABLE):
         refresh_months(store, fact)
     stored = stored_months(store, schema)
-    wrong = corrections.select(F.col("wrong").alias("txn_type"), "right")
+    # Sent to every task: exchanged by type, most of the fact would land in a few tasks.
+    wrong = F.broadcast(corrections.select(F.col("wrong").alias("txn_type"), "right"))
     renewed = update_from(stored, wrong, "txn_type", {"cash_flow": signed_cash_flow("_src_right"), "txn_type": "_src_right"})
     name = F.coalesce(F.col("month").cast("string"), F.lit(""))
     touched = sorted(r[0] for r in stored.join(wrong, "txn_type", "left_semi").select(name).distinct().collect())  # calendar months

@@ -36,3 +36,8 @@ def test_corrections_rewrite_only_months_with_a_match(spark, scratch, scale):
     assert fact.count() == before.count() and fact.where("txn_type in ('Capital_Call', ' fee', 'DISTRIBUTION')").isEmpty()
     assert monthly_fact.cash_flow_type_corrections(spark, path, scratch).isEmpty()
     assert len(TableStore(spark, scratch).commits(monthly_fact.TABLE)) == 2
+
+
+def test_corrections_never_exchange_the_fact_by_type(spark, scratch):
+    changes = monthly_fact.cash_flow_type_corrections(spark, data_dir("sf0.001"), scratch)
+    assert "hashpartitioning(txn_type" not in changes._jdf.queryExecution().executedPlan().toString()
