@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.columns import STATUSES, month_start, ntz
+from dimkit.operators.slices import stored
 from dimkit.plans.status import history_from_feed, month_starts
 from dimkit.plans.warehouse import Warehouse
-from dimkit.sources.store import cut_lineage
 
 HORIZON_DAYS = 90
 PANEL_FIRST = datetime(2019, 4, 1)
@@ -60,28 +60,49 @@ def monthly_activity(signed: DataFrame) -> DataFrame:
     )
 
 
-def panel(investors: DataFrame, signed: DataFrame, history: DataFrame, months: list[datetime]) -> DataFrame:
-    """Features of every investor at every month start in ``months``.
+def months_before_suspension(history: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Per investor every month start ``t`` with a Suspended version that starts in ``(t, t + horizon]``."""
+    starts = history.where((F.col("status") == TARGET_STATUS) & F.col("investor_id").isNotNull())
+    back = F.explode(F.sequence(F.lit(0), F.lit(horizon_days // 28 + 1)))
+    months = starts.select("investor_id", "valid_from", back.alias("back")).select(
+        "investor_id", "valid_from", F.add_months(month_start("valid_from"), -F.col("back")).cast("timestamp_ntz").alias("t")
+    )
+    within = (F.col("t") < F.col("valid_from")) & (F.col("valid_from") <= F.col("t") + F.expr(f"INTERVAL {horizon_days} DAYS"))
+    return months.where(within).select("investor_id", "t").distinct()
+
+
+def panel(investors: DataFrame, signed: DataFrame, history: DataFrame, months: list[datetime], horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Features and ``label`` of every investor at every month start in ``months``.
 
     Cash-flow features sum the investor's activity over the 3 and 12 months
-    before ``t``; status features come from the version in force at ``t``.
+    before ``t``; status features come from the version in force at ``t``. The
+    label is 1 when a Suspended version starts in ``(t, t + horizon]``.
+
+    Everything is joined by investor alone, and months are compared as ranges, so
+    the many rows of the panel are made where their investor is and never exchanged.
     """
-    grid = investors.select("investor_id").where(F.col("investor_id").isNotNull()).distinct().select(
-        "investor_id", F.explode(_months_literal(months)).alias("t")
+    # A given number of partitions: investors are few and small before their months are added.
+    parts = int(investors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = investors.select("investor_id").where(F.col("investor_id").isNotNull()).repartition(parts, "investor_id").distinct()
+    grid = ids.select("investor_id", F.explode(_months_literal(months)).alias("t"))
+    act = monthly_activity(signed).select(
+        "investor_id", F.add_months("m", 1).cast("timestamp_ntz").alias("t"), *CASH_FEATURES, F.lit(0.0).alias("label")
     )
-    act = monthly_activity(signed)
-    prev = grid.join(
-        act.withColumnRenamed("m", "_m"),
-        (grid["investor_id"] == act["investor_id"]) & (F.add_months(grid["t"], -1).cast("timestamp_ntz") == F.col("_m")),
-        "left",
-    ).select(grid["investor_id"], "t", *[F.coalesce(act[c], F.lit(0.0)).alias(c) for c in CASH_FEATURES])
+    ahead = months_before_suspension(history, horizon_days).select("*", *[F.lit(0.0).alias(c) for c in CASH_FEATURES], F.lit(1.0).alias("label"))
+    known = act.unionByName(ahead).groupBy(F.col("investor_id").alias("_id"), F.col("t").alias("_t"))
+    known = known.agg(*[F.sum(c).alias(c) for c in CASH_FEATURES], F.max("label").alias("label"))
+    same_month = (F.col("investor_id") == F.col("_id")) & (F.col("_t") <= F.col("t")) & (F.col("_t") >= F.col("t"))
     w = Window.partitionBy("investor_id").orderBy("t")
-    feats = prev.select(
-        "investor_id",
-        "t",
-        *[F.sum(c).over(w.rowsBetween(-2, 0)).alias(f"{c}_3m") for c in CASH_FEATURES],
-        *[F.sum(c).over(w.rowsBetween(-11, 0)).alias(f"{c}_12m") for c in CASH_FEATURES],
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("n_total"),
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    sums = grid.join(known, same_month, "left").select(
+        "investor_id", "t", F.coalesce("label", F.lit(0.0)).alias("label"),
+        *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).over(running).alias(c) for c in CASH_FEATURES],
+    )
+    # Sums of whole numbers are exact, so a period is the difference of two running totals.
+    feats = sums.select(
+        "investor_id", "t", "label",
+        *[(F.col(c) - F.lag(c, n, 0.0).over(w)).alias(f"{c}_{n}m") for n in (3, 12) for c in CASH_FEATURES],
+        F.col("n").alias("n_total"),
     )
     hv = history.select(
         F.col("investor_id").alias("_hid"),
@@ -90,6 +111,9 @@ def panel(investors: DataFrame, signed: DataFrame, history: DataFrame, months: l
         "status",
         F.row_number().over(Window.partitionBy("investor_id").orderBy("valid_from")).alias("versions_so_far"),
     )
+    # Only versions in force at the start of some month can match.
+    next_start = F.add_months(month_start(F.col("valid_from") - F.expr("INTERVAL 1 MICROSECOND")), 1).cast("timestamp_ntz")
+    hv = hv.where(F.col("valid_to").isNull() | (next_start < F.col("valid_to")))
     at_t = (
         (feats["investor_id"] == hv["_hid"])
         & (hv["valid_from"] <= feats["t"])
@@ -107,19 +131,6 @@ def panel(investors: DataFrame, signed: DataFrame, history: DataFrame, months: l
     return with_status.select("*", *onehots, (~F.col("status_at_t").isin(*STATUSES)).cast("double").alias("is_other"))
 
 
-def label(features: DataFrame, history: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """``label`` 1 when a Suspended version starts in ``(t, t + horizon]``."""
-    starts = history.where(F.col("status") == TARGET_STATUS).select(F.col("investor_id").alias("_sid"), F.col("valid_from").alias("_s"))
-    cond = (
-        (features["investor_id"] == starts["_sid"])
-        & (starts["_s"] > features["t"])
-        & (starts["_s"] <= (features["t"] + F.expr(f"INTERVAL {horizon_days} DAYS")))
-    )
-    pos = features.join(starts, cond, "left_semi").withColumn("label", F.lit(1.0))
-    neg = features.join(starts, cond, "left_anti").withColumn("label", F.lit(0.0))
-    return pos.unionByName(neg)
-
-
 def feature_columns(df: DataFrame) -> list[str]:
     skip = {"investor_id", "t", "status_at_t", "label", "weight"}
     return [c for c in df.columns if c not in skip]
@@ -140,11 +151,10 @@ def train_and_score(
     ROC curve and the example counts.
     """
     months = month_starts(PANEL_FIRST, score_at)
-    # The panel feeds every optimiser iteration and the scoring; materialise it
-    # once in the shared checkpoint folder instead of recomputing its joins.
-    feats = cut_lineage(panel(investors, signed, history, months))
-    usable = feats.where(F.col("status_at_t") != TARGET_STATUS)
-    labeled = cut_lineage(label(usable.where(F.col("t") <= ntz(test_last)), history))
+    # The panel feeds the training, the evaluation and the scoring; it is stored
+    # once, by column, as most of its values repeat.
+    feats = stored(panel(investors, signed, history, months), "risk-panel")
+    labeled = feats.where((F.col("status_at_t") != TARGET_STATUS) & (F.col("t") <= ntz(test_last)))
     train = labeled.where(F.col("t") <= ntz(train_last))
     # No suspension may count as a label on both sides.
     test = labeled.where(F.col("t") >= ntz(train_last + timedelta(days=HORIZON_DAYS)))
@@ -176,6 +186,6 @@ def train_and_score(
 def suspension_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores of every investor at the scoring instant, with the held-out AUC."""
     wh = Warehouse(spark, source_dir)
-    history = history_from_feed(wh.stage_status_updates)
+    history = stored(history_from_feed(wh.stage_status_updates), "status-history")
     scores, _ = train_and_score(wh.stage_investors, wh.signed_transactions, history)
     return scores
