@@ -25,15 +25,29 @@ _GRID = np.concatenate([_BELOW, np.linspace(0, np.log1p(HIGHEST), 401)[1:]])
 
 
 def _root(worth, low: float, high: float) -> float:
-    """Where ``worth`` crosses zero between two places at which its signs differ."""
-    rises = worth(high) > 0
+    """Where ``worth`` crosses zero between two places at which its signs differ.
+
+    Ridders' method: like halving it never leaves the two places, but it needs about
+    a dozen looks instead of eighty.
+    """
+    at_low, at_high, found = worth(low), worth(high), low
     for _ in range(80):
         middle = (low + high) / 2
-        if (worth(middle) > 0) == rises:
-            high = middle
+        at_middle = worth(middle)
+        spread = np.sqrt(max(at_middle * at_middle - at_low * at_high, 0.0))
+        if spread == 0 or at_middle == 0:
+            return middle
+        before, found = found, middle + (middle - low) * (at_middle if at_low > at_high else -at_middle) / spread
+        at_found = worth(found)
+        if at_found == 0 or abs(found - before) <= 1e-13:
+            break
+        if (at_found > 0) != (at_middle > 0):
+            low, at_low, high, at_high = middle, at_middle, found, at_found
+        elif (at_found > 0) != (at_low > 0):
+            high, at_high = found, at_found
         else:
-            low = middle
-    return (low + high) / 2
+            low, at_low = found, at_found
+    return float(found)
 
 
 def rate_of_return(years: np.ndarray, value: np.ndarray) -> float | None:
