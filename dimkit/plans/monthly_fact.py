@@ -17,7 +17,14 @@ from pyspark.sql.types import StructType
 
 from dimkit.functions.columns import month_start, signed_cash_flow
 from dimkit.operators.rows import update_from
-from dimkit.plans.warehouse import FCT_CASH_FLOW_SQL, Warehouse, current_transactions_df, fct_cash_flow_df, signed_transactions_df
+from dimkit.plans.warehouse import (
+    FCT_CASH_FLOW_SQL,
+    Warehouse,
+    current_transactions_df,
+    fct_cash_flow_df,
+    signed_transactions_df,
+    stored_dimensions,
+)
 from dimkit.sources.raw import values
 from dimkit.sources.store import TableStore, store_at
 
@@ -117,18 +124,21 @@ def cash_flow_type_corrections(spark: SparkSession, source_dir: str, target: str
     Called again with the same ``target``, it finds nothing left to correct.
     """
     corrections = values(spark, "wrong string, right string", TYPE_CORRECTIONS)
-    return correct_types(store_at(spark, target, "monthly-fact"), Warehouse(spark, source_dir).fct_cash_flow, corrections)
+    wh = Warehouse(spark, source_dir)
+    fact = fct_cash_flow_df(wh.signed_transactions, *stored_dimensions(wh))
+    return correct_types(store_at(spark, target, "monthly-fact"), fact, corrections)
 
 
 def partitioned_fact_refresh(spark: SparkSession, source_dir: str, target: str | None = None, cutoff: datetime.datetime = CUTOFF) -> DataFrame:
     """Store the fact of all deliveries before ``cutoff`` unless ``target`` holds
     one, then refresh it with all deliveries; returns the state of every month."""
     wh, store = Warehouse(spark, source_dir), store_at(spark, target, "warehouse")
+    dimensions = stored_dimensions(wh)
     if not store.exists(TABLE):
         early = wh.stage_transactions.where(F.col("_loaded_at") < F.lit(cutoff).cast("timestamp_ntz"))
         signed = signed_transactions_df(current_transactions_df(early))
-        refresh_months(store, fct_cash_flow_df(signed, wh.dim_investor, wh.dim_fund, wh.dim_date))
-    return refresh_months(store, wh.fct_cash_flow)
+        refresh_months(store, fct_cash_flow_df(signed, *dimensions))
+    return refresh_months(store, fct_cash_flow_df(wh.signed_transactions, *dimensions))
 
 
 # --- reference SQL (DuckDB dialect, over views named after the sources) -----

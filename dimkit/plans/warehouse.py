@@ -32,6 +32,7 @@ from dimkit.operators.quality import (
     relationship_violations,
 )
 from dimkit.operators.rows import latest_by_max
+from dimkit.operators.slices import stored
 from dimkit.operators.star import calendar, date_bounds, lookup_key
 from dimkit.sources.raw import SOURCE_SCHEMAS, RawSources, load_csv, read_source, write_csv
 from dimkit.sources.store import TableStore, fresh_location, publish_view, store_at
@@ -160,6 +161,16 @@ def fct_cash_flow_df(signed: DataFrame, dim_investor: DataFrame, dim_fund: DataF
     return f.select("transaction_id", "investor_key", "fund_key", "date_key", "txn_date", "txn_type", "amount", "cash_flow")
 
 
+def stored_dimensions(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The investor, fund and date dimension as work tables, in the order the fact takes them.
+
+    A surrogate key is several times as wide as the id it is made from, so the size
+    guessed from the raw files is too low, and a large dimension would pass whole
+    through the driver to every executor. A stored one has its real size.
+    """
+    return stored(wh.dim_investor, "dim-investor"), stored(wh.dim_fund, "dim-fund"), stored(wh.dim_date, "dim-date")
+
+
 def fct_position_monthly_df(stg_nav: DataFrame, dim_fund: DataFrame, dim_date: DataFrame) -> DataFrame:
     """One row per staged NAV row with fund and date keys; gaps stay gaps."""
     f = lookup_key(stg_nav, dim_fund, "fund_id", "fund_id", {"fund_key": "fund_key"})

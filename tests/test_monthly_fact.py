@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dimkit.plans import monthly_fact
+from dimkit.plans.warehouse import Warehouse, stored_dimensions
 from dimkit.sources.store import TableStore
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -41,3 +42,14 @@ def test_corrections_rewrite_only_months_with_a_match(spark, scratch, scale):
 def test_corrections_never_exchange_the_fact_by_type(spark, scratch):
     changes = monthly_fact.cash_flow_type_corrections(spark, data_dir("sf0.001"), scratch)
     assert "hashpartitioning(txn_type" not in changes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_dimensions_tell_the_size_of_their_keys(spark):
+    wh = Warehouse(spark, data_dir("sf0.01"))
+
+    def size(df):
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+    investors = stored_dimensions(wh)[0]
+    assert investors.exceptAll(wh.dim_investor).isEmpty() and investors.count() == wh.dim_investor.count()
+    assert size(investors) >= 32 * investors.count() > size(wh.dim_investor.select("investor_id", "investor_key"))
