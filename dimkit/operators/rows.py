@@ -29,24 +29,26 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def latest_by_max(df: DataFrame, key: str | Sequence[str], order: Sequence[str], smallest: bool = False) -> DataFrame:
+def latest_by_max(df: DataFrame, key: str | Sequence[str], order: Sequence[str], smallest: bool = False,
+                  columns: Sequence[str] | None = None) -> DataFrame:
     """Latest row per key as a plain aggregation: ``max_by`` over a struct.
 
     Unlike a window this is partially aggregated before the shuffle, so a key
     holding a third of all rows is reduced map-side to one row per task. The
     order columns must make the choice unique (rows tied on them must be
     copies). With ``smallest`` the earliest row is kept instead. NULL keys
-    form one group.
+    form one group. With ``columns`` only those are returned besides the keys,
+    and no others are shuffled; Spark cannot prune them from a struct itself.
     """
     keys = _keys(key)
-    others = [c for c in df.columns if c not in keys]
+    others = [c for c in columns or df.columns if c not in keys]
     order_struct = F.struct(*[F.col(c) for c in order])
     pick = F.min_by if smallest else F.max_by
     return (
         df.groupBy(*keys)
         .agg(pick(F.struct(*[F.col(c) for c in others]), order_struct).alias("_row"))
         .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-        .select(*df.columns)
+        .select(*[c for c in df.columns if c in keys or c in others])
     )
 
 

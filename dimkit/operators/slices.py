@@ -92,13 +92,16 @@ def latest_versions(events: DataFrame, key: str, at: str, versions: DataFrame, s
     the first version, get NULLs. ``versions`` holds one row per key and start;
     ``columns`` must not be names of event columns.
     """
-    told = events.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*events.columns).alias("_event"))
+    # Key and time are carried once, unless the versions have them in another type.
+    alike = {c: name for c, name, other in ((key, "_key", key), (at, "_at", starts)) if events.schema[c].dataType == versions.schema[other].dataType}
+    others = [c for c in events.columns if c not in alike] or [key]
+    told = events.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*others).alias("_event"))
     known = versions.where(F.col(key).isNotNull() & F.col(starts).isNotNull()).select(
         F.col(key).alias("_key"), F.col(starts).alias("_at"), F.struct(*columns).alias("_version"))
     both = stored(told.unionByName(known, allowMissingColumns=True), "timeline")
     placed = F.col("_key").isNotNull() & F.col("_at").isNotNull()
     cuts = cut_points(both.where(placed), "_key", "_at", chunk_rows)
-    loose = -1 - F.pmod(F.xxhash64("_event"), F.lit(LOOSE_SLICES)).cast("int")
+    loose = -1 - F.pmod(F.xxhash64("_key", "_at", "_event"), F.lit(LOOSE_SLICES)).cast("int")
     both = with_slices(both, cuts, "_key", "_at").withColumn("_chunk", F.when(placed, F.col("_chunk")).otherwise(loose))
     is_event = F.col("_event").isNotNull()
     w = Window.partitionBy("_key", "_chunk").orderBy("_at", is_event.asc() if same_instant else is_event.desc())
@@ -109,4 +112,5 @@ def latest_versions(events: DataFrame, key: str, at: str, versions: DataFrame, s
         earlier = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
         borders = last.select("_key", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
         found = with_borders(found, borders, "_key").withColumn("_found", F.coalesce("_found", "_carried"))
-    return found.where(is_event).select("_event.*", *[F.col("_found")[c].alias(c) for c in columns])
+    event = [F.col(alike.get(c, f"_event.{c}")).alias(c) for c in events.columns]
+    return found.where(is_event).select(*event, *[F.col("_found")[c].alias(c) for c in columns])

@@ -29,7 +29,7 @@ from dimkit.operators.scd import (
     scd6,
 )
 from dimkit.operators.slices import latest_versions
-from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, Warehouse, store_table
+from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, Warehouse, current_transactions_df, store_table
 from dimkit.sources.buckets import BucketedTable
 from dimkit.sources.raw import read_source
 from dimkit.sources.store import TableStore, store_at
@@ -103,11 +103,12 @@ def feed_out_of_order_rows_df(feed: DataFrame) -> DataFrame:
 
 def version_keys_for_transactions(current_txns: DataFrame, history: DataFrame) -> DataFrame:
     """Point-in-time lookup of the version in force on each transaction's date."""
-    found = [VERSION_KEY, "state", "accreditation"]
-    looked_up = latest_versions(current_txns.select("transaction_id", KEY, "txn_date"), KEY, "txn_date",
-                                history, "valid_from", [*found, "valid_to"])
+    found = ["state", "accreditation", "valid_from", "valid_to"]
+    looked_up = latest_versions(current_txns.select("transaction_id", KEY, "txn_date"), KEY, "txn_date", history, "valid_from", found)
+    # The key is made from the version's start here: as text it would be most of what is sorted.
+    values = {VERSION_KEY: version_key(KEY, "valid_from"), "state": F.col("state"), "accreditation": F.col("accreditation")}
     in_force = F.col("txn_date") < F.col("valid_to")
-    return looked_up.select("transaction_id", KEY, "txn_date", *[F.when(in_force, F.col(c)).alias(c) for c in found])
+    return looked_up.select("transaction_id", KEY, "txn_date", *[F.when(in_force, v).alias(c) for c, v in values.items()])
 
 
 # --- jobs -------------------------------------------------------------------
@@ -239,7 +240,8 @@ def scd_type6_dimension(spark: SparkSession, source_dir: str, target: str | None
 
 def cash_flow_investor_version_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return version_keys_for_transactions(wh.current_transactions, type2_history(wh.raw.investor_feed))
+    current = current_transactions_df(wh.stage_transactions, [KEY, "txn_date"])
+    return version_keys_for_transactions(current, type2_history(wh.raw.investor_feed))
 
 
 def feed_out_of_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:

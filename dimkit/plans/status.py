@@ -27,7 +27,13 @@ from dimkit.operators.scd import (
     snapshot_timestamp,
 )
 from dimkit.operators.slices import latest_versions, stored
-from dimkit.plans.warehouse import CURRENT_TRANSACTIONS_SQL, DEDUPED_STATUS_SQL, Warehouse, dedupe_status_df
+from dimkit.plans.warehouse import (
+    CURRENT_TRANSACTIONS_SQL,
+    DEDUPED_STATUS_SQL,
+    Warehouse,
+    current_transactions_df,
+    dedupe_status_df,
+)
 from dimkit.sources.store import TableStore, store_at
 
 KEY = "investor_id"
@@ -306,13 +312,15 @@ def status_durations(spark: SparkSession, source_dir: str, end_at: datetime = DU
 
 def cash_flow_status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return status_at_transaction_df(wh.current_transactions, history_from_feed(wh.stage_status_updates))
+    current = current_transactions_df(wh.stage_transactions, [KEY, "txn_date"])
+    return status_at_transaction_df(current, history_from_feed(wh.stage_status_updates))
 
 
 def unaccredited_commitments(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     history = stored(history_from_feed(wh.stage_status_updates), "status-history")  # its periods take several passes
-    return unaccredited_commitments_df(wh.current_transactions, history)
+    current = current_transactions_df(wh.stage_transactions, [KEY, "fund_id", "txn_date", "txn_type", "amount"])
+    return unaccredited_commitments_df(current, history)
 
 
 # --- reference SQL (DuckDB dialect, over views named after the sources) -----

@@ -10,6 +10,7 @@ runs; ``source_dir`` holds one Parquet table per source.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,13 +87,14 @@ def stage_status_df(raw: DataFrame) -> DataFrame:
 
 # --- intermediate -----------------------------------------------------------
 
-def current_transactions_df(staged: DataFrame) -> DataFrame:
+def current_transactions_df(staged: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The latest delivery of each transaction (greatest ``_loaded_at``).
 
     Equal to upserting all deliveries by ``transaction_id`` in any order. A
-    partial aggregation, so re-deliveries collapse before the shuffle.
+    partial aggregation, so re-deliveries collapse before the shuffle. With
+    ``columns`` only those are carried besides the id.
     """
-    return latest_by_max(staged, "transaction_id", ["_loaded_at"])
+    return latest_by_max(staged, "transaction_id", ["_loaded_at"], columns=columns)
 
 
 def signed_transactions_df(current: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from dimkit.operators.rows import latest_by_max
 from dimkit.operators.scd import chunked_versions
 from dimkit.operators.slices import cut_points, latest_versions, with_slices
 from dimkit.plans import investor_feed
@@ -95,3 +96,25 @@ def test_rows_of_a_cut_history_are_computed_once(spark):
 def test_version_keys_compute_the_current_transactions_once(spark):
     found = investor_feed.cash_flow_investor_version_keys(spark, data_dir("sf0.001"))
     assert "SortAggregate" not in _final_plan(found)
+
+
+def test_the_lookup_carries_key_and_time_of_an_event_once(spark):
+    events = spark.createDataFrame([(1, 7, 20), (2, 7, 5), (3, None, 9), (4, 8, None)], "id int, k long, at long")
+    versions = spark.createDataFrame([(7, 10, "a")], "k long, s long, name string")
+    found = latest_versions(events, "k", "at", versions, "s", ["name"])
+    assert "_event:struct<id:int>" in _final_plan(found)
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 20, "a"), (2, 7, 5, None), (3, None, 9, None), (4, 8, None, None)]
+
+
+def test_version_keys_are_not_sorted_with_the_transactions(spark):
+    found = investor_feed.cash_flow_investor_version_keys(spark, data_dir("sf0.001"))
+    scanned = _final_plan(found).split("ReadSchema: ")[1].split("\n")[0]
+    assert "_version:struct<" in scanned
+    assert "investor_version_key" not in scanned
+
+
+def test_columns_that_are_not_asked_for_are_not_shuffled_with_the_latest_rows(spark):
+    rows = spark.range(4).selectExpr("id % 2 AS k", "id AS at", "concat('n', id) AS name", "id * 3 AS other")
+    found = latest_by_max(rows, "k", ["at"], columns=["name"])
+    assert sorted(map(tuple, found.collect())) == [(0, "n2"), (1, "n3")]
+    assert "other" not in _final_plan(found)
