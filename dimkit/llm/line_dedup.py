@@ -32,6 +32,12 @@ LEAST_WORDS = 5
 #: Words are ranked by counts in so many hash buckets, whatever the vocabulary.
 _BUCKET_BITS = 14
 RARITY_BUCKETS = 1 << _BUCKET_BITS
+#: Lines with so many distinct words have a second, wider sketch: they flip most bits
+#: of the small one, so that unrelated lines would seem close.
+LONG_LINE = 112
+_WIDE = 4
+#: An odd step that tells a word's sizes apart in one number.
+_SIZES = 1_000_003
 
 
 def _ranked(line: np.ndarray, rank: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -96,6 +102,18 @@ class Lines:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.words), dtype=np.uint64)])
         self.node = mix(sums[self.bounds[1:]] - sums[self.bounds[:-1]] + self.sizes.astype(np.uint64)).view(np.int64)
 
+    def wide_sketches(self, lines: np.ndarray) -> np.ndarray:
+        """``_WIDE`` further 64-bit words for each of ``lines``, one after the other."""
+        ends = np.concatenate([[0], np.cumsum(self.sizes[lines])])
+        words = self.words[np.repeat(self.bounds[lines] - ends[:-1], self.sizes[lines]) + np.arange(ends[-1])]
+        place = (words >> np.uint64(27)) & np.uint64(64 * _WIDE - 1)
+        out = np.zeros((len(lines), _WIDE), np.uint64)
+        for part in range(_WIDE):
+            bit = np.where(place >> np.uint64(6) == part, np.uint64(1) << (place & np.uint64(63)), np.uint64(0))
+            folded = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bit)])
+            out[:, part] = folded[ends[1:]] ^ folded[ends[:-1]]
+        return out.ravel().view(np.int64)
+
     def sketches(self) -> list[np.ndarray]:
         """Two 64-bit words per line whose bits flip with every word."""
         place = (self.words >> np.uint64(20)) & np.uint64(127)
@@ -136,8 +154,8 @@ def _prefix(sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
 
 def line_sets(docs: DataFrame, text: str, ranks: np.ndarray, similarity: Fraction, least_words: int) -> DataFrame:
     """A row for each line with enough words: document, line number, node (one
-    number for its word set), size, sketch, and the prefix where its task meets
-    the node for the first time."""
+    number for its word set), size, sketch, and the prefix and any wide sketch
+    where its task meets the node for the first time."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = RecentNodes()
@@ -150,21 +168,24 @@ def line_sets(docs: DataFrame, text: str, ranks: np.ndarray, similarity: Fractio
                 ends = np.concatenate([[0], np.cumsum(length)])
                 take = np.repeat(lines.bounds[use] - ends[:-1], length) + np.arange(ends[-1])
                 prefix = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((lines.words[take] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                is_long = new & (lines.sizes[use] >= LONG_LINE)
+                ends = np.concatenate([[0], np.cumsum(is_long * _WIDE)])
+                wide = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(lines.wide_sketches(use[is_long])))
                 rows = pa.array(lines.text[use] + first)
                 one, other = lines.sketches()
                 yield pa.record_batch(
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(lines.number[use], pa.int32()), pa.array(node),
-                     pa.array(lines.sizes[use], pa.int32()), pa.array(one[use]), pa.array(other[use]), prefix],
-                    ["id", "row", "line", "node", "n", "s1", "s2", "prefix"],
+                     pa.array(lines.sizes[use], pa.int32()), pa.array(one[use]), pa.array(other[use]), wide, prefix],
+                    ["id", "row", "line", "node", "n", "s1", "s2", "wide", "prefix"],
                 )
 
     return docs.select("_id", "_row", text).mapInArrow(
-        build, "id long, row long, line int, node long, n int, s1 long, s2 long, prefix array<int>"
+        build, "id long, row long, line int, node long, n int, s1 long, s2 long, wide array<long>, prefix array<int>"
     )
 
 
 def _prefix_words(nodes: DataFrame) -> DataFrame:
-    return nodes.select("first.id", "first.line", "node", "n", "s1", "s2", F.posexplode("prefix").alias("at", "word"))
+    return nodes.select("first.id", "first.line", "node", "n", "s1", "s2", "wide", F.posexplode("prefix").alias("at", "word"))
 
 
 def nearest_earlier(nodes: DataFrame, similarity: Fraction) -> DataFrame:
@@ -187,6 +208,9 @@ def nearest_earlier(nodes: DataFrame, similarity: Fraction) -> DataFrame:
         word = word[order]
         node, n, s1, s2, at = (rows.column(c).to_numpy()[order] for c in ("node", "n", "s1", "s2", "at"))
         s1, s2 = s1.view(np.uint64), s2.view(np.uint64)
+        widths = rows.column("wide").combine_chunks().value_lengths().to_numpy()
+        wide = rows.column("wide").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _WIDE)
+        wide_at = np.where(widths > 0, np.cumsum(widths > 0) - 1, -1)[order]
         room = (n * (1 - 2 * ratio) + 1e-3).astype(np.float32)
         best, nearest, passed = np.full(len(node), 1 << 30), np.zeros(len(node), np.int64), np.zeros(len(node), np.int32)
         for shift in range(1, int(alike[0]) if len(alike) else 0):
@@ -201,6 +225,11 @@ def nearest_earlier(nodes: DataFrame, similarity: Fraction) -> DataFrame:
             apart = np.bitwise_count(s1[later] ^ s1[earlier]).astype(np.int64) + np.bitwise_count(s2[later] ^ s2[earlier])
             rest = np.minimum(n[later] - at[later], n[earlier] - at[earlier])
             fits = (np.minimum(n[later], n[earlier]) >= need) & (rest >= need) & (apart <= total - 2 * need)
+            both = np.flatnonzero(fits & (wide_at[later] >= 0) & (wide_at[earlier] >= 0))
+            if len(both):
+                flipped = wide[wide_at[later[both]]] ^ wide[wide_at[earlier[both]]]
+                apart[both] = np.maximum(apart[both], np.bitwise_count(flipped).sum(axis=1, dtype=np.int64))
+                fits[both] = apart[both] <= (total - 2 * need)[both]
             passed[later[fits]] += 1
             better = later[fits][apart[fits] < best[later[fits]]]
             best[better] = apart[fits][apart[fits] < best[later[fits]]]
@@ -222,38 +251,43 @@ def nearest_earlier(nodes: DataFrame, similarity: Fraction) -> DataFrame:
             yield search(pa.Table.from_batches(held))
 
     ordered = _prefix_words(nodes).repartition("word").sortWithinPartitions("word", "id", "line", "node")
-    return ordered.select("node", "n", "s1", "s2", "at", "word").mapInArrow(by_word, "a long, b long, others int")
+    return ordered.select("node", "n", "s1", "s2", "wide", "at", "word").mapInArrow(by_word, "a long, b long, others int")
 
 
 def all_earlier(nodes: DataFrame, open_nodes: DataFrame, similarity: Fraction, folder: str) -> DataFrame:
     """Every earlier node ``a`` that passes the filters, for each node ``b`` of ``open_nodes``.
 
-    The words of open nodes are stored first. Of all other nodes, only prefixes
-    with one of these words are looked at again.
+    The words of open nodes are stored first. Of all other nodes, only prefix words
+    that an open node of a fitting size has too are looked at again.
     """
     words = _prefix_words(nodes)
     open_words = saved(words.join(open_nodes, words["node"] == open_nodes["open"], "left_semi"), "open-line-words", folder)
-    shared = nodes.sparkSession.sparkContext.broadcast(member_filter(open_words, "word"))
+    sizes = F.sequence(F.ceil(F.col("n") * similarity.numerator / similarity.denominator), F.floor(F.col("n") * similarity.denominator / similarity.numerator))
+    wanted = open_words.select("word", F.explode(sizes).alias("size")).select((F.col("word").cast("long") * _SIZES + F.col("size")).alias("place"))
+    shared = nodes.sparkSession.sparkContext.broadcast(member_filter(wanted, "place"))
 
     def with_open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefix = batch.column(6)
+            prefix = batch.column(7)
             word = prefix.flatten().to_numpy()
             sizes = prefix.value_lengths().fill_null(0).to_numpy()
             row = np.repeat(np.arange(len(sizes)), sizes)
-            kept = np.flatnonzero(may_hold(shared.value, word))
+            n = batch.column(3).to_numpy()[row]
+            kept = np.flatnonzero(may_hold(shared.value, word.astype(np.int64) * _SIZES + n))
             at = (np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[kept]
-            rows = [batch.column(c).take(pa.array(row[kept])) for c in range(6)]
-            yield pa.record_batch([*rows, pa.array(at.astype(np.int32)), pa.array(word[kept])], ["id", "line", "node", "n", "s1", "s2", "at", "word"])
+            rows = [batch.column(c).take(pa.array(row[kept])) for c in range(7)]
+            yield pa.record_batch([*rows, pa.array(at.astype(np.int32)), pa.array(word[kept])], ["id", "line", "node", "n", "s1", "s2", "wide", "at", "word"])
 
-    words = nodes.select("first.id", "first.line", "node", "n", "s1", "s2", "prefix").mapInArrow(
-        with_open_words, "id long, line int, node long, n int, s1 long, s2 long, at int, word int"
+    words = nodes.select("first.id", "first.line", "node", "n", "s1", "s2", "wide", "prefix").mapInArrow(
+        with_open_words, "id long, line int, node long, n int, s1 long, s2 long, wide array<long>, at int, word int"
     )
     a, b = words.alias("a"), open_words.alias("b")
     total = F.col("a.n") + F.col("b.n")
     need = total * float(similarity / (1 + similarity)) - 1e-6
     rest = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     apart = F.bit_count(F.col("a.s1").bitwiseXOR(F.col("b.s1"))) + F.bit_count(F.col("a.s2").bitwiseXOR(F.col("b.s2")))
+    flipped = F.zip_with("a.wide", "b.wide", lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0)))
+    apart = F.greatest(apart, F.aggregate(flipped, F.lit(0), lambda so_far, bits: so_far + bits))
     fits = (F.least("a.n", "b.n") >= need) & (rest >= need) & (apart <= total - 2 * need)
     order = [F.struct(*[F.col(f"{side}.{c}") for c in ("id", "line", "node")]) for side in "ab"]
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (order[0] < order[1]) & fits)
@@ -313,7 +347,7 @@ def _repeated(lines: DataFrame, source: DataFrame, text: str, similarity: Fracti
     """The numbers of the lines to remove, for each row that has any."""
     nodes = lines.groupBy("node").agg(
         F.min(F.struct("id", "line", "row")).alias("first"), F.max("n").alias("n"), F.max("s1").alias("s1"), F.max("s2").alias("s2"),
-        F.max("prefix").alias("prefix"),
+        F.max("wide").alias("wide"), F.max("prefix").alias("prefix"),
     )
     nodes = saved(nodes, "nodes", folder)
     near = saved(nearest_earlier(nodes, similarity), "nearest", folder)

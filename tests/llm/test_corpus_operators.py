@@ -17,7 +17,7 @@ from dimkit.llm.deep_shallow import sorted_order
 from dimkit.llm.factorization import train
 from dimkit.llm.fingerprints import fingerprint_likeness, fingerprints, level_counts
 from dimkit.llm.licenses import scan_licenses
-from dimkit.llm.line_dedup import deduplicate_lines, drop_repeated_lines
+from dimkit.llm.line_dedup import SIMILARITY, deduplicate_lines, drop_repeated_lines, line_sets, nearest_earlier, word_ranks
 from dimkit.llm.mixing import mix_sources, poisson_steps
 from dimkit.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from dimkit.llm.quality import quality_scores
@@ -112,6 +112,20 @@ def test_short_repeated_lines_are_removed(spark, scratch):
         assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == expected
 
 
+def test_unrelated_long_lines_are_not_compared_word_by_word(spark):
+    rng = random.Random(4)
+    # Made-up lines of 250 out of 2,000 words: all share words, none resembles another.
+    lines = [" ".join(f"w{i}" for i in rng.sample(range(2000), 250)) for _ in range(60)]
+    copy = lines[7].rsplit(" ", 20)[0]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate([*lines, copy])], "_id long, _row long, text string")
+    found = line_sets(docs, "text", word_ranks(docs, "text"), SIMILARITY, 1)
+    nodes = found.select(F.struct("id", "line", "row").alias("first"), "*")
+    near = nearest_earlier(nodes, SIMILARITY).join(nodes.select(F.col("node").alias("b"), "id"), "b")
+    assert {(r["id"], r["others"]) for r in near.collect()} == {(60, 0)}
+    kept = {r["_id"]: r["text"] for r in drop_repeated_lines(docs, "_id").collect()}
+    assert kept == {i: t for i, t in enumerate([*lines, ""])}
+
+
 def test_copies_without_lines_leave_one_document(spark):
     rows = [(4, ""), (3, " \n\t"), (5, None), (2, "one"), (6, "two words"), (7, "one"), (8, "\n\u00e9")]
     kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
