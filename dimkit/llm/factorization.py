@@ -11,7 +11,8 @@ but that together with another one say more than both alone, get a fixed scale;
 the rest is left out, which keeps rare words from being learnt by heart.
 ``learn`` fits the weights on at most ``MAX_LABELLED`` documents per label value
 in one Spark task and brings only the finished model to the driver; ``score``
-then runs over every document in Arrow tasks.
+then runs over every document in Arrow tasks, which hold the features of about a
+megabyte of text at a time, however large their batches are.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimkit.llm.text_arrays import raw_bytes, slices
+
 #: Labelled documents of each label value that training reads at most.
 MAX_LABELLED = 6_000
 FEATURE_BITS = 18
@@ -39,7 +41,7 @@ LEAST_PAIR_EVIDENCE = 6.0
 #: Scale of features that count only in pairs.
 PAIR_SCALE = 4.0
 
-#: Turns a batch of documents into (feature numbers, values, bounds per document).
+#: Turns a batch of documents, with their ``text``, into (feature numbers, values, bounds per document).
 Features = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -72,6 +74,13 @@ def _sums(x: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about a megabyte of ``text``, in order; a longer text is a part of its own."""
+    _, offsets = raw_bytes(batch.column("text"))
+    for first, last in slices(offsets):
+        yield batch.slice(first, last - first)
+
+
 def scaled(index: np.ndarray, value: np.ndarray, bounds: np.ndarray, scales: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features that have a scale, with their values multiplied by it."""
     by = scales[index]
@@ -181,7 +190,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, features: Features, in
     chosen = chosen.withColumnRenamed("doc_id", "_labelled")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_parts(whole)):
             index, value, bounds = features(batch)
             rows = [
                 (index[a:b].astype(np.int32).tobytes(), value[a:b].astype(np.float32).tobytes())
@@ -208,10 +217,11 @@ def score(docs: DataFrame, model: Model, features: Features, inputs: list[str],
     """Add ``out``, the model's probability of label 1, to every row of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def probability(columns: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        for frame in columns:
-            yield pd.Series(shared.value.predict(*features(pa.RecordBatch.from_pandas(frame, preserve_index=False))))
+    @F.arrow_udf("double")
+    def probability(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = text_parts(pa.RecordBatch.from_struct_array(column))
+            yield pa.array(np.concatenate([np.zeros(0), *[shared.value.predict(*features(part)) for part in parts]]))
 
     return docs.withColumn(out, probability(F.struct(*[F.col(c) for c in inputs])))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from dimkit.llm.decontamination import ItemIndex, find_items
 from dimkit.llm.deep_shallow import sorted_order
-from dimkit.llm.factorization import train
+from dimkit.llm.factorization import Model, score, train
 from dimkit.llm.fingerprints import fingerprint_likeness, fingerprints, level_counts
 from dimkit.llm.licenses import scan_licenses
 from dimkit.llm.line_dedup import SIMILARITY, deduplicate_lines, drop_repeated_lines, line_sets, nearest_earlier, word_ranks
@@ -276,6 +276,19 @@ def test_classifiers_on_held_out_documents(spark, score, label):
     assert right.agg(F.avg("r")).first()[0] > 0.95
 
 
+def test_large_batches_are_scored_in_parts(spark):
+    size = 1 << 18
+    model = Model(0.0, np.ones(size, np.float32), np.zeros((size, 4), np.float32), np.ones(size, np.float32))
+
+    def features(batch):
+        found = toxicity_features(batch)
+        return found if batch.column("text").nbytes < 1_500_000 else (found[0][:0], found[1][:0], found[2] * 0)
+
+    docs = spark.range(0, 40, 1, 1).select("id", F.when(F.col("id") != 7, F.repeat(F.concat(F.lit("word "), "id", F.lit(" ")), 15_000)).alias("text"))
+    scores = {r["id"]: r["score"] for r in score(docs, model, features, ["text"]).collect()}
+    assert len(scores) == 40 and scores.pop(7) == 0.5 and min(scores.values()) > 0.8
+
+
 def test_interactions_are_learnt_without_single_effects():
     # Made-up words: each alone says nothing about the label, both or neither do.
     rng = random.Random(11)
