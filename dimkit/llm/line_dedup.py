@@ -36,6 +36,14 @@ RARITY_BUCKETS = 1 << _BUCKET_BITS
 #: of the small one, so that unrelated lines would seem close.
 LONG_LINE = 112
 _WIDE = 4
+#: Groups into which prefix words are dealt at least, and the lines for which there is one more.
+LEAST_GROUPS = 4096
+_GROUP_NODES = 20_000
+#: Prefix words that a task gathers before it deals them, and pairs of lines compared at a time.
+_DEALT_ROWS = 1 << 19
+_PAIRS = 1 << 18
+#: A prefix word of a line: its place ``at`` among the line's words, the line and its sketch.
+_ROW = np.dtype([("word", "u4"), ("node", "i8"), ("s1", "u8"), ("s2", "u8"), ("id", "i8"), ("line", "i4"), ("n", "i4"), ("at", "i4")])
 #: An odd step that tells a word's sizes apart in one number.
 _SIZES = 1_000_003
 
@@ -188,70 +196,124 @@ def _prefix_words(nodes: DataFrame) -> DataFrame:
     return nodes.select("first.id", "first.line", "node", "n", "s1", "s2", "wide", F.posexplode("prefix").alias("at", "word"))
 
 
+def _dealt(groups: int):
+    """An Arrow function that deals the prefix words of nodes into ``groups`` by
+    hash: many words' rows in one value, as bytes that compress well."""
+
+    def rows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        prefix = batch.column("prefix")
+        sizes = prefix.value_lengths().fill_null(0).to_numpy()
+        node = np.repeat(np.arange(len(sizes)), sizes)
+        rows = np.empty(len(node), _ROW)
+        rows["word"] = prefix.flatten().to_numpy().view(np.uint32)
+        rows["at"] = np.arange(len(node)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        for c in ("id", "line", "node", "n", "s1", "s2"):
+            rows[c] = batch.column(c).to_numpy().view(_ROW[c])[node]
+        is_long = batch.column("n").to_numpy() >= LONG_LINE
+        wide = batch.column("wide").flatten().to_numpy().reshape(-1, _WIDE)
+        return rows, wide[(np.cumsum(is_long) - 1)[node[is_long[node]]]]
+
+    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        rows, wide = (np.concatenate(x) for x in zip(*parts, strict=True))
+        group = rows["word"] % groups
+        order = np.argsort(group, kind="stable")
+        used, first = np.unique(group[order], return_index=True)
+        ends = [*first[1:], len(order)]
+        wide = wide[np.argsort(group[rows["n"] >= LONG_LINE], kind="stable")]
+        rows = rows[order]
+        long_before = np.concatenate([[0], np.cumsum(rows["n"] >= LONG_LINE)])
+        plain = rows.view(np.uint8).reshape(-1, _ROW.itemsize)
+        return pa.record_batch(
+            [pa.array(used.astype(np.int32)), pa.array([plain[i:j].T.tobytes() for i, j in zip(first, ends, strict=True)], pa.binary()),
+             pa.array([wide[long_before[i] : long_before[j]].tobytes() for i, j in zip(first, ends, strict=True)], pa.binary())],
+            ["group", "rows", "wide"],
+        )
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            held.append(rows_of(batch))
+            if sum(len(rows) for rows, _ in held) >= _DEALT_ROWS:
+                yield packed(held)
+                held = []
+        if held:
+            yield packed(held)
+
+    return deal
+
+
 def nearest_earlier(nodes: DataFrame, similarity: Fraction) -> DataFrame:
     """For each node ``b`` and prefix word, the earlier node ``a`` with that word
     that passes all filters and whose sketch is nearest, and the number of
     ``others`` that pass.
 
-    Rows of a word stand together in order of first occurrence. A whole batch,
-    most frequent words first, is compared with itself shifted by one row, two
-    rows and so on for as long as words still match, so no list of all pairs
-    ever exists. Half a sketch rules out most pairs before any other filter.
+    Words are dealt into groups by hash, and the rows of a group are sorted by word
+    and size, so all lines of a fitting size stand right behind each line. They are
+    compared a bounded number of pairs at a time. Half a sketch rules out most
+    pairs before any other filter.
     """
     ratio = float(similarity / (1 + similarity))
 
-    def search(rows: pa.Table) -> pa.RecordBatch:
-        word = rows.column("word").to_numpy()
-        _, group, sizes = np.unique(word, return_inverse=True, return_counts=True)
-        order = np.lexsort((group, -sizes[group]))
-        alike = sizes[group][order]
-        word = word[order]
-        node, n, s1, s2, at = (rows.column(c).to_numpy()[order] for c in ("node", "n", "s1", "s2", "at"))
-        s1, s2 = s1.view(np.uint64), s2.view(np.uint64)
-        widths = rows.column("wide").combine_chunks().value_lengths().to_numpy()
-        wide = rows.column("wide").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _WIDE)
-        wide_at = np.where(widths > 0, np.cumsum(widths > 0) - 1, -1)[order]
-        room = (n * (1 - 2 * ratio) + 1e-3).astype(np.float32)
+    def search(rows: np.ndarray, wide: np.ndarray) -> pa.RecordBatch:
+        wide_at = np.cumsum(rows["n"] >= LONG_LINE) - 1
+        key = (rows["word"].astype(np.int64) << 31) | rows["n"]
+        order = np.argsort(key)
+        key, wide_at = key[order], wide_at[order]
+        ident, line, node, n, s1, s2, at = (rows[c][order] for c in ("id", "line", "node", "n", "s1", "s2", "at"))
+        largest = n.astype(np.int64) * similarity.denominator // similarity.numerator
+        room = np.minimum(largest - n, 64).astype(np.uint8)
+        behind = np.searchsorted(key, key - n + largest, side="right") - np.arange(1, len(key) + 1)
+        pairs = np.concatenate([[0], np.cumsum(behind)])
         best, nearest, passed = np.full(len(node), 1 << 30), np.zeros(len(node), np.int64), np.zeros(len(node), np.int32)
-        for shift in range(1, int(alike[0]) if len(alike) else 0):
-            end = int(np.searchsorted(-alike, -shift))
-            close = np.bitwise_count(s1[shift:end] ^ s1[: end - shift]) <= room[shift:end] + room[: end - shift]
-            later = np.flatnonzero(close & (word[shift:end] == word[: end - shift])) + shift
-            if not len(later):
-                continue
-            earlier = later - shift
-            total = n[later] + n[earlier]
+        start = 0
+        while start < len(key):
+            stop = max(start + 1, int(np.searchsorted(pairs, pairs[start] + _PAIRS, side="right")) - 1)
+            count = behind[start:stop]
+            other = np.arange(pairs[stop] - pairs[start]) + np.repeat(np.arange(start, stop) + 1 - pairs[start:stop] + pairs[start], count)
+            close = np.flatnonzero(np.bitwise_count(np.repeat(s1[start:stop], count) ^ s1[other]) <= np.repeat(room[start:stop], count))
+            one, other = np.searchsorted(pairs, close + pairs[start], side="right") - 1, other[close]
+            start = stop
+            total = n[one] + n[other]
             need = total * ratio - 1e-6
-            apart = np.bitwise_count(s1[later] ^ s1[earlier]).astype(np.int64) + np.bitwise_count(s2[later] ^ s2[earlier])
-            rest = np.minimum(n[later] - at[later], n[earlier] - at[earlier])
-            fits = (np.minimum(n[later], n[earlier]) >= need) & (rest >= need) & (apart <= total - 2 * need)
-            both = np.flatnonzero(fits & (wide_at[later] >= 0) & (wide_at[earlier] >= 0))
+            apart = np.bitwise_count(s1[one] ^ s1[other]).astype(np.int64) + np.bitwise_count(s2[one] ^ s2[other])
+            fits = (np.minimum(n[one] - at[one], n[other] - at[other]) >= need) & (apart <= total - 2 * need) & (node[one] != node[other])
+            both = np.flatnonzero(fits & (n[one] >= LONG_LINE) & (n[other] >= LONG_LINE))
             if len(both):
-                flipped = wide[wide_at[later[both]]] ^ wide[wide_at[earlier[both]]]
+                flipped = wide[wide_at[one[both]]] ^ wide[wide_at[other[both]]]
                 apart[both] = np.maximum(apart[both], np.bitwise_count(flipped).sum(axis=1, dtype=np.int64))
                 fits[both] = apart[both] <= (total - 2 * need)[both]
-            passed[later[fits]] += 1
-            better = later[fits][apart[fits] < best[later[fits]]]
-            best[better] = apart[fits][apart[fits] < best[later[fits]]]
-            nearest[better] = node[better - shift]
+            one, other, apart = one[fits], other[fits], apart[fits]
+            same_id, same_line = ident[one] == ident[other], line[one] == line[other]
+            ordered = np.where(same_id, np.where(same_line, node[one] < node[other], line[one] < line[other]), ident[one] < ident[other])
+            earlier, later = np.where(ordered, one, other), np.where(ordered, other, one)
+            np.add.at(passed, later, 1)
+            better = np.flatnonzero(apart < best[later])
+            better = better[np.argsort(-apart[better], kind="stable")]  # the nearest is written last
+            best[later[better]] = apart[better]
+            nearest[later[better]] = node[earlier[better]]
         kept = np.flatnonzero(passed)
         return pa.record_batch([pa.array(nearest[kept]), pa.array(node[kept]), pa.array(passed[kept] - 1)], ["a", "b", "others"])
 
-    def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+    def joined(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        plain = np.concatenate([rows.reshape(_ROW.itemsize, -1) for rows, _ in held], axis=1)
+        return search(np.ascontiguousarray(plain.T).view(_ROW).ravel(), np.concatenate([wide for _, wide in held]).reshape(-1, _WIDE))
+
+    def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, now = [], None
         for batch in batches:
-            word = batch.column("word").to_numpy()
-            last = int(np.searchsorted(word, word[-1])) if len(word) else 0
-            if last or (held and len(word) and held[-1].column("word")[-1].as_py() != word[-1]):
-                yield search(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held = []
-            if len(word):
-                held.append(batch.slice(last))
+            for group, rows, wide in zip(*batch.columns, strict=True):
+                if held and group != now:
+                    yield joined(held)
+                    held = []
+                now = group
+                held.append((np.frombuffer(rows.as_buffer(), np.uint8), np.frombuffer(wide.as_buffer(), np.int64)))
         if held:
-            yield search(pa.Table.from_batches(held))
+            yield joined(held)
 
-    ordered = _prefix_words(nodes).repartition("word").sortWithinPartitions("word", "id", "line", "node")
-    return ordered.select("node", "n", "s1", "s2", "wide", "at", "word").mapInArrow(by_word, "a long, b long, others int")
+    groups = max(LEAST_GROUPS, nodes.count() // _GROUP_NODES)
+    dealt = nodes.select("first.id", "first.line", "node", "n", "s1", "s2", "wide", "prefix")
+    dealt = dealt.mapInArrow(_dealt(groups), "group int, rows binary, wide binary")
+    return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(by_group, "a long, b long, others int")
 
 
 def all_earlier(nodes: DataFrame, open_nodes: DataFrame, similarity: Fraction, folder: str) -> DataFrame:
@@ -260,8 +322,7 @@ def all_earlier(nodes: DataFrame, open_nodes: DataFrame, similarity: Fraction, f
     The words of open nodes are stored first. Of all other nodes, only prefix words
     that an open node of a fitting size has too are looked at again.
     """
-    words = _prefix_words(nodes)
-    open_words = saved(words.join(open_nodes, words["node"] == open_nodes["open"], "left_semi"), "open-line-words", folder)
+    open_words = saved(_prefix_words(nodes.join(open_nodes, nodes["node"] == open_nodes["open"], "left_semi")), "open-line-words", folder)
     sizes = F.sequence(F.ceil(F.col("n") * similarity.numerator / similarity.denominator), F.floor(F.col("n") * similarity.denominator / similarity.numerator))
     wanted = open_words.select("word", F.explode(sizes).alias("size")).select((F.col("word").cast("long") * _SIZES + F.col("size")).alias("place"))
     shared = nodes.sparkSession.sparkContext.broadcast(member_filter(wanted, "place"))

@@ -126,6 +126,23 @@ def test_unrelated_long_lines_are_not_compared_word_by_word(spark):
     assert kept == {i: t for i, t in enumerate([*lines, ""])}
 
 
+def test_lines_with_many_common_words_are_compared_in_groups(spark):
+    rng = random.Random(5)
+    # Made-up lines of 40 out of 60 words: each word is in hundreds of thousands of pairs.
+    lines = [rng.sample(range(60), 40) for _ in range(1150)]
+    lines += [sorted(line[: rng.choice([31, 32, 36])]) for line in rng.sample(lines, 50)]
+    sets = np.zeros((len(lines), 60), np.int64)
+    for i, line in enumerate(lines):
+        sets[i, line] = 1
+    shared, sizes = sets @ sets.T, sets.sum(axis=1)
+    alike = np.tril(5 * shared >= 4 * (sizes[:, None] + sizes - shared), -1).any(axis=1)
+    docs = spark.createDataFrame([(i, i, " ".join(f"w{w}" for w in line)) for i, line in enumerate(lines)], "_id long, _row long, text string")
+    kept = {r["_id"] for r in drop_repeated_lines(docs, "_id").where("text <> ''").collect()}
+    assert alike.sum() > 25 and kept == set(np.flatnonzero(~alike).tolist())
+    nodes = line_sets(docs, "text", word_ranks(docs, "text"), SIMILARITY, 1).select(F.struct("id", "line", "row").alias("first"), "*")
+    assert "Generate" not in nearest_earlier(nodes, SIMILARITY)._jdf.queryExecution().toString()  # no shuffled row per word
+
+
 def test_copies_without_lines_leave_one_document(spark):
     rows = [(4, ""), (3, " \n\t"), (5, None), (2, "one"), (6, "two words"), (7, "one"), (8, "\n\u00e9")]
     kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
