@@ -306,7 +306,7 @@ def nearest_earlier(nodes: DataFrame, similarity: Fraction) -> DataFrame:
                     yield joined(held)
                     held = []
                 now = group
-                held.append((np.frombuffer(rows.as_buffer(), np.uint8), np.frombuffer(wide.as_buffer(), np.int64)))
+                held.append((np.frombuffer(rows.as_buffer(), np.uint8), np.frombuffer(wide.as_buffer(), np.uint64)))
         if held:
             yield joined(held)
 

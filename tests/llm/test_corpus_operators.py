@@ -126,6 +126,15 @@ def test_unrelated_long_lines_are_not_compared_word_by_word(spark):
     assert kept == {i: t for i, t in enumerate([*lines, ""])}
 
 
+def test_long_lines_with_a_few_other_words_are_removed(spark):
+    rng = random.Random(6)
+    # Made-up lines of 150 words; each copy has 8 words replaced.
+    lines = [[f"w{i}" for i in rng.sample(range(3000), 150)] for _ in range(40)]
+    copies = [[*line[8:], *(f"x{n}y{i}" for i in range(8))] for n, line in enumerate(lines)]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines + copies)], "doc_id long, text string")
+    assert {r["doc_id"] for r in drop_repeated_lines(docs).where("text <> ''").collect()} == set(range(40))
+
+
 def test_lines_with_many_common_words_are_compared_in_groups(spark):
     rng = random.Random(5)
     # Made-up lines of 40 out of 60 words: each word is in hundreds of thousands of pairs.
