@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     neighbours to the smallest one it sees, then its smaller neighbours. The
     graph stays as sparse as it was, and each round halves distances, so long
     chains need few rounds. A node with very many neighbours is reduced to a
-    minimum before any shuffle.
+    minimum before any shuffle. Each step and the result are stored, so that no
+    later query plans and runs the ones before it again.
     """
     links = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct()
     links, before = saved(links, "links"), None
@@ -47,7 +48,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy(F.col("u").alias("x")).agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = both.join(low, F.col("u") == F.col("x")).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u <> v").distinct()
+        large = saved(large.where("u <> v").distinct(), "links")
         low = large.groupBy(F.col("u").alias("x")).agg(F.min("v").alias("m"))
         joined = large.join(low, F.col("u") == F.col("x"))
         small = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(joined.select("u", F.col("m").alias("v")))
@@ -56,6 +57,5 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         if state == before:
             break
         before = state
-    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-        links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    )
+    groups = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return saved(groups.unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()), "components")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.llm.components import saved, work_folder
-from dimkit.llm.members import may_hold, member_filter
+from dimkit.llm.members import may_hold, member_filter, member_filters
 from dimkit.llm.names import free_name
 from dimkit.llm.text_arrays import mix, raw_bytes, slices, split_words, word_slices
 
@@ -358,9 +358,9 @@ def all_earlier(nodes: DataFrame, open_nodes: DataFrame, similarity: Fraction, f
 def verified_lines(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, text: str, similarity: Fraction, folder: str) -> DataFrame:
     """Those ``pairs`` whose exact word sets are similar enough. The sets are
     built again from the documents where the lines concerned stand first."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted-lines", folder)
     spark, owners = docs.sparkSession.sparkContext, nodes.join(wanted, "node", "left_semi").select("first.row", "node")
-    rows, bitmap = (spark.broadcast(member_filter(owners, c)) for c in ("row", "node"))
+    rows, bitmap = (spark.broadcast(x) for x in member_filters(owners, "row", "node"))
     unranked = np.arange(RARITY_BUCKETS)
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -376,6 +376,8 @@ def verified_lines(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, text: st
 
     sets = docs.select("_row", text).mapInArrow(rebuild, "node long, words binary").join(wanted, "node", "left_semi").dropDuplicates(["node"])
     sets = saved(sets, "line-words", folder)
+    rows.destroy()
+    bitmap.destroy()
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("words").alias("one")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("words").alias("other")), "b").select("a", "b", "one", "other")
     return both.mapInArrow(similar_sets(similarity), "a long, b long")

@@ -156,6 +156,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, key: str, tex
 
     members = docs.select(F.col(key).cast("long"), text).mapInArrow(rebuild, "node long, members binary")
     members = saved(members.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "sets")
+    bitmap.destroy()
     both = pairs.join(members.select(F.col("node").alias("a"), F.col("members").alias("one")), "a")
     both = both.join(members.select(F.col("node").alias("b"), F.col("members").alias("other")), "b")
     return both.select("a", "b", "one", "other").mapInArrow(similar_sets(similarity), "a long, b long")
@@ -195,6 +196,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: Fraction =
     """
     sets = saved(document_sets(docs, key, text, size), "document-sets")
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("owner"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
+    nodes = saved(nodes, "nodes")
     placed = sketch_blocks(docs, text, size, similarity)
     by_key = Window.partitionBy("key").orderBy("node")
     seen = placed.withColumn("before", F.lag("node").over(by_key)).withColumn("first", F.min("node").over(by_key))
@@ -207,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: Fraction =
     groups = connected_components(links)
 
     members = shared.select("key", "node").unionByName(shared.select("key", F.col("first").alias("node")).distinct()).distinct()
-    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = saved(members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped-blocks")
     split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("c"))
     open_blocks = split.where("low <> high and c > 3").select("key")
     left = saved(grouped.join(open_blocks, "key", "left_semi").join(nodes.select("node", "n", "sketch"), "node"), "open-blocks")

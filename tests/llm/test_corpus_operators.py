@@ -12,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from dimkit.llm.components import connected_components
 from dimkit.llm.decontamination import ItemIndex, find_items
 from dimkit.llm.deep_shallow import sorted_order
 from dimkit.llm.factorization import Model, score, train
 from dimkit.llm.fingerprints import fingerprint_likeness, fingerprints, level_counts
 from dimkit.llm.licenses import scan_licenses
 from dimkit.llm.line_dedup import SIMILARITY, deduplicate_lines, drop_repeated_lines, line_sets, nearest_earlier, word_ranks
+from dimkit.llm.members import may_hold, member_filters
 from dimkit.llm.mixing import mix_sources, poisson_steps
 from dimkit.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from dimkit.llm.quality import quality_scores
@@ -393,3 +395,32 @@ def test_empty_tables(spark, docs):
     results = [drop_near_duplicates(none), drop_repeated_lines(none), drop_repeated_passages(none), mix_sources(none), find_items(none, items),
                scan_licenses(none), fingerprints(none, level_counts(none)), toxicity_scores(none, labels), quality_scores(none, labels)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def _jobs(spark, name, work):
+    spark.sparkContext.setJobGroup(name, name)
+    out = work()
+    spark.sparkContext.setJobGroup("", "")
+    return out, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_components_are_read_without_computing_them_again(spark):
+    groups = connected_components(spark.createDataFrame([(5, 4), (4, 3), (9, 8), (3, 3)], "a long, b long"))
+    rows, jobs = _jobs(spark, "components", groups.collect)
+    assert sorted(map(tuple, rows)) == [(3, 3), (4, 3), (5, 3), (8, 8), (9, 8)]
+    assert jobs == 1
+
+
+def test_filters_of_two_columns_take_one_pass(spark):
+    numbers = spark.createDataFrame([(7, -1), (None, 2), (1 << 40, None)], "a long, b long").repartition(3)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    a, b = member_filters(numbers.mapInArrow(count, numbers.schema), "a", "b")
+    assert seen.value == 3
+    assert may_hold(a, np.array([7, 1 << 40, 2, -1])).tolist() == [True, True, False, False]
+    assert may_hold(b, np.array([7, 1 << 40, 2, -1])).tolist() == [False, False, True, True]
